@@ -44,7 +44,7 @@ def running_sum(frame: DataFrame, order: Order, value: str, name: str) -> DataFr
     """Add the sum of the integer column ``value`` over each row and all rows before it in the whole table."""
     ranges = _in_ranges(frame, order)
     so_far = F.sum(value).over(_up_to_row(["_range"], order))
-    return ranges.withColumn(name, so_far + _sum_before_range(ranges, F.col(value))).drop("_range")
+    return _one_per_task(ranges).withColumn(name, so_far + _sum_before_range(ranges, F.col(value))).drop("_range")
 
 
 def rank_in_group(
@@ -80,8 +80,9 @@ def running_in_group(
     carried = totals.select(
         "_group", "_range", *[fold(name).over(earlier).alias(f"_{name}") for name, (fold, _) in measures.items()]
     )
+    split = _run_through(_one_per_task(ranges), ["_range", *keys], order, measures)
     # Ranges and hot groups are each at most one per task, so fewer than two rows per task are broadcast.
-    split = _run_through(ranges, ["_range", *keys], order, measures).join(F.broadcast(carried), ["_group", "_range"])
+    split = split.join(F.broadcast(carried), ["_group", "_range"])
     split = split.withColumns({name: combine(name, f"_{name}") for name, (_, combine) in measures.items()})
     return _run_through(frame.where(~group.isin(hot)), keys, order, measures).unionByName(split.select(frame.columns))
 
@@ -112,6 +113,11 @@ def _in_ranges(frame: DataFrame, order: Order) -> DataFrame:
     return pin(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
+def _one_per_task(ranges: DataFrame) -> DataFrame:
+    """Give every range a task of its own. Left to a window's hashing, several would share one."""
+    return ranges.repartitionById(task_count(ranges.sparkSession), "_range")
+
+
 def _sum_before_range(ranges: DataFrame, value: Column) -> Column:
     """The sum of ``value`` over all ranges before a row's own, from one total per range."""
     totals = dict(ranges.groupBy("_range").agg(F.sum(value)).collect())
