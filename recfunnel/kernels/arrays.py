@@ -1,6 +1,7 @@
 """Moving vectors between Arrow and NumPy."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,3 +33,13 @@ def row_chunks(rows: int, width: int) -> Iterator[slice]:
     """Slices of ``rows`` small enough for a temporary matrix of that ``width``."""
     step = max(1, CHUNK_VALUES // max(width, 1))
     return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Every run of rows with the same integer ``key``, also where it straddles two Arrow batches."""
+    pieces = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(batch[key].to_numpy())) + 1), len(batch)])
+    )
+    return (pa.Table.from_batches(run) for _, run in groupby(pieces, lambda piece: piece[key][0]))

@@ -41,27 +41,33 @@ def to_steps(remoteness: np.ndarray) -> np.ndarray:
     return np.rint(remoteness * 10**DECIMALS)
 
 
-def keep_best(best: np.ndarray, rows: np.ndarray, queries: np.ndarray, entries: np.ndarray, tags: np.ndarray) -> None:
-    """Offer ``entries`` to the given ``rows`` of ``queries``; ``best`` keeps each query's least keys.
+class Best:
+    """The entries of least dot product that each query has met so far, down to its ``worst`` product of interest.
 
-    A key is the dot product in steps, with the entry's tag as its fraction, so one comparison settles ties too.
+    A key is the product in steps, with the entry's tag as its fraction, so one comparison settles ties too.
     """
-    width, fractions = best.shape[1], tags / TAGS
-    for chunk in row_chunks(len(rows), width + len(entries)):
-        chosen = rows[chunk]
-        keys = np.empty((len(chosen), width + len(entries)))
-        keys[:, :width], offered = best[chosen], keys[:, width:]
-        np.rint((queries[chosen] * 10**DECIMALS) @ entries.T, out=offered)
-        offered += fractions
-        keys.partition(width - 1, axis=1)
-        best[chosen] = keys[:, :width]
-
-
-def winners(best: np.ndarray, wanted: np.ndarray, worst: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort ``best`` and return query, place and tag of each query's first ``wanted`` keys below its ``worst``."""
-    best.sort(axis=1)
-    query, place = np.nonzero((np.arange(best.shape[1]) < wanted[:, None]) & (best < worst[:, None]))
-    return query, place, (best[query, place] % 1 * TAGS).astype(np.int64)
+
+    def __init__(self, queries: np.ndarray, width: int, worst: np.ndarray):
+        self.queries = queries * 10**DECIMALS
+        self.worst = to_steps(worst)[:, None]
+        self.keys = np.repeat(self.worst, width, axis=1)
+
+    def offer(self, rows: np.ndarray, entries: np.ndarray, tags: np.ndarray) -> None:
+        """Let the queries in ``rows`` meet ``entries``."""
+        width = self.keys.shape[1]
+        for chunk in row_chunks(len(rows), width + len(entries)):
+            steps = self.queries[rows[chunk]] @ entries.T
+            hopeful = steps.min(axis=1) < self.keys[rows[chunk], -1] + 1
+            chosen = rows[chunk][hopeful]
+            keys = np.hstack([self.keys[chosen], np.rint(steps[hopeful]) + tags / TAGS])
+            keys.partition(width - 1, axis=1)
+            self.keys[chosen] = keys[:, :width]
+
+    def winners(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sort the keys and return query, place and tag of each query's first ``wanted``."""
+        self.keys.sort(axis=1)
+        query, place = np.nonzero((np.arange(self.keys.shape[1]) < wanted[:, None]) & (self.keys < self.worst))
+        return query, place, (self.keys[query, place] % 1 * TAGS).astype(np.int64)
 
 
 def paired_products(queries: np.ndarray, query: np.ndarray, entries: np.ndarray, entry: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ many slices. Pairs never become rows: a tile emits at most k hits per query.
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 from recfunnel.functions.literals import integer_array
 from recfunnel.kernels.arrays import row_chunks, to_matrix
 from recfunnel.kernels.cells import SLACK, pack_cells
-from recfunnel.kernels.nearest import Metric, keep_best, paired_products, to_steps, winners
+from recfunnel.kernels.nearest import DECIMALS, Best, Metric, paired_products, to_steps
 from recfunnel.operators.ordering import top_k
 from recfunnel.workspace import core_count, pin, task_count
 
@@ -32,6 +33,27 @@ MAX_SLICE_HITS = 1 << 21
 MIN_SLICE_QUERIES = 32
 
 
+class BlockHits(NamedTuple):
+    """Every query's hits, ranked within each of the ``blocks``."""
+
+    rows: DataFrame
+    blocks: int
+    max_k: int
+
+    def merged(self) -> DataFrame:
+        """The best of all blocks, as ``query``, ``rank``, ``entry`` and ``score``."""
+        hits = self.rows
+        if self.blocks > 1:
+            hits = top_k(hits, ["query"], ["steps", "entry"], self.max_k, "rank").where("rank <= k")
+        return hits.select("query", "rank", "entry", "score")
+
+    def bounds(self) -> DataFrame:
+        """Per ``query``, a signed score ``worst`` that its k best hits are sure to reach. This takes no sorting."""
+        last_of_a_full_list = F.min(F.when(F.col("rank") == F.col("k"), F.col("steps")))
+        worst = F.coalesce(last_of_a_full_list, F.max("steps")) / 10**DECIMALS
+        return self.rows.groupBy("query").agg(worst.alias("worst"))
+
+
 def scan_cells(
     queries: DataFrame,
     entries: DataFrame,
@@ -40,8 +62,8 @@ def scan_cells(
     metric: Metric,
     max_k: int,
     block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """The best entries of every query among the cells that it visits, as ``query``, ``rank``, ``entry``, ``score``.
+) -> BlockHits:
+    """The best entries of every query in each block, among the cells that it visits.
 
     ``queries`` has ``query``, ``embedding``, its ``k`` and the ``worst`` signed score of interest. ``entries`` has
     ``entry``, ``embedding`` and ``cell``, with ``sizes`` rows per cell. ``visits`` marks the cells of a batch of queries.
@@ -68,9 +90,7 @@ def scan_cells(
     schema = StructType([queries.schema["query"], entries.schema["entry"]])
     schema = schema.add("k", IntegerType()).add("rank", IntegerType()).add("score", DoubleType()).add("steps", LongType())
     hits = left.cogroup(right).applyInArrow(lambda asking, block: _score_tile(asking, block, metric), schema)
-    if blocks > 1:
-        hits = top_k(hits, ["query"], ["steps", "entry"], max_k, "rank").where(F.col("rank") <= F.col("k"))
-    return hits.select("query", "rank", "entry", "score")
+    return BlockHits(hits, blocks, max_k)
 
 
 def _route(
@@ -118,11 +138,11 @@ def _score_tile(asking: pa.Table, block: pa.Table, metric: Metric) -> pa.Table:
         visited = pc.list_flatten(asking["cells"]).to_numpy()
         visitor = np.repeat(np.arange(len(asking)), pc.list_value_length(asking["cells"]).to_numpy())
 
-        best = np.full((len(queries), min(wanted.max(), len(entries))), np.inf)
+        best = Best(queries, min(wanted.max(), len(entries)), asking["worst"].to_numpy() + SLACK)
         for cell in np.intersect1d(visited, entry_cells):
             members = np.flatnonzero(entry_cells == cell)
-            keep_best(best, visitor[visited == cell], queries, entries[members], members)
-        query, place, entry = winners(best, wanted, to_steps(asking["worst"].to_numpy() + SLACK))
+            best.offer(visitor[visited == cell], entries[members], members)
+        query, place, entry = best.winners(wanted)
         scores = paired_products(queries, query, entries, entry)
     return pa.table(
         {

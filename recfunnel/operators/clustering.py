@@ -57,9 +57,9 @@ def fit_cells(vectors: DataFrame, id_column: str, rows: int, settled: float = 0.
     sample = vectors.where(lot < 2 * wanted).orderBy(lot, id_column).limit(wanted).select("embedding").toArrow()
     anchors = spread_seeds(unit_rows(to_matrix(sample["embedding"])), cells)
 
-    partitions, fitted = vectors.rdd.getNumPartitions(), None
-    for _ in range(max_passes):
-        refined, unmoved = _refine(vectors.select("embedding"), partitions, anchors, fitted and fitted.anchors)
+    embeddings, fitted = vectors.select("embedding"), None
+    for passes_left in reversed(range(max_passes)):
+        refined, unmoved = _refine(embeddings, anchors, fitted.anchors if fitted and passes_left else None)
         if fitted and unmoved >= settled * rows:
             break
         fitted, anchors = refined, refined.centres
@@ -79,9 +79,7 @@ def assign_cells(vectors: DataFrame, anchors: np.ndarray, centres: np.ndarray) -
     return vectors.withColumn("_place", place("embedding")).select(*vectors.columns, "_place.*")
 
 
-def _refine(
-    vectors: DataFrame, partitions: int, anchors: np.ndarray, earlier: np.ndarray | None
-) -> tuple[Clustering, int]:
+def _refine(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None) -> tuple[Clustering, int]:
     """One pass: the cells that ``anchors`` give, and how many vectors ``earlier`` anchors put in the same cell."""
     shapes = {"sums": anchors.shape, "sizes": (len(anchors), 1), "unmoved": (1, 1)}
 
@@ -97,6 +95,6 @@ def _refine(
                 totals["unmoved"] += np.count_nonzero(cells == nearest_centre(units, earlier))
         return totals
 
-    totals = sum_over_partitions(vectors, partitions, tally, shapes)
+    totals = sum_over_partitions(vectors, tally, shapes)
     centres = np.where(totals["sizes"] > 0, totals["sums"] / np.maximum(totals["sizes"], 1), anchors)
     return Clustering(anchors, centres, totals["sizes"][:, 0].astype(np.int64)), int(totals["unmoved"][0, 0])

@@ -19,14 +19,13 @@ COLLECT_BYTES = 64 << 20
 
 
 def sum_over_partitions(
-    frame: DataFrame,
-    partitions: int,
+    pinned: DataFrame,
     partial_sum: Callable[[Iterator[pa.RecordBatch]], Matrices],
     shapes: Shapes,
     dtype: type = np.float64,
     collect_bytes: int = COLLECT_BYTES,
 ) -> Matrices:
-    """Run ``partial_sum`` on each of the frame's ``partitions`` and add up the matrices that it returns.
+    """Run ``partial_sum`` on every partition of a pinned frame and add up the matrices that it returns.
 
     The matrices have the given ``shapes`` whatever the amount of data, and only their non-zero rows travel.
     """
@@ -38,7 +37,7 @@ def sum_over_partitions(
         yield _pack(_add_up(batches, shapes, dtype), dtype)
 
     size = sum(rows * columns for rows, columns in shapes.values()) * np.dtype(dtype).itemsize
-    sums = frame.mapInArrow(summarise, PACKED)
+    partitions, sums = pinned.rdd.getNumPartitions(), pinned.mapInArrow(summarise, PACKED)
     while partitions > 1 and partitions * size > collect_bytes:
         partitions = math.ceil(partitions / FAN_IN)
         sums = sums.withColumn("origin", F.spark_partition_id()).repartitionById(partitions, "origin")

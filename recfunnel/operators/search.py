@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from recfunnel.kernels.arrays import to_lists, to_matrix, unit_rows
 from recfunnel.kernels.cells import entries_before, in_neighborly_order, may_reach
-from recfunnel.kernels.nearest import COSINE, Metric, keep_best, winners
-from recfunnel.operators.cell_scan import BLOCK_ROWS, scan_cells
+from recfunnel.kernels.nearest import COSINE, Best, Metric
+from recfunnel.operators.cell_scan import BLOCK_ROWS, BlockHits, scan_cells
 from recfunnel.operators.clustering import assign_cells, fit_cells
 from recfunnel.operators.ordering import top_k
 from recfunnel.workspace import pin
@@ -112,22 +112,21 @@ class CellIndex:
         k: Column | int | None = None,
         *,
         recall: float = DEFAULT_RECALL,
-        effort: float | None = None,
+        effort: Column | float | None = None,
         metric: Metric = COSINE,
     ) -> DataFrame:
-        """About the ``k`` nearest entries of every query; ``k`` may differ by query and defaults to ``max_k``.
+        """About the ``k`` nearest entries of every query, by default ``max_k``. ``k`` and ``effort`` may be columns.
 
         A query visits its nearest cells until these hold ``effort`` times the sum of ``k`` and the mean cell size,
         and always at least ``k`` entries, so no list is cut short. Without an ``effort``, the one that reaches
         ``recall`` is measured first.
         """
-        asked = self._asked(queries, query_id, k)
         if effort is None:
-            asked = pin(asked)
-            effort = self.recall_curve(asked, "query", F.col("k")).effort_for(recall)
+            queries = pin(queries)
+            effort = self.recall_curve(queries, query_id, k).effort_for(recall)
             log.info("Searching %d cells with effort %.2f for a recall of %.3f", len(self.sizes), effort, recall)
-        directions, sizes = self.directions, self.sizes
-        return self._scan(asked, query_id, metric, lambda batch: _efforts(batch, directions, sizes) <= effort)
+        hits = self._scan_nearest_cells(self._asked(queries, query_id, k, effort), metric)
+        return self._listed(hits, query_id, metric)
 
     def exact(self, queries: DataFrame, query_id: str, k: Column | int | None = None) -> DataFrame:
         """Exactly the ``k`` entries of highest cosine for every query.
@@ -136,52 +135,69 @@ class CellIndex:
         """
         asked = self._asked(queries, query_id, k)
         if len(self.sizes) == 1:
-            return self._scan(asked, query_id, COSINE, lambda batch: np.ones((len(batch), 1), bool))
-        asked = pin(asked)
-        first_hits = self.nearest(asked, "query", F.col("k"), effort=1.0)
-        asked = asked.drop("worst").join(first_hits.groupBy("query").agg((-F.min("similarity")).alias("worst")), "query")
-        directions, radii = self.directions, self.radii
+            return self._listed(self._scan_nearest_cells(asked, COSINE), query_id, COSINE)
+        asked, directions, radii = pin(asked), self.directions, self.radii
+        asked = asked.drop("worst").join(self._scan_nearest_cells(asked, COSINE).bounds(), "query")
 
         def visits(batch: pa.RecordBatch) -> np.ndarray:
             return may_reach(_cosines(batch, directions), radii, -batch["worst"].to_numpy())
 
-        return self._scan(asked, query_id, COSINE, visits)
+        return self._listed(self._scan(asked, visits, COSINE), query_id, COSINE)
 
     def recall_curve(self, queries: DataFrame, query_id: str, k: Column | int | None = None) -> RecallCurve:
-        """Measure recall against effort. A fixed number of queries is compared with every entry, where it lies."""
+        """Measure mean recall against effort, on a fixed number of the queries."""
         asked = self._asked(queries, query_id, k)
         sample = asked.orderBy(F.xxhash64("query"), "query").limit(CALIBRATION_QUERIES).toArrow()
         if len(sample) == 0 or len(self.sizes) == 1:
             return RecallCurve(np.zeros(0), np.zeros(0))
+        query, cell, neighbors = (column.to_numpy() for column in self._true_neighbors(sample).toArrow().columns)
+        efforts = _efforts(sample, self.directions, self.sizes)[query, cell]
+        order = np.argsort(efforts)
+        found = np.cumsum((neighbors / np.bincount(query, neighbors)[query])[order])
+        return RecallCurve(efforts[order], found / found[-1])
+
+    def _true_neighbors(self, sample: pa.Table) -> DataFrame:
+        """How many exact neighbors each sampled query has in each cell. Entries are compared where they lie."""
         opposites, wanted = -unit_rows(to_matrix(sample["embedding"])), sample["k"].to_numpy()
 
-        def true_neighbors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            best = np.full((len(wanted), wanted.max()), np.inf)
+        def best_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = Best(opposites, wanted.max(), np.full(len(wanted), np.inf))
             for batch in batches:
-                entries = unit_rows(to_matrix(batch["embedding"]))
-                keep_best(best, np.arange(len(wanted)), opposites, entries, batch["cell"].to_numpy())
-            query, place, cell = winners(best, wanted, np.full(len(wanted), np.inf))
-            yield pa.record_batch({"query": query, "k": wanted[query], "key": best[query, place], "cell": cell})
-
-        found = self.entries.select("embedding", "cell").mapInArrow(true_neighbors, "query long, k int, key double, cell long")
-        found = top_k(found, ["query"], ["key"], self.max_k).where("place <= k").groupBy("query", "cell").count()
-        query, cell, neighbors = (column.to_numpy() for column in found.toArrow().columns)
-        efforts = _efforts(sample, self.directions, self.sizes)[query, cell]
-        order = np.argsort(efforts)
-        return RecallCurve(efforts[order], np.cumsum(neighbors[order]) / neighbors.sum())
+                best.offer(np.arange(len(wanted)), unit_rows(to_matrix(batch["embedding"])), batch["cell"].to_numpy())
+            query, place, cell = best.winners(wanted)
+            yield pa.record_batch({"query": query, "k": wanted[query], "key": best.keys[query, place], "cell": cell})
+
+        entries = self.entries.select("embedding", "cell")
+        found = entries.mapInArrow(best_of_partition, "query bigint, k int, key double, cell bigint")
+        return top_k(found, ["query"], ["key"], self.max_k).where("place <= k").groupBy("query", "cell").count()
 
-    def _asked(self, queries: DataFrame, query_id: str, k: Column | int | None) -> DataFrame:
+    def _asked(
+        self, queries: DataFrame, query_id: str, k: Column | int | None, effort: Column | float = 1.0
+    ) -> DataFrame:
         k = F.lit(self.max_k if k is None else k)
         checked = F.when(k.between(1, self.max_k), k).otherwise(F.raise_error(f"k must be 1 to {self.max_k}"))
-        worst = F.lit(float("inf")).alias("worst")
-        return queries.select(F.col(query_id).alias("query"), "embedding", checked.cast("int").alias("k"), worst)
+        return queries.select(
+            F.col(query_id).alias("query"),
+            "embedding",
+            checked.cast("int").alias("k"),
+            F.lit(effort).alias("effort"),
+            F.lit(float("inf")).alias("worst"),
+        )
+
+    def _scan_nearest_cells(self, asked: DataFrame, metric: Metric) -> BlockHits:
+        directions, sizes = self.directions, self.sizes
 
-    def _scan(
-        self, asked: DataFrame, query_id: str, metric: Metric, visits: Callable[[pa.RecordBatch], np.ndarray]
-    ) -> DataFrame:
+        def visits(batch: pa.RecordBatch) -> np.ndarray:
+            return _efforts(batch, directions, sizes) <= batch["effort"].to_numpy()[:, None]
+
+        return self._scan(asked, visits, metric)
+
+    def _scan(self, asked: DataFrame, visits: Callable[[pa.RecordBatch], np.ndarray], metric: Metric) -> BlockHits:
         entries = self.entries.select(F.col(self.id_column).alias("entry"), "embedding", "cell")
-        hits = scan_cells(asked, entries, self.sizes, visits, metric, self.max_k, self.block_rows)
-        return hits.toDF(query_id, "rank", self.id_column, metric.column)
+        return scan_cells(asked, entries, self.sizes, visits, metric, self.max_k, self.block_rows)
+
+    def _listed(self, hits: BlockHits, query_id: str, metric: Metric) -> DataFrame:
+        return hits.merged().toDF(query_id, "rank", self.id_column, metric.column)
 
 
 def exact_neighbors(queries: DataFrame, query_id: str, vectors: DataFrame, id_column: str, k: int) -> DataFrame:

@@ -10,6 +10,7 @@ from recfunnel.functions.vectors import all_finite, unit_vector, zeros
 from recfunnel.operators.catalog import current_items
 from recfunnel.operators.feature_views import USER_STATS, with_online_features
 from recfunnel.operators.towers import ITEM_TOWER, USER_TOWER
+from recfunnel.workspace import task_count
 
 PLAUSIBLE_AGES = (1, 120)
 
@@ -37,9 +38,11 @@ def online_user_inputs(profiles: DataFrame, user_features: DataFrame, now: datet
 
 def text_inputs(catalog_updates: DataFrame) -> DataFrame:
     """``current_items`` with each whole text replaced by its ``token_count`` and hashed token counts at unit length."""
+    # Texts are small for the work that they cause, so they are spread over all tasks instead of by their bytes.
+    items = current_items(catalog_updates).repartition(task_count(catalog_updates.sparkSession), "update_seq")
     # Exploding a single value makes Spark compute it once, instead of once per use in the next expression.
     slots = F.explode(F.array(token_slots("text_content", ITEM_TOWER.inputs)))
     counts = F.explode(F.array(slot_counts("_slots", ITEM_TOWER.inputs)))
-    counted = current_items(catalog_updates).withColumn("_slots", slots).withColumn("_counts", counts)
+    counted = items.withColumn("_slots", slots).withColumn("_counts", counts)
     features = {"token_count": F.size("_slots"), "tower_input": unit_vector("_counts")}
     return counted.withColumns(features).drop("text_content", "_slots", "_counts")

@@ -103,7 +103,8 @@ def with_id_vectors(rows: DataFrame, weights: DataFrame, tower: Tower) -> DataFr
 
 def with_inputs(rows: DataFrame, inputs: DataFrame, tower: Tower, name: str = "tower_input") -> DataFrame:
     """Attach the ``tower_input`` of each row's id as ``name``. An unknown id gets zeros."""
-    found = lookup(rows, inputs.select(tower.key, F.col("tower_input").alias(name)), tower.key)
+    # Spark takes a computed array for a single value when it estimates sizes, and would broadcast too much.
+    found = lookup(rows, inputs.select(tower.key, F.col("tower_input").alias(name)).hint("merge"), tower.key)
     return found.withColumn(name, F.coalesce(name, zeros(tower.inputs)))
 
 

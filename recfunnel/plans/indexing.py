@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from recfunnel.functions.vectors import is_usable, unit_vector
 from recfunnel.operators.catalog import is_accepted
 from recfunnel.operators.embeddings import current_vectors
+from recfunnel.operators.joins import lookup
 from recfunnel.operators.ordering import number_rows
 from recfunnel.operators.requests import CANDIDATES
 from recfunnel.operators.search import CellIndex
 from recfunnel.operators.tower_inputs import text_inputs
 from recfunnel.operators.towers import ITEM_TOWER, encode
 from recfunnel.sources.versioned import CommitLog, KeyedTable, VersionedTable
-from recfunnel.workspace import pin
+from recfunnel.workspace import pin, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -45,12 +46,12 @@ class ItemIndex:
 
     def upsert(self, items: DataFrame, version: str, run_no: int = 1) -> None:
         """Merge in ``items``: one row per ``item_id``, with ``first_seq``, the ``version`` column and ``embedding``."""
-        stored = self.read()
-        known = stored.select("item_id", "item_idx", "first_run", F.col("version").alias("stored_version"))
-        offered = pin(items.withColumnRenamed(version, "version").join(known, "item_id", "left"))
-        new = offered.where(F.isnull("item_idx")).withColumn("first_run", F.lit(run_no))
-        numbered = number_rows(new, ["first_seq", "item_id"], "item_idx", _next_number(stored))
-        self.table.upsert(numbered.unionByName(offered.where(F.col("version") > F.col("stored_version"))))
+        items = pin(items.select("item_id", "first_seq", F.col(version).alias("version"), "embedding"))
+        known = self.table.read(wanted=items).select("item_id", "item_idx", "first_run", F.col("version").alias("stored"))
+        new = items.join(known, "item_id", "left_anti").select("item_id", "first_seq", F.lit(run_no).alias("first_run"))
+        numbered = number_rows(new, ["first_seq", "item_id"], "item_idx", self.table.next_number("item_idx"))
+        numbers = numbered.drop("first_seq").unionByName(known, allowMissingColumns=True)
+        self.table.upsert(items.join(numbers, "item_id", "left").where("stored IS NULL OR version > stored"))
 
     def build_cells(self) -> None:
         """Cluster the current items and store the cells, so that searches needn't until the items change."""
@@ -73,9 +74,13 @@ class ItemIndex:
 
 def add_vectors(item_vectors: DataFrame, location: str, run_no: int = 1) -> Intake:
     """Load ready-made vectors into the index at ``location``, at unit length. Unusable ones are left out."""
-    intake = _intake(item_vectors, is_usable("embedding"), "vectors")
+    spark, index = item_vectors.sparkSession, ItemIndex(item_vectors.sparkSession, location)
     items = current_vectors(item_vectors).withColumn("embedding", unit_vector("embedding", "float"))
-    ItemIndex(item_vectors.sparkSession, location).upsert(items, "vector_seq", run_no)
+    intake, _ = side_by_side(
+        spark,
+        lambda: _intake(item_vectors, is_usable("embedding"), "vectors"),
+        lambda: index.upsert(items, "vector_seq", run_no),
+    )
     return intake
 
 
@@ -83,7 +88,7 @@ def ingest_items(updates: DataFrame, weights: DataFrame, location: str, run_no:
     """Embed pushed catalog items with the saved item tower and merge them into the index at ``location``."""
     intake = _intake(updates, is_accepted(), "catalog updates")
     if intake.accepted:
-        items = encode(text_inputs(updates).drop("token_count"), weights, ITEM_TOWER)
+        items = encode(text_inputs(updates), weights, ITEM_TOWER)
         ItemIndex(updates.sparkSession, location).upsert(items, "update_seq", run_no)
     return intake
 
@@ -105,16 +110,12 @@ def entry_table(spark: SparkSession, location: str) -> VersionedTable:
 def append_batches(item_vectors: DataFrame, location: str) -> None:
     """Add whole batches to the ``entry_table``, numbering on from its entries. A batch that it has is skipped."""
     table = entry_table(item_vectors.sparkSession, location)
-    stored = table.read()
-    entries = current_vectors(item_vectors, "batch_id").join(stored.select("batch_id").distinct(), "batch_id", "left_anti")
-    numbered = number_rows(entries, ["batch_id", "first_seq"], "item_idx", _next_number(stored))
+    added_before = table.read().select("batch_id").distinct()
+    entries = lookup(current_vectors(item_vectors, "batch_id"), added_before, "batch_id", "left_anti")
+    numbered = number_rows(entries, ["batch_id", "first_seq"], "item_idx", table.next_number("item_idx"))
     table.append(numbered.withColumn("embedding", unit_vector("embedding", "float")))
 
 
-def _next_number(stored: DataFrame) -> int:
-    return stored.agg(F.zeroifnull(F.max("item_idx") + 1)).first()[0]
-
-
 def _intake(rows: DataFrame, fit: Column, what: str) -> Intake:
     accepted, offered = rows.agg(F.count_if(fit), F.count("*")).first()
     log.info("Accepted %d %s and rejected %d", accepted, what, offered - accepted)

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recfunnel.operators.ordering import latest_per_key
 from recfunnel.sources.files import create_marker, list_names
@@ -58,7 +59,7 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first commit."""
-        return self._scan_live().drop(COMMIT)
+        return self._scan([self.log.folder(name) for name in self.log.live()]).drop(COMMIT)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -71,12 +72,14 @@ class VersionedTable:
             with self.log.commit(label=label or "rows") as name:
                 self._conform(rows).write.parquet(self.log.folder(name))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        fields = _no_rows(self.spark, self.schema).schema
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
+    def next_number(self, column: str) -> int:
+        """One more than the greatest value that was written to ``column``; 0 in an empty table."""
+        if not (names := self.log.live()):
+            return 0
+        return self._scan([self.log.folder(name) for name in names]).agg(F.zeroifnull(F.max(column) + 1)).first()[0]
 
-    def _scan_live(self) -> DataFrame:
-        return self._scan([self.log.folder(name) for name in self.log.live()])
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, {COMMIT} string"
@@ -106,10 +109,12 @@ class KeyedTable(VersionedTable):
         self.version = version
         self.max_commits = max_commits
 
-    def read(self) -> DataFrame:
-        """The winning row of every key."""
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The winning row of every key, or only of the keys in ``wanted``, which spares the others the shuffle."""
         names = self.log.live()
         rows = self._scan([self.log.folder(name) for name in names])
+        if wanted is not None:
+            rows = rows.join(wanted.select(*self.keys), list(self.keys), "left_semi")
         if len(names) > 1:
             rows = latest_per_key(rows, self.keys, [*self.version, COMMIT])
         return rows.drop(COMMIT)
@@ -156,4 +161,4 @@ class DatedTable(VersionedTable):
 
 
 def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")

@@ -1,8 +1,11 @@
-"""The shared folder in which jobs keep intermediate results, so that these outlive any executor."""
+"""What a session offers its jobs: a shared folder whose contents outlive any executor, and cores."""
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -40,3 +43,10 @@ def task_count(spark: SparkSession) -> int:
 def core_count(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at once and return their results, so that one's narrow stages leave no core idle."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

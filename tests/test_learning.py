@@ -1,9 +1,11 @@
 """Gradients, trees and metrics against their definitions."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from recfunnel.kernels.arrays import whole_runs
 from recfunnel.kernels.pairwise import Lists, pair_gradients, summed_discount
 from recfunnel.kernels.towers import contrastive_loss, forward
 from recfunnel.kernels.trees import Node
@@ -11,7 +13,7 @@ from recfunnel.operators.partial_sums import sum_over_partitions
 from recfunnel.operators.ranker import Ranker
 from recfunnel.operators.ranker_training import RankerTraining, train_ranker
 from recfunnel.operators.ranking_metrics import ndcg_per_query, pairwise_loss
-from recfunnel.operators.tower_training import TowerTraining, fresh_towers, train_towers
+from recfunnel.operators.tower_training import TowerTrainer, TowerTraining, fresh_towers
 from recfunnel.operators.towers import Tower, read_layers, weight_table
 from recfunnel.schemas import RANKER_INPUTS
 
@@ -41,12 +43,20 @@ def test_contrastive_loss_on_worked_values():
 
 
 def test_an_epoch_in_several_parts_reaches_every_pair(spark):
-    ids = dict.fromkeys(["user_id", "item_id", "user_bucket", "item_bucket"], F.col("id").cast("int"))
-    feed = spark.range(500).withColumns(ids | dict.fromkeys(["user_input", "item_input"], F.array_repeat(F.sin("id"), 3)))
-    start = fresh_towers(SMALL_TOWERS)
-    (trained,) = train_towers(feed, 500, start, TowerTraining(epochs=1, batch_size=8, batches_per_task=3, dropout=0.0))
-    for side in start:
-        assert (trained[side]["id"] != start[side]["id"]).any(axis=1).tolist() == [True] * 500 + [False] * 100
+    pairs = spark.range(500).selectExpr("id AS user_id", "id AS item_id")
+    inputs, start = pairs.withColumn("tower_input", F.array_repeat(F.sin("user_id"), 3)), fresh_towers(SMALL_TOWERS)
+    trainer = TowerTrainer(start, pairs, TowerTraining(batch_size=8, batches_per_task=3, dropout=0.0), SMALL_TOWERS)
+    parts = trainer.deal(trainer.feed(pairs, inputs, inputs), 500)
+    assert len(parts) > 1 and sum(part.count() for part in parts) == 500
+    trainer.run_epoch(parts)
+    for tower in SMALL_TOWERS:
+        changed = (trainer.towers[tower.entity]["id"] != start[tower.entity]["id"]).any(axis=1)
+        assert set(np.flatnonzero(changed)) == {row[0] for row in pairs.select(tower.bucket()).collect()}
+
+
+def test_runs_are_joined_across_arrow_batches():
+    batches = [pa.record_batch({"key": keys}) for keys in ([1, 1, 2], [2], [2, 3])]
+    assert [run["key"].to_pylist() for run in whole_runs(batches, "key")] == [[1, 1], [2, 2, 2], [3]]
 
 
 def test_towers_survive_saving_and_a_broken_one_is_refused(spark):
@@ -63,7 +73,7 @@ def test_partial_sums_are_the_same_when_merged_on_executors(spark, collect_bytes
         digits = np.concatenate([np.zeros(0, int), *[batch["id"].to_numpy() % 10 for batch in batches]])
         return {"digits": np.bincount(digits, minlength=12)[:, None]}
 
-    totals = sum_over_partitions(spark.range(0, 30, 1, 40), 40, count_digits, {"digits": (12, 1)}, collect_bytes=collect_bytes)
+    totals = sum_over_partitions(spark.range(0, 30, 1, 40), count_digits, {"digits": (12, 1)}, collect_bytes=collect_bytes)
     assert totals["digits"].ravel().tolist() == [3] * 10 + [0] * 2
 
 
