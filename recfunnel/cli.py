@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +69,7 @@ OPTIONS = {
     "cutoff": {"type": datetime.fromisoformat, "help": "what starts from this time on is held out"},
     "run-no": {"type": int, "default": 1, "help": "recorded with the items that this run adds"},
     "recall": {"type": float, "default": DEFAULT_RECALL, "help": "the share of true neighbors to aim for"},
+    "retry-minutes": {"type": float, "default": 5, "help": "how long to wait before a failed stage is tried again"},
     "epochs": {"type": int, "default": TowerTraining.epochs},
     "objective": {"choices": OBJECTIVES, "default": RankerTraining.objective},
 }
@@ -205,11 +206,12 @@ def train_ranker(spark: SparkSession, args: argparse.Namespace) -> None:
     training.retrain_ranker(spark.read.parquet(args.examples), args.output, args.cutoff, RankerTraining(args.objective))
 
 
-@job("user-features item-features events profiles catalog now output", "database")
+@job("user-features item-features events profiles catalog now output", "database retry-minutes")
 def daily_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Materialise features and retrain both stages; a stopped run goes on where it was."""
     tables = _tables(spark, args.events, args.profiles, args.catalog)
-    DailyRefresh(_feature_tables(args), *tables, args.now, args.output).run()
+    delay = timedelta(minutes=args.retry_minutes)
+    DailyRefresh(_feature_tables(args), *tables, args.now, args.output, retry_delay=delay).run()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -1,5 +1,7 @@
 """Checks and arithmetic on array columns, in double precision."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,8 +48,9 @@ def norm(vector: Column | str) -> Column:
 
 def unit_vector(vector: Column | str, value_type: str = "double") -> Column:
     """The vector divided by its length. A zero vector stays zero."""
-    length = F.aggregate(vector, F.lit(0.0), _add_square, lambda total: F.when(total == 0, 1.0).otherwise(F.sqrt(total)))
-    return F.zip_with(vector, F.array_repeat(length, F.size(vector)), lambda value, by: (value / by).cast(value_type))
+    # Repeated in an array the length is computed once; named in the lambda it would be for every value.
+    lengths = F.array_repeat(F.greatest(norm(vector), F.lit(sys.float_info.min)), F.size(vector))
+    return F.zip_with(vector, lengths, lambda value, length: (value / length).cast(value_type))
 
 
 def dot(left: Column | str, right: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Moving vectors between Arrow and NumPy."""
+"""Moving vectors between Arrow and NumPy, and cutting them into pieces."""
 
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
@@ -29,6 +29,19 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
+def sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and for each the sum of its ``values``."""
+    distinct, places = np.unique(rows, return_inverse=True)
+    width = values.shape[1]
+    sums = np.bincount((places[:, None] * width + np.arange(width)).ravel(), values.ravel(), len(distinct) * width)
+    return distinct, sums.reshape(-1, width).astype(values.dtype, copy=False)
+
+
+def ceil_div(count: np.ndarray | int, size: int) -> np.ndarray | int:
+    """How many pieces of ``size`` it takes to hold ``count``."""
+    return -(-count // size)
+
+
 def row_chunks(rows: int, width: int) -> Iterator[slice]:
     """Slices of ``rows`` small enough for a temporary matrix of that ``width``."""
     step = max(1, CHUNK_VALUES // max(width, 1))

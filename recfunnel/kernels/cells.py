@@ -1,10 +1,11 @@
 """The geometry of index cells: where they start, which one a vector belongs to and which ones a query must visit."""
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
-from recfunnel.kernels.arrays import row_chunks
+from recfunnel.kernels.arrays import ceil_div, row_chunks
 
 SEEDING_STEPS = 48
 SEEDING_TRIALS = 3
@@ -22,18 +23,11 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return nearest
 
 
-def sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and for each the sum of its ``values``."""
-    distinct, places = np.unique(rows, return_inverse=True)
-    width = values.shape[1]
-    sums = np.bincount((places[:, None] * width + np.arange(width)).ravel(), values.ravel(), len(distinct) * width)
-    return distinct, sums.reshape(-1, width).astype(values.dtype, copy=False)
-
-
 def spread_seeds(sample: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
     """Up to ``count`` distinct rows of a sample of unit vectors, far apart (k-means++, drawn several at a time)."""
     random = np.random.default_rng(seed)
-    sample = sample[np.sort(np.unique(np.round(sample @ random.random(sample.shape[1]), 9), return_index=True)[1])]
+    fingerprints = np.round(sample @ random.random(sample.shape[1]), 9)
+    sample = sample[np.sort(np.unique(fingerprints, return_index=True)[1])]
 
     def gaps_to(picks: np.ndarray) -> np.ndarray:
         nearest = sample[picks][nearest_centre(sample, sample[picks])]
@@ -77,15 +71,38 @@ def may_reach(cosines: np.ndarray, radii: np.ndarray, floors: np.ndarray) -> np.
     return _angle(cosines) - radii <= _angle(floors - SLACK)[:, None] + SLACK
 
 
-def pack_cells(sizes: np.ndarray, block_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every cell's first block and number of blocks. Small cells share a block; a large one is split over several."""
-    counts = np.maximum(1, -(-sizes // block_rows))
+class Blocks(NamedTuple):
+    """For every cell, the ``first`` block that holds its entries and the number of such blocks."""
+
+    first: np.ndarray
+    counts: np.ndarray
+
+    @property
+    def total(self) -> int:
+        """The number of blocks."""
+        return int(self.first[-1] + self.counts[-1])
+
+    def group_visits(self, visits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """From the cells that queries visit: every query and block that meet, and their cells as offsets and values."""
+        query, cell = np.nonzero(visits)
+        parts = self.counts[cell]
+        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        query, cell = np.repeat(query, parts), np.repeat(cell, parts)
+        block = self.first[cell] + part
+        starts = np.flatnonzero(np.diff(query * self.total + block, prepend=-1))
+        offsets = np.append(starts, len(cell))
+        return query[starts], block[starts].astype(np.int32), offsets.astype(np.int32), cell.astype(np.int32)
+
+
+def pack_cells(sizes: np.ndarray, block_rows: int) -> Blocks:
+    """Put consecutive small cells into one block, and split a large cell over several."""
+    counts = np.maximum(1, ceil_div(sizes, block_rows))
     first, blocks, room = np.empty_like(sizes), 0, -1
     for cell, size in enumerate(sizes):
         if size > room:
             blocks, room = blocks + counts[cell], block_rows
         first[cell], room = blocks - counts[cell], room - size
-    return first, counts
+    return Blocks(first, counts)
 
 
 def _angle(cosine: np.ndarray) -> np.ndarray:

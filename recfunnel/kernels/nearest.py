@@ -13,13 +13,17 @@ TAGS = 1 << 20
 
 
 class Metric(NamedTuple):
-    """A score that is the dot product of a prepared query and a prepared entry. ``sign * score`` grows with distance."""
+    """A score that is the dot product of a prepared query and entry. The signed score grows with distance."""
 
     column: str
     sign: int
     prepare_queries: Callable[[np.ndarray], np.ndarray]
     prepare_entries: Callable[[np.ndarray], np.ndarray]
 
+    def scores(self, signed: np.ndarray) -> np.ndarray:
+        """The scores as they are reported. Rounding errors never make a distance negative."""
+        return np.maximum(signed, 0) if self.sign > 0 else 0 - signed
+
 
 def _distance_queries(queries: np.ndarray) -> np.ndarray:
     return np.column_stack([-2 * unit_rows(queries), np.ones(len(queries))])
@@ -36,9 +40,9 @@ DOT = Metric("similarity", -1, np.asarray, np.asarray)
 SQUARED_L2 = Metric("squared_l2", 1, _distance_queries, _distance_entries)
 
 
-def to_steps(remoteness: np.ndarray) -> np.ndarray:
+def to_steps(signed: np.ndarray) -> np.ndarray:
     """Signed scores as the whole numbers by which they are compared."""
-    return np.rint(remoteness * 10**DECIMALS)
+    return np.rint(signed * 10**DECIMALS)
 
 
 class Best:

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from recfunnel.kernels.cells import sum_by_row
+from recfunnel.kernels.arrays import sum_by_row
 
 Layers = dict[str, np.ndarray]
 
@@ -41,7 +41,8 @@ def forward(
             return at_output @ layers[f"w{number}"]
 
         along = (at_embeddings * embeddings).sum(axis=1, keepdims=True)
-        at_scaled = through_dense(4, active, (at_embeddings - along * embeddings) / length) * (active > 0) * dropout_mask
+        at_active = through_dense(4, active, (at_embeddings - along * embeddings) / length)
+        at_scaled = at_active * (active > 0) * dropout_mask
         gradients["norm_scale"], gradients["norm_shift"] = (at_scaled * standard).sum(axis=0), at_scaled.sum(axis=0)
         at_standard = at_scaled * layers["norm_scale"]
         at_mixed = (at_standard - _row_mean(at_standard) - standard * _row_mean(at_standard * standard)) / deviation
@@ -82,7 +83,8 @@ class TowerLearner:
         self, buckets: np.ndarray, inputs: np.ndarray, dropout_mask: np.ndarray
     ) -> tuple[np.ndarray, Callable[[np.ndarray], None]]:
         """Embeddings, and a function that takes one optimiser step given the loss's gradient at them."""
-        embeddings, backward = forward(self.dense, self.start["id"][buckets] + self.id_changes[buckets], inputs, dropout_mask)
+        id_vectors = self.start["id"][buckets] + self.id_changes[buckets]
+        embeddings, backward = forward(self.dense, id_vectors, inputs, dropout_mask)
         return embeddings, lambda at_embeddings: self._step(buckets, backward(at_embeddings))
 
     def changes(self) -> Layers:

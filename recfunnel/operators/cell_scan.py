@@ -6,6 +6,7 @@ many slices. Pairs never become rows: a tile emits at most k hits per query.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,15 +14,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from recfunnel.functions.literals import integer_array
-from recfunnel.kernels.arrays import row_chunks, to_matrix
-from recfunnel.kernels.cells import SLACK, pack_cells
+from recfunnel.kernels.arrays import ceil_div, row_chunks, to_matrix
+from recfunnel.kernels.cells import SLACK, Blocks, pack_cells
 from recfunnel.kernels.nearest import DECIMALS, Best, Metric, paired_products, to_steps
 from recfunnel.operators.ordering import top_k
 from recfunnel.workspace import core_count, pin, task_count
 
+# Says for every query of a batch which cells it visits, as a matrix of booleans.
+Visits = Callable[[pa.RecordBatch], np.ndarray]
+
 BLOCK_ROWS = 1 << 16
 
 # A block holds at least this many entries per hit that it returns, so that merging stays cheaper than scoring.
@@ -32,6 +36,11 @@ MAX_SLICE_QUERIES = 1 << 14
 MAX_SLICE_HITS = 1 << 21
 MIN_SLICE_QUERIES = 32
 
+# Tiles differ in cost, which several waves of tasks even out.
+TASK_WAVES = 8
+
+ROUTED_BATCH_ROWS = 8192
+
 
 class BlockHits(NamedTuple):
     """Every query's hits, ranked within each of the ``blocks``."""
@@ -58,7 +67,7 @@ def scan_cells(
     queries: DataFrame,
     entries: DataFrame,
     sizes: np.ndarray,
-    visits: Callable[[pa.RecordBatch], np.ndarray],
+    visits: Visits,
     metric: Metric,
     max_k: int,
     block_rows: int = BLOCK_ROWS,
@@ -66,54 +75,58 @@ def scan_cells(
     """The best entries of every query in each block, among the cells that it visits.
 
     ``queries`` has ``query``, ``embedding``, its ``k`` and the ``worst`` signed score of interest. ``entries`` has
-    ``entry``, ``embedding`` and ``cell``, with ``sizes`` rows per cell. ``visits`` marks the cells of a batch of queries.
+    ``entry``, ``embedding`` and ``cell``, with ``sizes`` rows per cell.
     """
-    spark = queries.sparkSession
-    block_rows = min(block_rows, max(int(sizes.sum()) // core_count(spark), max_k * ENTRIES_PER_HIT))
-    first_block, block_counts = pack_cells(sizes, block_rows)
-    blocks = int(first_block[-1] + block_counts[-1])
+    even_share = int(sizes.sum()) // core_count(queries.sparkSession)
+    blocks = pack_cells(sizes, min(block_rows, max(even_share, max_k * ENTRIES_PER_HIT)))
+    routed = pin(_route(queries, visits, blocks))
+    slices = _slices_per_block(routed, blocks.total, max_k)
 
-    routed = pin(_route(queries, visits, first_block, block_counts))
-    slices = _slices_per_block(routed, blocks, max_k)
     first_tile = integer_array(np.cumsum(slices) - slices)[F.col("block")]
     slice_count = integer_array(slices)[F.col("block")]
-    part_of_cell = F.pmod(F.xxhash64("entry"), integer_array(block_counts)[F.col("cell")])
-    query_tiles = routed.withColumn("tile", (first_tile + F.pmod(F.xxhash64("query"), slice_count)).cast("int"))
+    part_of_cell = F.pmod(F.xxhash64("entry"), integer_array(blocks.counts)[F.col("cell")])
+    query_tiles = routed.withColumn("tile", first_tile + F.pmod(F.xxhash64("query"), slice_count))
     entry_tiles = (
-        entries.withColumn("block", (integer_array(first_block)[F.col("cell")] + part_of_cell).cast("int"))
+        entries.withColumn("block", (integer_array(blocks.first)[F.col("cell")] + part_of_cell).cast("int"))
         .where(slice_count > 0)
-        .withColumn("tile", F.explode(F.sequence(first_tile.cast("int"), (first_tile + slice_count - 1).cast("int"))))
+        .withColumn("tile", F.explode(F.sequence(first_tile, first_tile + slice_count - 1)))
     )
 
-    tasks = int(np.clip(slices.sum(), 1, 8 * task_count(spark)))
-    left, right = (side.repartitionById(tasks, "tile").groupBy("tile") for side in (query_tiles, entry_tiles))
-    schema = StructType([queries.schema["query"], entries.schema["entry"]])
-    schema = schema.add("k", IntegerType()).add("rank", IntegerType()).add("score", DoubleType()).add("steps", LongType())
-    hits = left.cogroup(right).applyInArrow(lambda asking, block: _score_tile(asking, block, metric), schema)
-    return BlockHits(hits, blocks, max_k)
+    ids = [queries.schema["query"], entries.schema["entry"]]
+    schema = StructType([*ids, *StructType.fromDDL("k int, rank int, score double, steps bigint")])
+    hits = map_tiles(query_tiles, entry_tiles, int(slices.sum()), partial(_score_tile, metric), schema)
+    return BlockHits(hits, blocks.total, max_k)
 
 
-def _route(
-    queries: DataFrame, visits: Callable[[pa.RecordBatch], np.ndarray], first_block: np.ndarray, block_counts: np.ndarray
+def map_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    tiles: int,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
 ) -> DataFrame:
+    """Apply ``function`` to both sides' rows of each ``tile``. Tiles are numbered from 0 and dealt to tasks in turn."""
+    tasks = int(np.clip(tiles, 1, TASK_WAVES * task_count(left.sparkSession)))
+    left_tiles, right_tiles = (
+        side.withColumn("tile", F.col("tile").cast("int")).repartitionById(tasks, "tile").groupBy("tile")
+        for side in (left, right)
+    )
+    return left_tiles.cogroup(right_tiles).applyInArrow(lambda first, second: function(first, second), schema)
+
+
+def _route(queries: DataFrame, visits: Visits, blocks: Blocks) -> DataFrame:
     """One row per query and ``block``, with the ``cells`` that the query visits there."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in row_chunks(len(batch), int(block_counts.sum())):
-                query, cell = np.nonzero(visits(batch[rows]))
-                parts = block_counts[cell]
-                block = np.repeat(first_block[cell] - (np.cumsum(parts) - parts), parts) + np.arange(parts.sum())
-                query, cell = np.repeat(query, parts), np.repeat(cell, parts)
-                starts = np.flatnonzero((np.diff(query, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
-                cells = pa.ListArray.from_arrays(np.append(starts, len(cell)).astype(np.int32), cell.astype(np.int32))
-                for sent in row_chunks(len(starts), 256):
-                    visitors = batch[rows].take(query[starts[sent]])
-                    visitors = visitors.append_column("block", pa.array(block[starts[sent]], pa.int32()))
-                    yield visitors.append_column("cells", cells[sent])
-
-    schema = StructType(list(queries.schema)).add("block", IntegerType()).add("cells", ArrayType(IntegerType()))
-    return queries.mapInArrow(route, schema)
+        for asking in (batch[rows] for batch in batches for rows in row_chunks(len(batch), blocks.counts.sum())):
+            query, block, offsets, cells = blocks.group_visits(visits(asking))
+            stops = pa.record_batch({"block": block, "cells": pa.ListArray.from_arrays(offsets, cells)})
+            for start in range(0, len(stops), ROUTED_BATCH_ROWS):
+                sent = slice(start, start + ROUTED_BATCH_ROWS)
+                columns = asking.take(query[sent]).columns + stops[sent].columns
+                yield pa.record_batch(columns, asking.column_names + stops.column_names)
+
+    return queries.mapInArrow(route, StructType([*queries.schema, *StructType.fromDDL("block int, cells array<int>")]))
 
 
 def _slices_per_block(routed: DataFrame, blocks: int, max_k: int) -> np.ndarray:
@@ -121,14 +134,14 @@ def _slices_per_block(routed: DataFrame, blocks: int, max_k: int) -> np.ndarray:
     counted = routed.groupBy("block").count().toArrow()
     visitors = np.zeros(blocks, np.int64)
     visitors[counted["block"].to_numpy()] = counted["count"].to_numpy()
-    even_share = -(-int(visitors.sum()) // core_count(routed.sparkSession))
-    per_slice = min(max(even_share, MIN_SLICE_QUERIES), MAX_SLICE_QUERIES, max(1, MAX_SLICE_HITS // max_k))
-    return -(-visitors // per_slice)
+    even_share = ceil_div(visitors.sum(), core_count(routed.sparkSession))
+    per_slice = min(max(even_share, MIN_SLICE_QUERIES), MAX_SLICE_QUERIES, ceil_div(MAX_SLICE_HITS, max_k))
+    return ceil_div(visitors, per_slice)
 
 
-def _score_tile(asking: pa.Table, block: pa.Table, metric: Metric) -> pa.Table:
+def _score_tile(metric: Metric, asking: pa.Table, block: pa.Table) -> pa.Table:
     query = place = entry = np.zeros(0, np.int64)
-    scores = np.zeros(0)
+    signed_scores = np.zeros(0)
     if len(asking) and len(block):
         # In order of id, an entry's position is the tag that breaks ties.
         block = block.sort_by("entry")
@@ -143,14 +156,14 @@ def _score_tile(asking: pa.Table, block: pa.Table, metric: Metric) -> pa.Table:
             members = np.flatnonzero(entry_cells == cell)
             best.offer(visitor[visited == cell], entries[members], members)
         query, place, entry = best.winners(wanted)
-        scores = paired_products(queries, query, entries, entry)
+        signed_scores = paired_products(queries, query, entries, entry)
     return pa.table(
         {
             "query": asking["query"].take(query),
             "entry": block["entry"].take(entry),
             "k": asking["k"].take(query),
             "rank": (place + 1).astype(np.int32),
-            "score": metric.sign * scores + 0.0,
-            "steps": to_steps(scores).astype(np.int64),
+            "score": metric.scores(signed_scores),
+            "steps": to_steps(signed_scores).astype(np.int64),
         }
     )

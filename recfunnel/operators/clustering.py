@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recfunnel.kernels.arrays import to_lists, to_matrix, unit_rows
-from recfunnel.kernels.cells import nearest_centre, spread_seeds, sum_by_row
+from recfunnel.functions.hashing import stable_fraction
+from recfunnel.kernels.arrays import sum_by_row, to_lists, to_matrix, unit_rows
+from recfunnel.kernels.cells import nearest_centre, spread_seeds
 from recfunnel.operators.partial_sums import Matrices, sum_over_partitions
 
 # Every task gets all centres, and this bounds them to 32 MB. It is the square root of a billion vectors.
@@ -47,16 +48,13 @@ def cell_count(rows: int) -> int:
     return min(math.ceil(math.sqrt(rows)), MAX_CELLS)
 
 
-def fit_cells(vectors: DataFrame, id_column: str, rows: int, settled: float = 0.95, max_passes: int = 100) -> Clustering:
-    """Cluster the ``rows`` pinned ``vectors`` until the share ``settled`` of them is nearest to its own centre."""
+def fit_cells(
+    vectors: DataFrame, id_column: str, rows: int, settled: float = 0.95, max_passes: int = 100
+) -> Clustering:
+    """Cluster all ``rows`` pinned ``vectors`` until the share ``settled`` of them is nearest to its own centre."""
     if rows == 0:
         return Clustering(np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0, np.int64))
-    cells = cell_count(rows)
-    wanted = min(cells * SEED_SAMPLE_PER_CELL, MAX_SEED_SAMPLE)
-    lot = F.pmod(F.xxhash64(id_column), F.lit(rows))
-    sample = vectors.where(lot < 2 * wanted).orderBy(lot, id_column).limit(wanted).select("embedding").toArrow()
-    anchors = spread_seeds(unit_rows(to_matrix(sample["embedding"])), cells)
-
+    anchors = _seeds(vectors, id_column, rows)
     embeddings, fitted = vectors.select("embedding"), None
     for passes_left in reversed(range(max_passes)):
         refined, unmoved = _refine(embeddings, anchors, fitted.anchors if fitted and passes_left else None)
@@ -79,6 +77,14 @@ def assign_cells(vectors: DataFrame, anchors: np.ndarray, centres: np.ndarray) -
     return vectors.withColumn("_place", place("embedding")).select(*vectors.columns, "_place.*")
 
 
+def _seeds(vectors: DataFrame, id_column: str, rows: int) -> np.ndarray:
+    """Where the first pass starts from. Only this uses a sample, drawn by hash so that it is the same on every run."""
+    wanted = min(cell_count(rows) * SEED_SAMPLE_PER_CELL, MAX_SEED_SAMPLE)
+    lot = stable_fraction(id_column)
+    sample = vectors.where(lot < 2 * wanted / rows).orderBy(lot, id_column).limit(wanted).toArrow()
+    return spread_seeds(unit_rows(to_matrix(sample["embedding"])), cell_count(rows))
+
+
 def _refine(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None) -> tuple[Clustering, int]:
     """One pass: the cells that ``anchors`` give, and how many vectors ``earlier`` anchors put in the same cell."""
     shapes = {"sums": anchors.shape, "sizes": (len(anchors), 1), "unmoved": (1, 1)}

@@ -16,7 +16,10 @@ def usable(vectors: DataFrame) -> DataFrame:
 def normalized(vectors: DataFrame) -> DataFrame:
     """Replace ``embedding`` by its ``status``, ``norm`` and ``unit_vector``. The last two need finite values."""
     finite = F.col("status").isin("ok", "zero")
-    measures = {"norm": F.when(finite, norm("embedding")), "unit_vector": F.when(finite, unit_vector("embedding", "float"))}
+    measures = {
+        "norm": F.when(finite, norm("embedding")),
+        "unit_vector": F.when(finite, unit_vector("embedding", "float")),
+    }
     return vectors.withColumn("status", vector_status("embedding")).withColumns(measures).drop("embedding")
 
 
@@ -42,9 +45,11 @@ def with_vectors(rows: DataFrame, vectors: DataFrame, key: str, side: str, how:
     return lookup(rows, named, key, how)
 
 
-def with_similarity(pairs: DataFrame, users: DataFrame, items: DataFrame, item_key: str = "item_id") -> DataFrame:
-    """Attach the cosine of each pair's embeddings as ``similarity``; null if either is missing."""
-    both = with_vectors(with_vectors(pairs, users, "user_id", "user"), items, item_key, "item")
+def with_similarity(
+    pairs: DataFrame, users: DataFrame, items: DataFrame, item_key: str = "item_id", how: str = "left"
+) -> DataFrame:
+    """Attach the cosine of each pair's embeddings as ``similarity``; in a left join, null if either is missing."""
+    both = with_vectors(with_vectors(pairs, users, "user_id", "user", how), items, item_key, "item", how)
     cosine = F.try_divide(dot("user_vector", "item_vector"), F.col("user_norm") * F.col("item_norm"))
     return both.select(*pairs.columns, cosine.alias("similarity"))
 
@@ -56,7 +61,11 @@ def index_health(item_vectors: DataFrame, catalog_updates: DataFrame) -> DataFra
     items = (
         offered.unionByName(listed, allowMissingColumns=True)
         .groupBy("item_id")
-        .agg(F.count_if("usable").alias("good"), F.count_if(~F.col("usable")).alias("bad"), F.max("listed").alias("listed"))
+        .agg(
+            F.count_if("usable").alias("good"),
+            F.count_if(~F.col("usable")).alias("bad"),
+            F.bool_or("listed").alias("listed"),
+        )
     )
     indexed = F.col("good") > 0
     return items.agg(

@@ -125,22 +125,12 @@ def with_closed_features_as_of(rows: DataFrame, view: FeatureView, source: DataF
     return as_of_join(rows, windows, view.key, time, available_at, view.lifetime)
 
 
-def daily_picks(view: FeatureView, source: DataFrame, look_back: timedelta = DAY) -> DataFrame:
-    """Per entity and ``run_date``, the latest window from ``look_back`` before that date's midnight up to it."""
-    first_run = period_no(shifted(view.time_field, -timedelta.resolution), DAY) + 1
-    last_run = period_no(shifted(view.time_field, look_back), DAY)
-    runs = view.select(source).where(first_run <= last_run).withColumn("_run", F.explode(F.sequence(first_run, last_run)))
-    runs = runs.withColumn("run_date", F.date_from_unix_date(F.col("_run").cast("int"))).drop("_run")
-    return latest_per_key(runs, [view.key, "run_date"], [view.time_field, *view.counters])
-
-
-def with_daily_features(rows: DataFrame, view: FeatureView, picks: DataFrame, time: str) -> DataFrame:
-    """Attach what an online table refreshed each midnight held at each row's ``time``, unless it had expired.
-
-    ``picks`` are the ``daily_picks`` over one lifetime; whatever is older has expired by midnight.
-    """
+def with_daily_features(rows: DataFrame, view: FeatureView, source: DataFrame, time: str) -> DataFrame:
+    """Attach what an online table refreshed each midnight held at each row's ``time``, unless it had expired."""
+    picks = _daily_picks(view, source, look_back=view.lifetime)
     alive = F.col(view.time_field) >= shifted(time, -view.lifetime)
-    return lookup(rows.withColumn("run_date", utc_date(time)), picks, [view.key, "run_date"], where=alive).drop("run_date")
+    dated = rows.withColumn("run_date", utc_date(time))
+    return lookup(dated, picks, [view.key, "run_date"], where=alive).drop("run_date")
 
 
 def daily_snapshots(view: FeatureView, source: DataFrame, first: date, last: date, previous: DataFrame) -> DataFrame:
@@ -150,7 +140,7 @@ def daily_snapshots(view: FeatureView, source: DataFrame, first: date, last: dat
     """
     start, end = (datetime.combine(day, datetime.min.time()) for day in (first - DAY, last))
     recent = view.select(source).where(F.col(view.time_field).between(instant(start), instant(end)))
-    picks = daily_picks(view, recent).where(F.col("run_date").between(first, last))
+    picks = _daily_picks(view, recent, look_back=DAY).where(F.col("run_date").between(first, last))
     picks = picks.unionByName(view.select(previous).withColumn("run_date", F.lit(first - DAY)))
     # An entity has at most one pick per run, and each pick stays in the table until the next.
     next_pick = F.lead("run_date").over(Window.partitionBy(view.key).orderBy("run_date"))
@@ -168,7 +158,7 @@ def serving_skew(rows: DataFrame, view: FeatureView, source: DataFrame, time: st
     offline = with_features_as_of(rows.where(F.isnotnull(view.key)).select(view.key, time), view, source, time).select(
         view.key, time, F.col(view.time_field).alias("offline_time"), F.col(events).alias("offline_events")
     )
-    both = with_daily_features(offline, view, daily_picks(view, source, view.lifetime), time)
+    both = with_daily_features(offline, view, source, time)
     return both.groupBy(utc_date(time).alias("request_date")).agg(
         F.count("*").alias("requests"),
         F.count("offline_time").alias("offline_hits"),
@@ -190,5 +180,18 @@ def click_rate_history(view: FeatureView, source: DataFrame) -> DataFrame:
     )
 
 
+def _daily_picks(view: FeatureView, source: DataFrame, look_back: timedelta) -> DataFrame:
+    """Per entity and ``run_date``, the latest window from ``look_back`` before that date's midnight up to it."""
+    first_run = period_no(shifted(view.time_field, -timedelta.resolution), DAY) + 1
+    last_run = period_no(shifted(view.time_field, look_back), DAY)
+    runs = (
+        view.select(source)
+        .where(first_run <= last_run)
+        .withColumn("run_date", F.explode(F.sequence(first_run, last_run)))
+        .withColumn("run_date", F.date_from_unix_date(F.col("run_date").cast("int")))
+    )
+    return latest_per_key(runs, [view.key, "run_date"], [view.time_field, *view.counters])
+
+
 def _window_end(view: FeatureView) -> Column:
     return shifted(view.time_field, view.window)

@@ -1,12 +1,12 @@
 """Joins that attach at most one row to each row of a large table whose keys may be very uneven."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recfunnel.functions.clock import micros, period_no
+from recfunnel.functions.clock import EPOCH, micros, period_no
 
 
 def lookup(
@@ -61,3 +61,11 @@ def as_of_join(
     within = F.unix_micros(row_time).between(F.col("_first"), F.col("_last"))
     matched = lookup(rows.withColumn("_period", period_no(row_time, lifetime)), spans, [key, "_period"], where=within)
     return matched.drop("_period", "_first", "_last")
+
+
+def time_span(rows: DataFrame, time: str) -> tuple[datetime, datetime] | None:
+    """The first and last ``time`` of the rows, if any, by which the other side of a join can be pruned."""
+    first, last = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+    if first is None:
+        return None
+    return EPOCH + timedelta(microseconds=first), EPOCH + timedelta(microseconds=last)

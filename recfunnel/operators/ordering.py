@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recfunnel.functions.literals import integer_array
-from recfunnel.workspace import pin, task_count
+from recfunnel.workspace import pin, shuffle_width
 
 Order = Sequence[Column | str]
 
@@ -24,7 +24,8 @@ def top_k(frame: DataFrame, keys: Sequence[Column | str], order: Order, k: int,
     For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000), each task cuts its groups to ``k`` rows
     before the shuffle, so a hot group arrives small.
     """
-    return frame.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col(name) <= k)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn(name, place).where(F.col(name) <= k)
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -81,16 +82,16 @@ def running_in_group(
         "_group", "_range", *[fold(name).over(earlier).alias(f"_{name}") for name, (fold, _) in measures.items()]
     )
     split = _run_through(_one_per_task(ranges), ["_range", *keys], order, measures)
-    # Ranges and hot groups are each at most one per task, so fewer than two rows per task are broadcast.
+    # There is at most one range and one hot group per shuffle partition, so this is under two rows for each.
     split = split.join(F.broadcast(carried), ["_group", "_range"])
     split = split.withColumns({name: combine(name, f"_{name}") for name, (_, combine) in measures.items()})
     return _run_through(frame.where(~group.isin(hot)), keys, order, measures).unionByName(split.select(frame.columns))
 
 
 def _hot_groups(frame: DataFrame, group: Column, small_group_rows: int) -> list[int]:
-    """The largest groups, at most one per task. Any other group is no larger than a task's even share of the rows."""
+    """The largest groups, at most one per shuffle partition. No other exceeds a partition's even share of rows."""
     sizes = frame.groupBy(group.alias("group")).count().where(F.col("count") > small_group_rows)
-    return [row.group for row in sizes.orderBy(F.desc("count")).limit(task_count(frame.sparkSession)).collect()]
+    return [row.group for row in sizes.orderBy(F.desc("count")).limit(shuffle_width(frame.sparkSession)).collect()]
 
 
 def _run_through(
@@ -115,7 +116,7 @@ def _in_ranges(frame: DataFrame, order: Order) -> DataFrame:
 
 def _one_per_task(ranges: DataFrame) -> DataFrame:
     """Give every range a task of its own. Left to a window's hashing, several would share one."""
-    return ranges.repartitionById(task_count(ranges.sparkSession), "_range")
+    return ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
 
 
 def _sum_before_range(ranges: DataFrame, value: Column) -> Column:

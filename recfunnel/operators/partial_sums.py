@@ -46,14 +46,11 @@ def sum_over_partitions(
 
 
 def _pack(matrices: Matrices, dtype: type) -> pa.RecordBatch:
-    used = {name: np.flatnonzero(matrix.any(axis=1)) for name, matrix in matrices.items()}
-    return pa.record_batch(
-        {
-            "name": pa.array(list(used), pa.string()),
-            "rows": pa.array([rows.astype(np.int32).tobytes() for rows in used.values()], pa.binary()),
-            "values": pa.array([matrices[name][rows].astype(dtype).tobytes() for name, rows in used.items()], pa.binary()),
-        }
-    )
+    packed = []
+    for name, matrix in matrices.items():
+        rows = np.flatnonzero(matrix.any(axis=1)).astype(np.int32)
+        packed.append({"name": name, "rows": rows.tobytes(), "values": matrix[rows].astype(dtype).tobytes()})
+    return pa.RecordBatch.from_pylist(packed)
 
 
 def _add_up(batches: Iterable[pa.RecordBatch], shapes: Shapes, dtype: type) -> Matrices:

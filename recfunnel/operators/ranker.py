@@ -1,6 +1,6 @@
 """The boosted-tree ranker: loading it, scoring candidates and putting them in order."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from itertools import groupby
 
 import numpy as np
@@ -89,18 +89,16 @@ def keep_retrieval_order(candidates: DataFrame, limit: int = TOP_K.default) -> D
 
 def nested_responses(candidates: DataFrame, ranker: Ranker, limit: int = TOP_K.default) -> DataFrame:
     """One row per query, with its user and its best ``limit`` candidates as ordered ``recommendations``."""
-    lists = rerank(candidates, ranker, limit).groupBy("query_id").agg(_listed(["rec_rank"]).alias("recommendations"))
+    listed = as_recommendations(F.sort_array(F.collect_list(F.struct("rec_rank", "item_id", "rank_score"))))
+    lists = rerank(candidates, ranker, limit).groupBy("query_id").agg(listed.alias("recommendations"))
     users = candidates.groupBy("query_id").agg(F.min_by("user_id", "example_id").alias("user_id"))
     return users.join(lists, "query_id")
 
 
 def as_recommendations(entries: Column) -> Column:
     """An array of structs cut down to the two fields of a response."""
-    return F.transform(entries, lambda entry: F.struct(*[entry[name].alias(name) for name in ("item_id", "rank_score")]))
-
-
-def _listed(order: Sequence[str]) -> Column:
-    return as_recommendations(F.sort_array(F.collect_list(F.struct(*order, "item_id", "rank_score"))))
+    fields = ("item_id", "rank_score")
+    return F.transform(entries, lambda entry: F.struct(*[entry[name].alias(name) for name in fields]))
 
 
 def _input_matrix(inputs: pa.StructArray) -> np.ndarray:

@@ -98,7 +98,7 @@ def with_id_vectors(rows: DataFrame, weights: DataFrame, tower: Tower) -> DataFr
     """Attach each id's ``bucket`` and the ``id_vector`` that the tower has learned for it."""
     table = weights.where((F.col("tower") == tower.entity) & (F.col("layer") == "id"))
     table = table.select(F.col("row_no").cast("int").alias("bucket"), F.col("weights").alias("id_vector"))
-    return rows.withColumn("bucket", tower.bucket()).join(table, "bucket")
+    return rows.withColumn("bucket", tower.bucket()).join(table, "bucket").select(*rows.columns, *table.columns)
 
 
 def with_inputs(rows: DataFrame, inputs: DataFrame, tower: Tower, name: str = "tower_input") -> DataFrame:
@@ -128,14 +128,19 @@ def score_pairs(pairs: DataFrame, user_inputs: DataFrame, item_inputs: DataFrame
     """Attach the model's ``score``, a cosine, to every pair. Each user and item is embedded once."""
     scored = pairs
     for tower, inputs in zip(TOWERS, (user_inputs, item_inputs)):
-        embedded = encode(with_inputs(pairs.select(tower.key).distinct(), inputs, tower), weights, tower, "double")
+        embedded = encode(with_inputs(active_ids(pairs, tower), inputs, tower), weights, tower, "double")
         scored = lookup(scored, embedded.withColumnRenamed("embedding", f"{tower.entity}_vector"), tower.key)
     return scored.select(*pairs.columns, dot("user_vector", "item_vector").alias("score"))
 
 
-def bucket_usage(events: DataFrame, tower: Tower) -> DataFrame:
+def active_ids(events: DataFrame, tower: Tower) -> DataFrame:
+    """The distinct ids of the tower's entity."""
+    return events.where(F.isnotnull(tower.key)).select(tower.key).distinct()
+
+
+def bucket_usage(ids: DataFrame, tower: Tower) -> DataFrame:
     """Every id's ``bucket``, with the number of ``ids_in_bucket`` that have to share its learned vector."""
-    ids = events.where(F.isnotnull(tower.key)).select(tower.key).distinct().withColumn("bucket", tower.bucket())
+    ids = ids.withColumn("bucket", tower.bucket())
     # One row per bucket at most.
     sharing = ids.groupBy("bucket").agg(F.count("*").alias("ids_in_bucket"))
     return ids.join(F.broadcast(sharing), "bucket", "left").select(tower.key, "bucket", "ids_in_bucket")

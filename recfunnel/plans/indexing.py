@@ -31,27 +31,28 @@ class Intake(NamedTuple):
 class ItemIndex:
     """One unit vector per item. The greatest ``version`` wins; ``item_idx`` and ``first_run`` never change.
 
-    Items are numbered from 0 without gaps, by the run that first had them and their first position in it.
+    Items are numbered from 0 without gaps, by the run that first had them and their first position in it. Their ids
+    are whole numbers or texts, as those of the first run were.
     """
 
-    SCHEMA = "item_id bigint, item_idx bigint, first_run int, version bigint, embedding array<float>"
-
     def __init__(self, spark: SparkSession, location: str):
-        self.table = KeyedTable(spark, f"{location}/items", self.SCHEMA, ["item_id"], ["version"])
+        self.spark = spark
+        self.item_log = CommitLog(spark, f"{location}/items")
         self.cell_log = CommitLog(spark, f"{location}/cells")
 
     def read(self) -> DataFrame:
         """The current items. Later changes don't show in the returned frame."""
-        return self.table.read()
+        return self._table().read()
 
     def upsert(self, items: DataFrame, version: str, run_no: int = 1) -> None:
         """Merge in ``items``: one row per ``item_id``, with ``first_seq``, the ``version`` column and ``embedding``."""
         items = pin(items.select("item_id", "first_seq", F.col(version).alias("version"), "embedding"))
-        known = self.table.read(wanted=items).select("item_id", "item_idx", "first_run", F.col("version").alias("stored"))
+        table = self._table(items)
+        known = table.read(wanted=items).select("item_id", "item_idx", "first_run", F.col("version").alias("stored"))
         new = items.join(known, "item_id", "left_anti").select("item_id", "first_seq", F.lit(run_no).alias("first_run"))
-        numbered = number_rows(new, ["first_seq", "item_id"], "item_idx", self.table.next_number("item_idx"))
+        numbered = number_rows(new, ["first_seq", "item_id"], "item_idx", table.next_number("item_idx"))
         numbers = numbered.drop("first_seq").unionByName(known, allowMissingColumns=True)
-        self.table.upsert(items.join(numbers, "item_id", "left").where("stored IS NULL OR version > stored"))
+        table.upsert(items.join(numbers, "item_id", "left").where("stored IS NULL OR version > stored"))
 
     def build_cells(self) -> None:
         """Cluster the current items and store the cells, so that searches needn't until the items change."""
@@ -62,14 +63,21 @@ class ItemIndex:
     def cells(self) -> CellIndex:
         """The current items, ready to be searched: from the stored cells if these are up to date."""
         if stored := self.cell_log.names(self._state()):
-            return CellIndex.load(self.table.spark, self.cell_log.folder(stored[-1]))
+            return CellIndex.load(self.spark, self.cell_log.folder(stored[-1]))
         return self._new_cells()
 
     def _new_cells(self) -> CellIndex:
         return CellIndex.build(self.read(), "item_id", CANDIDATES.greatest)
 
     def _state(self) -> str:
-        return f"after{len(self.table.log.names())}"
+        return f"after{len(self.item_log.names())}"
+
+    def _table(self, offered: DataFrame | None = None) -> KeyedTable:
+        folders = self.item_log.live()
+        example = self.spark.read.parquet(folders[-1]) if folders else offered
+        id_type = "string" if example is not None and ("item_id", "string") in example.dtypes else "bigint"
+        schema = f"item_id {id_type}, item_idx bigint, first_run int, version bigint, embedding array<float>"
+        return KeyedTable(self.spark, self.item_log.path, schema, ["item_id"], ["version"])
 
 
 def add_vectors(item_vectors: DataFrame, location: str, run_no: int = 1) -> Intake:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from recfunnel.operators.embeddings import current_vectors, usable
 from recfunnel.operators.feature_views import VIEWS, FeatureView
 from recfunnel.operators.ranker import Ranker
+from recfunnel.operators.towers import TOWERS, Tower
 from recfunnel.sources.endpoints import Folder
 from recfunnel.sources.tables import read_table, table_path
 
@@ -36,14 +37,19 @@ def saved_ranker(spark: SparkSession, data_dir: str) -> Ranker:
 
 def by_entity(rows_of: Callable[[FeatureView], DataFrame]) -> DataFrame:
     """Rows of every view in one table, told apart by ``entity``."""
-    return _stacked(rows_of, "entity", {view: view.entity for view in VIEWS})
+    return _stacked("entity", {view.entity: view.without_prefix(rows_of(view)) for view in VIEWS})
 
 
 def by_view(rows_of: Callable[[FeatureView], DataFrame]) -> DataFrame:
     """Rows of every view in one table, told apart by ``feature_view``."""
-    return _stacked(rows_of, "feature_view", {view: view.name for view in VIEWS})
+    return _stacked("feature_view", {view.name: view.without_prefix(rows_of(view)) for view in VIEWS})
 
 
-def _stacked(rows_of: Callable[[FeatureView], DataFrame], column: str, labels: dict[FeatureView, str]) -> DataFrame:
-    parts = [view.without_prefix(rows_of(view)).select(F.lit(label).alias(column), "*") for view, label in labels.items()]
-    return reduce(DataFrame.unionByName, parts)
+def by_tower(rows_of: Callable[[Tower], DataFrame]) -> DataFrame:
+    """Rows of both towers in one table, told apart by ``entity``."""
+    return _stacked("entity", {t.entity: rows_of(t).withColumnRenamed(t.key, "entity_id") for t in TOWERS})
+
+
+def _stacked(column: str, parts: dict[str, DataFrame]) -> DataFrame:
+    labelled = [rows.select(F.lit(label).alias(column), "*") for label, rows in parts.items()]
+    return reduce(DataFrame.unionByName, labelled)

@@ -112,7 +112,8 @@ def scored(rows: str, keys: str) -> str:
             SELECT {keys}, inputs, tree_no,
                 if(inputs[feature_no + 1] >= threshold AND NOT isnan(inputs[feature_no + 1]), right_node, left_node)
             FROM walk JOIN ranker_trees USING (tree_no, node_no) WHERE feature_no >= 0)
-        SELECT {keys}, tree_no, leaf_value FROM walk JOIN ranker_trees USING (tree_no, node_no) WHERE feature_no = -1)"""
+        SELECT {keys}, tree_no, leaf_value
+        FROM walk JOIN ranker_trees USING (tree_no, node_no) WHERE feature_no = -1)"""
 
 
 def activity(entity: str, cutoff: str) -> str:

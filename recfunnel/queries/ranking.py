@@ -56,7 +56,8 @@ def ranking_features_point_in_time(spark: SparkSession, data_dir: str) -> DataFr
     """The ranker's inputs for every logged candidate as they stood when it was shown."""
     shown = _examples(spark, data_dir).select("example_id", "user_id", "item_id", "shown_at")
     events, item_vectors = (read_table(spark, data_dir, name) for name in ("user_events", "item_vectors"))
-    rows = features.with_ranker_inputs_as_of(shown, "shown_at", events, stored_embeddings(spark, data_dir)[0], item_vectors)
+    users, _ = stored_embeddings(spark, data_dir)
+    rows = features.with_ranker_inputs_as_of(shown, "shown_at", events, users, item_vectors)
     return rows.select("example_id", *RANKER_INPUTS)
 
 

@@ -12,6 +12,7 @@ from recfunnel.operators.joins import lookup
 from recfunnel.operators.requests import CANDIDATES
 from recfunnel.operators.retrieval_metrics import hit_rates, recall_report
 from recfunnel.operators.search import DEFAULT_RECALL, CellIndex, exact_neighbors, neighbor_graph
+from recfunnel.plans.indexing import ItemIndex, add_vectors
 from recfunnel.queries.catalog import index_append
 from recfunnel.queries.inputs import shown_pairs, stored_embeddings
 from recfunnel.queries.towers import item_tower_encode, user_tower_encode
@@ -59,6 +60,15 @@ def index_cell_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(members, centres, "cell").select("item_id", "cell", "cell_size", "squared_distance")
 
 
+def index_cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the index and store its search cells. Returns each cell's size and angular radius, to spot uneven ones."""
+    location = new_folder(spark, "index")
+    add_vectors(read_table(spark, data_dir, "item_vectors"), location)
+    index = ItemIndex(spark, location)
+    index.build_cells()
+    return index.cells().cell_table().where("cell_size > 0").drop("direction")
+
+
 def index_search_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """About every user's 100 nearest entries of the append-only index, resolved from entry numbers to items."""
     users, entries = stored_embeddings(spark, data_dir)[0], index_append(spark, data_dir)

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from recfunnel.operators.feature_views import ITEM_STATS, USER_STATS, VIEWS, FeatureView
 from recfunnel.plans.features import online_table
 from recfunnel.queries.calendar import ARCHIVE_INTERRUPTIONS, TOPIC_INTERRUPTIONS
-from recfunnel.queries.inputs import by_entity
+from recfunnel.queries.inputs import by_entity, feature_sources
 from recfunnel.sources.endpoints import Folder, TopicDump
 from recfunnel.sources.tables import read_table, stream_table, table_path
 from recfunnel.streaming.features import replay_counters, start_counters, start_feature_job, start_online_updates
 from recfunnel.streaming.landing import landed_events, quarantined_messages, start_landing
-from recfunnel.streaming.requests import ENRICHED_REQUESTS, start_enrichment
+from recfunnel.streaming.requests import enriched_table, start_enrichment
 from recfunnel.streaming.runs import Run, wait_for
 from recfunnel.workspace import new_folder
 
@@ -20,7 +20,7 @@ def event_feature_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw topic into two tables of closed five-minute windows, one for users and one for items."""
     targets = {view: Folder(new_folder(spark, view.source)) for view in VIEWS}
     wait_for(*start_feature_job(spark, TopicDump(table_path(data_dir, "event_topic")), targets, Run.fresh(spark)))
-    return by_entity(lambda view: targets[view].read(spark))
+    return _with_message_ids(by_entity(lambda view: targets[view].read(spark)), "entity_id")
 
 
 def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item windows of the topic in four deliveries, in which an event is lost if its window has closed before."""
     messages, target = read_table(spark, data_dir, "event_topic"), Folder(new_folder(spark, "item_features"))
     replay_counters(messages, TOPIC_INTERRUPTIONS, ITEM_STATS, target, new_folder(spark, "replay"))
-    return target.read(spark).withColumnRenamed("delivery", "closed_in")
+    return _with_message_ids(target.read(spark), "item_id").withColumnRenamed("delivery", "closed_in")
 
 
 def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +68,16 @@ def stream_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of valid requests with the user counters that serving had for each."""
     requests, output = stream_table(spark, data_dir, "recommend_requests"), new_folder(spark, "enriched-requests")
-    wait_for(start_enrichment(requests, read_table(spark, data_dir, "user_features"), output, Run.fresh(spark)))
-    return spark.read.schema(ENRICHED_REQUESTS).parquet(output)
+    wait_for(start_enrichment(requests, feature_sources(data_dir)[USER_STATS], output, Run.fresh(spark)))
+    return enriched_table(spark, output).read()
 
 
 def _closed_windows(spark: SparkSession, data_dir: str, view: FeatureView) -> DataFrame:
     target = Folder(new_folder(spark, view.source))
     wait_for(start_counters(stream_table(spark, data_dir, "user_events"), view, target, Run.fresh(spark)))
     return target.read(spark)
+
+
+def _with_message_ids(windows: DataFrame, key: str) -> DataFrame:
+    """Feature tables keep ids in 64 bits; these came from messages, which have 32."""
+    return windows.withColumn(key, F.col(key).cast("int"))

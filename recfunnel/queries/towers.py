@@ -1,18 +1,24 @@
 """Embedding users and items with the saved two-tower model."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recfunnel.functions.clock import instant
 from recfunnel.operators.contrastive import embedding_losses, positive_pairs
 from recfunnel.operators.tower_inputs import online_user_inputs, profile_inputs, text_inputs
-from recfunnel.operators.towers import ITEM_TOWER, TOWERS, USER_TOWER, bucket_usage, encode, score_pairs
+from recfunnel.operators.towers import (
+    ITEM_TOWER,
+    USER_TOWER,
+    active_ids,
+    bucket_usage,
+    encode,
+    score_pairs,
+    with_id_vectors,
+)
 from recfunnel.plans.indexing import ItemIndex, ingest_items
 from recfunnel.plans.recommend import provide_embeddings, user_vector_table
 from recfunnel.queries.calendar import SECOND_WEEK, SERVING_TIME
-from recfunnel.queries.inputs import shown_pairs, stored_embeddings
+from recfunnel.queries.inputs import by_tower, shown_pairs, stored_embeddings
 from recfunnel.sources.tables import read_table, store
 from recfunnel.streaming.indexing import start_index_updates
 from recfunnel.streaming.runs import Run, deliver, wait_for
@@ -22,11 +28,13 @@ from recfunnel.workspace import new_folder
 def id_hash_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id-table bucket of every user and item in the archive, and how many ids share it."""
     events = read_table(spark, data_dir, "user_events")
-    parts = [
-        bucket_usage(events, tower).withColumnRenamed(tower.key, "entity_id").select(F.lit(tower.entity).alias("entity"), "*")
-        for tower in TOWERS
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return by_tower(lambda tower: bucket_usage(active_ids(events, tower), tower))
+
+
+def id_embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vector that the saved towers have learned for the bucket of every user and item in the archive."""
+    events, weights = (read_table(spark, data_dir, name) for name in ("user_events", "tower_weights"))
+    return by_tower(lambda tower: with_id_vectors(active_ids(events, tower), weights, tower))
 
 
 def item_text_features(spark: SparkSession, data_dir: str) -> DataFrame:

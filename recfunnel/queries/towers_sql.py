@@ -27,7 +27,8 @@ def _encoded(entity: str, inputs: str) -> str:
     key = f"{entity}_id"
 
     def layer(name: str) -> str:
-        return f"(SELECT row_no, weights::DOUBLE[] AS w FROM tower_weights WHERE (tower, layer) = ('{entity}', '{name}'))"
+        return f"""(
+            SELECT row_no, weights::DOUBLE[] AS w FROM tower_weights WHERE tower = '{entity}' AND layer = '{name}')"""
 
     def dense(number: int, rows: str) -> str:
         return f"""
@@ -37,7 +38,8 @@ def _encoded(entity: str, inputs: str) -> str:
     return f"""(
         WITH hidden AS ({dense(1, f"SELECT {key}, tower_input AS v FROM {inputs}")}),
         traits AS ({dense(2, f"SELECT {key}, [greatest(x, 0) FOR x IN v] AS v FROM hidden")}),
-        mixed AS ({dense(3, f"SELECT {key}, w || v AS v FROM traits JOIN {layer('id')} ON row_no = {_bucket(entity)}")}),
+        joined AS (SELECT {key}, w || v AS v FROM traits JOIN {layer("id")} ON row_no = {_bucket(entity)}),
+        mixed AS ({dense(3, "FROM joined")}),
         active AS (
             SELECT {key}, [greatest((x - mean) / deviation * scale.w[n] + shift.w[n], 0) FOR x, n IN v] AS v
             FROM (SELECT *, list_avg(v) AS mean, sqrt(list_var_pop(v) + 0.00001) AS deviation FROM mixed),
@@ -61,6 +63,10 @@ ID_BUCKETS = " UNION ALL ".join(
     for entity in _BUCKETS
 )
 
+ID_VECTORS = f"""
+SELECT entity, entity_id, bucket, weights AS id_vector
+FROM ({ID_BUCKETS}) JOIN tower_weights ON tower = entity AND layer = 'id' AND row_no = bucket"""
+
 ITEM_TEXT_INPUTS = rf"""
 WITH texts AS (SELECT item_id, lower(arg_max(text_content, update_seq)) AS text FROM {ACCEPTED_UPDATES} GROUP BY 1),
 tokens AS (SELECT item_id, unnest(regexp_extract_all(text, '[\pL\pN]+')) AS token FROM texts),

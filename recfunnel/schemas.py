@@ -32,7 +32,7 @@ RANKER_TREES = (
     "tree_no bigint, node_no bigint, feature_no int, threshold double, "
     "left_node bigint, right_node bigint, leaf_value double"
 )
-RECOMMENDATIONS = "array<struct<item_id: bigint, rank_score: double>>"
+RESPONSES = "query_id bigint, user_id bigint, recommendations array<struct<item_id: bigint, rank_score: double>>"
 
 TABLES = {
     "event_topic": MESSAGES,

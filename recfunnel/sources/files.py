@@ -17,7 +17,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last parts of the paths that match a glob pattern, sorted."""
     system, location = _open(spark, pattern)
-    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
+    if not (matches := system.globStatus(location)):
+        return []
+    # Joined in the JVM, a long listing takes one call instead of several per file.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\n"))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -31,9 +31,10 @@ class CommitLog:
         return list_names(self.spark, f"{self.path}/_commits/*-{label}")
 
     def live(self) -> list[str]:
-        """The last commit that replaced everything and those after it."""
+        """The folders of the last commit that replaced everything and of those after it."""
         names = self.names()
-        return names[max((place for place, name in enumerate(names) if "-full-" in name), default=0) :]
+        start = max((place for place, name in enumerate(names) if "-full-" in name), default=0)
+        return [self.folder(name) for name in names[start:]]
 
     def folder(self, name: str) -> str:
         """Where a commit keeps its files."""
@@ -50,16 +51,19 @@ class CommitLog:
 
 
 class VersionedTable:
-    """A table to which rows are appended, or whose rows are all replaced."""
+    """A table to which rows are appended, or whose rows are all replaced.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    Without a ``schema`` it takes rows as they come, and can only be read once something has been written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.schema = schema
         self.log = CommitLog(spark, path)
 
     def read(self) -> DataFrame:
-        """The current rows; none before the first commit."""
-        return self._scan([self.log.folder(name) for name in self.log.live()]).drop(COMMIT)
+        """The current rows."""
+        return self._scan(self.log.live()).drop(COMMIT)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -74,18 +78,21 @@ class VersionedTable:
 
     def next_number(self, column: str) -> int:
         """One more than the greatest value that was written to ``column``; 0 in an empty table."""
-        if not (names := self.log.live()):
-            return 0
-        return self._scan([self.log.folder(name) for name in names]).agg(F.zeroifnull(F.max(column) + 1)).first()[0]
+        folders = self.log.live()
+        return self._scan(folders).agg(F.zeroifnull(F.max(column) + 1)).first()[0] if folders else 0
 
     def _conform(self, rows: DataFrame) -> DataFrame:
+        if self.schema is None:
+            return rows
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, {COMMIT} string"
-        if not folders:
-            return _no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.log.path).parquet(*folders)
+        schema = self.schema and f"{self.schema}, {COMMIT} string"
+        if folders:
+            return self.spark.read.load(list(folders), "parquet", schema, basePath=self.log.path)
+        if schema is None:
+            raise LookupError(f"Nothing has been written to {self.log.path}")
+        return _no_rows(self.spark, schema)
 
 
 class KeyedTable(VersionedTable):
@@ -111,11 +118,11 @@ class KeyedTable(VersionedTable):
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The winning row of every key, or only of the keys in ``wanted``, which spares the others the shuffle."""
-        names = self.log.live()
-        rows = self._scan([self.log.folder(name) for name in names])
+        folders = self.log.live()
+        rows = self._scan(folders)
         if wanted is not None:
             rows = rows.join(wanted.select(*self.keys), list(self.keys), "left_semi")
-        if len(names) > 1:
+        if len(folders) > 1:
             rows = latest_per_key(rows, self.keys, [*self.version, COMMIT])
         return rows.drop(COMMIT)
 
@@ -147,7 +154,7 @@ class DatedTable(VersionedTable):
     def read(self) -> DataFrame:
         """The newest partition of every date. A filter on the date prunes files."""
         newest = {}
-        for folder in map(self.log.folder, self.log.live()):
+        for folder in self.log.live():
             for partition in list_names(self.spark, f"{folder}/{self.date_column}=*"):
                 newest[partition] = f"{folder}/{partition}"
         return self._scan(list(newest.values())).drop(COMMIT)

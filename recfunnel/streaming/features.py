@@ -2,6 +2,7 @@
 
 A window is written once, when the greatest event time seen has passed its end by the allowed lateness. Until then it
 lives in the query's checkpointed state and counts events however late they come; afterwards they are dropped.
+Windows that end before 1970 count as closed from the start.
 """
 
 import logging
@@ -35,7 +36,8 @@ def start_counters(
     events: DataFrame, view: FeatureView, target: TableEndpoint, run: Run, **stamps: int | str
 ) -> StreamingQuery:
     """Append the view's closed windows to ``target``, each exactly once. ``stamps`` become constant columns."""
-    windows = window_counters(events, view).withColumns({name: F.lit(value) for name, value in stamps.items()})
+    windows = window_counters(events, view).withColumn(view.key, F.col(view.key).cast(view.fields[view.key]))
+    windows = windows.withColumns({name: F.lit(value) for name, value in stamps.items()})
     return run.start(target.append_stream(windows, [view.key], view.time_field), view.name)
 
 
@@ -64,9 +66,10 @@ def replay_counters(
         events = events.observe("late", F.count_if(window_end(view) <= instant(closed_until)).alias("events"))
         query = start_counters(events, view, target, run, delivery=number)
         wait_for(query)
-        reports = query.recentProgress
-        dropped.append(sum(report.observedMetrics["late"].events for report in reports if "late" in report.observedMetrics))
-        marks = [datetime.fromisoformat(report.eventTime["watermark"]) for report in reports if "watermark" in report.eventTime]
-        closed_until = max([closed_until, *marks])
+        dropped.append(0)
+        for report in query.recentProgress:
+            dropped[-1] += sum(observed.events for observed in report.observedMetrics.values())
+            if "watermark" in report.eventTime:
+                closed_until = max(closed_until, datetime.fromisoformat(report.eventTime["watermark"]))
         log.info("Delivery %d: dropped %d late events; windows are closed until %s", number, dropped[-1], closed_until)
     return dropped

@@ -23,7 +23,10 @@ def start_landing(messages: DataFrame, location: str, run: Run) -> list[Streamin
         "events": events.writeStream.partitionBy("event_date"),
         "quarantine": decoded.where(~timed).select(messages.columns).writeStream,
     }
-    return [run.start(writer.format("parquet").option("path", f"{location}/{name}"), name) for name, writer in writers.items()]
+    return [
+        run.start(writer.format("parquet").option("path", f"{location}/{name}"), name)
+        for name, writer in writers.items()
+    ]
 
 
 def landed_events(spark: SparkSession, location: str) -> DataFrame:

@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="recfunnel-")
     if context.getCheckpointDir() is None:
@@ -36,8 +36,13 @@ def pin(frame: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have: the session's shuffle width, and at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+    """How many tasks a wide stage should have: one per core, and on a cluster at least its shuffle width."""
+    return max(core_count(spark), 0 if _is_local(spark) else shuffle_width(spark))
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions a shuffle has at most."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def core_count(spark: SparkSession) -> int:
@@ -50,3 +55,7 @@ def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     with ThreadPoolExecutor(max(len(steps), 1)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

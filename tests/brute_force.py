@@ -22,7 +22,9 @@ def best_first(scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 @cache
 def _nodes(folder: str) -> dict:
-    return {(node.tree_no, node.node_no): node for node in run_sql(folder, "FROM ranker_trees").to_pandas().itertuples()}
+    return {
+        (node.tree_no, node.node_no): node for node in run_sql(folder, "FROM ranker_trees").to_pandas().itertuples()
+    }
 
 
 def tree_scores(folder: str, inputs: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ NAN, INFINITY = float("nan"), float("inf")
 TICK = timedelta(microseconds=1)
 
 TYPES = ["view"] * 6 + ["like", "like", "purchase", "scroll", "search", "VIEW", "like ", "", None]
-TEXTS = [None, "", "  ", "!!!", "Red shoe, RED lace", "red_shoe", "<b>Größe 42</b>", "赤い靴 ½ 🙂", "café\tcafé\n"]
+TEXTS = [None, "", "  ", "!!!", "Red shoe, RED lace", "red_shoe", "<b>Größe 42</b>", "赤い靴 ½ 🙂", "cafe\u0301\tcafé\n"]
 BROKEN_PAYLOADS = [None, "", "  ", "{}", "[]", "7", "null", "not json", '{"user_id": 1, "item', '{"user_id": 1} x']
 
 
@@ -51,7 +51,7 @@ class RoughRows:
         received = self.time(days)
         delay = self.pick([timedelta(minutes=minutes) for minutes in (0, 0, 0, 0, -3, 10, 15, 20, 24 * 60)])
         return {
-            "event_id": self.pick([None, "", "evt_1", 'evt "2"\n é']),
+            "event_id": self.pick([None, "", "evt_1", 'evt "2"\n\N{LINE SEPARATOR}é']),
             "user_id": self.key(30),
             "item_id": self.key(400),
             "event_type": self.pick(TYPES),
@@ -80,7 +80,8 @@ class RoughRows:
     def windows(self, key: str, ids: int, prefix: str) -> list[dict]:
         counters = [f"{prefix}total_{name}_5m" for name in ("events", "views", "purchases", "likes")]
         rows = [
-            {key: self.key(ids), "event_timestamp": self.time(), **{name: self.pick([-1, 0, 1, 2]) for name in counters}}
+            {key: self.key(ids), "event_timestamp": self.time()}
+            | {name: self.pick([-1, 0, 1, 2]) for name in counters}
             for _ in range(600)
         ]
         return rows + rows[:50]
@@ -106,7 +107,12 @@ class RoughRows:
     def arrivals(self, sequence: str, nullable: bool) -> list[dict]:
         """Rows whose sequence, batch and time of arrival have nothing to do with each other."""
         return [
-            {sequence: 3 * n - 9, "batch_id": self.key(12, False), "received_at": self.time(), "item_id": self.key(400, nullable)}
+            {
+                sequence: 3 * n - 9,
+                "batch_id": self.key(12, False),
+                "received_at": self.time(),
+                "item_id": self.key(400, nullable),
+            }
             for n in range(1200)
         ]
 

@@ -51,7 +51,9 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles agree to 9 digits and floats to 6."""
-    assert [(f.name, _type_name(f.type)) for f in actual.schema] == [(f.name, _type_name(f.type)) for f in expected.schema]
+    assert [(f.name, _type_name(f.type)) for f in actual.schema] == [
+        (f.name, _type_name(f.type)) for f in expected.schema
+    ]
     assert len(actual) == len(expected)
     tolerances = [1e-6 if "float" in _type_name(field.type) else 1e-9 for field in actual.schema]
     found, wanted = (sorted(zip(*map(_values, table.columns)), key=_sort_key) for table in (actual, expected))

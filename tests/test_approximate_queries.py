@@ -121,7 +121,8 @@ def test_lateness_profile(spark, any_folder):
 def test_input_quantiles(spark, any_folder):
     cuts = ranking.ranking_feature_quantiles(spark, any_folder).toPandas().sort_values("cut_no")
     for name in RANKER_INPUTS:
-        values = run_sql(any_folder, f"SELECT {name} FROM ranking_examples WHERE isfinite({name}) ORDER BY 1")[0].to_numpy()
+        finite = f"SELECT {name} FROM ranking_examples WHERE isfinite({name}) ORDER BY 1"
+        values = run_sql(any_folder, finite)[0].to_numpy()
         own = cuts[cuts.feature == name]
         assert own.cut_no.tolist() == (list(range(1, 256)) if len(values) else [])
         assert own.cut_value.is_monotonic_increasing and (own.value_count == len(values)).all()
@@ -175,7 +176,9 @@ def check_answers(folder: str, answers: dict[int, list[tuple[int, float]]], reus
 
 def test_table_of_requests(spark, any_folder):
     responses = recommendations.recommend_job(spark, any_folder).collect()
-    checked = run_sql(any_folder, f"SELECT request_id, user_id, if(is_valid, 'ok', 'rejected') FROM ({CHECKED_REQUESTS})")
+    checked = run_sql(
+        any_folder, f"SELECT request_id, user_id, if(is_valid, 'ok', 'rejected') FROM ({CHECKED_REQUESTS})"
+    )
     assert sorted(row[:3] for row in responses) == sorted(tuple(row.values()) for row in checked.to_pylist())
     assert all(row.item_count == len(row.recommendations) for row in responses)
     answers = {row.request_id: list(map(tuple, row.recommendations)) for row in responses if row.recommendations}
@@ -188,3 +191,26 @@ def test_stream_of_requests(spark, any_folder):
         answers.setdefault(row.request_id, []).append((row.item_id, row.rank_score))
         assert row.rec_rank == len(answers[row.request_id])
     check_answers(any_folder, answers, reuse=True)
+
+
+def test_requests_without_a_ranker(spark, any_folder):
+    responses = {row.request_id: row for row in recommendations.recommend_without_ranker(spark, any_folder).collect()}
+    requests = run_sql(any_folder, f"FROM ({CHECKED_REQUESTS}) WHERE is_valid").to_pandas()
+    assert sorted(key for key, row in responses.items() if row.recommendations) == sorted(requests.request_id)
+    item_ids, items = vectors_of(any_folder, f"({catalog_sql.LOADED_INDEX})", "item_id", "embedding")
+    items /= np.linalg.norm(items, axis=1, keepdims=True)
+    vectors, listed, shared = embed(any_folder, requests.user_id.unique()), 0, 0
+    for request in requests.itertuples():
+        order = item_ids[best_first(items @ vectors[request.user_id], item_ids)]
+        answer = [entry.item_id for entry in responses[request.request_id].recommendations]
+        assert len(answer) == min(request.top_k, request.candidates_to_fetch)
+        assert answer == order[np.isin(order, answer)].tolist()
+        listed, shared = listed + len(answer), shared + np.isin(answer, order[: len(answer)]).sum()
+    assert shared >= 0.95 * listed
+
+
+def test_cell_stats_cover_every_item(spark, any_folder):
+    cells = retrieval.index_cell_stats(spark, any_folder).toPandas()
+    items = len(vectors_of(any_folder, ITEM_UNITS, "item_id")[0])
+    assert cells.cell_size.sum() == items and len(cells) <= math.ceil(math.sqrt(items))
+    assert cells.cell.is_unique and cells.radius.between(0, math.pi / 2).all()

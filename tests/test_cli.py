@@ -5,7 +5,6 @@ import pytest
 from recfunnel.cli import main
 from recfunnel.operators.feature_views import ITEM_STATS, USER_STATS
 from recfunnel.plans.features import FeatureHistory, feature_table, online_table, snapshot_table
-from recfunnel.plans.recommend import RESPONSES
 from recfunnel.queries import catalog, events, features, streams
 from recfunnel.schemas import TABLES
 from recfunnel.sources.tables import table_path
@@ -42,7 +41,8 @@ def test_from_published_events_to_online_features(spark, rough_folder, tmp_path,
 def test_history_jobs(spark, rough_folder, tmp_path, run):
     run("merge-history --view item_stats --history {item_features} --new-messages {event_topic} --output {out}/merged")
     run("catch-up --view user_stats --history {user_features} --first 2025-06-02 --last 2025-06-15 --output {out}/runs")
-    merged, snapshots = FeatureHistory(spark, f"{tmp_path}/merged", ITEM_STATS), snapshot_table(spark, f"{tmp_path}/runs", USER_STATS)
+    merged = FeatureHistory(spark, f"{tmp_path}/merged", ITEM_STATS)
+    snapshots = snapshot_table(spark, f"{tmp_path}/runs", USER_STATS)
     assert merged.read().count() == features.feature_history_merge(spark, rough_folder).count()
     assert snapshots.read().count() == features.materialize_catch_up(spark, rough_folder).count()
 
@@ -67,7 +67,7 @@ def test_from_training_to_answers(spark, tmp_path, run):
     )
     run("answer-requests", serving)
     run("stream-answers --user-vectors {out}/model/user_embeddings --checkpoints {out}/c --until-caught-up", serving)
-    responses = VersionedTable(spark, f"{tmp_path}/responses", RESPONSES).read()
+    responses = VersionedTable(spark, f"{tmp_path}/responses").read()
     listed = responses.selectExpr("request_id", "inline(recommendations)")
     assert rows_of(listed) == rows_of(answer_table(spark, str(tmp_path)).read().select(listed.columns)) != []
 
@@ -75,6 +75,6 @@ def test_from_training_to_answers(spark, tmp_path, run):
 def test_retraining_jobs(tmp_path, run):
     run("continue-towers --towers {tower_weights} --cutoff 2025-06-12 --epochs 1 --output {out}/towers", INTERACTIONS)
     tables = "--user-features {user_features} --item-features {item_features}"
-    run("daily-refresh --now 2025-06-15T02:00+02:00 --output {out}", tables, INTERACTIONS)
+    run("daily-refresh --now 2025-06-15T02:00+02:00 --retry-minutes 0 --output {out}", tables, INTERACTIONS)
     assert (tmp_path / "towers" / "_SUCCESS").exists()
     assert len(list(tmp_path.glob("run=20250615T000000Z/ranking/*/ranker/_SUCCESS"))) == 1

@@ -27,7 +27,9 @@ EVENTS = "user_id bigint, item_id bigint, event_type string, event_time timestam
 
 def test_windows_are_half_open_and_types_match_exactly(spark):
     types = ["view", "view", "like", "purchase", "scroll", "VIEW", None]
-    rows = [(1, 1, name, utc("00:04:59.999999")) for name in types] + [(None, 1, "view", utc("00:05")), (1, 1, "view", None)]
+    rows = [(1, 1, name, utc("00:04:59.999999")) for name in types] + [
+        (None, 1, "view", utc("00:05")), (1, 1, "view", None)
+    ]
     assert rows_of(window_counters(spark.createDataFrame(rows, EVENTS), USER_STATS)) == [
         (None, utc("00:05"), 1, 1, 0, 0),
         (1, utc("00:00"), 7, 2, 1, 1),
@@ -61,7 +63,9 @@ def test_overlapping_merges_count_no_message_twice(spark, rough_folder, tmp_path
 
 def test_repeating_an_earlier_run_leaves_the_online_table(spark, rough_folder, tmp_path):
     def run(day: int) -> list:
-        materialize(spark, feature_sources(rough_folder), str(tmp_path), utc(f"2025-06-{day - 1}"), utc(f"2025-06-{day}"))
+        materialize(
+            spark, feature_sources(rough_folder), str(tmp_path), utc(f"2025-06-{day - 1}"), utc(f"2025-06-{day}")
+        )
         return rows_of(online_table(spark, str(tmp_path), USER_STATS).read())
 
     assert run(13) != run(14) == run(13) == run(14)
@@ -86,5 +90,9 @@ def test_catching_up_in_parts_equals_catching_up_at_once(spark, rough_folder, tm
 def test_time_ranges_and_columns_reach_the_scan(spark, rough_folder):
     source, events = (read_table(spark, rough_folder, name) for name in ("user_features", "user_events"))
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "GreaterThanOrEqual(event_timestamp" in plan_of(latest_between(USER_STATS, source, utc("00:00"), utc("12:00")))
-        assert "struct<user_id:bigint,event_type:string,event_time:timestamp>" in plan_of(window_counters(events, USER_STATS))
+        assert "GreaterThanOrEqual(event_timestamp" in plan_of(
+            latest_between(USER_STATS, source, utc("00:00"), utc("12:00"))
+        )
+        assert "struct<user_id:bigint,event_type:string,event_time:timestamp>" in plan_of(
+            window_counters(events, USER_STATS)
+        )

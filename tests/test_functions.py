@@ -56,7 +56,9 @@ def test_dates_are_utc(spark, time):
 
 def test_case_order_and_spacing_do_not_change_text_inputs(spark):
     texts = ["rote größe οδος 42", "42\tΟΔΟΣ__GRÖẞE, <Rote>", " ".join(["rote größe οδος 42"] * 5000), "🙂 _"]
-    updates = spark.createDataFrame([(n, n, text) for n, text in enumerate(texts)], ["update_seq", "item_id", "text_content"])
+    updates = spark.createDataFrame(
+        [(n, n, text) for n, text in enumerate(texts)], ["update_seq", "item_id", "text_content"]
+    )
     plain, odd, long, wordless = text_inputs(updates).orderBy("item_id").collect()
     assert [row.token_count for row in (plain, odd, long, wordless)] == [4, 4, 20_000, 0]
     assert plain.tower_input == odd.tower_input == pytest.approx(long.tower_input)

@@ -73,7 +73,9 @@ def test_partial_sums_are_the_same_when_merged_on_executors(spark, collect_bytes
         digits = np.concatenate([np.zeros(0, int), *[batch["id"].to_numpy() % 10 for batch in batches]])
         return {"digits": np.bincount(digits, minlength=12)[:, None]}
 
-    totals = sum_over_partitions(spark.range(0, 30, 1, 40), count_digits, {"digits": (12, 1)}, collect_bytes=collect_bytes)
+    totals = sum_over_partitions(
+        spark.range(0, 30, 1, 40), count_digits, {"digits": (12, 1)}, collect_bytes=collect_bytes
+    )
     assert totals["digits"].ravel().tolist() == [3] * 10 + [0] * 2
 
 
@@ -81,7 +83,8 @@ def gradients_of_all_pairs(scores: np.ndarray, grades: np.ndarray, by_ndcg: bool
     weights = (grades[:, None] > grades).astype(float)
     if by_ndcg:
         gains, discounts = 2.0**grades - 1, 1 / np.log2(np.arange(len(grades)) + 2)
-        weights *= np.abs((gains[:, None] - gains) * (discounts[:, None] - discounts)) / (np.sort(gains)[::-1] @ discounts)
+        weights *= np.abs((gains[:, None] - gains) * (discounts[:, None] - discounts))
+        weights /= np.sort(gains)[::-1] @ discounts
     doubt = 1 / (1 + np.exp(scores[:, None] - scores))
     pull, curve = weights * doubt, weights * doubt * (1 - doubt)
     return np.array([pull.sum(axis=0) - pull.sum(axis=1), curve.sum(axis=0) + curve.sum(axis=1)])
@@ -108,7 +111,9 @@ def test_discounts_far_down_a_list():
 
 
 def test_one_split_on_worked_values(spark):
-    rows = spark.createDataFrame([(1, 1, 0.1, 0), (1, 2, 0.9, 1)], ["query_id", "retrieval_rank", "similarity", "relevance"])
+    rows = spark.createDataFrame(
+        [(1, 1, 0.1, 0), (1, 2, 0.9, 1)], ["query_id", "retrieval_rank", "similarity", "relevance"]
+    )
     examples = rows.withColumns({name: F.lit(None).cast("double") for name in RANKER_INPUTS if name != "similarity"})
     root, left, right = train_ranker(examples, RankerTraining(trees=1, min_child_weight=0.1)).nodes
     assert root == Node(0, 0, feature_no=2, threshold=0.9, left_node=1, right_node=2)
@@ -116,13 +121,17 @@ def test_one_split_on_worked_values(spark):
 
 
 def test_missing_values_go_left_and_equal_ones_right(spark):
-    ranker = Ranker([Node(0, 0, 1, 0.5, 7, 3), Node(0, 7, leaf_value=-1), Node(0, 3, leaf_value=1), Node(1, 0, leaf_value=10)])
+    ranker = Ranker(
+        [Node(0, 0, 1, 0.5, 7, 3), Node(0, 7, leaf_value=-1), Node(0, 3, leaf_value=1), Node(1, 0, leaf_value=10)]
+    )
     values = [None, float("nan"), 0.4999, 0.5, float("inf")]
     rows = spark.createDataFrame([(0.0, value, 0.0, 0.0) for value in values], RANKER_INPUTS)
     assert [row[0] for row in rows.select(ranker.score()).collect()] == [9, 9, 9, 11, 11]
 
 
-@pytest.mark.parametrize("nodes", [[Node(0, 0, 1, 0.5, 1, 2)], [Node(0, 0, 1, 0.5, 0, 0)], [Node(0, 0, 4)], [Node(0, 1)]])
+@pytest.mark.parametrize(
+    "nodes", [[Node(0, 0, 1, 0.5, 1, 2)], [Node(0, 0, 1, 0.5, 0, 0)], [Node(0, 0, 4)], [Node(0, 1)]]
+)
 def test_a_broken_ranker_is_refused(nodes):
     with pytest.raises(ValueError):
         Ranker(nodes)
@@ -130,7 +139,9 @@ def test_a_broken_ranker_is_refused(nodes):
 
 def test_ndcg_on_worked_values(spark):
     rows = [(1, -place, grade) for place, grade in enumerate([1, 3, None, 0, 2])] + [(2, 0, 0)]
-    scored = spark.createDataFrame(rows, "query_id int, score int, relevance int").withColumn("rank_score", F.col("score") / 1)
+    scored = spark.createDataFrame(rows, "query_id int, score int, relevance int").withColumn(
+        "rank_score", F.col("score") / 1
+    )
     graded, without_positives = sorted(ndcg_per_query(scored, ties=[]).collect())
     assert graded == pytest.approx((1, 4, 6.708538, 9.392789, 0.714222, 0.714222))
     assert without_positives == (2, 1, 0, 0, None, None)

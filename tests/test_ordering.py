@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from recfunnel.operators.ordering import latest_per_key, number_rows, rank_in_group, running_in_group, running_sum, top_k
+from recfunnel.operators.ordering import (
+    latest_per_key,
+    number_rows,
+    rank_in_group,
+    running_in_group,
+    running_sum,
+    top_k,
+)
 from tests.support import plan_of, rows_of, settings
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -16,7 +23,9 @@ def uneven(spark):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 100 + 1)
     mark = F.when(F.col("id") % 400 == 3, F.hash("id"))
     with settings(spark, MANY_RANGES):
-        yield spark.range(3000).withColumns({"key": key, "score": F.hash("id") % 2, "value": F.col("id") % 7 - 3, "mark": mark})
+        yield spark.range(3000).withColumns(
+            {"key": key, "score": F.hash("id") % 2, "value": F.col("id") % 7 - 3, "mark": mark}
+        )
 
 
 @pytest.mark.parametrize("small_group_rows", [1, 500, 10_000])
@@ -24,7 +33,9 @@ def test_running_totals_equal_a_plain_window(uneven, small_group_rows):
     order = [F.desc("score"), "id"]
     window = Window.partitionBy("key").orderBy(*order)
     expected = uneven.withColumns({"total": F.sum("value").over(window), "highest": F.max("mark").over(window)})
-    found = running_in_group(uneven, ["key"], order, {"total": F.col("value")}, {"highest": F.col("mark")}, small_group_rows)
+    found = running_in_group(
+        uneven, ["key"], order, {"total": F.col("value")}, {"highest": F.col("mark")}, small_group_rows
+    )
     assert rows_of(found) == rows_of(expected)
 
 
@@ -37,7 +48,9 @@ def test_a_hot_group_is_ranked_by_many_tasks(uneven):
 def test_rows_are_numbered_across_ranges(uneven):
     numbered = number_rows(uneven, ["score", F.desc("id")], "number", start=10)
     expected = sorted(rows_of(uneven.select("score", -F.col("id"))))
-    assert rows_of(numbered.select("number", "score", -F.col("id"))) == [(n, *row) for n, row in enumerate(expected, 10)]
+    assert rows_of(numbered.select("number", "score", -F.col("id"))) == [
+        (n, *row) for n, row in enumerate(expected, 10)
+    ]
     assert numbered.rdd.getNumPartitions() == 8
 
 

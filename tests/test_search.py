@@ -64,8 +64,12 @@ def test_copies_that_cannot_be_returned_are_not_scanned(spark):
 
 
 def test_every_query_has_its_own_k_and_ids_may_be_text(spark):
-    items = spark.createDataFrame([("c", [0.0, 1.0]), ("b", [1.0, 0.0]), ("a", [2.0, 0.0])], "item string, embedding array<float>")
-    users = spark.createDataFrame([("x", [1.0, 0.0], 5), ("y", [0.0, 3.0], 1)], "user string, embedding array<float>, k int")
+    items = spark.createDataFrame(
+        [("c", [0.0, 1.0]), ("b", [1.0, 0.0]), ("a", [2.0, 0.0])], "item string, embedding array<float>"
+    )
+    users = spark.createDataFrame(
+        [("x", [1.0, 0.0], 5), ("y", [0.0, 3.0], 1)], "user string, embedding array<float>, k int"
+    )
     hits = CellIndex.build(items, "item", 5).nearest(users, "user", F.col("k"))
     assert rows_of(hits) == [("x", 1, "a", 1), ("x", 2, "b", 1), ("x", 3, "c", 0), ("y", 1, "c", 1)]
     assert "Cartesian" not in plan_of(hits) and "Broadcast" not in plan_of(hits)
@@ -73,7 +77,9 @@ def test_every_query_has_its_own_k_and_ids_may_be_text(spark):
 
 @pytest.mark.parametrize("count", [1, 2, 40])
 def test_equal_items_link_to_the_lowest_other_ids(spark, count):
-    links = rows_of(neighbor_graph(table(spark, "item", np.ones((count, SIZE))), "item", 3).select("item", "neighbor_id"))
+    links = rows_of(
+        neighbor_graph(table(spark, "item", np.ones((count, SIZE))), "item", 3).select("item", "neighbor_id")
+    )
     assert links == [(item, other) for item in range(count) for other in [n for n in range(count) if n != item][:3]]
 
 
@@ -95,4 +101,6 @@ def test_share_outranked_over_many_blocks(spark):
     pairs = [(0, item) for item in range(200)] + [(user, 3 * user + 1) for user in range(1, 45)]
     frame = spark.createDataFrame(pairs, "user_id bigint, item_id bigint")
     found = mean_share_outranked(frame, table(spark, "user_id", users), table(spark, "item_id", items), block_rows=70)
-    assert found == pytest.approx(share_outranked(pairs, dict(enumerate(users.astype(float))), dict(enumerate(items))), 1e-12)
+    assert found == pytest.approx(
+        share_outranked(pairs, dict(enumerate(users.astype(float))), dict(enumerate(items))), 1e-12
+    )
