@@ -7,5 +7,6 @@ from pyspark.sql import functions as F
 
 
 def integer_array(values: Iterable[int]) -> Column:
-    """A constant, non-empty array. It is sent to the JVM as one text instead of one call per value."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+    """A constant array. It is sent to the JVM as one text instead of one call per value."""
+    text = ",".join(map(str, values))
+    return (F.split(F.lit(text), ",") if text else F.array()).cast("array<bigint>")

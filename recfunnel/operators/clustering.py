@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recfunnel.functions.hashing import stable_fraction
+from recfunnel.functions.literals import integer_array
 from recfunnel.kernels.arrays import sum_by_row, to_lists, to_matrix, unit_rows
 from recfunnel.kernels.cells import nearest_centre, spread_seeds
 from recfunnel.operators.partial_sums import Matrices, sum_over_partitions
@@ -33,8 +34,9 @@ class Clustering(NamedTuple):
     sizes: np.ndarray
 
     def assign(self, vectors: DataFrame) -> DataFrame:
-        """Add every vector's ``cell`` and, at unit length, its ``squared_distance`` to that cell's centre."""
-        return assign_cells(vectors, self.anchors, self.centres)
+        """Add each vector's ``cell``, the ``cell_size`` and, at unit length, its ``squared_distance`` to the centre."""
+        assigned = assign_cells(vectors, self.anchors, self.centres)
+        return assigned.withColumn("cell_size", integer_array(self.sizes)[F.col("cell")])
 
     def centre_table(self, spark: SparkSession) -> DataFrame:
         """One row per cell that holds a vector."""

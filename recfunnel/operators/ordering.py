@@ -12,7 +12,7 @@ from recfunnel.workspace import pin, shuffle_width
 Order = Sequence[Column | str]
 
 # Groups up to this size are never worth splitting.
-SMALL_GROUP_ROWS = 50_000
+SMALL_GROUP_ROWS = 5_000
 
 # monotonically_increasing_id keeps a row's position in its partition in this many low bits.
 POSITION_BITS = 33
@@ -89,9 +89,13 @@ def running_in_group(
 
 
 def _hot_groups(frame: DataFrame, group: Column, small_group_rows: int) -> list[int]:
-    """The largest groups, at most one per shuffle partition. No other exceeds a partition's even share of rows."""
-    sizes = frame.groupBy(group.alias("group")).count().where(F.col("count") > small_group_rows)
-    return [row.group for row in sizes.orderBy(F.desc("count")).limit(shuffle_width(frame.sparkSession)).collect()]
+    """The groups that exceed a shuffle partition's even share of the rows, so at most one per partition."""
+    width = shuffle_width(frame.sparkSession)
+    large_group = F.when(F.col("count") > small_group_rows, F.col("group")).alias("group")
+    sizes = frame.groupBy(group.alias("group")).count().groupBy(large_group).agg(F.sum("count").alias("rows"))
+    largest = sizes.orderBy(F.isnotnull("group"), F.desc("rows")).limit(width + 1).collect()
+    even_share = sum(row.rows for row in largest) / width
+    return [row.group for row in largest if row.group is not None and row.rows > even_share]
 
 
 def _run_through(

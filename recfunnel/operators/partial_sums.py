@@ -38,8 +38,8 @@ def sum_over_partitions(
 
     size = sum(rows * columns for rows, columns in shapes.values()) * np.dtype(dtype).itemsize
     partitions, sums = pinned.rdd.getNumPartitions(), pinned.mapInArrow(summarise, PACKED)
-    while partitions > 1 and partitions * size > collect_bytes:
-        partitions = math.ceil(partitions / FAN_IN)
+    while partitions > 2 and partitions * size > collect_bytes:
+        partitions = max(math.ceil(partitions / FAN_IN), 2)
         sums = sums.withColumn("origin", F.spark_partition_id()).repartitionById(partitions, "origin")
         sums = sums.mapInArrow(merge, PACKED)
     return _add_up(sums.toArrow().to_batches(), shapes, dtype)

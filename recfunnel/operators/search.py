@@ -15,6 +15,7 @@ from recfunnel.kernels.cells import entries_before, in_neighborly_order, may_rea
 from recfunnel.kernels.nearest import COSINE, Best, Metric
 from recfunnel.operators.cell_scan import BLOCK_ROWS, BlockHits, scan_cells
 from recfunnel.operators.clustering import assign_cells, fit_cells
+from recfunnel.operators.joins import lookup
 from recfunnel.operators.ordering import top_k
 from recfunnel.workspace import pin
 
@@ -61,11 +62,7 @@ class CellIndex:
     @classmethod
     def build(cls, vectors: DataFrame, id_column: str, max_k: int, one_cell_up_to: int = 1) -> "CellIndex":
         """Index the ``embedding`` of every row. Up to ``one_cell_up_to`` vectors are not clustered."""
-        # Equal vectors tie in every search, so only their max_k lowest ids can ever be returned. Leaving out the
-        # other copies changes no result, and keeps a mass of them from being scanned by every query nearby.
-        fingerprint = [F.xxhash64("embedding"), F.hash("embedding")]
-        reachable = pin(top_k(vectors.select(id_column, "embedding"), fingerprint, [id_column], max_k).drop("place"))
-        rows = reachable.count()
+        reachable, rows = _without_spare_copies(pin(vectors.select(id_column, "embedding")), id_column, max_k)
         if rows <= one_cell_up_to:
             entries = reachable.withColumn("cell", F.lit(0))
             return cls(entries, id_column, max_k, np.zeros((1, 0)), np.array([rows]), np.array([np.pi]))
@@ -213,6 +210,24 @@ def neighbor_graph(vectors: DataFrame, id_column: str, degree: int = 32, recall:
     return links.select(id_column, "neighbor_rank", "neighbor_id", "similarity")
 
 
+def _without_spare_copies(vectors: DataFrame, id_column: str, max_k: int) -> tuple[DataFrame, int]:
+    """The pinned vectors that a search can return, and their number.
+
+    Equal vectors tie in every search, so only the ``max_k`` lowest ids among them are ever returned. Leaving out the
+    others changes no result, and keeps a mass of copies from being scanned by every query nearby.
+    """
+    marks = {"_mark": F.xxhash64("embedding"), "_check": F.hash("embedding")}
+    marked = vectors.withColumns(marks)
+    copies = marked.groupBy(*marks).count()
+    rows, reachable_rows = copies.agg(F.sum("count"), F.sum(F.least("count", F.lit(max_k)))).first()
+    if rows == reachable_rows:
+        return vectors, rows or 0
+    lowest_ids = top_k(marked.drop("embedding"), list(marks), [id_column], max_k)
+    last_ids = lowest_ids.where(F.col("place") == max_k).select(*marks, F.col(id_column).alias("_last"))
+    reachable = lookup(marked, last_ids, list(marks), "left_anti", where=F.col(id_column) > F.col("_last"))
+    return pin(reachable.drop(*marks)), reachable_rows
+
+
 def _cosines(queries: pa.RecordBatch | pa.Table, directions: np.ndarray) -> np.ndarray:
     if len(directions) == 1:
         return np.ones((len(queries), 1))

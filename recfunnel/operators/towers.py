@@ -96,9 +96,11 @@ def weight_table(spark: SparkSession, towers: Mapping[str, Layers]) -> DataFrame
 
 def with_id_vectors(rows: DataFrame, weights: DataFrame, tower: Tower) -> DataFrame:
     """Attach each id's ``bucket`` and the ``id_vector`` that the tower has learned for it."""
-    table = weights.where((F.col("tower") == tower.entity) & (F.col("layer") == "id"))
-    table = table.select(F.col("row_no").cast("int").alias("bucket"), F.col("weights").alias("id_vector"))
-    return rows.withColumn("bucket", tower.bucket()).join(table, "bucket").select(*rows.columns, *table.columns)
+    in_table = (F.col("tower") == tower.entity) & (F.col("layer") == "id") & (F.col("row_no") < tower.buckets)
+    table = weights.where(in_table).selectExpr("int(row_no) AS bucket", "weights AS id_vector")
+    # One row per bucket, whatever the number of ids: 26 MB for the item tower.
+    joined = rows.withColumn("bucket", tower.bucket()).join(F.broadcast(table), "bucket", "left")
+    return joined.select(*rows.columns, *table.columns)
 
 
 def with_inputs(rows: DataFrame, inputs: DataFrame, tower: Tower, name: str = "tower_input") -> DataFrame:

@@ -55,9 +55,9 @@ def index_cell_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the items into compact cells, store centres and members, and return each item's place."""
     items, location = pin(stored_embeddings(spark, data_dir)[1]), new_folder(spark, "cells")
     clustering = fit_cells(items, "item_id", items.count())
-    centres = store(clustering.centre_table(spark), f"{location}/centres")
+    clustering.centre_table(spark).write.parquet(f"{location}/centres")
     members = store(clustering.assign(items), f"{location}/members")
-    return lookup(members, centres, "cell").select("item_id", "cell", "cell_size", "squared_distance")
+    return members.select("item_id", "cell", "cell_size", "squared_distance")
 
 
 def index_cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
