@@ -32,8 +32,8 @@ BLOCK_ROWS = 1 << 16
 ENTRIES_PER_HIT = 128
 
 # A slice is bounded in queries and in hits. It isn't cut below the minimum just to keep idle cores busy.
-MAX_SLICE_QUERIES = 1 << 14
-MAX_SLICE_HITS = 1 << 21
+MAX_SLICE_QUERIES = 1 << 15
+MAX_SLICE_HITS = 1 << 22
 MIN_SLICE_QUERIES = 32
 
 # Tiles differ in cost, which several waves of tasks even out.

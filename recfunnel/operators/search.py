@@ -1,7 +1,7 @@
 """Nearest-neighbor search for whole tables of queries over an inverted-file index (Jégou et al., 2011)."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from recfunnel.kernels.arrays import to_lists, to_matrix, unit_rows
 from recfunnel.kernels.cells import entries_before, in_neighborly_order, may_reach
 from recfunnel.kernels.nearest import COSINE, Best, Metric
-from recfunnel.operators.cell_scan import BLOCK_ROWS, BlockHits, scan_cells
+from recfunnel.operators.cell_scan import BLOCK_ROWS, BlockHits, Visits, scan_cells
 from recfunnel.operators.clustering import assign_cells, fit_cells
 from recfunnel.operators.joins import lookup
 from recfunnel.operators.ordering import top_k
@@ -22,6 +22,8 @@ from recfunnel.workspace import pin
 log = logging.getLogger(__name__)
 
 DEFAULT_RECALL = 0.99
+
+# The search effort is measured on this many queries, and then applied to all of them.
 CALIBRATION_QUERIES = 128
 
 # Further k-means passes barely change how much a search has to scan.
@@ -189,7 +191,7 @@ class CellIndex:
 
         return self._scan(asked, visits, metric)
 
-    def _scan(self, asked: DataFrame, visits: Callable[[pa.RecordBatch], np.ndarray], metric: Metric) -> BlockHits:
+    def _scan(self, asked: DataFrame, visits: Visits, metric: Metric) -> BlockHits:
         entries = self.entries.select(F.col(self.id_column).alias("entry"), "embedding", "cell")
         return scan_cells(asked, entries, self.sizes, visits, metric, self.max_k, self.block_rows)
 

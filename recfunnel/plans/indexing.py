@@ -32,7 +32,8 @@ class ItemIndex:
     """One unit vector per item. The greatest ``version`` wins; ``item_idx`` and ``first_run`` never change.
 
     Items are numbered from 0 without gaps, by the run that first had them and their first position in it. Their ids
-    are whole numbers or texts, as those of the first run were.
+    are whole numbers or texts, as those of the first run were. All versions of an index should come from one
+    sequence, since a vector and a pushed text of the same item are compared by them alone.
     """
 
     def __init__(self, spark: SparkSession, location: str):

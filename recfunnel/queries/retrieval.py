@@ -61,7 +61,10 @@ def index_cell_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the index and store its search cells. Returns each cell's size and angular radius, to spot uneven ones."""
+    """Load the index and store its search cells. Returns each cell's size and angular radius, to spot uneven ones.
+
+    Sizes leave out the copies of a vector that no search is deep enough to return.
+    """
     location = new_folder(spark, "index")
     add_vectors(read_table(spark, data_dir, "item_vectors"), location)
     index = ItemIndex(spark, location)
