@@ -70,12 +70,12 @@ def running_in_group(
     """
     measures = {name: (F.sum, _plus) for name in sums} | {name: (F.max, F.greatest) for name in maxima or {}}
     frame = frame.withColumns({**sums, **(maxima or {})})
-    group = F.xxhash64(*keys)
-    hot = _hot_groups(frame, group, small_group_rows)
-    if not hot:
-        return _run_through(frame, keys, order, measures)
+    ordinary, hot = split_hot_groups(frame, keys, small_group_rows)
+    ordinary = _run_through(ordinary, keys, order, measures)
+    if hot is None:
+        return ordinary
 
-    ranges = _in_ranges(frame.where(group.isin(hot)), [*keys, *order]).withColumn("_group", F.struct(*keys))
+    ranges = _in_ranges(hot, [*keys, *order]).withColumn("_group", F.struct(*keys))
     totals = ranges.groupBy("_group", "_range").agg(*[fold(name).alias(name) for name, (fold, _) in measures.items()])
     earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
@@ -85,17 +85,23 @@ def running_in_group(
     # There is at most one range and one hot group per shuffle partition, so this is under two rows for each.
     split = split.join(F.broadcast(carried), ["_group", "_range"])
     split = split.withColumns({name: combine(name, f"_{name}") for name, (_, combine) in measures.items()})
-    return _run_through(frame.where(~group.isin(hot)), keys, order, measures).unionByName(split.select(frame.columns))
+    return ordinary.unionByName(split.select(frame.columns))
 
 
-def _hot_groups(frame: DataFrame, group: Column, small_group_rows: int) -> list[int]:
-    """The groups that exceed a shuffle partition's even share of the rows, so at most one per partition."""
-    width = shuffle_width(frame.sparkSession)
+def split_hot_groups(
+    frame: DataFrame, keys: Sequence[str], small_group_rows: int = SMALL_GROUP_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups and, if there are any, those of hot ones. Finding out reads only the keys.
+
+    A group is hot if it exceeds a shuffle partition's even share of the rows, so at most one per partition is.
+    """
+    group, width = F.xxhash64(*keys), shuffle_width(frame.sparkSession)
     large_group = F.when(F.col("count") > small_group_rows, F.col("group")).alias("group")
     sizes = frame.groupBy(group.alias("group")).count().groupBy(large_group).agg(F.sum("count").alias("rows"))
     largest = sizes.orderBy(F.isnotnull("group"), F.desc("rows")).limit(width + 1).collect()
     even_share = sum(row.rows for row in largest) / width
-    return [row.group for row in largest if row.group is not None and row.rows > even_share]
+    hot = [row.group for row in largest if row.group is not None and row.rows > even_share]
+    return (frame.where(~group.isin(hot)), frame.where(group.isin(hot))) if hot else (frame, None)
 
 
 def _run_through(

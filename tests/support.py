@@ -24,7 +24,12 @@ def rows_of(frame) -> list[tuple]:
 def plan_of(frame) -> str:
     """The physical plan as it is after running."""
     frame.toArrow()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return plan_text(frame).partition("== Initial Plan ==")[0]
+
+
+def plan_text(frame) -> str:
+    """The physical plan as it is now."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager

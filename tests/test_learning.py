@@ -16,6 +16,8 @@ from recfunnel.operators.ranking_metrics import ndcg_per_query, pairwise_loss
 from recfunnel.operators.tower_training import TowerTrainer, TowerTraining, fresh_towers
 from recfunnel.operators.towers import Tower, read_layers, weight_table
 from recfunnel.schemas import RANKER_INPUTS
+from tests.brute_force import mean_ndcg
+from tests.support import settings
 
 SMALL_TOWERS = (Tower("user", 600, 3, 5, 8), Tower("item", 600, 3, 5, 8))
 
@@ -147,6 +149,16 @@ def test_ndcg_on_worked_values(spark):
     assert without_positives == (2, 1, 0, 0, None, None)
 
 
+def test_ndcg_of_a_hot_query_among_ordinary_ones(spark):
+    scored = spark.range(30_000).selectExpr(
+        "id", "if(id % 3 = 0, -1, id % 50) AS query_id", "sin(id % 999) AS rank_score", "pmod(hash(id), 4) AS relevance"
+    )
+    ordered = scored.orderBy(F.desc("rank_score"), "id").toPandas()
+    expected = {query: mean_ndcg(rows, "query_id") for query, rows in ordered.groupby("query_id")}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert dict(ndcg_per_query(scored, ties=["id"]).select("query_id", "ndcg").collect()) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("spread", [0.001, 1, 300])
 def test_pairwise_loss_of_a_hot_query_counts_every_pair(spark, spread):
     random = np.random.default_rng(0)
