@@ -29,3 +29,10 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file that doesn't exist yet."""
     system, location = _open(spark, path)
     system.create(location, False).close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that isn't taken."""
+    (system, location), (_, new_location) = _open(spark, path), _open(spark, new_path)
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"Can't rename {path} to {new_path}")
