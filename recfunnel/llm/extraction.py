@@ -67,6 +67,8 @@ def extract_main_text(pages: DataFrame, model: MainTextModel) -> DataFrame:
 
 
 def _chains(pages: list[list[list[str]]], numbers: dict[str, int]) -> Chains:
-    blocks = [[0, *sorted(filter(None, map(numbers.get, block)))] for page in pages for block in page]
-    lists = ([number for block in blocks for number in block], list(map(len, blocks)), list(map(len, pages)))
+    distinct = {}
+    contexts = [distinct.setdefault(tuple(block), len(distinct)) for page in pages for block in page]
+    known = [[0, *sorted(filter(None, map(numbers.get, block)))] for block in distinct]
+    lists = ([number for block in known for number in block], list(map(len, known)), contexts, list(map(len, pages)))
     return Chains(*(np.array(values, np.int64) for values in lists))

@@ -4,28 +4,37 @@ The items of all sequences lie end to end. Label 0 means "none"; every sequence
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 from recfunnel.llm.kernels.fitting import minimize
+from recfunnel.llm.kernels.text import runs
 
 
 @dataclass(frozen=True)
 class Chains:
-    """``features`` lists the feature numbers of all items, ``widths`` their count per item (one at least), and
-    ``lengths`` the items per sequence."""
+    """Sequences of the given ``lengths``. Items with the same features share one of the numbered ``contexts``.
+
+    ``features`` lists the feature numbers of all contexts, and ``widths`` their count in each, which is at least one.
+    """
 
     features: np.ndarray
     widths: np.ndarray
+    contexts: np.ndarray
     lengths: np.ndarray
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        """For every item and label, the sum of its features' weights."""
+        """For every context and label, the sum of its features' weights."""
         return np.add.reduceat(weights.take(self.features, axis=0), np.cumsum(self.widths) - self.widths)
 
+    def only(self, chosen: np.ndarray) -> "Chains":
+        """Every run of ``chosen`` items as a sequence of its own."""
+        starts, ends = runs(chosen)
+        return replace(self, contexts=self.contexts[chosen], lengths=ends - starts)
+
     def steps(self) -> Iterator[np.ndarray]:
-        """For each position, the items that stand there. Longer sequences come first, so each is a prefix's heir."""
+        """For each position, the items that stand there, those of the longest sequences first."""
         order = np.argsort(-self.lengths, kind="stable")
         firsts = (np.cumsum(self.lengths) - self.lengths)[order]
         running = np.searchsorted(-self.lengths[order], -np.arange(self.lengths.max(initial=0)))
@@ -45,7 +54,7 @@ class ChainCrf:
     ) -> "ChainCrf":
         """Maximise the conditional likelihood of ``labels``. ``shape`` counts all features and all labels."""
         used, numbers = np.unique(chains.features, return_inverse=True)
-        chains, kinds = Chains(numbers, chains.widths, chains.lengths), shape[1]
+        chains, kinds = replace(chains, features=numbers), shape[1]
         positions = list(chains.steps())
         truth, true_moves = np.eye(kinds)[labels], np.zeros((kinds, kinds))
         path = np.insert(labels, np.cumsum([0, *chains.lengths[chains.lengths > 0]]), 0)
@@ -53,10 +62,11 @@ class ChainCrf:
 
         def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
             transitions, weights = np.split(point.reshape(-1, kinds), [kinds])
-            scores = chains.scores(weights)
+            scores = chains.scores(weights)[chains.contexts]
             log_total, beliefs, moves = _forward_backward(scores, transitions, positions)
             value = log_total - np.sum(scores * truth) - np.sum(transitions * true_moves)
-            slopes = [np.bincount(numbers, error.repeat(chains.widths), len(used)) for error in (beliefs - truth).T]
+            errors = (np.bincount(chains.contexts, error, len(chains.widths)) for error in (beliefs - truth).T)
+            slopes = [np.bincount(numbers, error.repeat(chains.widths), len(used)) for error in errors]
             gradient = np.vstack([moves - true_moves, np.column_stack(slopes)]).ravel()
             return value + penalty / 2 * point @ point, gradient + penalty * point
 
@@ -67,7 +77,7 @@ class ChainCrf:
 
     def decode(self, chains: Chains) -> np.ndarray:
         """The most probable labels of all items, by the Viterbi algorithm. The lower label wins a tie."""
-        best, positions = chains.scores(self.weights).astype(np.float64), list(chains.steps())
+        best, positions = chains.scores(self.weights).astype(np.float64)[chains.contexts], list(chains.steps())
         for position, items in enumerate(positions):
             arriving = (best[items - 1, :, None] + self.transitions).max(axis=1) if position else self.transitions[0]
             best[items] += arriving
@@ -77,21 +87,17 @@ class ChainCrf:
             labels[items] = following[: len(items)] = (best[items] + leaving).argmax(axis=1)
         return labels
 
-    def feature_gains(self) -> np.ndarray:
-        """The most that each feature can add to any other label's lead over label 0."""
-        return self.weights[:, 1:].max(axis=1) - self.weights[:, 0]
-
-    def undecided(self, gains: np.ndarray) -> np.ndarray:
-        """Which items can have a label other than 0 on the best path, given the sums of their ``feature_gains``.
+    def undecided(self, chains: Chains) -> np.ndarray:
+        """Which items can have a label other than 0 on the best path. Decoding only their runs gives the same labels.
 
-        A run of other labels on that path scores no less than zeros in its place would. So an item outside every run
-        whose upper bound does that is certain to be 0, and decoding only the rest gives the same labels.
+        A run of other labels on that path scores no less than zeros in its place would. Each item's lead over label 0
+        is bounded, with the best transitions into and out of it; outside all runs whose bounds add up to 0, it is 0.
         """
-        leads = self.transitions - self.transitions[0, 0]
-        inside = leads[1:, 1:].max()
-        sums = np.concatenate([[0], np.cumsum(gains + inside)])
-        best_run = np.maximum.accumulate(sums[::-1])[::-1][1:] - np.minimum.accumulate(sums)[:-1]
-        return best_run + leads[0, 1:].max() + leads[1:, 0].max() - inside >= -1e-3
+        leads, scores = self.transitions - self.transitions[0, 0], chains.scores(self.weights)
+        leads[1:, 1:] /= 2
+        gains = (scores + leads.max(axis=0) + leads.max(axis=1))[:, 1:].max(axis=1) - scores[:, 0]
+        sums = np.concatenate([[0], np.cumsum(gains[chains.contexts])])
+        return np.maximum.accumulate(sums[::-1])[::-1][1:] - np.minimum.accumulate(sums)[:-1] >= -1e-3
 
 
 def _forward_backward(

@@ -10,7 +10,7 @@ from html import unescape
 
 _MARKUP = re.compile(
     r"""<(?:
-        (script|style|title|textarea|template|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
+        (script|style|title|textarea|template|noscript|iframe|svg)(?=[\s>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)
         | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
         | !--.*?(?:-->|\Z)
         | [!?/][^>]*+(?:>|\Z)
@@ -23,7 +23,7 @@ _HIDDEN = re.compile(r"""\shidden(?=\s*(?:=|$|[\w-]+=))|display\s*:\s*none|aria-
 _NOTICE = re.compile(r"©|cookie|rights reserved|subscribe|newsletter|sign up|log in|advertis|sponsor|privacy|repl[iy]")
 
 # The elements of HTML that start a new block, those among them that have no content, and those that frame a page.
-FRAME_TAGS = frozenset("nav header footer aside form dialog menu button select label address svg".split())
+FRAME_TAGS = frozenset("nav header footer aside form dialog menu button select label address".split())
 BLOCK_TAGS = FRAME_TAGS | frozenset(
     "html body main article section div center p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption details summary "
     "ul ol li dl dt dd table caption tr td th fieldset legend option hr".split()
@@ -84,7 +84,7 @@ def leaf_blocks(html: str) -> tuple[list[Block], list[Element]]:
     def end_block() -> None:
         nonlocal linked
         raw = "".join(parts)
-        if (text := " ".join(raw.split())) and not current.hidden:
+        if text := " ".join(raw.split()):
             blocks.append(Block(text, current, linked / len(raw)))
         parts.clear()
         linked = 0
@@ -97,7 +97,7 @@ def leaf_blocks(html: str) -> tuple[list[Block], list[Element]]:
         return closed.tag
 
     for markup in _MARKUP.finditer(html):
-        if markup.start() > done:
+        if markup.start() > done and not current.hidden:
             parts.append(unescape(html[done : markup.start()]))
             linked += len(parts[-1]) if link_owner else 0
         done = markup.end()
@@ -109,7 +109,7 @@ def leaf_blocks(html: str) -> tuple[list[Block], list[Element]]:
         if tag == "br":
             parts.append(" ")
         elif tag in BLOCK_TAGS or hidden or open_tags.get(tag):
-            if parts:
+            if parts and tag in BLOCK_TAGS:
                 end_block()
             if closing:
                 while open_tags[tag] and close() != tag:
@@ -121,7 +121,7 @@ def leaf_blocks(html: str) -> tuple[list[Block], list[Element]]:
                 current = Element(tag, current, _names(attributes), hidden or current.hidden, tag in ("h1", "main"))
                 elements.append(current)
                 open_tags[tag] += 1
-    parts.append(unescape(html[done:]))
+    parts.append("" if current.hidden else unescape(html[done:]))
     end_block()
     return blocks, elements
 
@@ -143,7 +143,7 @@ def block_features(blocks: list[Block], elements: list[Element]) -> list[list[st
             f"after core {seen_core} in content {'content' in element.marks}",
         ]
         names = [f"named {name}" for name in element.names]
-        features.append([zone, *element.marks, *names, *[f"{zone} {trait}" for trait in traits]])
+        features.append([zone, *sorted(element.marks), *names, *[f"{zone} {trait}" for trait in traits]])
     return features
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from recfunnel.llm.kernels import text
+from recfunnel.llm.kernels.crf import Chains
 
 # Words that announce or are part of personal data, by what they stand for. All others are known by shape alone.
 CUES = {
@@ -46,6 +47,7 @@ _LENGTHS = np.searchsorted([1, 2, 3, 4, 5, 6, 9, 12, 15, 20, 32], np.arange(33),
 TEMPLATES = [
     *[[("shape", distance)] for distance in range(-2, 3)],
     *[[("cue", distance)] for distance in range(-REACH, REACH + 1)],
+    *[[("cue", distance), ("cue", distance + 2)] for distance in range(-REACH, REACH - 1)],
     *[[("shape", 0), ("shape", distance)] for distance in (-2, -1, 1, 2)],
     [("shape", 0), ("cue", -1)],
     [("shape", 0), ("shape", -1), ("cue", -2)],
@@ -85,13 +87,23 @@ class Tokens:
         """Which tokens only keep two texts apart."""
         return self.data[self.starts] == _EDGE
 
-    def feature(self, template: int, tokens: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """The number of the feature that a template gives each of the ``tokens``."""
-        mixed = np.uint32(template)
-        for trait, distance in TEMPLATES[template]:
-            values = self.traits[trait][REACH + distance :][: len(self.starts)][tokens]
-            mixed = (values + mixed) * np.uint32(0x9E3779B1)
-        return (mixed >> (32 - TABLE_BITS)) + (template << TABLE_BITS)
+    def chain(self) -> Chains:
+        """All tokens as one sequence. Prose has few distinct surroundings, and each gets its features once."""
+        surroundings = np.zeros(len(self.starts), np.uint64)
+        for trait, distance in sorted(set().union(*TEMPLATES)):
+            surroundings += self._trait(trait, distance)
+            surroundings *= np.uint64(0x9E3779B97F4A7C15)
+        contexts = pa.array(surroundings).dictionary_encode().indices.to_numpy()
+        examples = np.zeros(contexts.max() + 1, np.int64)
+        examples[contexts] = np.arange(len(contexts))
+
+        features = np.empty((len(examples), len(TEMPLATES)), np.int64)
+        for number, template in enumerate(TEMPLATES):
+            mixed = np.uint32(number)
+            for trait, distance in template:
+                mixed = (self._trait(trait, distance)[examples] + mixed) * np.uint32(0x9E3779B1)
+            features[:, number] = (mixed >> (32 - TABLE_BITS)) + (number << TABLE_BITS)
+        return Chains(features.ravel(), np.full(len(examples), len(TEMPLATES)), contexts, np.array([len(contexts)]))
 
     def code_points(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For byte offsets, the number of their text and the code points before them there."""
@@ -100,6 +112,9 @@ class Tokens:
         firsts = self.offsets[owners]
         return owners, places - firsts - (np.searchsorted(trailing, places) - np.searchsorted(trailing, firsts))
 
+    def _trait(self, name: str, distance: int) -> np.ndarray:
+        return self.traits[name][REACH + distance :][: len(self.starts)]
+
 
 def _cues(hashes: np.ndarray) -> np.ndarray:
     words = {word: number for number, group in enumerate(CUES.values(), 1) for word in group.split()}

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recfunnel.llm.corpus import fixed_sample, over_texts
-from recfunnel.llm.kernels.crf import ChainCrf, Chains
-from recfunnel.llm.kernels.text import changes, runs
-from recfunnel.llm.kernels.word_shapes import FEATURES, TEMPLATES, Tokens
+from recfunnel.llm.kernels.crf import ChainCrf
+from recfunnel.llm.kernels.text import changes
+from recfunnel.llm.kernels.word_shapes import FEATURES, Tokens
 from recfunnel.llm.pii_patterns import TRIGGER, Span, pattern_spans
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -32,7 +32,8 @@ class PiiTagger:
         """
         usable = examples.where(F.isnotnull("text")).select("text", F.array_compact("spans").alias("spans"))
         rows = fixed_sample(usable, ["text", "spans"], max_examples).collect() or [("", None)]
-        truth = [(number, Span(*span)) for number, row in enumerate(rows) for span in row[1] or () if None not in span]
+        given = [(number, Span(*span)) for number, row in enumerate(rows) for span in row[1] or ()]
+        truth = [(number, span) for number, span in given if None not in span]
         kinds = sorted({span.kind for _, span in truth})
 
         tokens = Tokens.of(pa.array([row[0] for row in rows]))
@@ -40,7 +41,7 @@ class PiiTagger:
         labels, real = np.zeros(len(places), np.int64), ~tokens.is_edge()
         for number, span in truth:
             labels[(owners == number) & (places >= span.start) & (places < span.end)] = kinds.index(span.kind) + 1
-        return cls(kinds, ChainCrf.fit(_chains(tokens, real), labels[real], (FEATURES, len(kinds) + 1), penalty))
+        return cls(kinds, ChainCrf.fit(tokens.chain().only(real), labels[real], (FEATURES, len(kinds) + 1), penalty))
 
     def spans(self, text: Column | str) -> Column:
         """All personal data of a whole text, typed as ``SPANS``. A null or empty text has none.
@@ -72,11 +73,10 @@ class PiiTagger:
 
     def label(self, tokens: Tokens) -> np.ndarray:
         """The Viterbi labels of all tokens. Those that provably get no kind are settled without a path search."""
-        gains, is_edge = self.crf.feature_gains(), tokens.is_edge()
-        bounds = sum(gains.take(tokens.feature(template)) for template in range(len(TEMPLATES)))
-        open_tokens = self.crf.undecided(np.where(is_edge, -1e3, bounds).astype(np.float64)) & ~is_edge
-        labels = np.zeros(len(is_edge), np.int64)
-        labels[open_tokens] = self.crf.decode(_chains(tokens, open_tokens))
+        chain = tokens.chain()
+        undecided = self.crf.undecided(chain) & ~tokens.is_edge()
+        labels = np.zeros(len(undecided), np.int64)
+        labels[undecided] = self.crf.decode(chain.only(undecided))
         return labels
 
     def _tag(self, texts: pa.Array) -> list[tuple[int, Span]]:
@@ -84,8 +84,9 @@ class PiiTagger:
         labels = self.label(tokens)
         bounds = np.flatnonzero(changes(labels))
         tagged = np.flatnonzero(labels[bounds])
-        owners, places = tokens.code_points(np.array([tokens.starts[bounds[tagged]], tokens.ends[bounds[tagged + 1] - 1]]))
-        kinds = [self.kinds[label - 1] for label in labels[bounds[tagged]]]
+        firsts, lasts = bounds[tagged], bounds[tagged + 1] - 1
+        owners, places = tokens.code_points(np.array([tokens.starts[firsts], tokens.ends[lasts]]))
+        kinds = [self.kinds[label - 1] for label in labels[firsts]]
         return list(zip(owners[0].tolist(), map(Span, kinds, *places.tolist())))
 
 
@@ -95,13 +96,6 @@ def mask_documents(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
-def _chains(tokens: Tokens, chosen: np.ndarray) -> Chains:
-    """Every run of ``chosen`` tokens as a sequence."""
-    numbers, (starts, ends) = np.flatnonzero(chosen), runs(chosen)
-    features = np.column_stack([tokens.feature(template, numbers) for template in range(len(TEMPLATES))])
-    return Chains(features.ravel(), np.full(len(numbers), len(TEMPLATES)), ends - starts)
-
-
 def _mask(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
     for span in sorted(spans, key=lambda span: (span.start, -span.end)):

@@ -33,6 +33,7 @@ LAYOUTS = {
         "«(###) ###-####»",
         "«###-###-####»",
         "«###.###.####»",
+        "«###-###-####» {w} «(###) ###-####»",
         "«+# (###) ###-####»",
         "{Phone}: «0### #######»",
         "{phone} «0# ## ## ## ##»",
@@ -44,6 +45,7 @@ LAYOUTS = {
         "«#### #### #### ####»",
         "«####-####-####-####»",
         "«###-##-####»",
+        "«#### #### #### ####» {w} «################»",
         "«^^####################»",
         "{Account}: «^^## #### #### #### #### ##»",
         "{account} «#########»",
@@ -66,6 +68,7 @@ LAYOUTS = {
         "version #",
         "#.##.#",
         "###.##.###.##",
+        "###.###.###.###",
         "$#,###.##",
         "#,###,###",
         "##%",
@@ -87,6 +90,15 @@ LAYOUTS = {
         "at {w}",
         "at {w}. {W}",
         "a {w} at a",
+        "{w} at at {w} at {w} {w} at {w}",
+        "At {W}",
+        "At. {W}",
+        "At At At At At At At At",
+        "at at at at at at at at",
+        "{W} {W} {W} {W} {W} {W} {W} {W} {W} {W} {W} {W}",
+        "^ ^ ^ ^ ^ ^ ^ ^",
+        "^^^ ^^^^^ ^^ ^^^^ ^^^ ^^^^^^ ^^^ ^^^^",
+        "## ## ## # ## ### ## ##",
         "{Secret} {w}",
         "{secret}. {W}",
         "{naming} {w}. {W}",
@@ -117,10 +129,11 @@ def _example(random: Random, kind: str, layout: str) -> tuple[str, list[tuple[st
     before = random.choice(["", *[filler.words(random, 1, 4) + gap for gap in (" ", " ", " a ", ", ", ". ", ".\n")]])
     ending, opening = filler.words(random, 1, 4).lower() + ".", filler.words(random, 1, 3) + "."
     after = random.choice(["", ".", f" {ending}", f" {ending}", f", {ending}", f". {opening}", f"\n{opening}"])
-    if kind not in ("name", "address", "") and random.random() < 0.3:
+    if kind not in ("name", "address") and random.random() < 0.3:
         after = random.choice([f" {opening}", f"$$$ {ending}", f"!! {ending}"])
     text = before + re.sub(r"[#^]|\{\w+\}", lambda slot: _fill(random, slot[0].strip("{}")), layout) + after
-    spans = [(kind, text.index("«"), text.index("»") - 1)] if kind else []
+    marked = enumerate(re.finditer("«.*?»", text))
+    spans = [(kind, match.start() - 2 * earlier, match.end() - 2 * earlier - 2) for earlier, match in marked]
     return text.replace("«", "").replace("»", ""), spans
 
 
