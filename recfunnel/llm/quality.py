@@ -47,7 +47,7 @@ def score_documents(
     paths = pin(_totals(scored.withColumn("n", F.lit(1.0)), ["host", "path"], targets))
     hosts = _totals(paths, ["host"], targets)
     corpus = _totals(paths, [], targets).first()
-    everywhere = F.struct(*[F.lit(corpus[name] or 0.0).alias(name) for name in ("n", *targets)])
+    everywhere = F.struct(*[F.lit(corpus[name]).cast("double").alias(name) for name in ("n", *targets)])
     totals = F.struct("n", *targets)
     hosts = hosts.select("host", totals.alias("at_host"))
     sites = pin(lookup(paths.select("host", "path", totals.alias("at_path")), hosts, "host"))
@@ -57,8 +57,7 @@ def score_documents(
     path_priors = prior_strengths(sites, F.col("at_path"), F.col("at_host"), rates)
 
     def scores(target: str, base_rate: float) -> Column:
-        host_rate = _posterior(F.col("at_host"), target, F.lit(rates[target]), host_priors[target])
-        path_rate = _posterior(F.col("at_path"), target, host_rate, path_priors[target])
+        host_rate, path_rate = _site_rates(target, rates[target], host_priors[target], path_priors[target])
         own = F.col("log_odds")[target]
         combined = own - math.log(base_rate / (1 - base_rate)) + F.log((path_rate + 1e-9) / (1 - path_rate + 1e-9))
         parts = {"text_score": _sigmoid(own), "host_rate": host_rate, "path_rate": path_rate}
@@ -92,8 +91,18 @@ def _totals(rows: DataFrame, keys: list[str], targets: Sequence[str]) -> DataFra
     return rows.groupBy(keys).agg(*[F.sum(name).alias(name) for name in ("n", *targets)])
 
 
-def _posterior(totals: Column, target: str, prior_rate: Column, strength: float) -> Column:
-    return (F.greatest(totals[target] - F.col(target), F.lit(0.0)) + strength * prior_rate) / (totals["n"] - 1 + strength)
+def _site_rates(target: str, global_rate: float, host_prior: float, path_prior: float) -> tuple[Column, Column]:
+    """The posterior means of a row's host and path, without the row itself.
+
+    A path's prior comes from the host's other paths, so that no document counts twice. It is the weaker, the less
+    those tell about the host.
+    """
+    at_host, at_path = F.col("at_host"), F.col("at_path")
+    host_rate = (at_host[target] - F.col(target) + host_prior * global_rate) / (at_host["n"] - 1 + host_prior)
+    elsewhere = at_host["n"] - at_path["n"] + host_prior
+    expected = (at_host[target] - at_path[target] + host_prior * global_rate) / elsewhere
+    strength = 1 / (1 / path_prior + 1 / elsewhere)
+    return host_rate, (at_path[target] - F.col(target) + strength * expected) / (at_path["n"] - 1 + strength)
 
 
 def _sigmoid(log_odds: Column) -> Column:
