@@ -117,7 +117,8 @@ def _sections(paragraphs: Column) -> Column:
 
 def _nodes(tree: Column) -> Column:
     """The distinct hashes of a tree, without those of empty nodes, which unrelated texts share too."""
-    empty = accumulate(("sentence", "paragraph", "section"), lambda child, level: _node(level, child), initial=F.lit(""))
+    upwards = ("sentence", "paragraph", "section")
+    empty = accumulate(upwards, lambda child, level: _node(level, child), initial=F.lit(""))
     paragraphs = F.flatten(tree["sections"]["paragraphs"])
     levels = (F.array(tree["root"]), tree["sections"]["hash"], paragraphs["hash"], F.flatten(paragraphs["sentences"]))
     return F.array_except(F.concat(*levels), F.array(*empty))

@@ -13,6 +13,9 @@ from recfunnel.llm.kernels import text
 REMEMBERED_WORDS = 340_000
 REMEMBERED_BYTES = 32
 
+# The tokenizer needs about a kilobyte per word while it works.
+WORDS_PER_CALL = 4096
+
 _BLANK, _STOP, _VISIBLE, _LETTER, _TWO_BYTES = 1, 2, 4, 8, 16
 _CLASSES = text.byte_table(
     {
@@ -58,15 +61,18 @@ class Encoder:
         known = pa.array(list(map(self.memory.get, words)), pa.large_binary())
         is_new = known.is_null().to_numpy(zero_copy_only=False)
         new = words[is_new]
-        encoding = self.tokenizer.encode(
-            [word.decode(errors="replace") for word in new], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = text.cut_bytes(np.array(encoding.ids, "<u4"), np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)))
-        room = REMEMBERED_WORDS - len(self.memory)
-        learned = zip(new[:room], ids[:room].to_numpy(zero_copy_only=False))
-        self.memory.update(entry for entry in learned if len(entry[0]) <= REMEMBERED_BYTES)
+        learned = [self._learn(new[first : first + WORDS_PER_CALL]) for first in range(0, len(new), WORDS_PER_CALL)]
         places = np.where(is_new, len(words) + np.cumsum(is_new) - 1, np.arange(len(words)))
-        return pa.concat_arrays([known, ids]).take(places)
+        return pa.concat_arrays([known, *learned]).take(places)
+
+    def _learn(self, words: np.ndarray) -> pa.Array:
+        decoded = [word.decode(errors="replace") for word in words]
+        encoding = self.tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+        ids = text.cut_bytes(np.array(encoding.ids, "<u4"), np.searchsorted(encoding.word_ids, range(len(words) + 1)))
+        room = REMEMBERED_WORDS - len(self.memory)
+        entries = zip(words[:room], ids[:room].to_numpy(zero_copy_only=False))
+        self.memory.update(entry for entry in entries if len(entry[0]) <= REMEMBERED_BYTES)
+        return ids
 
 
 def _keeps_words_apart(definition: dict) -> bool:

@@ -82,7 +82,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` end to end, unpadded, its ``cost``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per sequence: its unpadded ``ids``, its ``cost``, and its pieces' ``doc_ids`` and ``lengths``."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"), F.sum("cost").alias("cost"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))

@@ -121,7 +121,8 @@ class _Page:
 
     def _footer(self) -> str:
         line = f"&copy; {self._words(1, 3)} {self.random.choice(['All rights reserved.', self._prose(2)])}"
-        return self._part("footer", self._some(0.5, lambda: self._links(2)) + self.random.choice([line, f"<p>{line}</p>"]))
+        links = self._some(0.5, lambda: self._links(2))
+        return self._part("footer", links + self.random.choice([line, f"<p>{line}</p>"]))
 
     def _sidebar(self) -> str:
         about = self._some(0.5, lambda: f"<p>{self._prose(3)}</p>")

@@ -91,7 +91,7 @@ class PiiTagger:
 
 
 def mask_documents(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
-    """Every row, repeated ones too, with ``text`` masked and ``n_chars`` following it. Other columns stay as they are."""
+    """Every row, repeated ones too, with ``text`` masked and ``n_chars`` following it. Other columns stay."""
     masked = docs.withColumn("text", tagger.masked("text"))
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 

@@ -65,7 +65,8 @@ def assign_shards(
     edges = links.select("doc_id", "other_id").union(links.select("other_id", "doc_id"))
     edges = pin(edges.where(F.col("doc_id") != F.col("other_id")).distinct())
 
-    linked = pin(rows.join(edges.select("doc_id").distinct(), "doc_id").groupBy("doc_id").agg(F.sum("size").alias("size")))
+    linked = rows.join(edges.select("doc_id").distinct(), "doc_id")
+    linked = pin(linked.groupBy("doc_id").agg(F.sum("size").alias("size")))
     first_shard, loads = _deal(linked, [0] * shards)
     total = rows.agg(F.sum("size")).first()[0] or 0
     capacity = max(total, (1 + slack) * sum(loads)) / shards

@@ -121,7 +121,8 @@ def _precedence(*then: str) -> Column:
 
 def _revisits(headers: DataFrame) -> DataFrame:
     """``record_id``, ``original_id`` and ``original_url`` of the records that needn't store their payload."""
-    firsts = headers.groupBy("digest").agg(F.min(_precedence("url", "record_id")).alias("first"), F.count("*").alias("n"))
+    first = F.min(_precedence("url", "record_id")).alias("first")
+    firsts = headers.groupBy("digest").agg(first, F.count("*").alias("n"))
     firsts = firsts.where(F.col("n") > 1).select(
         "digest", F.col("first.record_id").alias("original_id"), F.col("first.url").alias("original_url")
     )

@@ -34,7 +34,7 @@ def test_contamination_equals_a_scan(spark, monkeypatch, broadcast_bytes):
 
 
 def test_phrase_and_proximity_matches_from_a_stored_index(spark, tmp_path):
-    texts = ["the quick fox ran", "so the quick brown fox", "the quick big old fox", "quick the fox", "the fox, the fox"]
+    texts = ["the quick fox ran", "so the quick brown fox", "the quick big old fox", "quick the fox", "the fox, fox"]
     PositionalIndex.build(documents(spark, texts), str(tmp_path))
     index = PositionalIndex.load(spark, str(tmp_path))
     phrases = spark.createDataFrame([(1, "The quick fox"), (2, "the slow fox")], "phrase_id int, text string")
@@ -47,7 +47,8 @@ def test_phrase_and_proximity_matches_from_a_stored_index(spark, tmp_path):
 def test_only_contaminated_rows_are_dropped(spark):
     item = prose(1, 30)
     nine, ten = (" ".join(item.split()[5:][:count]) for count in (9, 10))
-    docs = with_clashes(documents(spark, [(1, f"x {nine} y"), (2, f"x {ten.upper()} y"), (3, None), (3, None), (None, "")]))
+    rows = [(1, f"x {nine} y"), (2, f"x {ten.upper()} y"), (3, None), (3, None), (None, "")]
+    docs = with_clashes(documents(spark, rows))
     kept = drop_contaminated(docs, spark.createDataFrame([(1, item)], ITEMS))
     assert kept.dtypes == docs.dtypes and rows_of(kept) == rows_of(docs.where("doc_id IN (1, 3)"))
 

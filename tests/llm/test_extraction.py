@@ -68,7 +68,8 @@ def test_odd_rows(spark, model):
     rows = [(None, None, None), (1, "u", ""), (1, "u", ""), (2, "u", f"<nav>{LINKS}</nav>")]
     rows.append((3, None, "<article><p>" + long.replace("\n\n", "<p>")))
     pages = with_clashes(spark.createDataFrame(rows, PAGES)).withColumnRenamed("term", "text")
-    assert rows_of(extract_main_text(pages, model)) == [*[(*row[:2], "", 0) for row in rows[:4]], (3, None, long, len(long))]
+    expected = [*[(*row[:2], "", 0) for row in rows[:4]], (3, None, long, len(long))]
+    assert rows_of(extract_main_text(pages, model)) == expected
     assert extract_main_text(pages.limit(0), model).count() == 0
 
 

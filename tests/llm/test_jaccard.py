@@ -31,14 +31,17 @@ def awkward_texts() -> list[str | None]:
 def test_occurrences_equal_a_count(search):
     random = Random(0)
     for _ in range(500):
-        lists = [(sorted(random.sample(range(60), random.choice([0, 2, 9, 50]))), random.randint(1, 4)) for _ in range(9)]
+        lengths = random.choices([0, 2, 9, 50], k=9)
+        lists = [(sorted(random.sample(range(60), length)), random.randint(1, 4)) for length in lengths]
         counts = Counter(member for members, weight in lists for member in members * weight)
         needed, among = random.randint(1, 14), range(random.randrange(20), random.randrange(30, 70))
         assert list(search(lists, needed, among)) == [(one, counts[one]) for one in among if counts[one] >= needed]
 
 
 @pytest.mark.parametrize(
-    "settings", [{}, {"block_load": 4000, "split_length": 10}, {"width": 2, "percent": 90}], ids=["whole", "split", "other"]
+    "settings",
+    [{}, {"block_load": 4000, "split_length": 10}, {"width": 2, "percent": 90}],
+    ids=["whole", "split", "other"],
 )
 def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, settings):
     if settings:
@@ -47,13 +50,15 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, setti
     sets = {doc_id: shingles(text, settings.get("width", 5)) for doc_id, text in texts.items()}
     links = jaccard_links(sets, settings.get("percent", 75))
     join = JaccardJoin.of(with_clashes(documents(spark, texts.items())), **settings)
-    assert rows_of(join.components()) == [(one, len(sets[one]), least) for one, least in components(sets, links).items()]
+    expected = [(doc_id, len(sets[doc_id]), least) for doc_id, least in components(sets, links).items()]
+    assert rows_of(join.components()) == expected
     firsts = set({own: doc_id for doc_id, own in reversed(sets.items())}.values())
     assert rows_of(join.links().drop("similarity")) == sorted(link for link in links if firsts.issuperset(link[:2]))
 
 
 def test_a_crowd_of_near_copies_is_split_and_travels_a_few_times(spark):
-    join = JaccardJoin.of(documents(spark, [prose(1, 200) + f"own{number}" for number in range(3000)]), split_length=500)
+    crowd = documents(spark, [prose(1, 200) + f"own{number}" for number in range(3000)])
+    join = JaccardJoin.of(crowd, split_length=500)
     assert join.visits.count() <= 2 * 3000 and join.visits.where("blocks = 1").count() == 0
     assert rows_of(join.components().groupBy("component_id").count()) == [(0, 3000)]
 
@@ -62,7 +67,7 @@ def test_components_of_a_long_path_and_a_star(spark):
     path = Random(0).sample(range(1000), 1000)
     links = [*zip(path, path[1:]), *[(5000, leaf) for leaf in range(2000, 4000)], (7000, 7000), (7001, None)]
     found = connected_components(spark.createDataFrame(links, "doc_id long, other_id long"))
-    assert rows_of(found) == [*[(one, 0) for one in range(1, 1000)], *[(one, 2000) for one in [*range(2001, 4000), 5000]]]
+    assert dict(found.collect()) == dict.fromkeys(range(1, 1000), 0) | dict.fromkeys([*range(2001, 4000), 5000], 2000)
 
 
 def test_one_row_of_each_group_stays(spark):

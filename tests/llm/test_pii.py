@@ -43,7 +43,7 @@ def test_held_out_examples_are_tagged(spark, tagger):
 
 def test_the_tagger_adds_what_patterns_miss_and_leaves_prose_alone(spark, tagger):
     expected = {
-        "Écrivez à Dr. Alice Smith, 415-555-0132 🙂 or ann@example.org.": "Écrivez à Dr. [NAME], [TELEPHONE] 🙂 or [EMAIL].",
+        "Écris à Dr. Ann Smith, 415-555-0132 🙂 or ann@example.org.": "Écris à Dr. [NAME], [TELEPHONE] 🙂 or [EMAIL].",
         "My name is Peter Jones and I live at 221 Baker Street now.": "My name is [NAME] and I live at [ADDRESS] now.",
         'Set token = "0123456789abcdef0123456789abcdef" here.': 'Set token = "[SECRET]" here.',
         "Pay 4111 1111 1111 1111 or 4111111111111112 from 10.0.0.1": "Pay [CARD] or [ACCOUNT] from [IP]",

@@ -30,7 +30,7 @@ def test_large_sites_speak_for_themselves_and_sparse_ones_shrink(spark):
     folders |= {"new.example/a": (0, 0)}
     rows = [(folder, label) for folder, (count, good) in folders.items() for label in [*[good] * count, None]]
     table = spark.createDataFrame(
-        [(number, "The same words.", f"https://WWW.{folder}/{number}", good) for number, (folder, good) in enumerate(rows)],
+        [(n, "The same words.", f"https://WWW.{folder}/{n}", good) for n, (folder, good) in enumerate(rows)],
         "doc_id long, text string, url string, quality int",
     )
     scored = score_documents(table, DocumentClassifier.fit(table, table), table, *url_levels("url")).collect()
@@ -53,7 +53,7 @@ def test_the_strength_of_a_prior_is_recovered(spark, strength):
 
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0), (4, 1), (4, 0), (5, None), (None, 1), (77, 1), (20, 1)]])
 def test_every_odd_row_gets_a_probability(spark, labels):
-    docs = with_clashes(documents(spark, [*enumerate(ODD_TEXTS), (None, "a"), (20, "b", "en", "s"), (20, "b", "en", "s")]))
+    docs = with_clashes(documents(spark, [*enumerate(ODD_TEXTS), (None, "a"), *[(20, "b", "en", "s")] * 2]))
     labels = with_clashes(spark.createDataFrame(labels, LABELS))
     classifier = DocumentClassifier.fit(docs, labels)
     scores = [row.quality.score for row in score_documents(docs, classifier, labels, "source", "lang").collect()]

@@ -20,7 +20,7 @@ def checked(placed):
 
 
 def test_equal_texts_meet_unless_they_outgrow_a_shard(spark):
-    texts = ["hot " * 30 if number % 3 == 0 else f"text {number % 1700} " * (number % 1700 % 25 + 1) for number in range(3000)]
+    texts = ["hot " * 30 if n % 3 == 0 else f"text {n % 1700} " * (n % 25 + 1) for n in range(3000)]
     docs = measure_documents(documents(spark, texts))
     rows = checked(assign_shards(docs, links_between_equals(docs, "digest"), 6))
     sizes = rows.groupby("shard")["size"].sum()

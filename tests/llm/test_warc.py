@@ -72,7 +72,8 @@ def test_odd_rows(spark, tmp_path):
 
 def test_foreign_archives_are_read_and_damaged_ones_named(spark, tmp_path):
     content = b"".join(
-        b"WARC/1.0\r\nwarc-type: %s\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n" % kind for kind in (b"warcinfo", b"response")
+        b"WARC/1.0\r\nwarc-type: %s\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n" % kind
+        for kind in (b"warcinfo", b"response")
     )
     (tmp_path / "plain.warc").write_bytes(content)
     assert rows_of(read_archives(spark, str(tmp_path)).select("page_id", "payload")) == [(None, b"hi")]
