@@ -26,12 +26,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of every group of copies and near copies, once. Rows without an id go; wordless ones stay."""
+    """Keep the smallest id of each group of copies and near copies, once. Rows without an id go; blank ones stay."""
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one, and rows without an id."""
+    """Drop documents with ten words in a row of a benchmark item, or all of a shorter one, and rows without an id."""
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
