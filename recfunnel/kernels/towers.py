@@ -67,17 +67,25 @@ def contrastive_loss(users: np.ndarray, items: np.ndarray, temperature: float) -
     return float(np.mean(np.log(totals) - np.diagonal(logits))), shares / (temperature * len(users))
 
 
+def with_optimiser_state(layers: Layers) -> Layers:
+    """The layers, and Adam's state before its first step as further matrices whose names hold a colon."""
+    dense = [name for name in layers if name != "id"]
+    moments = {f"{name}:{moment}": np.zeros_like(layers[name]) for name in dense for moment in ("mean", "square")}
+    return layers | moments | {":steps": np.zeros((1, 1), np.float32)}
+
+
 class TowerLearner:
-    """A task's own copy of a tower: Adam on the dense layers, and Adagrad on just the id rows that it meets."""
+    """A task's own copy of a tower: Adam on the dense layers, and Adagrad on just the id rows that it meets.
+
+    ``start`` includes Adam's state, so that a copy goes on where the average of the last ones stopped.
+    """
 
     def __init__(self, start: Layers, learning_rate: float, id_learning_rate: float):
         self.start = start
         self.learning_rate, self.id_learning_rate = learning_rate, id_learning_rate
         self.dense = {name: layer.copy() for name, layer in start.items() if name != "id"}
-        self.moments = dict.fromkeys(self.dense, (0.0, 0.0))
         self.id_changes = np.zeros(start["id"].shape, start["id"].dtype)
         self.id_squares = np.zeros((len(start["id"]), 1), start["id"].dtype)
-        self.steps = 0
 
     def embed(
         self, buckets: np.ndarray, inputs: np.ndarray, dropout_mask: np.ndarray
@@ -96,14 +104,14 @@ class TowerLearner:
         self.id_squares[rows] += _row_mean(at_rows * at_rows)
         self.id_changes[rows] -= self.id_learning_rate * at_rows / (np.sqrt(self.id_squares[rows]) + STEP_EPSILON)
 
-        self.steps += 1
-        first, second = ADAM_DECAYS
-        rate = self.learning_rate * (1 - second**self.steps) ** 0.5 / (1 - first**self.steps)
+        self.dense[":steps"] += 1
+        (first, second), steps = ADAM_DECAYS, self.dense[":steps"].item()
+        rate = self.learning_rate * (1 - second**steps) ** 0.5 / (1 - first**steps)
         for name, gradient in gradients.items():
-            mean, square = self.moments[name]
-            mean, square = first * mean + (1 - first) * gradient, second * square + (1 - second) * gradient * gradient
-            self.moments[name] = mean, square
-            self.dense[name] -= rate * mean / (np.sqrt(square) + STEP_EPSILON)
+            mean, square = self.dense[f"{name}:mean"], self.dense[f"{name}:square"]
+            mean += (1 - first) * (gradient - mean)
+            square += (1 - second) * (gradient * gradient - square)
+            self.dense[name] -= rate * mean / (np.sqrt(np.abs(square)) + STEP_EPSILON)
 
 
 def _row_mean(matrix: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
-"""Walking regression trees, and growing one from a gradient histogram."""
+"""Walking regression trees, and growing one from gradient histograms."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -44,54 +44,47 @@ class Tree:
 
     def leaf_values(self, inputs: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row of ``inputs`` reaches. NaN is a missing value."""
+        return self.values[self.leaves(inputs)]
+
+    def leaves(self, inputs: np.ndarray) -> np.ndarray:
+        """The position of that leaf among the nodes."""
         flat, starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
         node = np.full(len(inputs), self.root)
         for _ in range(self.depth):
             node = self.children[2 * node + (flat[starts + self.features[node]] >= self.thresholds[node])]
-        return self.values[node]
+        return node
 
 
 def grow_tree(
     tree_no: int,
-    histogram: np.ndarray,
-    cuts: Sequence[Sequence[float]],
+    histograms: Callable[[Tree], np.ndarray],
     max_depth: int,
     learning_rate: float,
     l2: float,
     min_child_weight: float,
-) -> tuple[list[Node], np.ndarray]:
-    """Grow a tree by second-order gain (Chen and Guestrin, 2016); return its nodes and its value in every grid cell.
+) -> list[Node]:
+    """Grow a tree over bin numbers level by level, by second-order gain (Chen and Guestrin, 2016).
 
-    ``histogram`` has a first axis for the sums of gradients and of hessians, and then one axis of bins per input.
-    Every node is a box of that grid, so its sums and those of any split come from the histogram alone.
+    ``histograms`` gives, for every leaf of the tree so far, the sums of gradients and of hessians by input and bin.
     """
-    nodes, cell_values = [], np.zeros(histogram.shape[1:])
-    boxes = [(0, tuple(slice(0, bins) for bins in cell_values.shape))]
-    while len(nodes) < len(boxes):
-        node_no = len(nodes)
-        depth, box = boxes[node_no]
-        sums = histogram[:, *box]
-        split = _best_split(sums, l2, min_child_weight) if depth < max_depth else None
-        if split is None:
-            cell_values[box] = value = float(-learning_rate * sums[0].sum() / (sums[1].sum() + l2))
-            nodes.append(Node(tree_no, node_no, leaf_value=value))
-            continue
-        feature, left_bins = split
-        edge = box[feature].start + left_bins
-        nodes.append(Node(tree_no, node_no, feature, cuts[feature][edge - 1], len(boxes), len(boxes) + 1))
-        for side in (slice(box[feature].start, edge), slice(edge, box[feature].stop)):
-            boxes.append((depth + 1, (*box[:feature], side, *box[feature + 1 :])))
-    return nodes, cell_values
+    nodes, level = [Node(tree_no, 0)], range(1)
+    for _ in range(max_depth):
+        sums = histograms(Tree(nodes)) if level else None
+        for node_no in level:
+            if split := _best_split(sums[node_no], l2, min_child_weight):
+                nodes[node_no] = Node(tree_no, node_no, *split, len(nodes), len(nodes) + 1)
+                for gradients, hessians in np.split(sums[node_no, :, split[0]], [split[1]], axis=1):
+                    value = float(-learning_rate * gradients.sum() / (hessians.sum() + l2))
+                    nodes.append(Node(tree_no, len(nodes), leaf_value=value))
+        level = range(level.stop, len(nodes))
+    return nodes
 
 
 def _best_split(sums: np.ndarray, l2: float, min_child_weight: float) -> tuple[int, int] | None:
     """The input and number of bins on the left with the greatest gain. Near ties go to the first."""
-    best, best_gain = None, LEAST_GAIN
-    for feature in range(sums.ndim - 1):
-        left = sums.sum(axis=tuple(axis for axis in range(1, sums.ndim) if axis != feature + 1)).cumsum(axis=1)
-        right = left[:, -1:] - left
-        worth = left[0] ** 2 / (left[1] + l2) + right[0] ** 2 / (right[1] + l2)
-        gains = np.where(np.minimum(left[1], right[1]) >= min_child_weight, worth - worth[-1], 0).astype(np.float32)
-        if gains.max() > best_gain:
-            best, best_gain = (feature, int(gains.argmax()) + 1), gains.max()
-    return best
+    left = sums.cumsum(axis=-1)
+    right = left[..., -1:] - left
+    worth = left[0] ** 2 / (left[1] + l2) + right[0] ** 2 / (right[1] + l2)
+    gains = np.where(np.minimum(left[1], right[1]) >= min_child_weight, worth - worth[:, -1:], 0).astype(np.float32)
+    feature, last_left = divmod(int(gains.argmax()), gains.shape[1])
+    return (feature, last_left + 1) if gains.max() > LEAST_GAIN else None

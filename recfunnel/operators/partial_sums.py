@@ -50,7 +50,8 @@ def _pack(matrices: Matrices, dtype: type) -> pa.RecordBatch:
     for name, matrix in matrices.items():
         rows = np.flatnonzero(matrix.any(axis=1)).astype(np.int32)
         packed.append({"name": name, "rows": rows.tobytes(), "values": matrix[rows].astype(dtype).tobytes()})
-    return pa.RecordBatch.from_pylist(packed)
+    schema = pa.schema({"name": pa.string(), "rows": pa.binary(), "values": pa.binary()})
+    return pa.RecordBatch.from_pylist(packed, schema)
 
 
 def _add_up(batches: Iterable[pa.RecordBatch], shapes: Shapes, dtype: type) -> Matrices:

@@ -1,15 +1,23 @@
 """What a session offers its jobs: a shared folder whose contents outlive any executor, and cores."""
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A thread's open block of ``passing_pins``, and the checkpoints that each open block has written.
+_BLOCK_PROPERTY = "recfunnel.pinBlock"
+_passing_pins: dict[str, list[str]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names. Only a local session may leave it unset; it then gets a temporary one."""
@@ -25,14 +33,36 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path below the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path below the shared folder. It is logged, so that what is written there can be found."""
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    log.info("Using %s", folder)
+    return folder
+
 
+def pin(frame: DataFrame, lasting: bool = False) -> DataFrame:
+    """Compute ``frame`` once into the shared folder. Later reads see the same rows in the same partitions.
 
-def pin(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder. Later reads see the same rows in the same partitions."""
+    Inside ``passing_pins`` the files go at the end of the block, unless they are ``lasting``.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    pinned = frame.checkpoint()
+    if not lasting and (block := frame.sparkSession.sparkContext.getLocalProperty(_BLOCK_PROPERTY)) in _passing_pins:
+        _passing_pins[block].append(pinned._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return pinned
+
+
+@contextmanager
+def passing_pins() -> Iterator[None]:
+    """A block after which the checkpoints that ``pin`` wrote inside it are removed, and nothing else."""
+    context, block = SparkContext.getOrCreate(), uuid.uuid4().hex
+    outer, _passing_pins[block] = context.getLocalProperty(_BLOCK_PROPERTY), []
+    context.setLocalProperty(_BLOCK_PROPERTY, block)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_BLOCK_PROPERTY, outer)
+        for folder in map(context._jvm.org.apache.hadoop.fs.Path, _passing_pins.pop(block)):
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def task_count(spark: SparkSession) -> int:

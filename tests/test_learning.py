@@ -5,17 +5,20 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from recfunnel.functions.hashing import stable_fraction
 from recfunnel.kernels.arrays import whole_runs
-from recfunnel.kernels.pairwise import Lists, pair_gradients, summed_discount
+from recfunnel.kernels.pairwise import Lists, PairLoss
 from recfunnel.kernels.towers import contrastive_loss, forward
 from recfunnel.kernels.trees import Node
 from recfunnel.operators.partial_sums import sum_over_partitions
 from recfunnel.operators.ranker import Ranker
+from recfunnel.operators.ranker_gradients import split_query_gradients, whole_query_gradients
 from recfunnel.operators.ranker_training import RankerTraining, train_ranker
 from recfunnel.operators.ranking_metrics import ndcg_per_query, pairwise_loss
 from recfunnel.operators.tower_training import TowerTrainer, TowerTraining, fresh_towers
 from recfunnel.operators.towers import Tower, read_layers, weight_table
 from recfunnel.schemas import RANKER_INPUTS
+from recfunnel.workspace import pin, task_count
 from tests.brute_force import mean_ndcg
 from tests.support import settings
 
@@ -56,6 +59,24 @@ def test_an_epoch_in_several_parts_reaches_every_pair(spark):
         assert set(np.flatnonzero(changed)) == {row[0] for row in pairs.select(tower.bucket()).collect()}
 
 
+def test_towers_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    pairs = spark.range(500).selectExpr("id % 70 AS user_id", "id AS item_id")
+    inputs = spark.range(500).selectExpr("id AS user_id", "id AS item_id", "array_repeat(sin(id), 3) AS tower_input")
+
+    def trained(cores: int) -> dict:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.leafNodeDefaultParallelism": str(cores)}):
+            trainer = TowerTrainer(fresh_towers(SMALL_TOWERS), pairs, TowerTraining(batch_size=8), SMALL_TOWERS)
+            parts = trainer.deal(trainer.feed(pairs.repartition(cores), inputs, inputs), 500)
+            trainer.run_epoch(parts * 2)
+        assert trainer.working["user"][":steps"] > 2 * 500 / 8 / 8
+        return trainer.towers["user"]
+
+    few, many = trained(2), trained(16)
+    for name, layer in few.items():
+        np.testing.assert_allclose(layer, many[name], atol=1e-4)
+
+
 def test_runs_are_joined_across_arrow_batches():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 1, 2], [2], [2, 3])]
     assert [run["key"].to_pylist() for run in whole_runs(batches, "key")] == [[1, 1], [2, 2, 2], [3]]
@@ -95,21 +116,55 @@ def gradients_of_all_pairs(scores: np.ndarray, grades: np.ndarray, by_ndcg: bool
 @pytest.mark.parametrize("by_ndcg", [False, True])
 @pytest.mark.parametrize("spread", [0, 1, 10])
 def test_gradients_equal_those_of_all_pairs(by_ndcg, spread):
-    random, lengths, lists, expected = np.random.default_rng(0), np.array([2, 300, 7]), [], []
-    for length in lengths:
-        scores, copies = -np.sort(spread * random.normal(size=length)), random.integers(1, 4, length)
-        grades = random.permutation(length) % 4
-        lists.append((scores, grades, copies))
-        single = gradients_of_all_pairs(np.repeat(scores, copies), np.repeat(grades, copies), by_ndcg)
-        expected.append(np.add.reduceat(single, np.cumsum(copies) - copies, axis=1))
-    found = pair_gradients(Lists(lengths), *map(np.concatenate, zip(*lists)), by_ndcg)
-    np.testing.assert_allclose(found, np.hstack(expected), rtol=1e-8, atol=1e-9)
-
-
-def test_discounts_far_down_a_list():
-    places = np.array([0, 1, 65_536, 65_537, 3_000_000])
-    exact = np.concatenate([[0], np.cumsum(1 / np.log2(np.arange(2, places[-1] + 2)))])
-    np.testing.assert_allclose(summed_discount(places), exact[places], rtol=1e-11)
+    random, lengths = np.random.default_rng(0), np.array([2, 600, 7])
+    lists = [(-np.sort(spread * random.normal(size=length)), random.permutation(length) % 4) for length in lengths]
+    scores, grades = map(np.concatenate, zip(*lists))
+    found = PairLoss(4, scores.min(), scores.max(), by_ndcg).gradients(Lists(lengths), scores, grades)
+    expected = np.hstack([gradients_of_all_pairs(*own, by_ndcg) for own in lists])
+    np.testing.assert_allclose(found, expected, rtol=1e-8, atol=1e-9)
+
+
+@pytest.mark.parametrize("by_ndcg", [False, True])
+@pytest.mark.parametrize("gradients", [whole_query_gradients, split_query_gradients])
+def test_long_queries_get_the_gradients_of_all_pairs_whole_or_split(spark, gradients, by_ndcg):
+    rows = spark.range(1500).selectExpr(
+        "bigint(id % 3 = 0) AS query", "id AS tie_break", "0L AS bins", "pmod(hash(id), 4) AS relevance", "id AS row_no"
+    )
+    rows = rows.withColumns({"score": F.sin(F.col("row_no") % 70), "gradient": F.lit(0.0), "hessian": F.lit(0.0)})
+    rows = pin(rows.repartition("query").sortWithinPartitions("query", "tie_break"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+        found = gradients(rows, lambda batch: batch, PairLoss(4, -1, 1, by_ndcg))
+    found = found.withColumn("task", F.spark_partition_id()).orderBy(F.desc("score"), "tie_break").toPandas()
+    for _, own in found.groupby("query"):
+        expected = gradients_of_all_pairs(own.score.to_numpy(), own.relevance.to_numpy(), by_ndcg)
+        np.testing.assert_allclose([own.gradient, own.hessian], expected, rtol=1e-8, atol=1e-9)
+        assert own.task.nunique() >= (task_count(spark) // 3 if gradients is split_query_gradients else 1)
+
+
+def uniform_examples(spark, queries: int, relevance: str):
+    """Queries of 100 rows with independent, evenly spread inputs."""
+    rows = spark.range(100 * queries)
+    rows = rows.selectExpr("id AS example_id", "id div 100 AS query_id", "id % 100 AS retrieval_rank")
+    inputs = {name: stable_fraction("example_id", F.lit(name)) for name in RANKER_INPUTS}
+    return rows.withColumns(inputs).withColumn("relevance", F.expr(relevance))
+
+
+def test_a_split_can_fall_inside_the_top_hundredth(spark):
+    examples = uniform_examples(spark, 900, "if(similarity > 0.99, 3, 0)")
+    ranker = train_ranker(examples.where("query_id < 600"), RankerTraining(trees=3))
+    held_out = examples.where("query_id >= 600").orderBy(ranker.score().desc(), "example_id")
+    assert mean_ndcg(held_out.toPandas(), "query_id") >= 0.95
+
+
+def test_the_objectives_differ_and_splitting_a_hot_query_changes_neither(spark):
+    # Purchases are rare and worth much, clicks are common and worth little, and each follows its own input.
+    examples = uniform_examples(spark, 90, "if(similarity > 0.9, 3, int(item_ctr > 0.5))")
+    examples = examples.withColumn("query_id", F.greatest("query_id", F.lit(29)))
+    for objective, first_input in (("pairwise", "item_ctr"), ("ndcg", "similarity")):
+        training = RankerTraining(objective, trees=2, max_depth=2)
+        whole, split = (train_ranker(examples, training, small_group_rows=rows).nodes for rows in (10_000, 500))
+        assert RANKER_INPUTS[whole[0].feature_no] == first_input
+        np.testing.assert_allclose(split, whole, atol=1e-9)
 
 
 def test_one_split_on_worked_values(spark):
