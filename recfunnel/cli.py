@@ -9,11 +9,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recfunnel.operators.embeddings import usable
 from recfunnel.operators.feature_views import VIEWS, FeatureView
 from recfunnel.operators.messages import decode_events, encode_events
 from recfunnel.operators.ranker_training import OBJECTIVES, RankerTraining
 from recfunnel.operators.recommender import Recommender
-from recfunnel.operators.search import DEFAULT_RECALL
 from recfunnel.operators.tower_training import TowerTraining
 from recfunnel.plans import features, indexing, recommend, training
 from recfunnel.plans.daily_refresh import DailyRefresh
@@ -30,9 +30,9 @@ from recfunnel.sources.endpoints import (
 )
 from recfunnel.sources.tables import read_towers, stream_files
 from recfunnel.streaming.features import start_feature_job, start_online_updates
-from recfunnel.streaming.indexing import start_index_updates
+from recfunnel.streaming.indexing import start_catalog_pushes, start_index_updates
 from recfunnel.streaming.landing import start_landing
-from recfunnel.streaming.requests import start_answering
+from recfunnel.streaming.requests import start_answering, start_json_serving
 from recfunnel.streaming.runs import Run, wait_for
 
 MESSAGES_HELP = "kafka://SERVERS/TOPIC, parquet:PATH for a topic kept as Parquet, or a folder of JSON lines"
@@ -68,7 +68,12 @@ OPTIONS = {
     "now": {"type": datetime.fromisoformat, "help": "the time as of which the job runs"},
     "cutoff": {"type": datetime.fromisoformat, "help": "what starts from this time on is held out"},
     "run-no": {"type": int, "default": 1, "help": "recorded with the items that this run adds"},
-    "recall": {"type": float, "default": DEFAULT_RECALL, "help": "the share of true neighbors to aim for"},
+    "recall": {"type": float, "help": "the mean share of their true neighbors that users should find"},
+    "effort": {"type": float, "help": "how far a search looks; by default as stored with the index"},
+    "batch-bytes": {"type": int, "help": "how much of a folder's backlog one micro-batch takes"},
+    "online": {"help": "the online feature tables"},
+    "refresh": {"help": "the output of daily refreshes, of which the latest finished one serves"},
+    "vector-store": {"help": "where encoded users' embeddings are kept for later requests"},
     "retry-minutes": {"type": float, "default": 5, "help": "how long to wait before a failed stage is tried again"},
     "epochs": {"type": int, "default": TowerTraining.epochs},
     "objective": {"choices": OBJECTIVES, "default": RankerTraining.objective},
@@ -97,20 +102,20 @@ def publish_events(spark: SparkSession, args: argparse.Namespace) -> None:
     target.publish(encode_events(spark.read.parquet(args.events)))
 
 
-@job("messages user-features item-features checkpoints", "kafka database until-caught-up")
+@job("messages user-features item-features checkpoints", "kafka database batch-bytes until-caught-up")
 def stream_features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count raw messages into five-minute user and item windows."""
     wait_for(*start_feature_job(spark, _messages(args), _feature_tables(args), _run(args)))
 
 
-@job("messages output checkpoints", "kafka until-caught-up")
+@job("messages output checkpoints", "kafka batch-bytes until-caught-up")
 def stream_online(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the online tables current from raw messages."""
     events = decode_events(_messages(args).stream(spark))
     wait_for(*[start_online_updates(events, view, args.output, _run(args)) for view in VIEWS])
 
 
-@job("messages output checkpoints", "kafka until-caught-up")
+@job("messages output checkpoints", "kafka batch-bytes until-caught-up")
 def land_events(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land raw messages in a dated event table, and quarantine those without a time."""
     wait_for(*start_landing(_messages(args).stream(spark), args.output, _run(args)))
@@ -161,25 +166,60 @@ def stream_index(spark: SparkSession, args: argparse.Namespace) -> None:
     wait_for(start_index_updates(updates, read_towers(spark, args.towers), args.index, _run(args)))
 
 
+@job("messages towers index checkpoints", "kafka batch-bytes until-caught-up")
+def stream_pushes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the index current from JSON messages that push items with text ids."""
+    weights = read_towers(spark, args.towers)
+    wait_for(start_catalog_pushes(_messages(args).stream(spark), weights, args.index, _run(args)))
+
+
 @job("index")
 def build_cells(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Cluster the index once, for all searches until it changes."""
+    """Cluster the index anew, after it has grown or changed much."""
     indexing.ItemIndex(spark, args.index).build_cells()
 
 
+@job("index user-vectors recall")
+def tune_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Measure the search effort that a recall takes over all users, store it with the index and print it."""
+    print(indexing.ItemIndex(spark, args.index).tune(usable(spark.read.parquet(args.user_vectors)), args.recall))
+
+
 @job("index")
 def index_size(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print how many items the index holds."""
     print(indexing.ItemIndex(spark, args.index).read().count())
 
 
-@job("requests profiles events now towers index output", "ranker user-vectors recall")
+@job("requests profiles events now towers index output", "ranker user-vectors effort")
 def answer_requests(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a table of requests with ranked recommendations."""
     recommend.answer_requests(spark.read.parquet(args.requests), _recommender(spark, args), args.output)
 
 
-@job("requests profiles events now towers index output checkpoints", "ranker user-vectors recall until-caught-up")
+@job("requests profiles events now refresh output")
+def answer_from_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a table of requests from the towers, index and ranker of one daily refresh."""
+    deployment = recommend.Deployment.from_refresh(spark, args.refresh)
+    recommender = deployment.load(*_tables(spark, args.profiles, args.events), args.now)
+    recommend.answer_requests(spark.read.parquet(args.requests), recommender, args.output)
+
+
+@job("requests profiles online now towers index output", "ranker effort")
+def answer_online(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a table of requests with the counters of the online tables instead of the event archive."""
+    recommender = _deployment(args).load_online(spark.read.parquet(args.profiles), args.online, args.now)
+    recommend.answer_requests(spark.read.parquet(args.requests), recommender, args.output)
+
+
+@job("messages profiles events now towers index output checkpoints", "ranker vector-store effort kafka until-caught-up")
+def serve_json(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a stream of JSON requests with text ids into JSON responses."""
+    recommender = _deployment(args).load(*_tables(spark, args.profiles, args.events), args.now, args.vector_store)
+    wait_for(*start_json_serving(_messages(args).stream(spark), recommender, args.output, _run(args)))
+
+
+@job("requests profiles events now towers index output checkpoints", "ranker user-vectors effort until-caught-up")
 def stream_answers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a stream of requests with ranked recommendations."""
     requests = stream_files(spark, args.requests, REQUESTS)
@@ -220,7 +260,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="job")
     for function, (required, optional) in JOBS.items():
         command = commands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__)
-        command.set_defaults(job=function)
+        command.set_defaults(job=function, batch_bytes=None)
         for name in required + optional:
             command.add_argument(f"--{name}", required=name in required, **OPTIONS[name])
     args = parser.parse_args(arguments)
@@ -238,8 +278,8 @@ def _messages(args: argparse.Namespace) -> MessageSource:
         servers, _, topic = args.messages.removeprefix("kafka://").partition("/")
         return Topic(servers, topic or Topic.name, json.loads(Path(args.kafka).read_text()) if args.kafka else {})
     if args.messages.startswith("parquet:"):
-        return TopicDump(args.messages.removeprefix("parquet:"))
-    return MessageFolder(args.messages)
+        return TopicDump(args.messages.removeprefix("parquet:"), args.batch_bytes)
+    return MessageFolder(args.messages, args.batch_bytes)
 
 
 def _table(location: str, args: argparse.Namespace) -> TableEndpoint:
@@ -264,7 +304,10 @@ def _run(args: argparse.Namespace) -> Run:
     return Run(args.checkpoints, args.until_caught_up)
 
 
+def _deployment(args: argparse.Namespace) -> recommend.Deployment:
+    return recommend.Deployment(args.towers, args.index, args.ranker, args.effort)
+
+
 def _recommender(spark: SparkSession, args: argparse.Namespace) -> Recommender:
     profiles, events, user_vectors = _tables(spark, args.profiles, args.events, args.user_vectors)
-    deployment = recommend.Deployment(args.towers, args.index, args.ranker)
-    return deployment.load(profiles, events, args.now, user_vectors, args.recall)
+    return _deployment(args).load(profiles, events, args.now, user_vectors)

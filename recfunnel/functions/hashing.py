@@ -10,8 +10,9 @@ def text_slot(text: Column | str, slots: int) -> Column:
 
 
 def id_bucket(entity: str, entity_id: Column | str, buckets: int) -> Column:
-    """The row of a tower's id table for an id, hashed from a text like ``user_42``. Unseen ids get a row too."""
-    return text_slot(F.concat(F.lit(f"{entity}_"), entity_id), buckets)
+    """The row of a tower's id table for an id, seen or not. A text is hashed as it stands, and 42 as ``user_42``."""
+    prefix = F.when(F.typeof(entity_id) == "string", "").otherwise(f"{entity}_")
+    return text_slot(F.concat(prefix, entity_id), buckets)
 
 
 def stable_fraction(*columns: Column | str) -> Column:

@@ -10,3 +10,9 @@ def integer_array(values: Iterable[int]) -> Column:
     """A constant array. It is sent to the JVM as one text instead of one call per value."""
     text = ",".join(map(str, values))
     return (F.split(F.lit(text), ",") if text else F.array()).cast("array<bigint>")
+
+
+def is_among(column: str, values: Iterable[int]) -> Column:
+    """Whether an integer column has one of the values, as a filter that reaches the scan."""
+    text = ",".join(map(str, values))
+    return F.expr(f"{column} IN ({text})") if text else F.lit(False)

@@ -1,14 +1,11 @@
-"""The geometry of index cells: where they start, which one a vector belongs to and which ones a query must visit."""
+"""The geometry of index cells: which one a vector belongs to and which ones a query must visit."""
 
-import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from recfunnel.kernels.arrays import ceil_div, row_chunks
-
-SEEDING_STEPS = 48
-SEEDING_TRIALS = 3
+from recfunnel.kernels.arrays import ceil_div, row_chunks, unit_rows
 
 # Covers the rounding error of an angle or cosine, so that a bound never excludes a true neighbor.
 SLACK = 1e-6
@@ -23,27 +20,6 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return nearest
 
 
-def spread_seeds(sample: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
-    """Up to ``count`` distinct rows of a sample of unit vectors, far apart (k-means++, drawn several at a time)."""
-    random = np.random.default_rng(seed)
-    fingerprints = np.round(sample @ random.random(sample.shape[1]), 9)
-    sample = sample[np.sort(np.unique(fingerprints, return_index=True)[1])]
-
-    def gaps_to(picks: np.ndarray) -> np.ndarray:
-        nearest = sample[picks][nearest_centre(sample, sample[picks])]
-        gaps = 1 - np.einsum("ij,ij->i", sample, nearest)
-        return np.where(gaps > 1e-9, gaps, 0)
-
-    chosen = np.zeros(1, np.int64)
-    gaps = gaps_to(chosen)
-    while draws := min(math.ceil(count / SEEDING_STEPS), count - len(chosen), np.count_nonzero(gaps)):
-        trials = [random.choice(len(sample), draws, replace=False, p=gaps / gaps.sum()) for _ in range(SEEDING_TRIALS)]
-        outcomes = [np.minimum(gaps, gaps_to(trial)) for trial in trials]
-        best = int(np.argmin([outcome.sum() for outcome in outcomes]))
-        chosen, gaps = np.concatenate([chosen, trials[best]]), outcomes[best]
-    return sample[chosen]
-
-
 def in_neighborly_order(centres: np.ndarray) -> np.ndarray:
     """The centres ordered so that near ones mostly follow each other, by halving along the widest direction."""
     if len(centres) <= 2:
@@ -71,6 +47,24 @@ def may_reach(cosines: np.ndarray, radii: np.ndarray, floors: np.ndarray) -> np.
     return _angle(cosines) - radii <= _angle(floors - SLACK)[:, None] + SLACK
 
 
+def cosine_range(cosines: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every query and cell, a cosine below and one above those of all the cell's entries."""
+    angles = _angle(cosines)
+    return np.cos(np.minimum(angles + radii, np.pi)) - SLACK, np.cos(np.maximum(angles - radii, 0)) + SLACK
+
+
+def rings(queries: np.ndarray, floors: np.ndarray, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut a cell's unit vectors by their angle to its middle. Yields the queries that may reach a ring, and the ring.
+
+    A few outliers set a cell's radius, so most queries from afar need only the thin outer rings.
+    """
+    middle = unit_rows(members.mean(axis=0, keepdims=True)).T
+    angles = _angle(members @ middle).ravel()
+    edges = np.unique([0, len(members) // 8, len(members) // 2])
+    order = np.argsort(-angles)
+    return zip(may_reach(queries @ middle, angles[order[edges]], floors).T, np.split(order, edges[1:]))
+
+
 class Blocks(NamedTuple):
     """For every cell, the ``first`` block that holds its entries and the number of such blocks."""
 

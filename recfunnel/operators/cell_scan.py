@@ -12,13 +12,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recfunnel.functions.literals import integer_array
+from recfunnel.functions.literals import integer_array, is_among
 from recfunnel.kernels.arrays import ceil_div, row_chunks, to_matrix
-from recfunnel.kernels.cells import SLACK, Blocks, pack_cells
+from recfunnel.kernels.cells import SLACK, Blocks, pack_cells, rings
 from recfunnel.kernels.nearest import DECIMALS, Best, Metric, paired_products, to_steps
 from recfunnel.operators.ordering import top_k
 from recfunnel.workspace import core_count, pin, task_count
@@ -51,16 +52,20 @@ class BlockHits(NamedTuple):
 
     def merged(self) -> DataFrame:
         """The best of all blocks, as ``query``, ``rank``, ``entry`` and ``score``."""
-        hits = self.rows
-        if self.blocks > 1:
-            hits = top_k(hits, ["query"], ["steps", "entry"], self.max_k, "rank").where("rank <= k")
-        return hits.select("query", "rank", "entry", "score")
+        return self._best().select("query", "rank", "entry", "score")
+
+    def plus(self, other: "BlockHits") -> "BlockHits":
+        """These hits and those of a scan of other cells."""
+        return BlockHits(self.rows.unionByName(other.rows), self.blocks + other.blocks, self.max_k)
 
     def bounds(self) -> DataFrame:
-        """Per ``query``, a signed score ``worst`` that its k best hits are sure to reach. This takes no sorting."""
-        last_of_a_full_list = F.min(F.when(F.col("rank") == F.col("k"), F.col("steps")))
-        worst = F.coalesce(last_of_a_full_list, F.max("steps")) / 10**DECIMALS
-        return self.rows.groupBy("query").agg(worst.alias("worst"))
+        """Per ``query``, the signed score ``worst`` of the last of its k best hits."""
+        return self._best().groupBy("query").agg((F.max("steps") / 10**DECIMALS).alias("worst"))
+
+    def _best(self) -> DataFrame:
+        if self.blocks == 1:
+            return self.rows
+        return top_k(self.rows, ["query"], ["steps", "entry"], self.max_k, "rank").where("rank <= k")
 
 
 def scan_cells(
@@ -71,34 +76,50 @@ def scan_cells(
     metric: Metric,
     max_k: int,
     block_rows: int = BLOCK_ROWS,
+    scored: Accumulator | None = None,
 ) -> BlockHits:
     """The best entries of every query in each block, among the cells that it visits.
 
-    ``queries`` has ``query``, ``embedding``, its ``k`` and the ``worst`` signed score of interest. ``entries`` has
-    ``entry``, ``embedding`` and ``cell``, with ``sizes`` rows per cell.
+    ``queries`` has ``query``, ``embedding``, its ``k`` and the ``worst`` signed score of interest, which only cosines
+    may limit. ``entries`` has ``entry``, ``embedding`` and ``cell``, with ``sizes`` rows per cell.
     """
     even_share = int(sizes.sum()) // core_count(queries.sparkSession)
     blocks = pack_cells(sizes, min(block_rows, max(even_share, max_k * ENTRIES_PER_HIT)))
+    ids = [queries.schema["query"], entries.schema["entry"]]
+    schema = StructType([*ids, *StructType.fromDDL("k int, rank int, score double, steps bigint")])
+    hits = visit_cells(queries, entries, blocks, visits, partial(_score_tile, metric, scored), schema, max_k)
+    return BlockHits(hits, blocks.total, max_k)
+
+
+def visit_cells(
+    queries: DataFrame,
+    entries: DataFrame,
+    blocks: Blocks,
+    visits: Visits,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+    rows_per_query: int = 1,
+) -> DataFrame:
+    """Apply ``function`` to every tile: some queries with the ``cells`` that they visit, and entries of those cells.
+
+    Cells that nobody visits are filtered out at the scan.
+    """
     routed = pin(_route(queries, visits, blocks))
-    slices = _slices_per_block(routed, blocks.total, max_k)
+    slices, visited = _plan_slices(routed, blocks.total, rows_per_query)
 
     first_tile = integer_array(np.cumsum(slices) - slices)[F.col("block")]
     slice_count = integer_array(slices)[F.col("block")]
     part_of_cell = F.pmod(F.xxhash64("entry"), integer_array(blocks.counts)[F.col("cell")])
     query_tiles = routed.withColumn("tile", first_tile + F.pmod(F.xxhash64("query"), slice_count))
     entry_tiles = (
-        entries.withColumn("block", (integer_array(blocks.first)[F.col("cell")] + part_of_cell).cast("int"))
-        .where(slice_count > 0)
+        entries.where(is_among("cell", visited))
+        .withColumn("block", (integer_array(blocks.first)[F.col("cell")] + part_of_cell).cast("int"))
         .withColumn("tile", F.explode(F.sequence(first_tile, first_tile + slice_count - 1)))
     )
-
-    ids = [queries.schema["query"], entries.schema["entry"]]
-    schema = StructType([*ids, *StructType.fromDDL("k int, rank int, score double, steps bigint")])
-    hits = map_tiles(query_tiles, entry_tiles, int(slices.sum()), partial(_score_tile, metric), schema)
-    return BlockHits(hits, blocks.total, max_k)
+    return _map_tiles(query_tiles, entry_tiles, int(slices.sum()), function, schema)
 
 
-def map_tiles(
+def _map_tiles(
     left: DataFrame,
     right: DataFrame,
     tiles: int,
@@ -129,17 +150,18 @@ def _route(queries: DataFrame, visits: Visits, blocks: Blocks) -> DataFrame:
     return queries.mapInArrow(route, StructType([*queries.schema, *StructType.fromDDL("block int, cells array<int>")]))
 
 
-def _slices_per_block(routed: DataFrame, blocks: int, max_k: int) -> np.ndarray:
-    """Enough slices to bound every tile and to give each core one. A block without visitors gets none."""
-    counted = routed.groupBy("block").count().toArrow()
-    visitors = np.zeros(blocks, np.int64)
-    visitors[counted["block"].to_numpy()] = counted["count"].to_numpy()
+def _plan_slices(routed: DataFrame, blocks: int, rows_per_query: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per block, enough slices to bound every tile and to give each core one; and the cells that have a visitor."""
+    stops = routed.select("block", F.posexplode("cells").alias("stop", "cell"))
+    counted = stops.groupBy("block", "cell").agg(F.count_if(F.col("stop") == 0)).toArrow()
+    block, cell, arrivals = (column.to_numpy() for column in counted.columns)
+    visitors = np.bincount(block, arrivals, blocks).astype(np.int64)
     even_share = ceil_div(visitors.sum(), core_count(routed.sparkSession))
-    per_slice = min(max(even_share, MIN_SLICE_QUERIES), MAX_SLICE_QUERIES, ceil_div(MAX_SLICE_HITS, max_k))
-    return ceil_div(visitors, per_slice)
+    per_slice = min(max(even_share, MIN_SLICE_QUERIES), MAX_SLICE_QUERIES, ceil_div(MAX_SLICE_HITS, rows_per_query))
+    return ceil_div(visitors, per_slice), np.unique(cell)
 
 
-def _score_tile(metric: Metric, asking: pa.Table, block: pa.Table) -> pa.Table:
+def _score_tile(metric: Metric, scored: Accumulator | None, asking: pa.Table, block: pa.Table) -> pa.Table:
     query = place = entry = np.zeros(0, np.int64)
     signed_scores = np.zeros(0)
     if len(asking) and len(block):
@@ -151,10 +173,15 @@ def _score_tile(metric: Metric, asking: pa.Table, block: pa.Table) -> pa.Table:
         visited = pc.list_flatten(asking["cells"]).to_numpy()
         visitor = np.repeat(np.arange(len(asking)), pc.list_value_length(asking["cells"]).to_numpy())
 
-        best = Best(queries, min(wanted.max(), len(entries)), asking["worst"].to_numpy() + SLACK)
+        worst = asking["worst"].to_numpy() + SLACK
+        best = Best(queries, min(wanted.max(), len(entries)), worst)
         for cell in np.intersect1d(visited, entry_cells):
-            members = np.flatnonzero(entry_cells == cell)
-            best.offer(visitor[visited == cell], entries[members], members)
+            rows, members = visitor[visited == cell], np.flatnonzero(entry_cells == cell)
+            limited = np.isfinite(worst[rows]).any()
+            for near, ring in rings(-queries[rows], -worst[rows], entries[members]) if limited else [(..., ...)]:
+                best.offer(rows[near], entries[members[ring]], members[ring])
+                if scored is not None:
+                    scored.add(len(rows[near]) * len(members[ring]))
         query, place, entry = best.winners(wanted)
         signed_scores = paired_products(queries, query, entries, entry)
     return pa.table(

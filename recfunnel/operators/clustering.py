@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 from recfunnel.functions.hashing import stable_fraction
 from recfunnel.functions.literals import integer_array
 from recfunnel.kernels.arrays import sum_by_row, to_lists, to_matrix, unit_rows
-from recfunnel.kernels.cells import nearest_centre, spread_seeds
+from recfunnel.kernels.cells import nearest_centre
 from recfunnel.operators.partial_sums import Matrices, sum_over_partitions
 
-# Every task gets all centres, and this bounds them to 32 MB. It is the square root of a billion vectors.
+# Every task gets all centres, and this default bounds them to 32 MB. It is the square root of a billion vectors.
 MAX_CELLS = 1 << 15
 
-# The first centres are picked from this many vectors per cell, and no more than 64 MB of them.
-SEED_SAMPLE_PER_CELL = 16
-MAX_SEED_SAMPLE = 1 << 17
+# The first centres are picked in this many passes, each from what those before it left uncovered.
+SEEDING_PASSES = 4
 
 
 class Clustering(NamedTuple):
@@ -45,25 +44,32 @@ class Clustering(NamedTuple):
         return spark.createDataFrame(pa.table(columns))
 
 
-def cell_count(rows: int) -> int:
-    """The square root of ``rows``, at which choosing cells and scanning them cost a search about the same."""
-    return min(math.ceil(math.sqrt(rows)), MAX_CELLS)
-
-
 def fit_cells(
-    vectors: DataFrame, id_column: str, rows: int, settled: float = 0.95, max_passes: int = 100
+    vectors: DataFrame, rows: int, settled: float = 0.95, max_passes: int = 100, max_cells: int = MAX_CELLS
 ) -> Clustering:
-    """Cluster all ``rows`` pinned ``vectors`` until the share ``settled`` of them is nearest to its own centre."""
+    """Cluster all ``rows`` pinned ``vectors`` until the share ``settled`` of them is nearest to its own centre.
+
+    There are up to √rows cells, at which choosing cells and scanning them cost a search about the same.
+    """
     if rows == 0:
         return Clustering(np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0, np.int64))
-    anchors = _seeds(vectors, id_column, rows)
-    embeddings, fitted = vectors.select("embedding"), None
-    for passes_left in reversed(range(max_passes)):
-        refined, unmoved = _refine(embeddings, anchors, fitted.anchors if fitted and passes_left else None)
-        if fitted and unmoved >= settled * rows:
-            break
-        fitted, anchors = refined, refined.centres
-    return fitted
+    embeddings = vectors.select("embedding")
+    fitted, _ = _refine(embeddings, _seeds(embeddings, rows, max_cells), None)
+    for _ in range(max_passes - 1):
+        refined, unmoved = _refine(embeddings, fitted.centres, fitted.anchors)
+        if unmoved >= settled * rows:
+            return fitted
+        fitted = refined
+    raise RuntimeError(f"Less than {settled:.0%} of the vectors have settled in a cell after {max_passes} passes")
+
+
+def rough_centres(vectors: DataFrame, rows: int, passes: int, max_cells: int = MAX_CELLS) -> np.ndarray:
+    """The centres after a fixed number of ``passes``. More than two barely change how much a search has to scan."""
+    embeddings = vectors.select("embedding")
+    centres = _seeds(embeddings, rows, max_cells)
+    for _ in range(passes):
+        centres = _refine(embeddings, centres, None)[0].centres
+    return centres
 
 
 def assign_cells(vectors: DataFrame, anchors: np.ndarray, centres: np.ndarray) -> DataFrame:
@@ -79,12 +85,24 @@ def assign_cells(vectors: DataFrame, anchors: np.ndarray, centres: np.ndarray) -
     return vectors.withColumn("_place", place("embedding")).select(*vectors.columns, "_place.*")
 
 
-def _seeds(vectors: DataFrame, id_column: str, rows: int) -> np.ndarray:
-    """Where the first pass starts from. Only this uses a sample, drawn by hash so that it is the same on every run."""
-    wanted = min(cell_count(rows) * SEED_SAMPLE_PER_CELL, MAX_SEED_SAMPLE)
-    lot = stable_fraction(id_column)
-    sample = vectors.where(lot < 2 * wanted / rows).orderBy(lot, id_column).limit(wanted).toArrow()
-    return spread_seeds(unit_rows(to_matrix(sample["embedding"])), cell_count(rows))
+def _seeds(vectors: DataFrame, rows: int, max_cells: int) -> np.ndarray:
+    """Distinct, well spread unit vectors to start from, in the manner of k-means|| (Bahmani et al., 2012).
+
+    In each pass all vectors are dealt into races, one per new seed. The farther one is from the seeds so far, the
+    better its chance. Races and luck come from a vector's hash, so copies count once and every run picks the same.
+    """
+    count, seeds = min(math.ceil(math.sqrt(rows)), max_cells), []
+    runners = vectors.withColumn("squared_distance", F.lit(1.0))
+    for left in range(SEEDING_PASSES, 0, -1):
+        if len(seeds) == count:
+            break
+        race = F.pmod(F.hash("embedding", F.lit(left)), math.ceil((count - len(seeds)) / left))
+        time = -F.log1p(-stable_fraction("embedding", F.lit(left))) / F.col("squared_distance") ** 3
+        winners = runners.where("squared_distance > 1e-9").groupBy(race.alias("race"))
+        winners = winners.agg(F.min_by("embedding", time).alias("embedding")).toArrow().sort_by("race")
+        seeds.extend(unit_rows(to_matrix(winners["embedding"])))
+        runners = assign_cells(vectors, np.array(seeds), np.array(seeds))
+    return np.array(seeds)
 
 
 def _refine(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None) -> tuple[Clustering, int]:

@@ -22,16 +22,26 @@ def window_counters(events: DataFrame, view: FeatureView, lateness: timedelta =
     Repeated events count, a null id is a group of its own, and events without a time are dropped. Each task counts
     before the shuffle, so a hot entity costs one row per window and task. ``lateness`` only matters for a stream.
     """
+    lead = clock_lead(view) if events.isStreaming else timedelta(0)
     if events.isStreaming:
+        events = events.withColumn("event_time", shifted("event_time", lead))
         events = events.withWatermark("event_time", interval_text(lateness))
     counts = [F.count("*"), *[F.count_if(F.col("event_type") == name) for name in COUNTED_TYPES]]
     return (
         events.groupBy(view.key, F.window("event_time", interval_text(view.window)))
         .agg(*[count.alias(name) for count, name in zip(counts, view.counters)])
-        .select(view.key, F.col("window.start").alias(view.time_field), *view.counters)
+        .select(view.key, shifted("window.start", -lead).alias(view.time_field), *view.counters)
     )
 
 
+def clock_lead(view: FeatureView) -> timedelta:
+    """How far a stream's clock runs ahead of event time: whole windows, and enough to put the year 1 after 1970.
+
+    Spark's first watermark is the epoch, and would drop every window before it as late.
+    """
+    return timedelta(days=2000 * 365) // view.window * view.window
+
+
 def window_end(view: FeatureView) -> Column:
     """The end of the window in which an event is counted."""
     return shifted(period_start("event_time", view.window), view.window)

@@ -1,7 +1,6 @@
 """Feature views: which counters exist per user and item, and how to read them as of a time."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,7 +31,6 @@ class FeatureView:
     window: timedelta = timedelta(minutes=5)
     lifetime: timedelta = DAY
     online: bool = True
-    tags: Mapping[str, str] = field(default_factory=dict, compare=False)
 
     @property
     def key(self) -> str:
@@ -67,8 +65,8 @@ class FeatureView:
         return rows.withColumnsRenamed({self.key: "entity_id"} | dict(zip(self.counters, COUNTERS)))
 
 
-USER_STATS = FeatureView("user_stats", "user", "user_features", tags={"team": "recommendation"})
-ITEM_STATS = FeatureView("item_stats", "item", "item_features", prefix="item_", tags={"team": "recommendation"})
+USER_STATS = FeatureView("user_stats", "user", "user_features")
+ITEM_STATS = FeatureView("item_stats", "item", "item_features", prefix="item_")
 VIEWS = (USER_STATS, ITEM_STATS)
 
 

@@ -1,6 +1,6 @@
 """The boosted-tree ranker: loading it, scoring candidates and putting them in order."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -95,9 +95,9 @@ def nested_responses(candidates: DataFrame, ranker: Ranker, limit: int = TOP_K.d
     return users.join(lists, "query_id")
 
 
-def as_recommendations(entries: Column) -> Column:
-    """An array of structs cut down to the two fields of a response."""
-    fields = ("item_id", "rank_score")
+def as_recommendations(entries: Column, details: Sequence[str] = ()) -> Column:
+    """An array of structs cut down to the two fields of a response, with any ``details`` between them."""
+    fields = ("item_id", *details, "rank_score")
     return F.transform(entries, lambda entry: F.struct(*[entry[name].alias(name) for name in fields]))
 
 

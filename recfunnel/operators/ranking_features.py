@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from recfunnel.functions.clock import instant, shifted, time_decay
 from recfunnel.functions.events import click_rate, grade, is_click
 from recfunnel.operators.embeddings import usable, with_similarity
+from recfunnel.operators.feature_views import ITEM_STATS, USER_STATS, FeatureView, latest_between
 from recfunnel.operators.joins import lookup
 from recfunnel.operators.ordering import running_in_group
 from recfunnel.schemas import RANKER_INPUTS
-from recfunnel.workspace import pin
+from recfunnel.workspace import pin, side_by_side
 
 QUANTILE_ACCURACY = 10_000
 
@@ -58,9 +59,21 @@ class History(NamedTuple):
             activity(events, "item", cutoff).select("item_id", "item_ctr", "time_decay"),
         )
 
+    @classmethod
+    def online(cls, user_windows: DataFrame, item_windows: DataFrame, now: datetime) -> "History":
+        """The same inputs from each user's and item's latest window that has not expired at ``now``."""
+
+        def current(view: FeatureView, windows: DataFrame) -> DataFrame:
+            events, *clicks = map(F.col, view.counters)
+            rate = F.when(events > 0, sum(clicks) / events).otherwise(0.0).alias(f"{view.entity}_ctr")
+            decay = time_decay(view.time_field, instant(now)).alias("time_decay")
+            return latest_between(view, windows, now - view.lifetime, now).select(view.key, rate, decay)
+
+        return cls(current(USER_STATS, user_windows).drop("time_decay"), current(ITEM_STATS, item_windows))
+
     def pinned(self) -> "History":
         """The same summary, computed now, for use by many batches."""
-        return History(pin(self.users), pin(self.items))
+        return History(*side_by_side(self.users.sparkSession, lambda: pin(self.users), lambda: pin(self.items)))
 
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_ctr``, ``item_ctr`` and ``time_decay`` to every pair. Each is 0 without history."""

@@ -1,56 +1,56 @@
 """Nearest-neighbor search for whole tables of queries over an inverted-file index (Jégou et al., 2011)."""
 
-import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recfunnel.kernels.arrays import to_lists, to_matrix, unit_rows
+from recfunnel.functions.literals import is_among
+from recfunnel.kernels.arrays import row_chunks, to_lists, to_matrix, unit_rows
 from recfunnel.kernels.cells import entries_before, in_neighborly_order, may_reach
-from recfunnel.kernels.nearest import COSINE, Best, Metric
+from recfunnel.kernels.nearest import COSINE, Metric
 from recfunnel.operators.cell_scan import BLOCK_ROWS, BlockHits, Visits, scan_cells
-from recfunnel.operators.clustering import assign_cells, fit_cells
+from recfunnel.operators.clustering import MAX_CELLS, assign_cells, rough_centres
 from recfunnel.operators.joins import lookup
 from recfunnel.operators.ordering import top_k
-from recfunnel.workspace import pin
+from recfunnel.operators.partial_sums import Matrices, sum_over_partitions
+from recfunnel.workspace import pin, task_count
 
-log = logging.getLogger(__name__)
+# See ``CellIndex.nearest``. ``CellIndex.recall_curve`` tells what other values give on your vectors.
+DEFAULT_EFFORT = 6.0
 
-DEFAULT_RECALL = 0.99
-
-# The search effort is measured on this many queries, and then applied to all of them.
-CALIBRATION_QUERIES = 128
-
-# Further k-means passes barely change how much a search has to scan.
-CLUSTERING_PASSES = 2
+# The efforts at which a recall curve is measured: eight steps per doubling.
+MEASURED_EFFORTS = np.array([0, *2 ** np.arange(-4, 16, 1 / 8), np.inf])
 
 
 class RecallCurve(NamedTuple):
-    """The share of true neighbors that a sample of queries finds at rising efforts."""
+    """The mean share of their true neighbors that queries find at rising efforts."""
 
     efforts: np.ndarray
     recalls: np.ndarray
 
     def effort_for(self, recall: float) -> float:
-        """The least effort at which the sample reaches ``recall``."""
+        """The least effort that reaches ``recall``."""
         if not 0 < recall <= 1:
             raise ValueError(f"Recall must be above 0 and at most 1, not {recall}")
-        return float(self.efforts[np.searchsorted(self.recalls, recall)]) if len(self.efforts) else 0.0
+        return float(self.efforts[np.searchsorted(self.recalls, recall)])
 
 
 @dataclass(frozen=True)
 class CellIndex:
     """Usable vectors grouped into cells, for searches of up to ``max_k`` neighbors.
 
-    A cell has a direction, a size and a radius, the widest angle between the direction and one of its entries.
+    A cell has a direction, a size and a radius, which no angle between the direction and one of its entries exceeds.
     Searches return the query's id, ``rank`` from 1, the entry's id and the metric's column. Scores are those of the
     returned pairs in double precision; where they are equal to 9 decimals, the lower id comes first. Ids may be of
-    any type that sorts.
+    any type that sorts. No query's list depends on the other queries.
     """
 
     entries: DataFrame
@@ -59,39 +59,47 @@ class CellIndex:
     directions: np.ndarray
     sizes: np.ndarray
     radii: np.ndarray
+    effort: float = DEFAULT_EFFORT
     block_rows: int = BLOCK_ROWS
 
     @classmethod
-    def build(cls, vectors: DataFrame, id_column: str, max_k: int, one_cell_up_to: int = 1) -> "CellIndex":
-        """Index the ``embedding`` of every row. Up to ``one_cell_up_to`` vectors are not clustered."""
-        reachable, rows = _without_spare_copies(pin(vectors.select(id_column, "embedding")), id_column, max_k)
-        if rows <= one_cell_up_to:
-            entries = reachable.withColumn("cell", F.lit(0))
-            return cls(entries, id_column, max_k, np.zeros((1, 0)), np.array([rows]), np.array([np.pi]))
-
-        centres = fit_cells(reachable, id_column, rows, max_passes=CLUSTERING_PASSES).centres
-        directions = in_neighborly_order(unit_rows(centres))
-        entries = pin(assign_cells(reachable, directions, directions))
-        measured = entries.groupBy("cell").agg(F.count("*"), F.max("squared_distance")).toArrow()
-        cells, counts, farthest = (column.to_numpy() for column in measured.columns)
-        sizes, radii = np.zeros(len(directions), np.int64), np.zeros(len(directions))
-        sizes[cells], radii[cells] = counts, 2 * np.arcsin(np.minimum(np.sqrt(farthest) / 2, 1))
-        radii[~directions.any(axis=1)] = np.pi
-        return cls(entries.drop("squared_distance"), id_column, max_k, directions, sizes, radii)
+    def build(
+        cls,
+        vectors: DataFrame,
+        id_column: str,
+        max_k: int,
+        carried: Sequence[str] = (),
+        passes: int = 2,
+        max_cells: int = MAX_CELLS,
+    ) -> "CellIndex":
+        """Index the ``embedding`` of every row, with its ``carried`` columns, after some ``passes`` of k-means."""
+        vectors = pin(vectors.select(id_column, *carried, "embedding"))
+        if not (rows := vectors.count()):
+            geometry = np.zeros((1, 0)), np.zeros(1, np.int64), np.array([np.pi])
+            return cls(vectors.withColumn("cell", F.lit(0)), id_column, max_k, *geometry)
+        directions = in_neighborly_order(unit_rows(rough_centres(vectors, rows, passes, max_cells)))
+        entries, sizes, radii = place_in_cells(vectors, directions)
+        return cls(entries, id_column, max_k, directions, sizes, radii)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "CellIndex":
-        """The index that ``save`` wrote."""
+    def load(cls, spark: SparkSession, path: str, entries: DataFrame | None = None) -> "CellIndex":
+        """The index that ``save`` wrote, or the cells that ``save_cells`` wrote over the given ``entries``."""
         cells = spark.read.parquet(f"{path}/cells").toArrow().sort_by("cell")
-        id_column, max_k = cells["id_column"][0].as_py(), cells["max_k"][0].as_py()
+        id_column, max_k, effort = (cells[name][0].as_py() for name in ("id_column", "max_k", "effort"))
         geometry = to_matrix(cells["direction"]), cells["cell_size"].to_numpy(), cells["radius"].to_numpy()
-        return cls(spark.read.parquet(f"{path}/entries"), id_column, max_k, *geometry)
+        entries = spark.read.parquet(f"{path}/entries") if entries is None else entries
+        return cls(entries, id_column, max_k, *geometry, effort)
 
     def save(self, path: str) -> None:
-        """Write the entries and the table of cells to a new folder."""
-        self.entries.write.parquet(f"{path}/entries")
-        settings = {"id_column": F.lit(self.id_column), "max_k": F.lit(self.max_k)}
-        self.cell_table().withColumns(settings).write.parquet(f"{path}/cells")
+        """Write the index to a new folder. Each cell's entries get a folder, so a search opens only what it visits."""
+        writer = self.entries.repartitionById(task_count(self.entries.sparkSession), "cell").write
+        (writer if self.is_empty else writer.partitionBy("cell")).parquet(f"{path}/entries")
+        self.save_cells(path)
+
+    def save_cells(self, path: str) -> None:
+        """Write only the table of cells, with the index's settings."""
+        settings = {name: F.lit(getattr(self, name)) for name in ("id_column", "max_k", "effort")}
+        self.cell_table().withColumns(settings).coalesce(1).write.parquet(f"{path}/cells")
 
     def cell_table(self) -> DataFrame:
         """One row per cell."""
@@ -104,75 +112,77 @@ class CellIndex:
         """Whether there is nothing to find."""
         return not self.sizes.any()
 
+    @cached_property
+    def searched(self) -> tuple[DataFrame, np.ndarray]:
+        """The entries that a search scans, and their number per cell.
+
+        Equal vectors tie in every search, so only the ``max_k`` lowest ids among them are ever returned. Skipping the
+        others in overfull cells changes no result, and keeps a mass of copies from being scanned by every query nearby.
+        """
+        overfull = np.flatnonzero(self.sizes > self.max_k + 8 * self.sizes.mean())
+        if not len(overfull):
+            return self.entries, self.sizes
+        copies = [F.xxhash64("embedding"), F.hash("embedding")]
+        thinned = top_k(self.entries.where(is_among("cell", overfull)), copies, [self.id_column], self.max_k)
+        thinned, sizes = pin(thinned.drop("place"), lasting=True), self.sizes.copy()
+        for cell, count in thinned.groupBy("cell").count().collect():
+            sizes[cell] = count
+        return self.entries.where(~is_among("cell", overfull)).unionByName(thinned), sizes
+
     def nearest(
         self,
         queries: DataFrame,
         query_id: str,
         k: Column | int | None = None,
         *,
-        recall: float = DEFAULT_RECALL,
         effort: Column | float | None = None,
         metric: Metric = COSINE,
     ) -> DataFrame:
         """About the ``k`` nearest entries of every query, by default ``max_k``. ``k`` and ``effort`` may be columns.
 
         A query visits its nearest cells until these hold ``effort`` times the sum of ``k`` and the mean cell size,
-        and always at least ``k`` entries, so no list is cut short. Without an ``effort``, the one that reaches
-        ``recall`` is measured first.
+        and always at least ``k`` entries, so no list is cut short. The default ``effort`` is the index's own.
         """
-        if effort is None:
-            queries = pin(queries)
-            effort = self.recall_curve(queries, query_id, k).effort_for(recall)
-            log.info("Searching %d cells with effort %.2f for a recall of %.3f", len(self.sizes), effort, recall)
-        hits = self._scan_nearest_cells(self._asked(queries, query_id, k, effort), metric)
-        return self._listed(hits, query_id, metric)
+        asked = self._asked(queries, query_id, k, self.effort if effort is None else effort)
+        return self._listed(self._scan(asked, self._nearest_cells(), metric), query_id, metric)
 
-    def exact(self, queries: DataFrame, query_id: str, k: Column | int | None = None) -> DataFrame:
-        """Exactly the ``k`` entries of highest cosine for every query.
+    def exact(
+        self, queries: DataFrame, query_id: str, k: Column | int | None = None, scored: Accumulator | None = None
+    ) -> DataFrame:
+        """Exactly the ``k`` entries of highest cosine for every query. ``scored`` counts the pairs that this took.
 
-        A cheap first search finds some ``k`` entries. The second visits only the cells that can hold a better one.
+        A cheap first search finds some ``k`` entries. The second adds to them from the other cells that can hold a
+        better one, and there scans only the rings of entries that lie far enough from the centre to be one.
         """
-        asked = self._asked(queries, query_id, k)
-        if len(self.sizes) == 1:
-            return self._listed(self._scan_nearest_cells(asked, COSINE), query_id, COSINE)
-        asked, directions, radii = pin(asked), self.directions, self.radii
-        asked = asked.drop("worst").join(self._scan_nearest_cells(asked, COSINE).bounds(), "query")
-
-        def visits(batch: pa.RecordBatch) -> np.ndarray:
-            return may_reach(_cosines(batch, directions), radii, -batch["worst"].to_numpy())
-
-        return self._listed(self._scan(asked, visits, COSINE), query_id, COSINE)
-
-    def recall_curve(self, queries: DataFrame, query_id: str, k: Column | int | None = None) -> RecallCurve:
-        """Measure mean recall against effort, on a fixed number of the queries."""
-        asked = self._asked(queries, query_id, k)
-        sample = asked.orderBy(F.xxhash64("query"), "query").limit(CALIBRATION_QUERIES).toArrow()
-        if len(sample) == 0 or len(self.sizes) == 1:
-            return RecallCurve(np.zeros(0), np.zeros(0))
-        query, cell, neighbors = (column.to_numpy() for column in self._true_neighbors(sample).toArrow().columns)
-        efforts = _efforts(sample, self.directions, self.sizes)[query, cell]
-        order = np.argsort(efforts)
-        found = np.cumsum((neighbors / np.bincount(query, neighbors)[query])[order])
-        return RecallCurve(efforts[order], found / found[-1])
-
-    def _true_neighbors(self, sample: pa.Table) -> DataFrame:
-        """How many exact neighbors each sampled query has in each cell. Entries are compared where they lie."""
-        opposites, wanted = -unit_rows(to_matrix(sample["embedding"])), sample["k"].to_numpy()
-
-        def best_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            best = Best(opposites, wanted.max(), np.full(len(wanted), np.inf))
-            for batch in batches:
-                best.offer(np.arange(len(wanted)), unit_rows(to_matrix(batch["embedding"])), batch["cell"].to_numpy())
-            query, place, cell = best.winners(wanted)
-            yield pa.record_batch({"query": query, "k": wanted[query], "key": best.keys[query, place], "cell": cell})
-
-        entries = self.entries.select("embedding", "cell")
-        found = entries.mapInArrow(best_of_partition, "query bigint, k int, key double, cell bigint")
-        return top_k(found, ["query"], ["key"], self.max_k).where("place <= k").groupBy("query", "cell").count()
-
-    def _asked(
-        self, queries: DataFrame, query_id: str, k: Column | int | None, effort: Column | float = 1.0
-    ) -> DataFrame:
+        asked, nearest_cells = pin(self._asked(queries, query_id, k, effort=2.0)), self._nearest_cells()
+        first = self._scan(asked, nearest_cells, COSINE, scored)
+        first, directions, radii = first._replace(rows=pin(first.rows)), self.directions, self.radii
+
+        def other_cells(batch: pa.RecordBatch) -> np.ndarray:
+            return may_reach(cell_cosines(batch, directions), radii, -batch["worst"].to_numpy()) & ~nearest_cells(batch)
+
+        second = self._scan(asked.drop("worst").join(first.bounds(), "query"), other_cells, COSINE, scored)
+        return self._listed(first.plus(second), query_id, COSINE)
+
+    def recall_curve(self, queries: DataFrame, query_id: str, exact: DataFrame) -> RecallCurve:
+        """Mean recall against effort over all ``queries``, given their ``exact`` lists. This searches nothing."""
+        true_cells = lookup(exact, self.entries.select(self.id_column, "cell"), self.id_column)
+        true_cells = true_cells.groupBy(query_id).agg(F.collect_list("cell").alias("cells"), F.count("*").alias("k"))
+        directions, sizes = self.directions, self.searched[1]
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Matrices:
+            found = np.zeros((1, len(MEASURED_EFFORTS)))
+            for asking in (batch[rows] for batch in batches for rows in row_chunks(len(batch), len(sizes))):
+                query, cell = pc.list_parent_indices(asking["cells"]).to_numpy(), asking["cells"].flatten().to_numpy()
+                steps = np.searchsorted(MEASURED_EFFORTS, _efforts(asking, directions, sizes)[query, cell])
+                found += np.bincount(steps, 1 / asking["k"].to_numpy()[query], len(MEASURED_EFFORTS))
+            return {"found": found}
+
+        asked = pin(queries.select(query_id, "embedding").join(true_cells, query_id))
+        found = sum_over_partitions(asked, tally, {"found": (1, len(MEASURED_EFFORTS))})["found"].cumsum()
+        return RecallCurve(MEASURED_EFFORTS, found / found[-1] if found[-1] else found + 1)
+
+    def _asked(self, queries: DataFrame, query_id: str, k: Column | int | None, effort: Column | float) -> DataFrame:
         k = F.lit(self.max_k if k is None else k)
         checked = F.when(k.between(1, self.max_k), k).otherwise(F.raise_error(f"k must be 1 to {self.max_k}"))
         return queries.select(
@@ -183,60 +193,51 @@ class CellIndex:
             F.lit(float("inf")).alias("worst"),
         )
 
-    def _scan_nearest_cells(self, asked: DataFrame, metric: Metric) -> BlockHits:
-        directions, sizes = self.directions, self.sizes
-
-        def visits(batch: pa.RecordBatch) -> np.ndarray:
-            return _efforts(batch, directions, sizes) <= batch["effort"].to_numpy()[:, None]
+    def _nearest_cells(self) -> Visits:
+        directions, sizes = self.directions, self.searched[1]
+        return lambda batch: _efforts(batch, directions, sizes) <= batch["effort"].to_numpy()[:, None]
 
-        return self._scan(asked, visits, metric)
-
-    def _scan(self, asked: DataFrame, visits: Visits, metric: Metric) -> BlockHits:
-        entries = self.entries.select(F.col(self.id_column).alias("entry"), "embedding", "cell")
-        return scan_cells(asked, entries, self.sizes, visits, metric, self.max_k, self.block_rows)
+    def _scan(self, asked: DataFrame, visits: Visits, metric: Metric, scored: Accumulator | None = None) -> BlockHits:
+        entries, sizes = self.searched
+        entries = entries.select(F.col(self.id_column).alias("entry"), "embedding", "cell")
+        return scan_cells(asked, entries, sizes, visits, metric, self.max_k, self.block_rows, scored)
 
     def _listed(self, hits: BlockHits, query_id: str, metric: Metric) -> DataFrame:
         return hits.merged().toDF(query_id, "rank", self.id_column, metric.column)
 
 
+def place_in_cells(vectors: DataFrame, directions: np.ndarray) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The vectors with the ``cell`` of their nearest direction, pinned, and the sizes and radii that they make."""
+    entries = pin(assign_cells(vectors, directions, directions))
+    measured = entries.groupBy("cell").agg(F.count("*"), F.max("squared_distance")).toArrow()
+    cells, counts, farthest = (column.to_numpy() for column in measured.columns)
+    sizes, radii = np.zeros(len(directions), np.int64), np.zeros(len(directions))
+    sizes[cells], radii[cells] = counts, 2 * np.arcsin(np.minimum(np.sqrt(farthest) / 2, 1))
+    radii[~directions.any(axis=1)] = np.pi
+    return entries.drop("squared_distance"), sizes, radii
+
+
+def cell_cosines(queries: pa.RecordBatch | pa.Table, directions: np.ndarray) -> np.ndarray:
+    """The cosine of every query's ``embedding`` with every cell's direction. The cell of an empty index has none."""
+    if not directions.size:
+        return np.ones((len(queries), 1))
+    return unit_rows(to_matrix(queries["embedding"])) @ directions.T
+
+
 def exact_neighbors(queries: DataFrame, query_id: str, vectors: DataFrame, id_column: str, k: int) -> DataFrame:
-    """``CellIndex.exact`` without a stored index. Vectors that fit one block aren't worth clustering first."""
-    return CellIndex.build(vectors, id_column, k, one_cell_up_to=BLOCK_ROWS).exact(queries, query_id)
+    """``CellIndex.exact`` without a stored index."""
+    return CellIndex.build(vectors, id_column, k).exact(queries, query_id)
 
 
-def neighbor_graph(vectors: DataFrame, id_column: str, degree: int = 32, recall: float = DEFAULT_RECALL) -> DataFrame:
+def neighbor_graph(vectors: DataFrame, id_column: str, degree: int = 32, effort: float = DEFAULT_EFFORT) -> DataFrame:
     """Link every vector to about its ``degree`` nearest others. An equal vector under another id is a neighbor."""
     index = CellIndex.build(vectors.withColumnRenamed(id_column, "neighbor_id"), "neighbor_id", degree + 1)
-    others = index.nearest(vectors, id_column, recall=recall).where(F.col(id_column) != F.col("neighbor_id"))
+    others = index.nearest(vectors, id_column, effort=effort).where(F.col(id_column) != F.col("neighbor_id"))
     links = top_k(others, [id_column], ["rank"], degree, "neighbor_rank")
     return links.select(id_column, "neighbor_rank", "neighbor_id", "similarity")
 
 
-def _without_spare_copies(vectors: DataFrame, id_column: str, max_k: int) -> tuple[DataFrame, int]:
-    """The pinned vectors that a search can return, and their number.
-
-    Equal vectors tie in every search, so only the ``max_k`` lowest ids among them are ever returned. Leaving out the
-    others changes no result, and keeps a mass of copies from being scanned by every query nearby.
-    """
-    marks = {"_mark": F.xxhash64("embedding"), "_check": F.hash("embedding")}
-    marked = vectors.withColumns(marks)
-    copies = marked.groupBy(*marks).count()
-    rows, reachable_rows = copies.agg(F.sum("count"), F.sum(F.least("count", F.lit(max_k)))).first()
-    if rows == reachable_rows:
-        return vectors, rows or 0
-    lowest_ids = top_k(marked.drop("embedding"), list(marks), [id_column], max_k)
-    last_ids = lowest_ids.where(F.col("place") == max_k).select(*marks, F.col(id_column).alias("_last"))
-    reachable = lookup(marked, last_ids, list(marks), "left_anti", where=F.col(id_column) > F.col("_last"))
-    return pin(reachable.drop(*marks)), reachable_rows
-
-
-def _cosines(queries: pa.RecordBatch | pa.Table, directions: np.ndarray) -> np.ndarray:
-    if len(directions) == 1:
-        return np.ones((len(queries), 1))
-    return unit_rows(to_matrix(queries["embedding"])) @ directions.T
-
-
-def _efforts(queries: pa.RecordBatch | pa.Table, directions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _efforts(queries: pa.RecordBatch, directions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For every query and cell, the least effort at which the query visits the cell."""
-    before, wanted = entries_before(_cosines(queries, directions), sizes), queries["k"].to_numpy()[:, None]
+    before, wanted = entries_before(cell_cosines(queries, directions), sizes), queries["k"].to_numpy()[:, None]
     return np.where(before < wanted, 0, before / (wanted + sizes.mean()))

@@ -1,5 +1,6 @@
 """What the towers are fed: each function gives one ``tower_input`` per user or item."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,9 @@ def profile_inputs(profiles: DataFrame) -> DataFrame:
     return profiles.select("user_id", values.alias("tower_input"))
 
 
-def online_user_inputs(profiles: DataFrame, user_features: DataFrame, now: datetime) -> DataFrame:
+def online_user_inputs(
+    profiles: DataFrame, user_features: DataFrame, now: datetime, kept: Sequence[str] = ("user_id",)
+) -> DataFrame:
     """Each user's logarithmic counters at ``now``, scaled age, a flag for an unknown age and hashed home area.
 
     ``feature_time`` is the start of the window that the counters come from; without one they are zero.
@@ -32,14 +35,14 @@ def online_user_inputs(profiles: DataFrame, user_features: DataFrame, now: datet
     numbers = [*activity, F.coalesce(age, F.lit(0.0)), age.isNull().cast("double")]
     values = F.concat(F.array(*numbers), one_hot("geo", USER_TOWER.inputs - len(numbers)))
     return with_online_features(profiles, USER_STATS, user_features, now).select(
-        "user_id", F.col(USER_STATS.time_field).alias("feature_time"), values.alias("tower_input")
+        *kept, F.col(USER_STATS.time_field).alias("feature_time"), values.alias("tower_input")
     )
 
 
 def text_inputs(catalog_updates: DataFrame) -> DataFrame:
     """``current_items`` with each whole text replaced by its ``token_count`` and hashed token counts at unit length."""
     # Texts are small for the work that they cause, so they are spread over all tasks instead of by their bytes.
-    items = current_items(catalog_updates).repartition(task_count(catalog_updates.sparkSession), "update_seq")
+    items = current_items(catalog_updates).repartition(task_count(catalog_updates.sparkSession), F.hash("item_id"))
     # Exploding a single value makes Spark compute it once, instead of once per use in the next expression.
     slots = F.explode(F.array(token_slots("text_content", ITEM_TOWER.inputs)))
     counts = F.explode(F.array(slot_counts("_slots", ITEM_TOWER.inputs)))

@@ -1,6 +1,7 @@
 """The stored item index and the jobs that fill it."""
 
 import logging
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from recfunnel.operators.requests import CANDIDATES
 from recfunnel.operators.search import CellIndex
 from recfunnel.operators.tower_inputs import text_inputs
 from recfunnel.operators.towers import ITEM_TOWER, encode
+from recfunnel.plans.stored_cells import StoredCells
 from recfunnel.sources.versioned import CommitLog, KeyedTable, VersionedTable
 from recfunnel.workspace import pin, side_by_side
 
@@ -34,12 +36,15 @@ class ItemIndex:
     Items are numbered from 0 without gaps, by the run that first had them and their first position in it. Their ids
     are whole numbers or texts, as those of the first run were. All versions of an index should come from one
     sequence, since a vector and a pushed text of the same item are compared by them alone.
+
+    The first items are clustered into search cells, and later ones join these. Once the index has grown severalfold,
+    ``build_cells`` makes searches cheaper again.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.item_log = CommitLog(spark, f"{location}/items")
-        self.cell_log = CommitLog(spark, f"{location}/cells")
+        self.stored_cells = StoredCells(spark, f"{location}/cells")
 
     def read(self) -> DataFrame:
         """The current items. Later changes don't show in the returned frame."""
@@ -53,22 +58,34 @@ class ItemIndex:
         new = items.join(known, "item_id", "left_anti").select("item_id", "first_seq", F.lit(run_no).alias("first_run"))
         numbered = number_rows(new, ["first_seq", "item_id"], "item_idx", table.next_number("item_idx"))
         numbers = numbered.drop("first_seq").unionByName(known, allowMissingColumns=True)
-        table.upsert(items.join(numbers, "item_id", "left").where("stored IS NULL OR version > stored"))
+        changed = pin(items.join(numbers, "item_id", "left").where("stored IS NULL OR version > stored"))
+
+        # Searches read only the cells. If a job stopped between the two commits, these are behind and are built anew.
+        in_step = self.stored_cells.state() == self._state() and not self.cells().is_empty
+        table.upsert(changed)
+        if in_step:
+            self.stored_cells.upsert(changed, self._state())
+        else:
+            self.build_cells()
 
     def build_cells(self) -> None:
-        """Cluster the current items and store the cells, so that searches needn't until the items change."""
-        state = self._state()
-        with self.cell_log.commit(full=True, label=state) as name:
-            self._new_cells().save(self.cell_log.folder(name))
+        """Cluster the current items anew. The search effort stays as it was set."""
+        built = self._new_cells()
+        self.stored_cells.replace(replace(built, effort=(self.stored_cells.read() or built).effort), self._state())
+
+    def tune(self, users: DataFrame, recall: float, k: int = CANDIDATES.default) -> float:
+        """Store and return the least effort at which ``users`` find this mean share of their ``k`` nearest items."""
+        index = self.cells()
+        effort = index.recall_curve(users, "user_id", index.exact(users, "user_id", k)).effort_for(recall)
+        self.stored_cells.replace(replace(index, effort=effort), self.stored_cells.state() or self._state())
+        return effort
 
     def cells(self) -> CellIndex:
-        """The current items, ready to be searched: from the stored cells if these are up to date."""
-        if stored := self.cell_log.names(self._state()):
-            return CellIndex.load(self.spark, self.cell_log.folder(stored[-1]))
-        return self._new_cells()
+        """The items of the last finished change, ready to be searched."""
+        return self.stored_cells.read() or self._new_cells()
 
     def _new_cells(self) -> CellIndex:
-        return CellIndex.build(self.read(), "item_id", CANDIDATES.greatest)
+        return CellIndex.build(self.read(), "item_id", CANDIDATES.greatest, carried=["version"])
 
     def _state(self) -> str:
         return f"after{len(self.item_log.names())}"

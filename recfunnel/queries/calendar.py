@@ -21,3 +21,6 @@ TOPIC_INTERRUPTIONS = (
     datetime(2025, 6, 15, 20, 17, tzinfo=UTC),
     datetime(2025, 6, 16, 20, 2, tzinfo=UTC),
 )
+
+# Catalog changes and requests take turns at these times: during the bulk load, after it, and a week on.
+LIVE_DELIVERIES = (datetime(2025, 6, 1, 2, tzinfo=UTC), datetime(2025, 6, 2, tzinfo=UTC), SECOND_WEEK)

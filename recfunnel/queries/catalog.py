@@ -22,10 +22,10 @@ def request_index_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.index_status(asked, read_table(spark, data_dir, "item_vectors"))
 
 
-def item_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the rejected catalog updates aside with their reasons, and report on every batch."""
+def item_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the rejected catalog updates with their reasons to ``output``, and report on every batch."""
     updates = read_table(spark, data_dir, "catalog_updates")
-    catalog.rejected_updates(updates).write.parquet(new_folder(spark, "rejected-items"))
+    catalog.rejected_updates(updates).write.parquet(output or new_folder(spark, "rejected-items"))
     return catalog.batch_report(updates)
 
 

@@ -11,7 +11,7 @@ from recfunnel.operators.embeddings import with_similarity
 from recfunnel.operators.joins import lookup
 from recfunnel.operators.requests import CANDIDATES
 from recfunnel.operators.retrieval_metrics import hit_rates, recall_report
-from recfunnel.operators.search import DEFAULT_RECALL, CellIndex, exact_neighbors, neighbor_graph
+from recfunnel.operators.search import DEFAULT_EFFORT, CellIndex, exact_neighbors, neighbor_graph
 from recfunnel.plans.indexing import ItemIndex, add_vectors
 from recfunnel.queries.catalog import index_append
 from recfunnel.queries.inputs import shown_pairs, stored_embeddings
@@ -34,11 +34,11 @@ def exact_topk_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("rank", "retrieval_rank")
 
 
-def ann_topk_retrieval(spark: SparkSession, data_dir: str, recall: float = DEFAULT_RECALL) -> DataFrame:
-    """About every user's 100 most similar items. A lower ``recall`` scans less of the index."""
+def ann_topk_retrieval(spark: SparkSession, data_dir: str, effort: float = DEFAULT_EFFORT) -> DataFrame:
+    """About every user's 100 most similar items. A lower ``effort`` scans less of the index, and finds fewer."""
     users, items = stored_embeddings(spark, data_dir)
     index = CellIndex.build(items, "item_id", CANDIDATES.default)
-    return index.nearest(users, "user_id", recall=recall).withColumnRenamed("rank", "retrieval_rank")
+    return index.nearest(users, "user_id", effort=effort).withColumnRenamed("rank", "retrieval_rank")
 
 
 def ann_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,25 +51,20 @@ def item_neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_graph(stored_embeddings(spark, data_dir)[1], "item_id")
 
 
-def index_cell_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the items into compact cells, store centres and members, and return each item's place."""
-    items, location = pin(stored_embeddings(spark, data_dir)[1]), new_folder(spark, "cells")
-    clustering = fit_cells(items, "item_id", items.count())
+def index_cell_clustering(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Divide the items into compact cells. Stores ``centres`` and ``members`` below ``output``."""
+    items, location = pin(stored_embeddings(spark, data_dir)[1]), output or new_folder(spark, "cells")
+    clustering = fit_cells(items, items.count())
     clustering.centre_table(spark).write.parquet(f"{location}/centres")
     members = store(clustering.assign(items), f"{location}/members")
     return members.select("item_id", "cell", "cell_size", "squared_distance")
 
 
 def index_cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the index and store its search cells. Returns each cell's size and angular radius, to spot uneven ones.
-
-    Sizes leave out the copies of a vector that no search is deep enough to return.
-    """
+    """Load the index with its search cells. Returns each cell's size and angular radius, to spot uneven ones."""
     location = new_folder(spark, "index")
     add_vectors(read_table(spark, data_dir, "item_vectors"), location)
-    index = ItemIndex(spark, location)
-    index.build_cells()
-    return index.cells().cell_table().where("cell_size > 0").drop("direction")
+    return ItemIndex(spark, location).cells().cell_table().where("cell_size > 0").drop("direction")
 
 
 def index_search_resolve(spark: SparkSession, data_dir: str) -> DataFrame:

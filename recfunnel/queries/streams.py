@@ -49,9 +49,12 @@ def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_online_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online item table, kept current by the event stream instead of the daily run."""
-    events, location = stream_table(spark, data_dir, "user_events"), new_folder(spark, "online")
-    wait_for(start_online_updates(events, ITEM_STATS, location, Run.fresh(spark)))
-    return online_table(spark, location, ITEM_STATS).read()
+    return _online_snapshot(spark, data_dir, ITEM_STATS)
+
+
+def stream_user_online_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The online user table, kept current by the event stream instead of the daily run."""
+    return _online_snapshot(spark, data_dir, USER_STATS)
 
 
 def stream_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +81,12 @@ def _closed_windows(spark: SparkSession, data_dir: str, view: FeatureView) -> Da
     return target.read(spark)
 
 
+def _online_snapshot(spark: SparkSession, data_dir: str, view: FeatureView) -> DataFrame:
+    events, location = stream_table(spark, data_dir, "user_events"), new_folder(spark, "online")
+    wait_for(start_online_updates(events, view, location, Run.fresh(spark)))
+    return online_table(spark, location, view).read()
+
+
 def _with_message_ids(windows: DataFrame, key: str) -> DataFrame:
     """Feature tables keep ids in 64 bits; these came from messages, which have 32."""
     return windows.withColumn(key, F.col(key).cast("int"))

@@ -46,6 +46,10 @@ LATEST_CLOSED_ITEM_WINDOWS = f"""
 {CLOSED_ITEM_WINDOWS} WHERE item_id IS NOT NULL
 QUALIFY event_timestamp = max(event_timestamp) OVER (PARTITION BY item_id)"""
 
+LATEST_CLOSED_USER_WINDOWS = f"""
+{CLOSED_USER_WINDOWS} WHERE user_id IS NOT NULL
+QUALIFY event_timestamp = max(event_timestamp) OVER (PARTITION BY user_id)"""
+
 LANDED_MESSAGES = f"""
 SELECT topic_partition, topic_offset, 'landed' AS destination, event_time::DATE AS event_date,
     user_id, item_id, event_type, NULL::TEXT AS payload

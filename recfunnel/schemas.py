@@ -32,7 +32,10 @@ RANKER_TREES = (
     "tree_no bigint, node_no bigint, feature_no int, threshold double, "
     "left_node bigint, right_node bigint, leaf_value double"
 )
-RESPONSES = "query_id bigint, user_id bigint, recommendations array<struct<item_id: bigint, rank_score: double>>"
+TEXT_RESPONSES = (
+    "request_id bigint, user_id string, status string, item_count int, "
+    "recommendations array<struct<item_id: string, rank_score: double>>"
+)
 
 TABLES = {
     "event_topic": MESSAGES,

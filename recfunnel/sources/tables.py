@@ -26,13 +26,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), TABLES[name])
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
-    """The present and future files of a folder, or a single file, as a stream."""
+def stream_files(
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", batch_bytes: int | None = None
+) -> DataFrame:
+    """The present and future files of a folder, or a single file, as a stream of batches of about ``batch_bytes``."""
     if is_file(spark, path):
         # A file stream starts from a folder or a pattern, so name the file by a pattern that matches only it.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).format(file_format).load(path)
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).format(file_format).load(path, **limit)
 
 
 def store(frame: DataFrame, path: str) -> DataFrame:

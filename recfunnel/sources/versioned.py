@@ -56,9 +56,10 @@ class VersionedTable:
     Without a ``schema`` it takes rows as they come, and can only be read once something has been written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, file_format: str = "parquet"):
         self.spark = spark
         self.schema = schema
+        self.file_format = file_format
         self.log = CommitLog(spark, path)
 
     def read(self) -> DataFrame:
@@ -68,13 +69,13 @@ class VersionedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         with self.log.commit(full=True) as name:
-            self._conform(rows).write.parquet(self.log.folder(name))
+            self._conform(rows).write.save(self.log.folder(name), self.file_format)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``. A write with a ``label`` happens once, however often it is retried."""
         if label is None or not self.log.names(label):
             with self.log.commit(label=label or "rows") as name:
-                self._conform(rows).write.parquet(self.log.folder(name))
+                self._conform(rows).write.save(self.log.folder(name), self.file_format)
 
     def next_number(self, column: str) -> int:
         """One more than the greatest value that was written to ``column``; 0 in an empty table."""
@@ -89,7 +90,7 @@ class VersionedTable:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = self.schema and f"{self.schema}, {COMMIT} string"
         if folders:
-            return self.spark.read.load(list(folders), "parquet", schema, basePath=self.log.path)
+            return self.spark.read.load(list(folders), self.file_format, schema, basePath=self.log.path)
         if schema is None:
             raise LookupError(f"Nothing has been written to {self.log.path}")
         return _no_rows(self.spark, schema)

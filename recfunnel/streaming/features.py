@@ -2,19 +2,20 @@
 
 A window is written once, when the greatest event time seen has passed its end by the allowed lateness. Until then it
 lives in the query's checkpointed state and counts events however late they come; afterwards they are dropped.
-Windows that end before 1970 count as closed from the start.
+The times in a query's progress reports run ahead by ``clock_lead``.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recfunnel.functions.clock import EPOCH, instant
-from recfunnel.operators.counters import window_counters, window_end
+from recfunnel.functions.clock import micros
+from recfunnel.operators.counters import clock_lead, window_counters, window_end
 from recfunnel.operators.feature_views import FeatureView, latest_windows
 from recfunnel.operators.messages import decode_events
 from recfunnel.plans.features import online_table
@@ -48,7 +49,7 @@ def start_online_updates(events: DataFrame, view: FeatureView, location: str, ru
     def upsert(windows: DataFrame, _: int) -> None:
         online_table(windows.sparkSession, location, view).upsert(latest_windows(view, windows))
 
-    return run.start(window_counters(events, view).writeStream.foreachBatch(upsert), f"{view.name}_online")
+    return run.each_batch(window_counters(events, view), upsert, f"{view.name}_online")
 
 
 def replay_counters(
@@ -59,17 +60,19 @@ def replay_counters(
     The query is stopped after each delivery and resumed from its checkpoint for the next. Windows are stamped with
     the ``delivery`` that closed them. Returns the number of events dropped as late in each delivery.
     """
-    run, closed_until, dropped = Run(f"{work_folder}/checkpoints"), EPOCH, []
+    run, lead, dropped = Run(f"{work_folder}/checkpoints"), micros(clock_lead(view)), []
+    closed_until = np.datetime64(-lead, "us")
     for number, stream in deliver(rows, cuts, f"{work_folder}/inbox"):
         events = decode_events(stream) if "payload" in stream.columns else stream
         # Spark's own count of late rows is taken after partial aggregation, so it is not a number of events.
-        events = events.observe("late", F.count_if(window_end(view) <= instant(closed_until)).alias("events"))
+        late = F.unix_micros(window_end(view)) <= int(closed_until.astype(np.int64))
+        events = events.observe("late", F.count_if(late).alias("events"))
         query = start_counters(events, view, target, run, delivery=number)
         wait_for(query)
         dropped.append(0)
         for report in query.recentProgress:
             dropped[-1] += sum(observed.events for observed in report.observedMetrics.values())
             if "watermark" in report.eventTime:
-                closed_until = max(closed_until, datetime.fromisoformat(report.eventTime["watermark"]))
+                closed_until = max(closed_until, np.datetime64(report.eventTime["watermark"].strip("+Z"), "us") - lead)
         log.info("Delivery %d: dropped %d late events; windows are closed until %s", number, dropped[-1], closed_until)
     return dropped

@@ -9,9 +9,9 @@ import pandas as pd
 from tests.support import run_sql
 
 
-def vectors_of(folder: str, table: str, key: str, column: str = "unit") -> tuple[np.ndarray, np.ndarray]:
+def vectors_of(folder: str, table: str, key: str, column: str = "unit", **replaced) -> tuple[np.ndarray, np.ndarray]:
     """The sorted ids of a subquery, and their vectors as a matrix."""
-    rows = run_sql(folder, f"SELECT {key}, {column} FROM {table} ORDER BY 1")
+    rows = run_sql(folder, f"SELECT {key}, {column} FROM {table} ORDER BY 1", **replaced)
     return rows[0].to_numpy(), np.array(rows[1].to_pylist(), float).reshape(-1, 128)
 
 
@@ -47,7 +47,8 @@ def tower_output(weights: pd.DataFrame, entity: str, inputs: dict[int, np.ndarra
     w = {name: np.stack(rows.weights).astype(float).squeeze() for name, rows in own.groupby("layer")}
     embeddings = {}
     for key, x in inputs.items():
-        bucket = int(hashlib.md5(f"{entity}_{key}".encode()).hexdigest()[:8], 16) % len(w["id"])
+        name = key if isinstance(key, str) else f"{entity}_{key}"
+        bucket = int(hashlib.md5(name.encode()).hexdigest()[:8], 16) % len(w["id"])
         a = w["w2"] @ np.maximum(w["w1"] @ x + w["b1"], 0) + w["b2"]
         z = w["w3"] @ np.concatenate([w["id"][bucket], a]) + w["b3"]
         n = (z - z.mean()) / np.sqrt(z.var() + 1e-5)

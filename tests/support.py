@@ -45,12 +45,14 @@ def settings(spark, values: dict[str, str]):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def run_sql(folder: str, statement: str) -> pa.Table:
-    """Run a DuckDB statement over the tables of a data folder."""
+def run_sql(folder: str, statement: str, **replaced: str) -> pa.Table:
+    """Run a DuckDB statement over the tables of a data folder, some of them ``replaced`` by a query's result."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for name, query in replaced.items():
+            connection.from_arrow(pa.table(connection.sql(query))).create_view(name)
         return pa.table(connection.sql(statement))
 
 

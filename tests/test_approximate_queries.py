@@ -5,11 +5,12 @@ import math
 import numpy as np
 import pandas as pd
 
-from recfunnel.queries import catalog_sql, events, ranking, recommendations, retrieval, towers_sql
+from recfunnel.queries import catalog_sql, events, features_sql, ranking, recommendations, retrieval, towers_sql
+from recfunnel.queries.calendar import LIVE_DELIVERIES
 from recfunnel.queries.catalog_sql import CHECKED_REQUESTS
-from recfunnel.queries.inputs_sql import EVENTS, ITEM_UNITS, USER_UNITS, activity
+from recfunnel.queries.inputs_sql import EVENTS, ITEM_UNITS, REQUESTS, UPDATES, USER_UNITS, activity
 from recfunnel.schemas import RANKER_INPUTS
-from tests.brute_force import best_first, embed, tree_scores, vectors_of
+from tests.brute_force import best_first, embed, tower_output, tree_scores, vectors_of
 from tests.support import run_sql
 
 
@@ -37,9 +38,9 @@ def test_approximate_retrieval(spark, any_folder):
     assert check_lists(retrieval.ann_topk_retrieval(spark, any_folder).toPandas(), users, items, 100) >= 0.95
 
 
-def test_lower_recall_still_gives_whole_lists(spark, sample_folder):
+def test_lower_effort_still_gives_whole_lists(spark, sample_folder):
     users, items = vectors_of(sample_folder, USER_UNITS, "user_id"), vectors_of(sample_folder, ITEM_UNITS, "item_id")
-    hits = retrieval.ann_topk_retrieval(spark, sample_folder, recall=0.5).toPandas()
+    hits = retrieval.ann_topk_retrieval(spark, sample_folder, effort=0.0).toPandas()
     assert 0.5 <= check_lists(hits, users, items, 100) < 0.97
 
 
@@ -144,19 +145,45 @@ def test_fallback_keeps_retrieval_order(spark, any_folder):
     np.testing.assert_allclose(scores, np.linspace(0, 1, len(scores)), atol=0.07)
 
 
+def event_history(folder: str, cutoff: str = "2025-06-14") -> list[pd.DataFrame]:
+    """The users' and the items' ``ctr`` and ``decay``, by id."""
+    tables = {entity: run_sql(folder, f"FROM {activity(entity, cutoff)}") for entity in ("user", "item")}
+    return [table.to_pandas().set_index(f"{entity}_id") for entity, table in tables.items()]
+
+
+def valid_requests(folder: str) -> pd.DataFrame:
+    return run_sql(folder, f"FROM ({CHECKED_REQUESTS}) WHERE is_valid").to_pandas()
+
+
+def loaded_index(folder: str) -> tuple[np.ndarray, np.ndarray]:
+    return vectors_of(folder, f"({catalog_sql.LOADED_INDEX})", "item_id", "embedding")
+
+
+def lists_of(rows) -> dict[int, list[tuple]]:
+    """From one row per recommended item to each request's items and scores."""
+    answers = {}
+    for row in sorted(rows):
+        answers.setdefault(row.request_id, []).append((row.item_id, row.rank_score))
+        assert row.rec_rank == len(answers[row.request_id])
+    return answers
+
+
 def check_answers(folder: str, answers: dict[int, list[tuple[int, float]]], reuse: bool) -> None:
-    """Assert that every valid request has a whole, ordered list with exact scores, and mostly the exact items."""
-    requests = run_sql(folder, f"FROM ({CHECKED_REQUESTS}) WHERE is_valid").to_pandas()
-    assert sorted(answers) == sorted(requests.request_id)
-    item_ids, items = vectors_of(folder, f"({catalog_sql.LOADED_INDEX})", "item_id", "embedding")
-    items /= np.linalg.norm(items, axis=1, keepdims=True)
+    """``check_ranked`` for the folder's own requests, vectors and events."""
+    requests = valid_requests(folder)
     vectors = embed(folder, requests.user_id.unique())
     if reuse:
         vectors |= dict(zip(*vectors_of(folder, USER_UNITS, "user_id")))
-    by_user, by_item = (
-        run_sql(folder, f"FROM {activity(entity, '2025-06-14')}").to_pandas().set_index(f"{entity}_id")
-        for entity in ("user", "item")
-    )
+    check_ranked(folder, answers, requests, vectors, loaded_index(folder), event_history(folder))
+
+
+def check_ranked(
+    folder: str, answers: dict, requests: pd.DataFrame, vectors: dict, index: tuple, history: list
+) -> None:
+    """Assert that every request has a whole, ordered list with exact scores, and mostly the exact items."""
+    assert sorted(answers) == sorted(requests.request_id)
+    (item_ids, items), (by_user, by_item) = index, history
+    items = items / np.linalg.norm(items, axis=1, keepdims=True)
     by_item = by_item[["ctr", "decay"]].reindex(item_ids, fill_value=0.0)
     listed = shared = 0
     for user, own in requests.groupby("user_id"):
@@ -186,11 +213,47 @@ def test_table_of_requests(spark, any_folder):
 
 
 def test_stream_of_requests(spark, any_folder):
-    answers = {}
-    for row in sorted(recommendations.stream_recommend(spark, any_folder).collect()):
-        answers.setdefault(row.request_id, []).append((row.item_id, row.rank_score))
-        assert row.rec_rank == len(answers[row.request_id])
-    check_answers(any_folder, answers, reuse=True)
+    check_answers(any_folder, lists_of(recommendations.stream_recommend(spark, any_folder).collect()), reuse=True)
+
+
+def test_requests_served_from_the_online_tables(spark, any_folder):
+    online = run_sql(
+        any_folder,
+        f"""SELECT feature_view, entity_id, pow(0.5, epoch(TIMESTAMP '2025-06-14' - event_timestamp) / 86400) AS decay,
+            if(total_events_5m > 0, (total_views_5m + total_purchases_5m + total_likes_5m) / total_events_5m, 0) AS ctr
+        FROM ({features_sql.ONLINE_TABLES}) WHERE event_timestamp >= TIMESTAMP '2025-06-13'""",
+    ).to_pandas()
+    history = [online[online.feature_view == view].set_index("entity_id") for view in ("user_stats", "item_stats")]
+    everyone = "SELECT DISTINCT user_id, age, geo FROM recommend_requests LEFT JOIN user_profiles USING (user_id)"
+    inputs = run_sql(any_folder, towers_sql.ONLINE_USER_INPUTS, user_profiles=everyone).to_pylist()
+    weights = run_sql(any_folder, "FROM tower_weights").to_pandas()
+    vectors = tower_output(weights, "user", {row["user_id"]: row["tower_input"] for row in inputs})
+    vectors = {user: vector.astype(np.float32).astype(float) for user, vector in vectors.items()}
+
+    rows = recommendations.online_feature_serving_job(spark, any_folder).collect()
+    check_ranked(any_folder, lists_of(rows), valid_requests(any_folder), vectors, loaded_index(any_folder), history)
+    returned = np.array([[row[name] for name in RANKER_INPUTS] for row in rows]).reshape(-1, len(RANKER_INPUTS))
+    assert tree_scores(any_folder, returned).tolist() == [row.rank_score for row in rows]
+
+
+def test_requests_see_the_items_of_their_delivery(spark, any_folder):
+    responses = recommendations.live_index_serving_job(spark, any_folder).collect()
+    requests, history = valid_requests(any_folder), event_history(any_folder)
+    vectors = embed(any_folder, requests.user_id.unique())
+
+    def delivery(time: str) -> str:
+        return " + ".join(["1", *[f"({time} >= TIMESTAMP '{cut:%F %T}')::INT" for cut in LIVE_DELIVERIES]])
+
+    expected = run_sql(any_folder, f"SELECT request_id, user_id, {delivery('requested_at')} FROM {REQUESTS}")
+    assert sorted(row[:3] for row in responses) == sorted(tuple(row.values()) for row in expected.to_pylist())
+    for number in range(1, len(LIVE_DELIVERIES) + 2):
+        so_far = f"FROM {UPDATES} WHERE {delivery('received_at')} <= {number}"
+        embedded = f"({towers_sql.ITEM_EMBEDDINGS})"
+        index = vectors_of(any_folder, embedded, "item_id", "embedding", catalog_updates=so_far)
+        own = [row for row in responses if row.delivery == number and row.status != "rejected"]
+        assert all(row[3:5] == (len(index[0]), "ok" if len(index[0]) else "empty_index") for row in own)
+        answers = {row.request_id: [entry[::2] for entry in row.recommendations] for row in own}
+        check_ranked(any_folder, answers, requests[requests.request_id.isin(answers)], vectors, index, history)
 
 
 def test_requests_without_a_ranker(spark, any_folder):

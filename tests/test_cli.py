@@ -73,6 +73,7 @@ def test_from_training_to_answers(spark, tmp_path, run):
     run("train-towers --cutoff 2025-06-12 --epochs 1 --output {out}/model", INTERACTIONS)
     run("train-ranker --examples {ranking_examples} --cutoff 2025-06-12 --objective ndcg --output {out}/ranker")
     run("build-cells --index {out}/model/item_index")
+    run("tune-index --index {out}/model/item_index --user-vectors {out}/model/user_embeddings --recall 0.99")
     serving = (
         "--requests {recommend_requests} --profiles {user_profiles} --events {user_events} --now 2025-06-14 "
         "--towers {out}/model/towers --index {out}/model/item_index --ranker {out}/ranker --output {out}"
@@ -84,9 +85,17 @@ def test_from_training_to_answers(spark, tmp_path, run):
     assert rows_of(listed) == rows_of(answer_table(spark, str(tmp_path)).read().select(listed.columns)) != []
 
 
-def test_retraining_jobs(tmp_path, run):
+def test_retraining_jobs(spark, tmp_path, run):
     run("continue-towers --towers {tower_weights} --cutoff 2025-06-12 --epochs 1 --output {out}/towers", INTERACTIONS)
     tables = "--user-features {user_features} --item-features {item_features}"
     run("daily-refresh --now 2025-06-15T02:00+02:00 --retry-minutes 0 --output {out}", tables, INTERACTIONS)
     assert (tmp_path / "towers" / "_SUCCESS").exists()
     assert len(list(tmp_path.glob("run=20250615T000000Z/ranking/*/ranker/_SUCCESS"))) == 1
+
+    serving = "--requests {recommend_requests} --profiles {user_profiles} --now 2025-06-15"
+    (candidates,), (online,) = tmp_path.glob("run=*/candidates/commit=*"), tmp_path.glob("run=*/*/*/online_features")
+    run("answer-from-refresh --refresh {out} --events {user_events} --output {out}/first", serving)
+    models = f"--online {online} --towers {candidates}/towers --index {candidates}/item_index"
+    run("answer-online --output {out}/second", models, serving)
+    first, second = (VersionedTable(spark, f"{tmp_path}/{name}/responses").read() for name in ("first", "second"))
+    assert rows_of(first.drop("recommendations")) == rows_of(second.drop("recommendations")) != []

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from recfunnel.kernels.cells import pack_cells
+from recfunnel.operators.clustering import fit_cells
 from recfunnel.operators.retrieval_metrics import mean_share_outranked
 from recfunnel.operators.search import CellIndex, neighbor_graph
+from recfunnel.workspace import pin
 from tests.brute_force import best_first, share_outranked
 from tests.support import plan_of, rows_of
 
@@ -51,16 +53,36 @@ def test_search_over_many_small_blocks(spark, shape):
     assert len(set(found) & {(user, item) for user, _, item in expected}) >= 0.96 * len(expected)
 
 
-def test_effort_adapts_to_the_data(spark):
+def test_a_recall_curve_tells_the_effort_that_the_data_needs(spark):
     def effort(shape: str) -> float:
         index = CellIndex.build(table(spark, "item", made_up(shape, 1500, 2)), "item", K)
-        return index.recall_curve(table(spark, "user", made_up(shape, 300, 1)), "user").effort_for(0.95)
+        users = table(spark, "user", made_up(shape, 300, 1))
+        exact = pin(index.exact(users, "user"))
+        least = index.recall_curve(users, "user", exact).effort_for(0.95)
+        found = index.nearest(users, "user", effort=least).join(exact, ["user", "item"]).count()
+        assert 0.95 <= found / exact.count() < 0.99
+        return least
 
     assert effort("clustered") < 4 < effort("flat") / 2
 
 
 def test_copies_that_cannot_be_returned_are_not_scanned(spark):
-    assert CellIndex.build(table(spark, "item", made_up("copies", 1500, 2)), "item", K).sizes.sum() == 1000 + K
+    index = CellIndex.build(table(spark, "item", made_up("copies", 1500, 2)), "item", K)
+    entries, sizes = index.searched
+    assert (index.sizes.sum(), sizes.sum(), entries.count()) == (1500, 1000 + K, 1000 + K)
+
+
+def test_exact_search_scores_few_pairs_of_clustered_vectors(spark):
+    queries, entries = made_up("clustered", 300, 1), made_up("clustered", 3000, 2)
+    index, scored = CellIndex.build(table(spark, "item", entries), "item", K), spark.sparkContext.accumulator(0)
+    hits = index.exact(table(spark, "user", queries), "user", scored=scored)
+    assert rows_of(hits.drop("similarity")) == true_hits(queries, entries, K)
+    assert 300 * K <= scored.value <= 0.15 * 300 * 3000
+
+
+def test_cells_that_do_not_settle_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="after 2 passes"):
+        fit_cells(pin(table(spark, "item", made_up("flat", 1500, 2))), 1500, settled=1, max_passes=2)
 
 
 def test_every_query_has_its_own_k_and_ids_may_be_text(spark):
@@ -98,9 +120,10 @@ def test_small_cells_share_blocks_and_large_ones_are_split():
 
 def test_share_outranked_over_many_blocks(spark):
     users, items = made_up("clustered", 40, 1), made_up("copies", 300, 2)
-    pairs = [(0, item) for item in range(200)] + [(user, 3 * user + 1) for user in range(1, 45)]
+    pairs = [(0, item) for item in range(290)] + [(user, 3 * user + 1) for user in range(1, 45)]
     frame = spark.createDataFrame(pairs, "user_id bigint, item_id bigint")
-    found = mean_share_outranked(frame, table(spark, "user_id", users), table(spark, "item_id", items), block_rows=70)
+    index = replace(CellIndex.build(table(spark, "item_id", items), "item_id", 1), block_rows=70)
+    found = mean_share_outranked(frame, table(spark, "user_id", users), index)
     assert found == pytest.approx(
         share_outranked(pairs, dict(enumerate(users.astype(float))), dict(enumerate(items))), 1e-12
     )
