@@ -19,15 +19,18 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_STATE_NAME = re.compile(r"(?<![\w-])(?:(?:has|with|no|is|tag|category)-[\w-]+|\w++-(?:open|closed))")
+_FRAME_HEADING = re.compile(r"comment|kommentar|comentario|repl(?:y|ies)|responses|related|advertis", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?=\s*(?:=|$|[\w-]+=))|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
 _NOTICE = re.compile(r"©|cookie|rights reserved|subscribe|newsletter|sign up|log in|advertis|sponsor|privacy|repl[iy]")
 
-# The elements of HTML that start a new block, those among them that have no content, and those that frame a page.
+# The elements of HTML that frame a page, that start a new block, that mostly hold other blocks, and that hold nothing.
 FRAME_TAGS = frozenset("nav header footer aside form dialog menu button select label address".split())
 BLOCK_TAGS = FRAME_TAGS | frozenset(
     "html body main article section div center p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption details summary "
     "ul ol li dl dt dd table caption tr td th fieldset legend option hr".split()
 )
+CONTAINER_TAGS = frozenset("body main article section div td".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # The open elements that a start tag closes. Any block closes an open paragraph.
@@ -60,6 +63,7 @@ class Element:
     parent: "Element | None"
     names: tuple[str, ...] = ()
     hidden: bool = False
+    first_block: int = 0
     has_headline: bool = False
     chars: int = 0
     prose: float = 0
@@ -105,20 +109,25 @@ def leaf_blocks(html: str) -> tuple[list[Block], list[Element]]:
         tag = tag.lower()
         if tag == "a":
             link_owner = None if closing or "href" not in attributes.lower() else current
-        hidden = bool(attributes) and tag not in VOID_TAGS and bool(_HIDDEN.search(attributes))
+        described = bool(attributes) and tag not in VOID_TAGS
+        hidden, names = described and bool(_HIDDEN.search(attributes)), _names(attributes) if described else ()
+        # An inline element counts as a block if it stands between blocks and has the name of a frame.
+        is_block = tag in BLOCK_TAGS or (
+            not FRAME_NAMES.isdisjoint(names) and current.tag in CONTAINER_TAGS and not "".join(parts[-3:]).strip()
+        )
         if tag == "br":
             parts.append(" ")
-        elif tag in BLOCK_TAGS or hidden or open_tags.get(tag):
-            if parts and tag in BLOCK_TAGS:
+        elif is_block or hidden or open_tags.get(tag):
+            if parts and (is_block or not (hidden or current.hidden)):
                 end_block()
             if closing:
                 while open_tags[tag] and close() != tag:
                     pass
                 continue
-            while tag in BLOCK_TAGS and current.tag in IMPLIED_ENDS.get(tag, ("p",)):
+            while is_block and current.tag in IMPLIED_ENDS.get(tag, ("p",)):
                 close()
             if tag not in VOID_TAGS and not attributes.endswith("/"):
-                current = Element(tag, current, _names(attributes), hidden or current.hidden, tag in ("h1", "main"))
+                current = Element(tag, current, names, hidden or current.hidden, len(blocks))
                 elements.append(current)
                 open_tags[tag] += 1
     parts.append("" if current.hidden else unescape(html[done:]))
@@ -148,13 +157,23 @@ def block_features(blocks: list[Block], elements: list[Element]) -> list[list[st
 
 
 def _names(attributes: str) -> tuple[str, ...]:
-    return tuple(map(str.lower, _NAME_PARTS.findall(" ".join(_NAMING.findall(attributes))))) if attributes else ()
+    """The words of an element's class, id and role, without names like ``has-sidebar`` that only tell a state."""
+    if not (values := _NAMING.findall(attributes)):
+        return ()
+    return tuple(map(str.lower, _NAME_PARTS.findall(_STATE_NAME.sub("", " ".join(values)))))
 
 
 def _mark_elements(blocks: list[Block], elements: list[Element]) -> None:
     """Give every element the marks of its ancestors' tags and names, and ``core`` below the one with most prose."""
-    for block in blocks:
-        block.element.chars += len(block.text)
+    for number, block in enumerate(blocks):
+        element = block.element
+        element.chars += len(block.text)
+        opens_parent = element.tag in ("h2", "h3", "h4") and element.parent.first_block == number
+        if opens_parent and len(block.text) < 24 and _FRAME_HEADING.search(block.text):
+            element.parent.names += ("related",)
+    headlines = [element for element in elements if element.tag in ("h1", "main")]
+    for element in headlines or [element for element in elements if element.tag in ("article", "h2")][:1]:
+        element.has_headline = True
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.has_headline |= element.has_headline
@@ -175,10 +194,12 @@ def _mark_elements(blocks: list[Block], elements: list[Element]) -> None:
 
 
 def _own_marks(element: Element, page_chars: int) -> list[str]:
-    """A frame name doesn't count on a wrapper of the whole story, nor on the heading of an article."""
-    is_frame = element.tag in FRAME_TAGS or not FRAME_NAMES.isdisjoint(element.names)
-    if is_frame and element.has_headline and (2 * element.chars > page_chars or "in article" in element.parent.marks):
-        return ["wrapped"]
+    """A frame's tag or name doesn't count on a wrapper of the whole story, nor on an article or its heading."""
+    named_frame = not FRAME_NAMES.isdisjoint(element.names) and element.tag not in ("html", "body")
+    is_frame = named_frame or element.tag in FRAME_TAGS
+    in_article = element.tag == "article" or "in article" in element.parent.marks
+    if is_frame and element.has_headline and (2 * element.chars > page_chars or in_article):
+        return ["content", "in article"] if in_article else ["wrapped"]
     if is_frame:
         return ["frame", f"in {element.tag}"]
     if element.tag in ("article", "main") or not CONTENT_NAMES.isdisjoint(element.names):

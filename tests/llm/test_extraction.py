@@ -27,6 +27,9 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}</tr><tr><td>&copy; The Paper. All rights reserved.</table>",
     "one form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><label>Search</label><button>Go</button></form>",
     "flat": f"<body><nav>{LINKS}</nav>{STORY}<footer>{REMARK}</footer></body>",
+    "state classes": f'<div class="with-sidebar"><article class="tag-social comments-open">{STORY}</article></div>',
+    "inline advert": f'<article>{STORY} <ins class="adsbygoogle">Buy <b>our</b> boats today.</ins></article>',
+    "long opaque comments": f"<div><div>{STORY}</div><div><h3>Comments</h3>{f'<div>{REMARK}</div>' * 30}</div></div>",
     "fragment": STORY,
 }
 
