@@ -1,17 +1,17 @@
-"""Token ids for a batch of texts, asking the tokenizer about each distinct word only once."""
+"""Token ids for a batch of texts, without asking the tokenizer about a frequent word twice."""
 
 import json
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from recfunnel.llm.kernels import text
 
-# The memory holds at most this many words of at most this many bytes.
-REMEMBERED_WORDS = 340_000
-REMEMBERED_BYTES = 32
+# The first words met, which include the frequent ones, are remembered with their ids up to this size.
+MEMORY_BYTES = 16 << 20
 
 # The tokenizer needs about a kilobyte per word while it works.
 WORDS_PER_CALL = 4096
@@ -40,7 +40,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _keeps_words_apart(json.loads(definition))
-        self.memory: dict[bytes, bytes] = {}
+        self.words = self.ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
@@ -54,25 +54,24 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = text.cut_bytes(data, cuts).dictionary_encode()
         ids, id_offsets = text.utf8_bytes(self._ids_of(words.dictionary).take(words.indices))
+        pa.default_memory_pool().release_unused()
         return ids.view("<u4"), id_offsets[np.searchsorted(cuts, offsets)] // 4
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self.memory.get, words)), pa.large_binary())
-        is_new = known.is_null().to_numpy(zero_copy_only=False)
-        new = words[is_new]
-        learned = [self._learn(new[first : first + WORDS_PER_CALL]) for first in range(0, len(new), WORDS_PER_CALL)]
-        places = np.where(is_new, len(words) + np.cumsum(is_new) - 1, np.arange(len(words)))
-        return pa.concat_arrays([known, *learned]).take(places)
+        met = pc.index_in(self.words, distinct)
+        known = met.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        new = distinct.take(unknown)
+        asked = [self._ask(new[first : first + WORDS_PER_CALL]) for first in range(0, len(new), WORDS_PER_CALL)]
+        ids = pa.concat_arrays([self.ids.filter(met.is_valid()), *asked])
+        if sum(part.nbytes for part in (self.words, new, self.ids, *asked)) <= MEMORY_BYTES:
+            self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, *asked])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
 
-    def _learn(self, words: np.ndarray) -> pa.Array:
-        decoded = [word.decode(errors="replace") for word in words]
+    def _ask(self, words: pa.Array) -> pa.Array:
+        decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         encoding = self.tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = text.cut_bytes(np.array(encoding.ids, "<u4"), np.searchsorted(encoding.word_ids, range(len(words) + 1)))
-        room = REMEMBERED_WORDS - len(self.memory)
-        entries = zip(words[:room], ids[:room].to_numpy(zero_copy_only=False))
-        self.memory.update(entry for entry in entries if len(entry[0]) <= REMEMBERED_BYTES)
-        return ids
+        return text.cut_bytes(np.array(encoding.ids, "<u4"), np.searchsorted(encoding.word_ids, range(len(words) + 1)))
 
 
 def _keeps_words_apart(definition: dict) -> bool:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recfunnel.kernels.arrays import whole_runs
-from recfunnel.llm.corpus import or_empty
+from recfunnel.llm.corpus import or_empty, use_small_batches
 from recfunnel.llm.kernels.tokens import Encoder
 from recfunnel.workspace import task_count
 
@@ -60,7 +60,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold a token")
-    spark = docs.sparkSession
+    use_small_batches(spark := docs.sparkSession)
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     total = texts.agg(F.sum(F.octet_length("text") + DOCUMENT_BYTES)).first()[0] or 1
     pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), math.ceil(total / pool_bytes)))

@@ -32,7 +32,8 @@ class PiiTagger:
         """
         usable = examples.where(F.isnotnull("text")).select("text", F.array_compact("spans").alias("spans"))
         rows = fixed_sample(usable, ["text", "spans"], max_examples).collect() or [("", None)]
-        given = [(number, Span(*span)) for number, row in enumerate(rows) for span in row[1] or ()]
+        listed = [(number, span) for number, row in enumerate(rows) for span in row[1] or ()]
+        given = [(number, Span(span["kind"], span["start"], span["end"])) for number, span in listed]
         truth = [(number, span) for number, span in given if None not in span]
         kinds = sorted({span.kind for _, span in truth})
 

@@ -7,7 +7,10 @@ import re
 from random import Random
 from string import ascii_letters, ascii_uppercase, digits
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from recfunnel.llm import filler
 from recfunnel.llm.kernels.word_shapes import CUES
@@ -122,10 +125,11 @@ def pii_examples(spark: SparkSession, per_layout: int = 16, seed: int = 0) -> Da
     """``text`` and ``spans`` of some passages for each layout, set at different places of a sentence."""
     random = Random(seed)
     rows = [_example(random, kind, layout) for kind, group in LAYOUTS.items() for layout in group * per_layout]
-    return spark.createDataFrame(rows, f"text string, spans {SPANS}")
+    schema = to_arrow_schema(StructType.fromDDL(f"text string, spans {SPANS}"))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
-def _example(random: Random, kind: str, layout: str) -> tuple[str, list[tuple[str, int, int]]]:
+def _example(random: Random, kind: str, layout: str) -> dict:
     before = random.choice(["", *[filler.words(random, 1, 4) + gap for gap in (" ", " ", " a ", ", ", ". ", ".\n")]])
     ending, opening = filler.words(random, 1, 4).lower() + ".", filler.words(random, 1, 3) + "."
     after = random.choice(["", ".", f" {ending}", f" {ending}", f", {ending}", f". {opening}", f"\n{opening}"])
@@ -134,7 +138,7 @@ def _example(random: Random, kind: str, layout: str) -> tuple[str, list[tuple[st
     text = before + re.sub(r"[#^]|\{\w+\}", lambda slot: _fill(random, slot[0].strip("{}")), layout) + after
     marked = enumerate(re.finditer("«.*?»", text))
     spans = [(kind, match.start() - 2 * earlier, match.end() - 2 * earlier - 2) for earlier, match in marked]
-    return text.replace("«", "").replace("»", ""), spans
+    return {"text": re.sub("[«»]", "", text), "spans": spans}
 
 
 def _fill(random: Random, slot: str) -> str:

@@ -20,9 +20,9 @@ PARTS = ["a", "The", "'s", "'", "7", " ", "  ", "\n", "\n\n", "\t", "\r", ".", "
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-@pytest.mark.parametrize("memory", [5, 100_000])
+@pytest.mark.parametrize("memory", [100, 1 << 20])
 def test_ids_are_those_of_the_tokenizer(monkeypatch, name, memory):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", memory)
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", memory)
     definition, random = Path(os.environ["TOKENIZER_DIR"], name).read_text(), Random(0)
     encoder, plain = tokens.Encoder(definition), Tokenizer.from_str(definition)
     texts = ["".join(random.choices([*PARTS, "<|endoftext|>"], k=random.randrange(20))) for _ in range(3000)]
@@ -30,7 +30,7 @@ def test_ids_are_those_of_the_tokenizer(monkeypatch, name, memory):
         ids, offsets = encoder.encode(pa.array(batch))
         expected = [plain.encode(text, add_special_tokens=False).ids for text in batch]
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
-    assert len(encoder.memory) <= memory
+    assert encoder.words.nbytes + encoder.ids.nbytes <= memory
 
 
 def test_documents_go_to_the_cheapest_sequence_with_room():
