@@ -19,7 +19,7 @@ from recfunnel.workspace import pin, task_count
 IN_WORD = text.byte_table({b" \t\n\v\f\r": 0}, default=1)
 
 # A task sorts about this many postings at a time.
-BUCKET_POSTINGS = 1 << 19
+BUCKET_POSTINGS = 1 << 20
 
 # At most this many of the longest lists are split over all buckets. It takes 24 bytes to announce one.
 MAX_SPLIT_LISTS = 1 << 19
@@ -135,7 +135,7 @@ def _shared_lists(texts: DataFrame, width: int, buckets: int, split: np.ndarray)
         return _invert(*postings, announced.value)
 
     dealt = texts.select("doc_id", "text").mapInArrow(deal_postings, "bucket long, shingles binary, docs binary")
-    lists = dealt.groupBy("bucket").applyInArrow(invert, _LISTS)
+    lists = dealt.groupBy("bucket").applyInArrow(invert, _LISTS).repartition("doc_id")
     return lists.groupBy("doc_id", "list_id", "length", "anchor").agg(F.sum("weight").alias("weight"))
 
 
