@@ -72,11 +72,14 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links reach.
 
-        First every block is searched on its own, each document being in two of them. That connects the bulk of a large
-        group of near copies in linear time. Only the documents left outside the bulk then meet all other blocks.
+        First every block is searched on its own. Each document is in two of them, and the anchor's most typical one
+        in all. That connects the bulk of a large group of near copies in linear time. Only the documents left outside
+        the bulk then meet all other blocks.
         """
-        tiles = F.array(*[F.xxhash64("anchor", _block(F.col("blocks"), deal)) for deal in (1, 2)])
-        dealt = self.visits.select("doc_id", F.explode(F.array_distinct(tiles)).alias("tile"))
+        blocks = F.col("blocks")
+        drawn = F.array_distinct(F.array(_block(blocks, 1), _block(blocks, 2)))
+        joined = F.when(F.col("doc_id") == F.col("typical"), F.sequence(F.lit(0), blocks - 1)).otherwise(drawn)
+        dealt = self.visits.withColumn("block", F.explode(joined)).withColumn("tile", F.xxhash64("anchor", "block"))
         found = connected_components(self._search(dealt.withColumn("component_id", F.col("doc_id")), spanning_links))
 
         crowded = self.visits.where(F.col("blocks") > 1)
@@ -139,6 +142,7 @@ def _profiles(index: ShingleIndex, percent: int) -> DataFrame:
     """The lists of every document that shares enough of them, and the anchors at which a partner can first be met.
 
     ``reach`` is the weight of a list and all longer ones: the most that a partner first met there can share.
+    ``oddness`` orders documents by the shingles that only they have, and then by how rare their rarest other one is.
     """
     sizes = index.members.select("doc_id", F.col("n_shingles").alias("size"))
     longer = Window.partitionBy("doc_id").orderBy(F.desc("length"), "list_id")
@@ -148,22 +152,29 @@ def _profiles(index: ShingleIndex, percent: int) -> DataFrame:
     profiles = lists.groupBy("doc_id", "size").agg(
         F.collect_list(F.struct("list_id", "weight")).alias("lists"),
         F.collect_list(F.when(enough, F.struct("anchor", "reach"))).alias("anchors"),
+        F.struct(F.col("size") - F.sum("weight"), -F.min("length"), "doc_id").alias("oddness"),
     )
     columns = {"list_ids": F.col("lists.list_id"), "weights": F.col("lists.weight")}
     return profiles.where(F.size("anchors") > 0).withColumns(columns).drop("lists")
 
 
 def _visits(profiles: DataFrame, percent: int, block_load: int) -> DataFrame:
-    """A row per anchor and document that can have a partner there, with its ``load`` and the anchor's ``blocks``."""
+    """A row per anchor and document that can have a partner there.
+
+    It has the document's ``load``, and the anchor's number of ``blocks`` and most ``typical`` document.
+    """
     load = (F.size("list_ids") + DOCUMENT_LOAD).alias("load")
-    visits = profiles.select("doc_id", "size", load, F.inline("anchors"))
-    visits = visits.groupBy("anchor", "doc_id", "size", "load").agg(F.max("reach").alias("reach"))
+    visits = profiles.select("doc_id", "size", "oddness", load, F.inline("anchors"))
+    visits = visits.groupBy("anchor", "doc_id", "size", "oddness", "load").agg(F.max("reach").alias("reach"))
     smallest = visits.groupBy("anchor").agg(F.min("size").alias("smallest"))
     hopeful = (100 + percent) * F.col("reach") >= percent * (F.col("size") + F.col("smallest"))
-    visits = pin(lookup(visits, smallest, "anchor", "inner", where=hopeful).select("anchor", "doc_id", "load"))
-    crowds = visits.groupBy("anchor").agg(F.count("*").alias("docs"), F.sum("load").alias("total"))
-    crowds = crowds.where(F.col("docs") > 1).select("anchor", F.ceil(F.col("total") / block_load).alias("blocks"))
-    return lookup(visits, crowds, "anchor", "inner")
+    visits = pin(lookup(visits, smallest, "anchor", "inner", where=hopeful).drop("size", "reach", "smallest"))
+    crowds = visits.groupBy("anchor").agg(
+        F.count("*").alias("docs"),
+        F.ceil(F.sum("load") / block_load).alias("blocks"),
+        F.min("oddness")["doc_id"].alias("typical"),
+    )
+    return lookup(visits, crowds.where(F.col("docs") > 1), "anchor", "inner").drop("oddness", "docs")
 
 
 def _with_bulk(visits: DataFrame, components: DataFrame) -> DataFrame:
