@@ -114,12 +114,15 @@ class LanguageModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows, with all their columns, whose language is neither ``und`` nor ambiguous. A null ``lang`` is filled."""
+def keep_identified(docs: DataFrame, model: LanguageModel, sure: float = 0.999) -> DataFrame:
+    """The rows, with all their columns, whose language is neither ``und`` nor ambiguous.
+
+    The identified language fills a null ``lang``, and replaces any other if its score is at least ``sure``.
+    """
     guessed = docs.select(F.struct("*").alias("row"), model.predict("text").alias("guess"))
     kept = guessed.where((F.col("guess.lang") != UNDETERMINED) & ~F.col("guess.ambiguous"))
-    filled = F.col("row").withField("lang", F.coalesce("row.lang", "guess.lang"))
-    return kept.select(filled.alias("row")).select("row.*")
+    lang = F.coalesce(F.when(F.col("guess.score") < sure, F.col("row.lang")), "guess.lang")
+    return kept.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
 
 
 def _sample_per_language(labelled: DataFrame, limit: int, max_languages: int) -> DataFrame:

@@ -50,7 +50,7 @@ def test_rare_languages_are_learned_beside_a_dominant_one(spark, languages):
 def test_undetermined_and_ambiguous_texts_are_rejected(spark):
     training = [(1, "aaa aa", "a"), (2, "bbb bb", "b"), (3, "ccc", None), (4, None, "c")]
     model = LanguageModel.fit(documents(spark, training))
-    rows = [(0, None), (1, ""), (2, "12 🙂!"), (3, "z"), (4, "aa " * 200_000), (5, "B", "x"), (5, "B", "x"), (None, "a")]
+    rows = [(0, None), (1, ""), (2, "12 🙂!"), (3, "z"), (4, "aa " * 200_000, "b"), *[(5, "B", "x")] * 2, (None, "a")]
     docs = with_clashes(documents(spark, rows))
     found = predictions(docs.where("doc_id < 4"), model)
     assert found == [*[("und", 0, None, False)] * 3, ("a", pytest.approx(0.5), "b", True)]
