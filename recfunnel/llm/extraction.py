@@ -38,8 +38,8 @@ class MainTextModel:
         on_pages = Counter(name for page in features for name in {name for block in page for name in block})
         repeated = sorted(name for name, count in on_pages.items() if count >= min(3, len(features)))
         numbers = {name: number for number, name in enumerate(repeated, 1)}
-        chains = _chains(features, numbers)
-        return cls(numbers, ChainCrf.fit(chains, np.array(labels, np.int64), (len(numbers) + 1, 2), penalty))
+        chains, shape = _chains(features, numbers), (len(numbers) + 1, 2)
+        return cls(numbers, ChainCrf.fit(chains, np.array(labels, np.int64), shape, penalty, steps=120))
 
     def main_text(self, html: Column | str) -> Column:
         """``extract`` for a column. Null gives the empty text."""

@@ -139,17 +139,22 @@ def block_features(blocks: list[Block], elements: list[Element]) -> list[list[st
     """The names of each block's features. Those of its text are named after the zone of the page that it is in."""
     _mark_elements(blocks, elements)
     features, seen_core = [], False
-    for block in blocks:
+    marked_page = any(element.marks >= {"core", "content"} for element in elements)
+    zones = [next((zone for zone in ("frame", "core") if zone in block.element.marks), "rest") for block in blocks]
+    kinds = [f"{zone} h1" if block.element.tag == "h1" else zone for block, zone in zip(blocks, zones)]
+    for block, previous, zone, following in zip(blocks, ["edge", *kinds], zones, [*kinds[1:], "edge"]):
         text, element = block.text, block.element
-        seen_core |= "core" in element.marks
-        zone = "frame" if "frame" in element.marks else "core" if "core" in element.marks else "rest"
+        seen_core |= zone == "core"
         traits = [
             element.tag,
             f"length {min(len(text).bit_length(), 10)}",
             f"links {round(3 * block.link_share)}",
             f"sentence {text[-1] in '.!?'}",
             f"notice {len(text) < 256 and bool(_NOTICE.search(text.lower()))}",
-            f"after core {seen_core} in content {'content' in element.marks}",
+            f"after core {seen_core}",
+            f"after {previous}",
+            f"before {following} as headline {element.tag == 'h1'}",
+            f"in content {'content' in element.marks} of a marked page {marked_page}",
         ]
         names = [f"named {name}" for name in element.names]
         features.append([zone, *sorted(element.marks), *names, *[f"{zone} {trait}" for trait in traits]])
@@ -182,7 +187,8 @@ def _mark_elements(blocks: list[Block], elements: list[Element]) -> None:
 
     for block in blocks:
         if "frame" not in block.element.marks:
-            weight = len(block.text) * (1 - block.link_share) * (4 if "content" in block.element.marks else 1)
+            hints = len(block.element.marks & {"content", "in article"})
+            weight = len(block.text) * (1 - block.link_share) * 5**hints
             holder = block.element.parent or block.element
             holder.prose += weight
             (holder.parent or holder).prose += weight / 2

@@ -6,6 +6,7 @@ teach the model its sites.
 
 from random import Random
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from recfunnel.llm import filler
@@ -24,17 +25,22 @@ PARTS = {
     "article": ("article", ["content", "post", "entry-content", "story"]),
 }
 
+# How a site that marks nothing wraps its parts.
+UNMARKED = {"bare": "<div>{}</div>", "cells": "<table><tr><td>{}</td></tr></table>"}
 
-def page_examples(spark: SparkSession, pages: int = 600, seed: int = 0) -> DataFrame:
+
+def page_examples(spark: SparkSession, pages: int = 1000, seed: int = 0) -> DataFrame:
     """``html`` and its main ``text`` for a number of pages."""
     random = Random(seed)
-    return spark.createDataFrame([_Page(random).build() for _ in range(pages)], "html string, text string")
+    built = [_Page(random).build() for _ in range(pages)]
+    return spark.createDataFrame(pa.table(list(zip(*built)), ["html", "text"]))
 
 
 class _Page:
     def __init__(self, random: Random):
         self.random, self.kept = random, []
-        self.style = random.choice(["tags", "tags", "classes", "classes", "bare"])
+        self.style = random.choice(["tags", "tags", "classes", "classes", "bare", "cells"])
+        self.marks_only_article, self.in_article = self.style not in UNMARKED and random.random() < 0.2, False
 
     def build(self) -> tuple[str, str]:
         """The page and its main text."""
@@ -45,6 +51,8 @@ class _Page:
             story = f"<main>{story}</main>"
         middle = "".join(self.random.sample([story, self._some(0.6, self._sidebar)], 2))
         body = top + middle + self._some(0.3, self._form) + self._some(0.9, self._footer)
+        if self.style == "cells":
+            body = body.replace("</table><table>", "")
         if self.random.random() < 0.3:
             body = f'<div class="{self.random.choice(["wrap", "page", "site-content"])}">{body}</div>'
         return f"<html><head><title>{self._words(2, 6)}</title></head><body>{body}</body></html>", self._text()
@@ -69,8 +77,10 @@ class _Page:
 
     def _part(self, name: str, inner: str) -> str:
         tag, classes = PARTS[name]
-        if self.style == "bare" and name not in ("advert", "comments"):
-            return f"<div>{inner}</div>"
+        if self.style in UNMARKED and name not in ("advert", "comments"):
+            return UNMARKED[self.style].format(inner)
+        if self.marks_only_article and name != "article" and not self.in_article:
+            return UNMARKED["bare"].format(inner)
         if self.style == "tags" and tag not in ("div", "section"):
             return f"<{tag}>{inner}</{tag}>"
         return f'<div class="{self.random.choice(classes)}">{inner}</div>'
@@ -80,6 +90,7 @@ class _Page:
         return f"<{tag}>{shown or text}</{tag}>"
 
     def _article(self) -> str:
+        self.in_article = True
         headline = self._some(0.9, lambda: self._keep("h1", self._words(1, 10) + self.random.choice(["", "."])))
         if self.style == "tags" and self.random.random() < 0.2:
             headline = f"<header>{headline}</header>"
@@ -87,7 +98,10 @@ class _Page:
         body = self._several(1, self.random.choice([2, 6, 14]), lambda: self._article_block(tag))
         if self.random.random() < 0.3:
             body = f"<div>{body}</div>"
-        extras = self._some(0 if self.style == "bare" else 0.15, self._footer, self._sidebar, self._comments)
+        extras = self._some(0 if self.style in UNMARKED else 0.15, self._footer, self._sidebar, self._comments)
+        self.in_article = False
+        if self.random.random() < 0.2 and "<header>" not in headline and self.style != "cells":
+            return headline + self._part("article", body + extras)
         return self._part("article", headline + body + extras)
 
     def _article_block(self, tag: str) -> str:
@@ -116,7 +130,7 @@ class _Page:
 
     def _header(self) -> str:
         tag = self.random.choice(["h1", "div", "div"])
-        motto = self._some(0.5, lambda: f"<p>{self._words(3, 8)}</p>", self._menu)
+        motto = self._some(0.5, lambda: self.random.choice(["{}", "<p>{}</p>"]).format(self._prose(1)), self._menu)
         return self._part("header", f"<{tag}>{self.random.choice([self._link(2), self._words(1, 2)])}</{tag}>{motto}")
 
     def _footer(self) -> str:
