@@ -19,8 +19,8 @@ from recfunnel.llm.queries import END_OF_DOCUMENT, tokenizer_file, with_checksum
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop those that can't be given one.
 
-    These are null texts, texts without a letter, and ambiguous ones; with no label at all, everything. A missing
-    ``lang`` is filled in. Repeated rows and rows without an id are judged like any other.
+    These are null texts, texts without a letter, and ambiguous ones; with no label at all, everything. A missing or
+    clearly wrong ``lang`` is set right. Repeated rows and rows without an id are judged like any other.
     """
     return keep_identified(spread(docs), LanguageModel.fit(docs))
 
