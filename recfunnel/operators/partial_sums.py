@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 Matrices = dict[str, np.ndarray]
 Shapes = Mapping[str, tuple[int, int]]
 
-PACKED = "name string, rows binary, values binary"
+PACKED = StructType().add("name", StringType()).add("rows", BinaryType()).add("values", BinaryType())
 
 # Partial sums are merged on executors, this many at a time, until what is left is no larger than this.
 FAN_IN = 16

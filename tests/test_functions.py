@@ -15,7 +15,8 @@ def evaluate(spark, *columns):
 
 
 def test_buckets_are_fixed(spark):
-    assert evaluate(spark, id_bucket("user", F.lit(42), 10_000), id_bucket("item", F.lit("1"), 50_000)) == (4810, 23112)
+    items = [id_bucket("item", F.lit(item), 50_000) for item in (1, "item_1")]
+    assert evaluate(spark, id_bucket("user", F.lit(42), 10_000), *items) == (4810, 23112, 23112)
 
 
 def test_vector_arithmetic(spark):
