@@ -25,7 +25,7 @@ BUCKET_POSTINGS = 1 << 20
 MAX_SPLIT_LISTS = 1 << 19
 
 _SURVEY = "doc_id long, text_hash long, digest binary, shingle long, count long"
-_LISTS = "doc_id long, list_id long, length long, anchor long, weight long"
+_LISTS = "list_id long, length long, anchor long, weight long, members array<long>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,8 +135,9 @@ def _shared_lists(texts: DataFrame, width: int, buckets: int, split: np.ndarray)
         return _invert(*postings, announced.value)
 
     dealt = texts.select("doc_id", "text").mapInArrow(deal_postings, "bucket long, shingles binary, docs binary")
-    lists = dealt.groupBy("bucket").applyInArrow(invert, _LISTS).repartition("doc_id")
-    return lists.groupBy("doc_id", "list_id", "length", "anchor").agg(F.sum("weight").alias("weight"))
+    lists = dealt.groupBy("bucket").applyInArrow(invert, _LISTS)
+    merged = lists.groupBy("list_id", "length", "anchor", "members").agg(F.sum("weight").alias("weight"))
+    return merged.withColumn("doc_id", F.explode("members")).drop("members")
 
 
 def _invert(shingles: np.ndarray, docs: np.ndarray, split: np.ndarray) -> pa.Table:
@@ -156,6 +157,6 @@ def _invert(shingles: np.ndarray, docs: np.ndarray, split: np.ndarray) -> pa.Tab
     partial, places = text.places_in(split[0], shingles[starts])
     facts[:, partial] = split[:, places]
     _, kept, weights = np.unique(facts[0], return_index=True, return_counts=True)
-    columns = [values.repeat(present[kept]) for values in (*facts[:, kept], weights)]
-    members = docs[text.ranges(starts[kept], present[kept])]
-    return pa.table([members, *columns], ["doc_id", "list_id", "length", "anchor", "weight"])
+    offsets = np.cumsum([0, *present[kept]], dtype=np.int32)
+    members = pa.ListArray.from_arrays(offsets, docs[text.ranges(starts[kept], present[kept])])
+    return pa.table([*facts[:, kept], weights, members], ["list_id", "length", "anchor", "weight", "members"])
