@@ -57,7 +57,7 @@ class Tree:
 
 def grow_tree(
     tree_no: int,
-    histograms: Callable[[Tree], np.ndarray],
+    histograms: Callable[[Tree, Sequence[int]], np.ndarray],
     max_depth: int,
     learning_rate: float,
     l2: float,
@@ -65,18 +65,26 @@ def grow_tree(
 ) -> list[Node]:
     """Grow a tree over bin numbers level by level, by second-order gain (Chen and Guestrin, 2016).
 
-    ``histograms`` gives, for every leaf of the tree so far, the sums of gradients and of hessians by input and bin.
+    ``histograms`` gives, for some leaves of the tree so far, the sums of gradients and of hessians by input and bin.
+    It is asked only for the lighter child of a split, as the other one has the rest of their parent's sums.
     """
-    nodes, level = [Node(tree_no, 0)], range(1)
+    nodes, lighter, siblings = [Node(tree_no, 0)], [0], {}
     for _ in range(max_depth):
-        sums = histograms(Tree(nodes)) if level else None
-        for node_no in level:
-            if split := _best_split(sums[node_no], l2, min_child_weight):
-                nodes[node_no] = Node(tree_no, node_no, *split, len(nodes), len(nodes) + 1)
-                for gradients, hessians in np.split(sums[node_no, :, split[0]], [split[1]], axis=1):
-                    value = float(-learning_rate * gradients.sum() / (hessians.sum() + l2))
-                    nodes.append(Node(tree_no, len(nodes), leaf_value=value))
-        level = range(level.stop, len(nodes))
+        if not lighter:
+            break
+        level = dict(zip(lighter, histograms(Tree(nodes), lighter)))
+        level |= {heavy: parent_sums - level[light] for light, (heavy, parent_sums) in siblings.items()}
+        siblings = {}
+        for node_no, sums in sorted(level.items()):
+            if split := _best_split(sums, l2, min_child_weight):
+                children = len(nodes), len(nodes) + 1
+                nodes[node_no] = Node(tree_no, node_no, *split, *children)
+                gradients, hessians = np.add.reduceat(sums[:, split[0]], [0, split[1]], axis=1)
+                values = -learning_rate * gradients / (hessians + l2)
+                nodes += [Node(tree_no, child, leaf_value=float(value)) for child, value in zip(children, values)]
+                light, heavy = children if hessians[0] <= hessians[1] else children[::-1]
+                siblings[light] = heavy, sums
+        lighter = list(siblings)
     return nodes
 
 

@@ -9,7 +9,7 @@ from recfunnel.functions.hashing import stable_fraction
 from recfunnel.kernels.arrays import whole_runs
 from recfunnel.kernels.pairwise import Lists, PairLoss
 from recfunnel.kernels.towers import contrastive_loss, forward
-from recfunnel.kernels.trees import Node
+from recfunnel.kernels.trees import Node, Tree, grow_tree
 from recfunnel.operators.partial_sums import sum_over_partitions
 from recfunnel.operators.ranker import Ranker
 from recfunnel.operators.ranker_gradients import split_query_gradients, whole_query_gradients
@@ -167,6 +167,21 @@ def test_the_objectives_differ_and_splitting_a_hot_query_changes_neither(spark):
         np.testing.assert_allclose(split, whole, atol=1e-9)
 
 
+def test_a_tree_is_grown_from_the_sums_of_half_its_nodes():
+    random, asked = np.random.default_rng(0), []
+    binned, pulls = random.integers(16, size=(4000, 4)), np.array([random.normal(size=4000), np.ones(4000)])
+
+    def histograms(tree, leaves):
+        inside = [tree.leaves(binned) == leaf for leaf in leaves]
+        asked.append(np.sum(inside))
+        return np.array([[[np.bincount(bins, side * own) for bins in binned.T] for side in pulls] for own in inside])
+
+    tree = Tree(grow_tree(0, histograms, max_depth=5, learning_rate=1, l2=1, min_child_weight=1))
+    gradients, hessians = (np.bincount(tree.leaves(binned), side) for side in pulls)
+    np.testing.assert_allclose(tree.values, -gradients / (hessians + 1), atol=1e-9)
+    assert tree.depth == len(asked) == 5 and max(asked[1:]) <= 2000
+
+
 def test_one_split_on_worked_values(spark):
     rows = spark.createDataFrame(
         [(1, 1, 0.1, 0), (1, 2, 0.9, 1)], ["query_id", "retrieval_rank", "similarity", "relevance"]
