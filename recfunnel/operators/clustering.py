@@ -5,6 +5,7 @@ Each pass assigns vectors where they lie, by matrix products, and only one sum p
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recfunnel.functions.hashing import stable_fraction
 from recfunnel.functions.literals import integer_array
-from recfunnel.kernels.arrays import sum_by_row, to_lists, to_matrix, unit_rows
+from recfunnel.kernels.arrays import sum_by_row, to_lists, to_matrix, unit_rows, with_columns
 from recfunnel.kernels.cells import nearest_centre
 from recfunnel.operators.partial_sums import Matrices, sum_over_partitions
 
@@ -92,19 +93,34 @@ def _seeds(vectors: DataFrame, rows: int, max_cells: int) -> np.ndarray:
     better its chance. Races and luck come from a vector's hash, so copies count once and every run picks the same.
     """
     count, seeds = min(math.ceil(math.sqrt(rows)), max_cells), []
-    runners = vectors.withColumn("squared_distance", F.lit(1.0))
     for left in range(SEEDING_PASSES, 0, -1):
         if len(seeds) == count:
             break
         race = F.pmod(F.hash("embedding", F.lit(left)), math.ceil((count - len(seeds)) / left))
-        time = -F.log1p(-stable_fraction("embedding", F.lit(left))) / F.col("squared_distance") ** 3
-        winners = runners.where("squared_distance > 1e-9").groupBy(race.alias("race"))
-        winners = winners.agg(F.min_by("embedding", time).alias("embedding")).toArrow().sort_by("race")
-        seeds.extend(unit_rows(to_matrix(winners["embedding"])))
-        runners = assign_cells(vectors, np.array(seeds), np.array(seeds))
+        time = -F.log1p(-stable_fraction("embedding", F.lit(left)))
+        runners = vectors.select(race.alias("race"), time.alias("time"), "embedding")
+        finalists = runners.mapInArrow(partial(_fastest, np.array(seeds)), runners.schema)
+        winners = finalists.groupBy("race").agg(F.min_by("embedding", "time").alias("embedding")).toArrow()
+        seeds.extend(unit_rows(to_matrix(winners.sort_by("race")["embedding"])))
     return np.array(seeds)
 
 
+def _fastest(seeds: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's fastest vector of every race. An aggregate over arrays would sort all its vectors to find them."""
+    leaders = []
+    for batch in batches:
+        if len(seeds):
+            units = unit_rows(to_matrix(batch["embedding"]))
+            squared_distances = ((units - seeds[nearest_centre(units, seeds)]) ** 2).sum(axis=1)
+            apart = squared_distances > 1e-9
+            times = batch["time"].to_numpy()[apart] / squared_distances[apart] ** 3
+            batch = with_columns(batch.filter(apart), time=times)
+        field = pa.concat_batches([*leaders, batch])
+        order = field["time"].to_numpy().argsort()
+        leaders = [field.take(order[np.unique(field["race"].to_numpy()[order], return_index=True)[1]])]
+    yield from leaders
+
+
 def _refine(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None) -> tuple[Clustering, int]:
     """One pass: the cells that ``anchors`` give, and how many vectors ``earlier`` anchors put in the same cell."""
     shapes = {"sums": anchors.shape, "sizes": (len(anchors), 1), "unmoved": (1, 1)}
