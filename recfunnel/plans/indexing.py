@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from recfunnel.functions.vectors import is_usable, unit_vector
 from recfunnel.operators.catalog import is_accepted
 from recfunnel.operators.embeddings import current_vectors
-from recfunnel.operators.joins import lookup
 from recfunnel.operators.ordering import number_rows
 from recfunnel.operators.requests import CANDIDATES
 from recfunnel.operators.search import CellIndex
@@ -134,10 +133,15 @@ def entry_table(spark: SparkSession, location: str) -> VersionedTable:
 
 
 def append_batches(item_vectors: DataFrame, location: str) -> None:
-    """Add whole batches to the ``entry_table``, numbering on from its entries. A batch that it has is skipped."""
-    table = entry_table(item_vectors.sparkSession, location)
-    added_before = table.read().select("batch_id").distinct()
-    entries = lookup(current_vectors(item_vectors, "batch_id"), added_before, "batch_id", "left_anti")
+    """Add batches to the ``entry_table``, numbering on from its entries.
+
+    Rows that were offered before add nothing. If more of a known batch arrives, its new items and newer vectors get
+    entries of their own.
+    """
+    table, keys = entry_table(item_vectors.sparkSession, location), ["batch_id", "item_id"]
+    offered, stored = current_vectors(item_vectors, "batch_id"), table.read()
+    is_known = [*(offered[key].eqNullSafe(stored[key]) for key in keys), offered.vector_seq <= stored.vector_seq]
+    entries = offered.join(stored, is_known, "left_anti")
     numbered = number_rows(entries, ["batch_id", "first_seq"], "item_idx", table.next_number("item_idx"))
     table.append(numbered.withColumn("embedding", unit_vector("embedding", "float")))
 
