@@ -3,12 +3,11 @@
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-from recfunnel.schemas import TABLES
-
 
 def utc(text: str) -> datetime:
     """A UTC time; ``10:05`` is short for that time on 2025-06-01."""
@@ -49,8 +48,8 @@ def run_sql(folder: str, statement: str, **replaced: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder, some of them ``replaced`` by a query's result."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         for name, query in replaced.items():
             connection.from_arrow(pa.table(connection.sql(query))).create_view(name)
         return pa.table(connection.sql(statement))
