@@ -8,6 +8,7 @@ import gzip
 import io
 from base64 import b32encode
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from hashlib import sha1
 from itertools import batched
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from recfunnel.llm.corpus import join_side_table, or_empty
+from recfunnel.llm.corpus import join_side_table, or_empty, set_aside
 from recfunnel.operators.joins import lookup
 from recfunnel.sources.files import list_names, rename
 from recfunnel.workspace import pin
@@ -37,6 +38,9 @@ RECORDS = (
 # Records pass between Python and Spark this many at a time.
 BATCH_RECORDS = 256
 
+# A large crawl has a million archives, and every rename waits for the file system.
+RENAMES_AT_ONCE = 32
+
 
 def write_archives(
     pages: DataFrame, folder: str, captured_at: datetime, min_bytes: int = 0, records_per_file: int = 10_000
@@ -71,8 +75,20 @@ def write_archives(
 
     members = records.mapInArrow(compress, "member binary").select(F.col("member").cast("string"))
     members.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
-    for name in list_names(pages.sparkSession, f"{folder}/part-*.txt"):
-        rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(pages.sparkSession, folder)
+
+
+def deduplicate_archives(
+    spark: SparkSession, path: str, folder: str, captured_at: datetime, min_bytes: int = 0
+) -> DataFrame:
+    """Merge the archives at ``path``, which may be of many crawls, into a new ``folder`` that has each payload once.
+
+    Revisits are resolved across all of them, and the records are written as by ``write_archives``, with fresh headers.
+    Returns the revisits whose response is in none of the archives. They have no payload and are not written.
+    """
+    records = resolve_revisits(read_archives(spark, path))
+    write_archives(records.where("resolved").withColumnRenamed("payload", "html"), folder, captured_at, min_bytes)
+    return records.where(~F.col("resolved")).select("archive", "record_id", "page_id", "url", "payload_digest")
 
 
 def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
@@ -97,12 +113,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give every revisit of ``read_archives`` the ``payload`` and ``payload_bytes`` of a response with its digest.
 
     That is the response with the smallest page id, then record id; ``refers_to`` is its page id. ``resolved`` is false
-    for a revisit without any, whose payload stays null. Responses stay as they are.
+    for a revisit without any, whose payload stays null. Responses stay as they are, and only those that a
+    revisit names are grouped by digest.
     """
-    records = pin(records.select(StructType.fromDDL(RECORDS).names))
+    records = set_aside(records.select(StructType.fromDDL(RECORDS).names), "records")
     is_response = F.col("record_type") == "response"
     original = F.min_by(F.struct("page_id", "payload_bytes", "payload"), _precedence("record_id"))
-    originals = records.where(is_response).groupBy("payload_digest").agg(original.alias("original"))
+    wanted = pin(records.where(~is_response).select("payload_digest").distinct())
+    originals = join_side_table(records.where(is_response), wanted, "payload_digest", "left_semi")
+    originals = originals.groupBy("payload_digest").agg(original.alias("original"))
     revisits = lookup(records.where(~is_response), originals, "payload_digest").withColumns(
         {
             "payload_bytes": F.col("original.payload_bytes"),
@@ -115,6 +134,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return revisits.drop("original").unionByName(responses)
 
 
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files that Spark's text writer has just made the extension that readers of archives expect."""
+
+    def rename_part(name: str) -> None:
+        rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as threads:
+        list(threads.map(rename_part, list_names(spark, f"{folder}/part-*.txt")))
+
+
 def _precedence(*then: str) -> Column:
     return F.struct(F.isnull("page_id"), "page_id", *then)
 

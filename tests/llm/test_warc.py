@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from recfunnel.llm import corpus
-from recfunnel.llm.warc import read_archives, resolve_revisits, write_archives
+from recfunnel.llm.warc import deduplicate_archives, read_archives, resolve_revisits, write_archives
 from tests.llm.rows import with_clashes
 from tests.support import rows_of, utc
 
@@ -70,6 +70,23 @@ def test_odd_rows(spark, tmp_path):
     assert resolve_revisits(written(spark, tmp_path / "empty", [])).count() == 0
 
 
+def test_crawls_are_merged_with_each_payload_once(spark, tmp_path):
+    written(spark, tmp_path / "crawl1", [(5, "a", "same"), (6, "b", "same"), (7, "c", "own")])
+    written(spark, tmp_path / "crawl2", [(1, "d", "same"), (2, "e", None)])
+    orphan = b"WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Payload-Digest: sha1:GONE\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    (tmp_path / "crawl2" / "orphan.warc").write_bytes(orphan)
+    unresolved = deduplicate_archives(spark, f"{tmp_path}/crawl*", f"{tmp_path}/merged", utc("11:00"))
+    assert rows_of(unresolved.select("payload_digest")) == [("GONE",)]
+    merged = read_archives(spark, f"{tmp_path}/merged").where("date = '2025-06-01T11:00:00Z'")
+    assert rows_of(merged.select("page_id", "record_type", "payload")) == [
+        (1, "response", b"same"),
+        (2, "response", b""),
+        (5, "revisit", None),
+        (6, "revisit", None),
+        (7, "response", b"own"),
+    ]
+
+
 def test_foreign_archives_are_read_and_damaged_ones_named(spark, tmp_path):
     content = b"".join(
         b"WARC/1.0\r\nwarc-type: %s\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n" % kind
