@@ -14,6 +14,7 @@ from recfunnel.llm.packing import pack_documents
 from recfunnel.llm.pii import PiiTagger, mask_documents
 from recfunnel.llm.pii_examples import pii_examples
 from recfunnel.llm.queries import END_OF_DOCUMENT, tokenizer_file, with_checksums
+from recfunnel.workspace import passing_pins
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read back."""
+    """Apply all stages to the folder's documents. Each result is written to the shared folder and read back.
+
+    A stage's checkpoints are released as soon as its result is written.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = set_aside(stage(spark, docs, sf_dir), name.replace("_", "-"))
+        with passing_pins():
+            docs = set_aside(stage(spark, docs, sf_dir), name.replace("_", "-"))
     return docs
