@@ -3,16 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recfunnel.kernels.arrays import to_lists, to_matrix
-from recfunnel.llm.corpus import fixed_sample, identified_texts, over_texts
+from recfunnel.llm.corpus import identified_texts, join_side_table, over_texts
+from recfunnel.llm.jaccard import JaccardJoin
 from recfunnel.llm.kernels import text
-from recfunnel.llm.kernels.fitting import fit_logistic
+from recfunnel.llm.kernels.fitting import minimize, sigmoid
+from recfunnel.operators.joins import lookup
 from recfunnel.workspace import pin, task_count
 
 # A word is telling if the G statistic of its link to a label passes this, as chance does once in 100,000 times.
@@ -36,7 +40,7 @@ _CLASSES = text.byte_table(
 class DocumentClassifier:
     """A column of ``weights`` per label in ``targets``, and each label's rate in training.
 
-    The inputs are the statistics of ``_describe``, the presence of each of the hashed ``words``, and a constant.
+    The inputs are the statistics of ``_describe``, a constant, and the presence of each of the hashed ``words``.
     """
 
     targets: list[str]
@@ -51,30 +55,52 @@ class DocumentClassifier:
         labels: DataFrame,
         targets: Sequence[str] = ("quality",),
         max_examples: int = 10_000,
-        words_per_target: int = 100,
     ) -> "DocumentClassifier":
-        """Learn the 0/1 ``targets`` of ``labels`` from a fixed sample of at most ``max_examples`` of their documents.
+        """Learn the 0/1 ``targets`` of ``labels`` from a fixed sample of at most ``max_examples`` distinct texts.
 
+        A text counts once together with all its copies and near copies, and every telling word gets a weight.
         A null label teaches nothing, and repeated ones are averaged. Without any, every probability is one half.
         """
-        known = mean_labels(labels, targets).join(docs.select("doc_id"), "doc_id", "left_semi")
-        chosen = F.broadcast(fixed_sample(known, ["doc_id"], max_examples))
-        sample = identified_texts(docs).join(chosen, "doc_id").repartition(task_count(docs.sparkSession), "doc_id")
-        sample = pin(sample.groupBy("doc_id", *targets).agg(F.min("text").alias("text")))
-        words = _telling_words(sample, targets, words_per_target)
-
-        inputs = over_texts("text", lambda texts: [to_lists(_inputs(texts, words))], "inputs array<float>")
-        examples = sample.select("doc_id", *targets, inputs["inputs"].alias("inputs")).toArrow().sort_by("doc_id")
-        matrix = to_matrix(examples["inputs"]).reshape(len(examples), _inputs(pa.array([""]), words).shape[1])
-        answers = [examples[target].to_numpy() for target in targets]
-        weights = [_fit(matrix[~np.isnan(answer)], answer[~np.isnan(answer)], len(words)) for answer in answers]
-        rates = [float((np.nansum(answer) + 1) / (np.isfinite(answer).sum() + 2)) for answer in answers]
+        sample = pin(_weighted_sample(docs, labels, targets, max_examples))
+        words = _telling_words(sample, targets)
+
+        described = over_texts("text", lambda texts: _input_lists(texts, words), "dense array<float>, words array<int>")
+        examples = sample.select("digest", "weight", *targets, described.alias("inputs"))
+        examples = examples.select("digest", "weight", *targets, "inputs.*").toArrow().sort_by("digest")
+        inputs = _Inputs.of(examples["dense"].combine_chunks(), examples["words"].combine_chunks())
+        # The rates are fitted like the weights, so that a text that tells nothing gets exactly its label's rate.
+        constant, weights, rates = _Inputs(inputs.dense[:, -1:], inputs.rows[:0], inputs.places[:0]), [], []
+        for answers in (examples[target].to_numpy() for target in targets):
+            counted, answers = examples["weight"].to_numpy() * ~np.isnan(answers), np.nan_to_num(answers)
+            weights.append(_fit(inputs, answers, counted, len(words)))
+            rates.append(float(sigmoid(_fit(constant, answers, counted, 0))[0]))
         return cls(list(targets), words, np.column_stack(weights), rates)
 
     def log_odds(self, texts: Column | str) -> Column:
         """A struct with the log odds of every target, from the whole text. Null is the empty text."""
-        fields = ", ".join(f"`{target}` double" for target in self.targets)
-        return over_texts(texts, lambda batch: (_inputs(batch, self.words) @ self.weights).T, fields)
+
+        def margins(batch: pa.Array) -> list:
+            inputs = _Inputs.of(*_input_lists(batch, self.words))
+            return [inputs.times(weights) for weights in self.weights.T]
+
+        return over_texts(texts, margins, ", ".join(f"`{target}` double" for target in self.targets))
+
+
+class _Inputs(NamedTuple):
+    """A ``dense`` row per text, and for each telling word of a text the text's row and the word's place."""
+
+    dense: np.ndarray
+    rows: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, dense: pa.Array, words: pa.Array) -> "_Inputs":
+        matrix = to_matrix(dense).reshape(len(dense), _describe(pa.array([""]))[0].shape[1] + 1)
+        return cls(matrix, pc.list_parent_indices(words).to_numpy(), words.flatten().to_numpy())
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        texts, width = self.dense.shape
+        return self.dense @ weights[:width] + np.bincount(self.rows, weights[width:][self.places], texts)
 
 
 def mean_labels(labels: DataFrame, targets: Sequence[str]) -> DataFrame:
@@ -82,39 +108,75 @@ def mean_labels(labels: DataFrame, targets: Sequence[str]) -> DataFrame:
     return labels.groupBy("doc_id").agg(*[F.avg(F.col(target).cast("double")).alias(target) for target in targets])
 
 
-def _fit(inputs: np.ndarray, answers: np.ndarray, words: int) -> np.ndarray:
-    """The statistics are standardised for the fit, and the weights converted back."""
-    centre, scale = np.zeros(inputs.shape[1]), np.full(inputs.shape[1], 0.3)
-    if len(inputs):
-        statistics = inputs[:, : -words - 1]
-        centre[: -words - 1], scale[: -words - 1] = statistics.mean(axis=0), statistics.std(axis=0) + 0.01
-    weights = fit_logistic((inputs - centre) / scale, answers, penalty=1.0) / scale
-    weights[-1] -= centre @ weights
+def _weighted_sample(docs: DataFrame, labels: DataFrame, targets: Sequence[str], limit: int) -> DataFrame:
+    """Up to ``limit`` distinct texts with their ``digest``, their copies' mean labels and a ``weight``.
+
+    Near copies that agree in their labels are a group. However large it is, a group is drawn about as often as a
+    single text and has a weight of one in all, so it crowds other texts out of neither the sample nor the fit.
+    """
+    labelled = join_side_table(identified_texts(docs), pin(mean_labels(labels, targets)), "doc_id")
+    texts = labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), *[F.avg(t).alias(t) for t in targets])
+    texts = pin(texts.withColumn("digest", F.xxhash64("text")))
+
+    group = F.xxhash64("component_id", *[F.coalesce(F.round(target), F.lit(-1)) for target in targets])
+    members = lookup(texts.drop("text"), JaccardJoin.of(texts).components(), "doc_id")
+    members = pin(members.select("digest", group.alias("group")))
+    turn = (F.pmod("digest", F.lit(1 << 32)) + 0.5) * F.col("count")
+    drawn = lookup(members, members.groupBy("group").count(), "group").orderBy(turn, "digest").limit(limit)
+    drawn = drawn.select("digest", (1 / F.count("*").over(Window.partitionBy("group"))).alias("weight"))
+    return texts.join(F.broadcast(drawn), "digest").repartition(task_count(docs.sparkSession), "digest")
+
+
+def _fit(inputs: _Inputs, answers: np.ndarray, counted: np.ndarray, words: int) -> np.ndarray:
+    """A logistic regression with an L2 penalty, in which each text is ``counted`` by its weight.
+
+    The statistics are standardised for the fit, and the weights converted back.
+    """
+    width = inputs.dense.shape[1]
+    centre, scale = np.zeros(width), np.full(width + words, 0.3)
+    if counted.any():
+        statistics = inputs.dense[:, :-1]
+        centre[:-1] = np.average(statistics, axis=0, weights=counted)
+        scale[: width - 1] = np.sqrt(np.average((statistics - centre[:-1]) ** 2, axis=0, weights=counted)) + 0.01
+    inputs = inputs._replace(dense=inputs.dense - centre)
+
+    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        margins = inputs.times(point / scale)
+        errors = counted * (sigmoid(margins) - answers)
+        gradient = np.concatenate([errors @ inputs.dense, np.bincount(inputs.places, errors[inputs.rows], words)])
+        return counted @ (np.logaddexp(0, margins) - answers * margins) + point @ point / 2, gradient / scale + point
+
+    weights = minimize(loss, len(scale), steps=200) / scale
+    weights[width - 1] -= centre @ weights[:width]
     return weights
 
 
-def _telling_words(sample: DataFrame, targets: Sequence[str], limit: int) -> np.ndarray:
-    """The sorted hashes of the words that best mark the rarer side of each target."""
+def _telling_words(sample: DataFrame, targets: Sequence[str]) -> np.ndarray:
+    """The sorted hashes of all words that mark the rarer side of a target."""
 
     def distinct_words(texts: pa.Array) -> list:
         hashes, offsets = text.distinct_within(*_describe(texts)[1:])
         return [pa.ListArray.from_arrays(offsets.astype(np.int32), hashes)]
 
+    def total(value: Column) -> Column:
+        # Rounded, so that the weights of a group add up to one in any order.
+        return F.coalesce(F.round(F.sum(F.col("weight") * value), 6), F.lit(0.0))
+
     sums = [
-        F.coalesce(F.sum(value), F.lit(0.0)).alias(f"{side}{number}")
+        total(value).alias(f"{side}{number}")
         for number, target in enumerate(targets)
         for side, value in (("yes", F.col(target)), ("no", 1 - F.col(target)))
     ]
     totals = sample.agg(*sums).first()
-    worded = sample.select(*targets, over_texts("text", distinct_words, "words array<long>").alias("found"))
-    counts = worded.select(*targets, F.explode("found.words").alias("word")).groupBy("word").agg(*sums, F.count("*"))
-    counts, chosen = pin(counts.where(F.col("count(1)") >= 3)), []
+    worded = sample.select("weight", *targets, over_texts("text", distinct_words, "words array<long>").alias("found"))
+    counts = worded.select("weight", *targets, F.explode("found.words").alias("word")).groupBy("word")
+    counts, chosen = pin(counts.agg(*sums, total(F.lit(1)).alias("texts")).where(F.col("texts") >= 3)), []
     for number in range(len(targets)):
         rare, common = sorted([f"yes{number}", f"no{number}"], key=lambda side: totals[side])
         if totals[rare]:
             strength = _g_statistic(F.col(rare), F.col(common), totals[rare], totals[common])
             telling = counts.where((F.col(rare) > 3 * F.col(common)) & (strength > TELLING))
-            chosen += [row.word for row in telling.orderBy(strength.desc(), "word").limit(limit).collect()]
+            chosen += telling.select("word").toArrow()["word"].to_pylist()
     return np.unique(np.array(chosen, np.int64))
 
 
@@ -124,12 +186,13 @@ def _g_statistic(rare: Column, common: Column, all_rare: float, all_common: floa
     return 2 * sum(F.when(seen > 0, seen * F.log(seen / (rare + common) / due)).otherwise(0) for seen, due in sides)
 
 
-def _inputs(texts: pa.Array, words: np.ndarray) -> np.ndarray:
+def _input_lists(texts: pa.Array, words: np.ndarray) -> list[pa.Array]:
+    """For each text, its statistics with a constant, and the places in ``words`` of those that it has."""
     statistics, hashes, firsts = _describe(texts)
-    present = np.zeros((len(texts), len(words) + 1), np.float32)
     found, places = text.places_in(words, hashes)
-    present[np.searchsorted(firsts, found, "right") - 1, places] = present[:, -1] = 1
-    return np.hstack([statistics, present], dtype=np.float32)
+    places, offsets = text.distinct_within(places, np.searchsorted(found, firsts))
+    dense = np.hstack([statistics, np.ones((len(texts), 1))], dtype=np.float32)
+    return [to_lists(dense), pa.ListArray.from_arrays(offsets.astype(np.int32), places.astype(np.int32))]
 
 
 def _describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from recfunnel.llm.corpus import read_corpus
 from recfunnel.llm.quality import STRONGEST_PRIOR, prior_strengths, score_documents, url_levels
 from recfunnel.llm.quality_classifier import DocumentClassifier
-from tests.llm.rows import ODD_TEXTS, documents, with_clashes
+from tests.llm.rows import ODD_TEXTS, documents, mutated, prose, with_clashes
 
 LABELS = "doc_id long, quality int"
 
@@ -23,6 +23,34 @@ def test_held_out_labels_are_predicted(spark, sample_folder):
         assert np.mean(right) >= 0.95
 
 
+def toxic_text(seed: int, insults: int) -> str:
+    # Made up for the test: numbered words stand for insults.
+    return f"{prose(seed, 40)} x{seed % insults + 1000}"
+
+
+def caught_and_false_alarms(spark, extra: list[str], insults: int, **settings) -> tuple[float, float]:
+    """Fit on eight texts per insult, the ``extra`` toxic texts and clean ones, and judge new texts of both kinds."""
+    toxic = [*(toxic_text(seed, insults) for seed in range(8 * insults)), *extra]
+    docs = documents(spark, [*toxic, *(prose(10_000 + seed, 41) for seed in range(32 * insults))])
+    labels = docs.select("doc_id", (F.col("doc_id") < len(toxic)).alias("toxic"))
+    flagged = DocumentClassifier.fit(docs, labels, ["toxic"], **settings).log_odds("text")["toxic"] > 0
+    seeds = range(50_000, 50_300)
+    held_out = [toxic_text(seed, insults) for seed in seeds], [prose(seed, 41) for seed in seeds]
+    return tuple(documents(spark, texts).where(flagged).count() / len(texts) for texts in held_out)
+
+
+def test_every_telling_word_is_learned(spark):
+    caught, false_alarms = caught_and_false_alarms(spark, [], insults=150)
+    assert caught >= 0.99 and false_alarms <= 0.01
+
+
+def test_copies_and_near_copies_of_a_toxic_text_hide_no_others(spark):
+    copied = " ".join(f"rare{number}" for number in range(300)) + " x1000"
+    extra = [*[copied] * 2000, *(mutated(copied, seed, 2) for seed in range(2000))]
+    caught, false_alarms = caught_and_false_alarms(spark, extra, insults=30, max_examples=1500)
+    assert caught >= 0.99 and false_alarms <= 0.01
+
+
 def test_large_sites_speak_for_themselves_and_sparse_ones_shrink(spark):
     folders = {f"good{host}.example/{path}": (40, 1) for host in range(4) for path in "ab"}
     folders |= {f"bad{host}.example/{path}": (40, 0) for host in range(4) for path in "ab"}
