@@ -52,7 +52,7 @@ OPTIONS = {
     "profiles": {"help": "user profiles"},
     "catalog": {"help": "pushed catalog items"},
     "item-vectors": {"help": "ready-made item vectors"},
-    "user-vectors": {"help": "stored user embeddings to reuse"},
+    "user-vectors": {"help": "stored user embeddings, to reuse or to measure the search effort over"},
     "requests": {"help": "calls for recommendations"},
     "examples": {"help": "graded candidates, grouped by query"},
     "towers": {"help": "the saved two-tower model"},
@@ -147,42 +147,43 @@ def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     features.catch_up(_view(args), _table(args.history, args).read(spark), args.output, args.first, args.last)
 
 
-@job("item-vectors index", "run-no")
+@job("item-vectors index", "run-no user-vectors")
 def load_index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add ready-made item vectors to the index."""
-    indexing.add_vectors(spark.read.parquet(args.item_vectors), args.index, args.run_no)
+    indexing.add_vectors(spark.read.parquet(args.item_vectors), args.index, args.run_no, _users(spark, args))
 
 
-@job("catalog towers index", "run-no")
+@job("catalog towers index", "run-no user-vectors")
 def ingest_items(spark: SparkSession, args: argparse.Namespace) -> None:
     """Embed pushed catalog items and merge them into the index."""
-    indexing.ingest_items(spark.read.parquet(args.catalog), read_towers(spark, args.towers), args.index, args.run_no)
+    updates, weights = spark.read.parquet(args.catalog), read_towers(spark, args.towers)
+    indexing.ingest_items(updates, weights, args.index, args.run_no, _users(spark, args))
 
 
-@job("catalog towers index checkpoints", "until-caught-up")
+@job("catalog towers index checkpoints", "user-vectors until-caught-up")
 def stream_index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the index current from a stream of catalog changes."""
-    updates = stream_files(spark, args.catalog, CATALOG_UPDATES)
-    wait_for(start_index_updates(updates, read_towers(spark, args.towers), args.index, _run(args)))
+    updates, weights = stream_files(spark, args.catalog, CATALOG_UPDATES), read_towers(spark, args.towers)
+    wait_for(start_index_updates(updates, weights, args.index, _run(args), _users(spark, args)))
 
 
-@job("messages towers index checkpoints", "kafka batch-bytes until-caught-up")
+@job("messages towers index checkpoints", "user-vectors kafka batch-bytes until-caught-up")
 def stream_pushes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the index current from JSON messages that push items with text ids."""
-    weights = read_towers(spark, args.towers)
-    wait_for(start_catalog_pushes(_messages(args).stream(spark), weights, args.index, _run(args)))
+    messages, weights = _messages(args).stream(spark), read_towers(spark, args.towers)
+    wait_for(start_catalog_pushes(messages, weights, args.index, _run(args), _users(spark, args)))
 
 
-@job("index")
+@job("index", "user-vectors")
 def build_cells(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cluster the index anew, after it has grown or changed much."""
-    indexing.ItemIndex(spark, args.index).build_cells()
+    indexing.ItemIndex(spark, args.index).build_cells(_users(spark, args))
 
 
 @job("index user-vectors recall")
 def tune_index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Measure the search effort that a recall takes over all users, store it with the index and print it."""
-    print(indexing.ItemIndex(spark, args.index).tune(usable(spark.read.parquet(args.user_vectors)), args.recall))
+    print(indexing.ItemIndex(spark, args.index).tune(_users(spark, args), args.recall))
 
 
 @job("index")
@@ -304,6 +305,10 @@ def _run(args: argparse.Namespace) -> Run:
     return Run(args.checkpoints, args.until_caught_up)
 
 
+def _users(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return usable(spark.read.parquet(args.user_vectors)) if args.user_vectors else None
+
+
 def _deployment(args: argparse.Namespace) -> recommend.Deployment:
     return recommend.Deployment(args.towers, args.index, args.ranker, args.effort)
 

@@ -1,7 +1,7 @@
 """Nearest-neighbor search for whole tables of queries over an inverted-file index (Jégou et al., 2011)."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -23,8 +23,11 @@ from recfunnel.operators.ordering import top_k
 from recfunnel.operators.partial_sums import Matrices, sum_over_partitions
 from recfunnel.workspace import pin, task_count
 
-# See ``CellIndex.nearest``. ``CellIndex.recall_curve`` tells what other values give on your vectors.
-DEFAULT_EFFORT = 6.0
+# The mean share of their true neighbors that the queries of a tuned index find.
+TARGET_RECALL = 0.99
+
+# The effort that a recall takes grows with the index, so until it is measured a search visits every cell.
+FULL_EFFORT = float("inf")
 
 # The efforts at which a recall curve is measured: eight steps per doubling.
 MEASURED_EFFORTS = np.array([0, *2 ** np.arange(-4, 16, 1 / 8), np.inf])
@@ -59,7 +62,7 @@ class CellIndex:
     directions: np.ndarray
     sizes: np.ndarray
     radii: np.ndarray
-    effort: float = DEFAULT_EFFORT
+    effort: float = FULL_EFFORT
     block_rows: int = BLOCK_ROWS
 
     @classmethod
@@ -182,6 +185,19 @@ class CellIndex:
         found = sum_over_partitions(asked, tally, {"found": (1, len(MEASURED_EFFORTS))})["found"].cumsum()
         return RecallCurve(MEASURED_EFFORTS, found / found[-1] if found[-1] else found + 1)
 
+    def tuned(
+        self, queries: DataFrame, query_id: str, recall: float = TARGET_RECALL, k: int | None = None
+    ) -> "CellIndex":
+        """The index with the least effort at which all ``queries`` find this mean share of their ``k`` nearest.
+
+        This takes an exact search. Without a query or an entry nothing can be measured, and the effort is full.
+        """
+        queries = pin(queries.select(query_id, "embedding"))
+        if self.is_empty or queries.isEmpty():
+            return replace(self, effort=FULL_EFFORT)
+        curve = self.recall_curve(queries, query_id, self.exact(queries, query_id, k))
+        return replace(self, effort=curve.effort_for(recall))
+
     def _asked(self, queries: DataFrame, query_id: str, k: Column | int | None, effort: Column | float) -> DataFrame:
         k = F.lit(self.max_k if k is None else k)
         checked = F.when(k.between(1, self.max_k), k).otherwise(F.raise_error(f"k must be 1 to {self.max_k}"))
@@ -229,10 +245,30 @@ def exact_neighbors(queries: DataFrame, query_id: str, vectors: DataFrame, id_co
     return CellIndex.build(vectors, id_column, k).exact(queries, query_id)
 
 
-def neighbor_graph(vectors: DataFrame, id_column: str, degree: int = 32, effort: float = DEFAULT_EFFORT) -> DataFrame:
+def approximate_neighbors(
+    queries: DataFrame,
+    query_id: str,
+    vectors: DataFrame,
+    id_column: str,
+    k: int,
+    effort: float | None = None,
+    metric: Metric = COSINE,
+) -> DataFrame:
+    """``CellIndex.nearest`` without a stored index. Unless ``effort`` is given, it is measured over all ``queries``.
+
+    Recall is measured by cosine, whose order the other metrics share for ``vectors`` of unit length.
+    """
+    index = CellIndex.build(vectors, id_column, k)
+    if effort is None:
+        effort = index.tuned(queries, query_id).effort
+    return index.nearest(queries, query_id, effort=effort, metric=metric)
+
+
+def neighbor_graph(vectors: DataFrame, id_column: str, degree: int = 32, effort: float | None = None) -> DataFrame:
     """Link every vector to about its ``degree`` nearest others. An equal vector under another id is a neighbor."""
-    index = CellIndex.build(vectors.withColumnRenamed(id_column, "neighbor_id"), "neighbor_id", degree + 1)
-    others = index.nearest(vectors, id_column, effort=effort).where(F.col(id_column) != F.col("neighbor_id"))
+    entries = vectors.withColumnRenamed(id_column, "neighbor_id")
+    found = approximate_neighbors(vectors, id_column, entries, "neighbor_id", degree + 1, effort)
+    others = found.where(F.col(id_column) != F.col("neighbor_id"))
     links = top_k(others, [id_column], ["rank"], degree, "neighbor_rank")
     return links.select(id_column, "neighbor_rank", "neighbor_id", "similarity")
 

@@ -1,7 +1,6 @@
 """The stored item index and the jobs that fill it."""
 
 import logging
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +11,7 @@ from recfunnel.operators.catalog import is_accepted
 from recfunnel.operators.embeddings import current_vectors
 from recfunnel.operators.ordering import number_rows
 from recfunnel.operators.requests import CANDIDATES
-from recfunnel.operators.search import CellIndex
+from recfunnel.operators.search import TARGET_RECALL, CellIndex
 from recfunnel.operators.tower_inputs import text_inputs
 from recfunnel.operators.towers import ITEM_TOWER, encode
 from recfunnel.plans.stored_cells import StoredCells
@@ -38,6 +37,9 @@ class ItemIndex:
 
     The first items are clustered into search cells, and later ones join these. Once the index has grown severalfold,
     ``build_cells`` makes searches cheaper again.
+
+    A change that is given the ``users``, with ``user_id`` and a usable ``embedding``, measures the search effort over
+    all of them. After any other change, searches visit every cell until ``tune`` is called.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -49,7 +51,7 @@ class ItemIndex:
         """The current items. Later changes don't show in the returned frame."""
         return self._table().read()
 
-    def upsert(self, items: DataFrame, version: str, run_no: int = 1) -> None:
+    def upsert(self, items: DataFrame, version: str, run_no: int = 1, users: DataFrame | None = None) -> None:
         """Merge in ``items``: one row per ``item_id``, with ``first_seq``, the ``version`` column and ``embedding``."""
         items = pin(items.select("item_id", "first_seq", F.col(version).alias("version"), "embedding"))
         table = self._table(items)
@@ -64,20 +66,23 @@ class ItemIndex:
         table.upsert(changed)
         if in_step:
             self.stored_cells.upsert(changed, self._state())
+            if users is not None:
+                self.tune(users)
         else:
-            self.build_cells()
+            self.build_cells(users)
 
-    def build_cells(self) -> None:
-        """Cluster the current items anew. The search effort stays as it was set."""
+    def build_cells(self, users: DataFrame | None = None) -> None:
+        """Cluster the current items anew."""
         built = self._new_cells()
-        self.stored_cells.replace(replace(built, effort=(self.stored_cells.read() or built).effort), self._state())
+        if users is not None:
+            built = built.tuned(users, "user_id", k=CANDIDATES.default)
+        self.stored_cells.replace(built, self._state())
 
-    def tune(self, users: DataFrame, recall: float, k: int = CANDIDATES.default) -> float:
+    def tune(self, users: DataFrame, recall: float = TARGET_RECALL, k: int = CANDIDATES.default) -> float:
         """Store and return the least effort at which ``users`` find this mean share of their ``k`` nearest items."""
-        index = self.cells()
-        effort = index.recall_curve(users, "user_id", index.exact(users, "user_id", k)).effort_for(recall)
-        self.stored_cells.replace(replace(index, effort=effort), self.stored_cells.state() or self._state())
-        return effort
+        index = self.cells().tuned(users, "user_id", recall, k)
+        self.stored_cells.replace(index, self.stored_cells.state() or self._state())
+        return index.effort
 
     def cells(self) -> CellIndex:
         """The items of the last finished change, ready to be searched."""
@@ -97,24 +102,26 @@ class ItemIndex:
         return KeyedTable(self.spark, self.item_log.path, schema, ["item_id"], ["version"])
 
 
-def add_vectors(item_vectors: DataFrame, location: str, run_no: int = 1) -> Intake:
+def add_vectors(item_vectors: DataFrame, location: str, run_no: int = 1, users: DataFrame | None = None) -> Intake:
     """Load ready-made vectors into the index at ``location``, at unit length. Unusable ones are left out."""
     spark, index = item_vectors.sparkSession, ItemIndex(item_vectors.sparkSession, location)
     items = current_vectors(item_vectors).withColumn("embedding", unit_vector("embedding", "float"))
     intake, _ = side_by_side(
         spark,
         lambda: _intake(item_vectors, is_usable("embedding"), "vectors"),
-        lambda: index.upsert(items, "vector_seq", run_no),
+        lambda: index.upsert(items, "vector_seq", run_no, users),
     )
     return intake
 
 
-def ingest_items(updates: DataFrame, weights: DataFrame, location: str, run_no: int = 1) -> Intake:
+def ingest_items(
+    updates: DataFrame, weights: DataFrame, location: str, run_no: int = 1, users: DataFrame | None = None
+) -> Intake:
     """Embed pushed catalog items with the saved item tower and merge them into the index at ``location``."""
     intake = _intake(updates, is_accepted(), "catalog updates")
     if intake.accepted:
         items = encode(text_inputs(updates), weights, ITEM_TOWER)
-        ItemIndex(updates.sparkSession, location).upsert(items, "update_seq", run_no)
+        ItemIndex(updates.sparkSession, location).upsert(items, "update_seq", run_no, users)
     return intake
 
 

@@ -11,7 +11,7 @@ from recfunnel.operators.embeddings import with_similarity
 from recfunnel.operators.joins import lookup
 from recfunnel.operators.requests import CANDIDATES
 from recfunnel.operators.retrieval_metrics import hit_rates, recall_report
-from recfunnel.operators.search import DEFAULT_EFFORT, CellIndex, exact_neighbors, neighbor_graph
+from recfunnel.operators.search import approximate_neighbors, exact_neighbors, neighbor_graph
 from recfunnel.plans.indexing import ItemIndex, add_vectors
 from recfunnel.queries.catalog import index_append
 from recfunnel.queries.inputs import shown_pairs, stored_embeddings
@@ -34,11 +34,11 @@ def exact_topk_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("rank", "retrieval_rank")
 
 
-def ann_topk_retrieval(spark: SparkSession, data_dir: str, effort: float = DEFAULT_EFFORT) -> DataFrame:
-    """About every user's 100 most similar items. A lower ``effort`` scans less of the index, and finds fewer."""
+def ann_topk_retrieval(spark: SparkSession, data_dir: str, effort: float | None = None) -> DataFrame:
+    """About every user's 100 most similar items. Unless ``effort`` is given, it is measured over all users."""
     users, items = stored_embeddings(spark, data_dir)
-    index = CellIndex.build(items, "item_id", CANDIDATES.default)
-    return index.nearest(users, "user_id", effort=effort).withColumnRenamed("rank", "retrieval_rank")
+    found = approximate_neighbors(users, "user_id", items, "item_id", CANDIDATES.default, effort)
+    return found.withColumnRenamed("rank", "retrieval_rank")
 
 
 def ann_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,15 +70,15 @@ def index_cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_search_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """About every user's 100 nearest entries of the append-only index, resolved from entry numbers to items."""
     users, entries = stored_embeddings(spark, data_dir)[0], index_append(spark, data_dir)
-    hits = CellIndex.build(entries, "item_idx", CANDIDATES.default).nearest(users, "user_id", metric=SQUARED_L2)
+    hits = approximate_neighbors(users, "user_id", entries, "item_idx", CANDIDATES.default, metric=SQUARED_L2)
     resolved = lookup(hits, entries.select("item_idx", "item_id"), "item_idx")
     return resolved.select("user_id", F.col("rank").alias("hit_rank"), "item_idx", "item_id", "squared_l2")
 
 
 def two_tower_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed all profiles and item texts with the saved towers, and store 100 candidates for every user."""
-    index = CellIndex.build(item_tower_encode(spark, data_dir), "item_id", CANDIDATES.default)
-    candidates = index.nearest(user_tower_encode(spark, data_dir), "user_id", metric=DOT)
+    users, items = user_tower_encode(spark, data_dir), item_tower_encode(spark, data_dir)
+    candidates = approximate_neighbors(users, "user_id", items, "item_id", CANDIDATES.default, metric=DOT)
     return store(candidates.withColumnRenamed("rank", "retrieval_rank"), new_folder(spark, "candidates"))
 
 

@@ -48,7 +48,7 @@ def test_search_over_many_small_blocks(spark, shape):
     assert rows_of(index.exact(users, "user").drop("similarity")) == expected
     assert rows_of(index.nearest(users, "user", effort=float("inf")).drop("similarity")) == expected
 
-    found = rows_of(index.nearest(users, "user").select("user", "item"))
+    found = rows_of(index.tuned(users, "user").nearest(users, "user").select("user", "item"))
     assert len(set(found)) == len(expected)
     assert len(set(found) & {(user, item) for user, _, item in expected}) >= 0.96 * len(expected)
 
