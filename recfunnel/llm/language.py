@@ -57,13 +57,13 @@ class LanguageModel:
     reliability: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, texts_per_language: int = 1000, max_languages: int = 127) -> "LanguageModel":
-        """Learn the most frequent values of ``lang`` from a fixed sample of each one's ``text``.
+    def fit(cls, docs: DataFrame, texts_per_language: int = 1000) -> "LanguageModel":
+        """Learn every value of ``lang`` from a fixed sample of each one's ``text``.
 
         Rows without a language or a letter teach nothing. With no rows left, the model calls everything ``und``.
         """
         labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
-        sample = pin(_sample_per_language(labelled, texts_per_language, max_languages))
+        sample = pin(_sample_per_language(labelled, texts_per_language))
         languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
         code = codewords(len(languages))
         if len(languages) < 2:
@@ -125,10 +125,9 @@ def keep_identified(docs: DataFrame, model: LanguageModel, sure: float = 0.999)
     return kept.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
 
 
-def _sample_per_language(labelled: DataFrame, limit: int, max_languages: int) -> DataFrame:
+def _sample_per_language(labelled: DataFrame, limit: int) -> DataFrame:
     """Up to ``limit`` distinct texts per language. They are thinned by hash first, so that few are shuffled."""
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
-    sizes = sizes.orderBy(F.desc("texts"), "lang").limit(max_languages)
     drawn = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.col("texts")) < 1.2 * limit)
     return top_k(drawn.distinct(), ["lang"], [F.hash("text"), "text"], limit).select("lang", "text").repartition("text")
 

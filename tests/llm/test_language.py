@@ -47,6 +47,15 @@ def test_rare_languages_are_learned_beside_a_dominant_one(spark, languages):
     assert all(0.5 < score <= 1 and not ambiguous for _, score, _, ambiguous in found)
 
 
+def test_the_rarest_of_many_languages_keep_their_documents(spark):
+    spoken = [*range(130)] * 4 + [*range(127)] * 2
+    training = documents(spark, [(n, speak(language, n, 60), f"l{language}") for n, language in enumerate(spoken)])
+    held_out = documents(spark, [(n, speak(n, 9000 + n, 60), f"l{n}") for n in range(130)])
+    model = LanguageModel.fit(training)
+    assert [row[0] for row in predictions(held_out, model)] == [f"l{n}" for n in range(130)]
+    assert rows_of(keep_identified(held_out, model)) == rows_of(held_out)
+
+
 def test_undetermined_and_ambiguous_texts_are_rejected(spark):
     training = [(1, "aaa aa", "a"), (2, "bbb bb", "b"), (3, "ccc", None), (4, None, "c")]
     model = LanguageModel.fit(documents(spark, training))
