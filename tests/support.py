@@ -1,8 +1,10 @@
 """Helpers for building rows and comparing results."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -44,6 +46,24 @@ def settings(spark, values: dict[str, str]):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def traffic(spark):
+    """After the block: the ``rows`` and ``bytes`` that it shuffled, and the bytes of its tasks' ``results``."""
+    context, gateway, totals = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway, Counter()
+
+    def newest_first():
+        context.listenerBus().waitUntilEmpty()
+        quantiles, states = gateway.new_array(gateway.jvm.double, 0), gateway.jvm.java.util.ArrayList()
+        stages = context.statusStore().stageList(None, False, False, quantiles, states).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    earlier = next((stage.stageId() for stage in newest_first()), -1)
+    yield totals
+    for stage in takewhile(lambda stage: stage.stageId() > earlier, newest_first()):
+        totals.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes(), results=stage.resultSize())
+
+
 def run_sql(folder: str, statement: str, **replaced: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder, some of them ``replaced`` by a query's result."""
     with duckdb.connect() as connection:

@@ -12,7 +12,7 @@ from recfunnel.operators.retrieval_metrics import mean_share_outranked
 from recfunnel.operators.search import CellIndex, neighbor_graph
 from recfunnel.workspace import pin
 from tests.brute_force import best_first, share_outranked
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, traffic
 
 SIZE, K = 16, 12
 
@@ -53,6 +53,16 @@ def test_search_over_many_small_blocks(spark, shape):
     assert len(set(found) & {(user, item) for user, _, item in expected}) >= 0.96 * len(expected)
 
 
+def test_a_search_shuffles_no_more_for_visiting_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    queries, entries = made_up("flat", 1200, 1), made_up("flat", 1500, 2)
+    index = replace(CellIndex.build(table(spark, "item", entries), "item", K), block_rows=100)
+    with traffic(spark) as moved:
+        found = rows_of(index.nearest(table(spark, "user", queries), "user").drop("similarity"))
+    assert found == true_hits(queries, entries, K)
+    assert moved["rows"] < 3 * (len(queries) + len(entries))
+
+
 def test_a_recall_curve_tells_the_effort_that_the_data_needs(spark):
     def effort(shape: str) -> float:
         index = CellIndex.build(table(spark, "item", made_up(shape, 1500, 2)), "item", K)
