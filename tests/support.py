@@ -1,11 +1,12 @@
 """Helpers for building rows and comparing results."""
 
+import json
 import math
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from itertools import takewhile
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -49,19 +50,26 @@ def settings(spark, values: dict[str, str]):
 @contextmanager
 def traffic(spark):
     """After the block: the ``rows`` and ``bytes`` that it shuffled, and the bytes of its tasks' ``results``."""
-    context, gateway, totals = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway, Counter()
-
-    def newest_first():
+    context, jvm, totals = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, plain)
         context.listenerBus().waitUntilEmpty()
-        quantiles, states = gateway.new_array(gateway.jvm.double, 0), gateway.jvm.java.util.ArrayList()
-        stages = context.statusStore().stageList(None, False, False, quantiles, states).iterator()
-        while stages.hasNext():
-            yield stages.next()
-
-    earlier = next((stage.stageId() for stage in newest_first()), -1)
-    yield totals
-    for stage in takewhile(lambda stage: stage.stageId() > earlier, newest_first()):
-        totals.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes(), results=stage.resultSize())
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield totals
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "events").read_text().splitlines()):
+            if task := event.get("Task Metrics"):
+                totals["rows"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                totals["bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                totals["results"] += task["Result Size"]
+    assert totals["results"]
 
 
 def run_sql(folder: str, statement: str, **replaced: str) -> pa.Table:

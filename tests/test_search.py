@@ -1,6 +1,7 @@
 """The cell index on shapes of data that strain it."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from recfunnel.kernels.cells import pack_cells
 from recfunnel.operators.clustering import fit_cells
 from recfunnel.operators.retrieval_metrics import mean_share_outranked
 from recfunnel.operators.search import CellIndex, neighbor_graph
-from recfunnel.workspace import pin
+from recfunnel.workspace import pin, shared_folder
 from tests.brute_force import best_first, share_outranked
 from tests.support import plan_of, rows_of, traffic
 
@@ -76,6 +77,16 @@ def test_a_recall_curve_tells_the_effort_that_the_data_needs(spark):
     assert effort("clustered") < 4 < effort("flat") / 2
 
 
+def test_tuning_shuffles_no_hits_and_leaves_no_files(spark):
+    index = CellIndex.build(table(spark, "item", made_up("flat", 1500, 2)), "item", 100)
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.rglob("part-*"))
+    with traffic(spark) as moved:
+        assert np.isfinite(index.tuned(table(spark, "user", made_up("flat", 300, 1)), "user").effort)
+    assert moved["rows"] < 3 * (300 + 1500)
+    assert set(shared.rglob("part-*")) <= earlier
+
+
 def test_copies_that_cannot_be_returned_are_not_scanned(spark):
     index = CellIndex.build(table(spark, "item", made_up("copies", 1500, 2)), "item", K)
     entries, sizes = index.searched
