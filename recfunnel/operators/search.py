@@ -140,15 +140,21 @@ class CellIndex:
         *,
         effort: Column | float | None = None,
         metric: Metric = COSINE,
+        others_only: bool = False,
     ) -> DataFrame:
         """About the ``k`` nearest entries of every query, by default ``max_k``. ``k`` and ``effort`` may be columns.
 
         A query visits its nearest cells until these hold ``effort`` times the sum of ``k`` and the mean cell size,
         and always at least ``k`` entries, so no list is cut short. The default ``effort`` is the index's own.
+        With ``others_only``, a list keeps its first ``k - 1`` entries whose id is not the query's.
         """
         asked = self._asked(queries, query_id, k, self.effort if effort is None else effort)
         slices = Slices.cut(asked, self._nearest_cells())
-        return self._listed(scan_cells(slices, self._blocks(slices.cells), metric), query_id, metric)
+        found = scan_cells(slices, self._blocks(slices.cells), metric)
+        if others_only:
+            others = F.filter("hits", lambda hit: hit["entry"] != F.col("query"))
+            found = found.withColumn("hits", F.slice(others, 1, F.col("k") - 1))
+        return self._listed(found, query_id, metric)
 
     def exact(
         self, queries: DataFrame, query_id: str, k: Column | int | None = None, scored: Accumulator | None = None
@@ -273,6 +279,7 @@ def approximate_neighbors(
     k: int,
     effort: float | None = None,
     metric: Metric = COSINE,
+    others_only: bool = False,
 ) -> DataFrame:
     """``CellIndex.nearest`` without a stored index. Unless ``effort`` is given, it is measured over all ``queries``.
 
@@ -281,16 +288,15 @@ def approximate_neighbors(
     index = CellIndex.build(vectors, id_column, k)
     if effort is None:
         effort = index.tuned(queries, query_id).effort
-    return index.nearest(queries, query_id, effort=effort, metric=metric)
+    return index.nearest(queries, query_id, effort=effort, metric=metric, others_only=others_only)
 
 
 def neighbor_graph(vectors: DataFrame, id_column: str, degree: int = 32, effort: float | None = None) -> DataFrame:
     """Link every vector to about its ``degree`` nearest others. An equal vector under another id is a neighbor."""
+    vectors = pin(vectors.select(id_column, "embedding"))
     entries = vectors.withColumnRenamed(id_column, "neighbor_id")
-    found = approximate_neighbors(vectors, id_column, entries, "neighbor_id", degree + 1, effort)
-    others = found.where(F.col(id_column) != F.col("neighbor_id"))
-    links = top_k(others, [id_column], ["rank"], degree, "neighbor_rank")
-    return links.select(id_column, "neighbor_rank", "neighbor_id", "similarity")
+    links = approximate_neighbors(vectors, id_column, entries, "neighbor_id", degree + 1, effort, others_only=True)
+    return links.withColumnRenamed("rank", "neighbor_rank")
 
 
 def _efforts(queries: pa.RecordBatch, directions: np.ndarray, sizes: np.ndarray) -> np.ndarray:

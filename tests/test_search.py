@@ -126,6 +126,14 @@ def test_equal_items_link_to_the_lowest_other_ids(spark, count):
     assert links == [(item, other) for item in range(count) for other in [n for n in range(count) if n != item][:3]]
 
 
+def test_the_links_of_a_graph_are_never_shuffled(spark):
+    vectors = made_up("clustered", 600, 2)
+    with traffic(spark) as moved:
+        links = rows_of(neighbor_graph(table(spark, "item", vectors), "item", effort=float("inf")).drop("similarity"))
+    assert links == [(item, rank - 1, other) for item, rank, other in true_hits(vectors, vectors, 33) if rank > 1]
+    assert moved["rows"] < len(links) / 4
+
+
 @pytest.mark.parametrize("count", [0, 1, 400])
 def test_a_saved_index_searches_the_same(spark, tmp_path, count):
     index = CellIndex.build(table(spark, "item", made_up("clustered", count, 2)), "item", K)
