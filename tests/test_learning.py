@@ -20,7 +20,7 @@ from recfunnel.operators.towers import Tower, read_layers, weight_table
 from recfunnel.schemas import RANKER_INPUTS
 from recfunnel.workspace import pin, task_count
 from tests.brute_force import mean_ndcg
-from tests.support import settings
+from tests.support import settings, traffic
 
 SMALL_TOWERS = (Tower("user", 600, 3, 5, 8), Tower("item", 600, 3, 5, 8))
 
@@ -59,6 +59,23 @@ def test_an_epoch_in_several_parts_reaches_every_pair(spark):
         assert set(np.flatnonzero(changed)) == {row[0] for row in pairs.select(tower.bucket()).collect()}
 
 
+def test_the_driver_gets_the_towers_once_however_many_parts_an_epoch_has(spark):
+    shapes = Tower("user", 5000, 3, 5, 64), Tower("item", 5000, 3, 5, 64)
+    pairs = spark.range(12_000).selectExpr("id AS user_id", "id AS item_id")
+    inputs = pairs.withColumn("tower_input", F.array_repeat(F.sin("user_id"), 3))
+    training = TowerTraining(batches_per_task=2)
+    at_once, one_by_one = (TowerTrainer(fresh_towers(shapes), pairs, training, shapes) for _ in range(2))
+    parts = at_once.deal(at_once.feed(pairs, inputs, inputs), 12_000)
+    with traffic(spark) as moved:
+        at_once.run_epoch(parts)
+    for part in parts:
+        one_by_one.run_epoch([part])
+    layers = [(side, name, layer) for side, own in at_once.working.items() for name, layer in own.items()]
+    for side, name, layer in layers:
+        np.testing.assert_allclose(layer, one_by_one.working[side][name], atol=1e-4)
+    assert len(parts) == 3 and moved["results"] < 2 * sum(layer.nbytes for *_, layer in layers)
+
+
 def test_towers_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
     pairs = spark.range(500).selectExpr("id % 70 AS user_id", "id AS item_id")
     inputs = spark.range(500).selectExpr("id AS user_id", "id AS item_id", "array_repeat(sin(id), 3) AS tower_input")
