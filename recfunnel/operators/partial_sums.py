@@ -15,7 +15,7 @@ Shapes = Mapping[str, tuple[int, int]]
 
 PACKED = StructType().add("name", StringType()).add("rows", BinaryType()).add("values", BinaryType())
 
-# Partial sums are merged on executors, this many at a time, until what is left is no larger than this.
+# Partial sums are merged on executors, this many at a time, until no more than this many and this much are left.
 FAN_IN = 16
 COLLECT_BYTES = 64 << 20
 
@@ -41,7 +41,7 @@ def sum_over_partitions(
 
     size = sum(rows * columns for rows, columns in shapes.values()) * np.dtype(dtype).itemsize
     partitions, sums = pinned.rdd.getNumPartitions(), pinned.mapInArrow(summarise, PACKED)
-    while partitions > 2 and partitions * size > collect_bytes:
+    while partitions > FAN_IN or (partitions > 2 and partitions * size > collect_bytes):
         partitions = max(math.ceil(partitions / FAN_IN), 2)
         sums = sums.withColumn("origin", F.spark_partition_id()).repartitionById(partitions, "origin")
         sums = sums.mapInArrow(merge, PACKED)

@@ -119,6 +119,16 @@ def test_partial_sums_are_the_same_when_merged_on_executors(spark, collect_bytes
     assert totals["digits"].ravel().tolist() == [3] * 10 + [0] * 2
 
 
+def test_small_partial_sums_of_many_partitions_are_merged_before_the_driver(spark):
+    values = np.random.default_rng(0).random((128, 256))
+    with traffic(spark) as moved:
+        totals = sum_over_partitions(
+            spark.range(0, 48, 1, 48), lambda batches: {"sums": sum(map(len, batches)) * values}, {"sums": values.shape}
+        )
+    np.testing.assert_allclose(totals["sums"], 48 * values)
+    assert moved["results"] < 8 * values.nbytes
+
+
 def gradients_of_all_pairs(scores: np.ndarray, grades: np.ndarray, by_ndcg: bool) -> np.ndarray:
     weights = (grades[:, None] > grades).astype(float)
     if by_ndcg:
