@@ -10,6 +10,7 @@ from recfunnel.kernels.arrays import whole_runs
 from recfunnel.kernels.pairwise import Lists, PairLoss
 from recfunnel.kernels.towers import contrastive_loss, forward
 from recfunnel.kernels.trees import Node, Tree, grow_tree
+from recfunnel.operators.contrastive import embedding_losses
 from recfunnel.operators.partial_sums import sum_over_partitions
 from recfunnel.operators.ranker import Ranker
 from recfunnel.operators.ranker_gradients import split_query_gradients, whole_query_gradients
@@ -47,6 +48,21 @@ def test_contrastive_loss_on_worked_values():
     assert contrastive_loss(np.ones((1, 2)), np.ones((1, 2)), 0.1)[0] == 0
 
 
+def test_vectors_do_not_travel_with_every_pair_of_a_loss(spark):
+    vectors = np.random.default_rng(0).normal(size=(251, 128))
+    users, items = (
+        spark.createDataFrame(list(enumerate(vectors.tolist())), f"{key} bigint, embedding array<double>")
+        for key in ("user_id", "item_id")
+    )
+    pairs = spark.range(25_600).selectExpr("id % 251 user_id", "id % 241 item_id", "timestamp_seconds(id) first_time")
+    with traffic(spark) as moved:
+        found = sorted(embedding_losses(pairs, users, items).collect())
+    units, batches = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.arange(25_600).reshape(-1, 256)
+    losses = [contrastive_loss(units[batch % 251], units[batch % 241], 0.1)[0] for batch in batches]
+    np.testing.assert_allclose(found, [(number, 256, loss) for number, loss in enumerate(losses)], rtol=1e-12)
+    assert moved["bytes"] < 25_600 * vectors[0].nbytes / 4
+
+
 def test_an_epoch_in_several_parts_reaches_every_pair(spark):
     pairs = spark.range(500).selectExpr("id AS user_id", "id AS item_id")
     inputs, start = pairs.withColumn("tower_input", F.array_repeat(F.sin("user_id"), 3)), fresh_towers(SMALL_TOWERS)
