@@ -11,14 +11,12 @@ from pyspark.sql.types import StructType
 from recfunnel.llm.kernels.text import text_slices
 from recfunnel.operators.joins import lookup
 from recfunnel.sources.tables import store, table_path
-from recfunnel.workspace import core_count, new_folder, task_count
+from recfunnel.workspace import core_count, new_folder, task_count, use_small_batches
 
 # A side table is broadcast only if it measures at most this, counting a fixed share for every row.
 BROADCAST_BYTES = 64 << 20
 ROW_BYTES = 64
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``pages``, ``benchmark`` and ``labels`` of a data folder."""
@@ -65,15 +63,6 @@ def fixed_sample(frame: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
     return frame.orderBy(F.xxhash64(*keys), *keys).limit(limit)
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have texts travel to Python 4 MB at a time, unless the session says otherwise.
-
-    With Spark's 64 MB, the JVM and every Python worker hold several copies of far more than a kernel takes at once.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, "4000k")
-
-
 def over_texts(text: Column | str, kernel: Callable[[pa.Array], Sequence], fields: str) -> Column:
     """A struct of ``fields`` for every text. ``kernel`` gets about a megabyte of whole texts, with null as empty."""
     use_small_batches(SparkSession.active())

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recfunnel.kernels.arrays import whole_runs
-from recfunnel.llm.corpus import or_empty, use_small_batches
+from recfunnel.llm.corpus import or_empty
 from recfunnel.llm.kernels.tokens import Encoder
-from recfunnel.workspace import task_count
+from recfunnel.workspace import task_count, use_small_batches
 
 PIECE_NUMBERS = ["start", "length", "doc_tokens", "sequence_id", "offset"]
 

@@ -64,7 +64,8 @@ class StoredBlocks(NamedTuple):
 
         part_of_cell = F.pmod(F.xxhash64("entry"), integer_array(blocks.counts)[F.col("cell")])
         block = (integer_array(blocks.first)[F.col("cell")] + part_of_cell).cast("int")
-        dealt = entries.select("entry", "cell", "embedding", block.alias("block")).repartitionById(blocks.total, "block")
+        dealt = entries.select("entry", "cell", "embedding", block.alias("block"))
+        dealt = dealt.repartitionById(blocks.total, "block")
         schema = StructType.fromDDL("block int, cell int, values binary")
         rows = dealt.groupBy("block").applyInArrow(pack, schema.add("entries", ArrayType(dealt.schema[0].dataType)))
         return cls(pin_by(rows, "block"), blocks, block_rows, dtype)

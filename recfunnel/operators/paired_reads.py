@@ -1,14 +1,15 @@
 """Tasks that each hold one bounded table and read through another, where a shuffle would copy both for every task."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recfunnel.workspace import core_count, pin
+from recfunnel.workspace import core_count, pin, use_small_batches
 
 # Every pair is a branch of the plan, so a job takes only this many of them per core.
 PAIRS_PER_CORE = 16
@@ -25,16 +26,16 @@ def map_paired(
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = ((side, batch[side].drop_null()) for batch in batches for side in ("held", "read"))
-        runs = groupby((part for part in parts if len(part[1])), lambda part: part[0])
+        runs = groupby((part for batch in batches for part in _sides(batch)), lambda part: part[0])
         side, run = next(runs, (None, ()))
         if side == "held":
-            held = pa.Table.from_batches([pa.RecordBatch.from_struct_array(rows) for _, rows in run])
-            yield from function(held, (pa.RecordBatch.from_struct_array(rows) for _, rows in next(runs, (None, ()))[1]))
+            held = pa.Table.from_batches([rows for _, rows in run])
+            yield from function(held, (rows for _, rows in next(runs, (None, ()))[1]))
         if any(side == "held" for side, _ in runs):
             raise RuntimeError("A task got rows of its second table before all of its first")
 
     spark = pairs[0][0].sparkSession
+    use_small_batches(spark)
     # A union of nothing but single partitions is one partition. With this empty branch, each stays a task.
     apart = spark.range(0, 2, numPartitions=2).where("id < 0")
     jobs = []
@@ -50,6 +51,16 @@ def _in_one_task(held: DataFrame, read: DataFrame) -> DataFrame:
     return first.coalesce(1).unionByName(second.coalesce(1), allowMissingColumns=True).coalesce(1)
 
 
+def _sides(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """The runs of held and of read rows. Only held ones are copied, so that they don't keep the batch in memory."""
+    is_held = batch["held"].is_valid().to_numpy(zero_copy_only=False)
+    for start, end in pairwise(np.flatnonzero(np.diff(is_held, prepend=-1, append=-1))):
+        if is_held[start]:
+            yield "held", pa.RecordBatch.from_struct_array(batch["held"].take(np.arange(start, end)))
+        else:
+            yield "read", pa.RecordBatch.from_struct_array(batch["read"][start:end])
+
+
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     half = len(frames) // 2
     return _union(frames[:half]).union(_union(frames[half:])) if half else frames[0]

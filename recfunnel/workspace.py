@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A thread's open block of ``passing_pins``, and the checkpoints that each open block has written.
 _BLOCK_PROPERTY = "recfunnel.pinBlock"
@@ -90,6 +91,15 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have rows travel to Python 4 MB at a time, unless the session says otherwise.
+
+    With Spark's 64 MB, the JVM and every Python worker hold several copies of far more than a kernel takes at once.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "4000k")
+
+
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps at once and return their results, so that one's narrow stages leave no core idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as threads:

@@ -4,10 +4,12 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from recfunnel.kernels.cells import pack_cells
+from recfunnel.operators import cell_scan
 from recfunnel.operators.clustering import fit_cells
 from recfunnel.operators.retrieval_metrics import mean_share_outranked
 from recfunnel.operators.search import CellIndex, neighbor_graph
@@ -64,6 +66,23 @@ def test_a_search_shuffles_no_more_for_visiting_many_blocks(spark, monkeypatch):
     assert moved["rows"] < 3 * (len(queries) + len(entries))
 
 
+def test_a_task_holds_a_bounded_slice_and_block(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr("recfunnel.operators.paired_reads.PAIRS_PER_CORE", 3)
+    rows = spark.range(40_000).selectExpr("id AS query", "id AS entry", "array(1F) AS embedding", "0 AS cell", "9 AS k")
+    slices = cell_scan.Slices.cut(rows, lambda batch: np.ones((len(batch), 1), bool))
+    blocks = cell_scan.StoredBlocks.write(rows, np.array([40_000]), cell_scan.BLOCK_ROWS)
+
+    def measure(asking, own):
+        sizes = [len(block) for block, _ in own]
+        yield pa.record_batch({"queries": [len(asking)], "held": [max(sizes)], "seen": [sum(sizes)]})
+
+    tasks = cell_scan.visit_cells(slices, blocks, measure, "queries long, held long, seen long")
+    tasks = tasks.withColumn("task", F.spark_partition_id()).toPandas()
+    assert tasks.queries.sum() == 40_000 and set(tasks.seen) == {40_000} and tasks.task.is_unique
+    assert tasks.queries.max() < 9000 and tasks.held.max() <= 1 << 14
+
+
 def test_a_recall_curve_tells_the_effort_that_the_data_needs(spark):
     def effort(shape: str) -> float:
         index = CellIndex.build(table(spark, "item", made_up(shape, 1500, 2)), "item", K)
