@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from recfunnel.kernels.cells import pack_cells
 from recfunnel.operators import cell_scan
 from recfunnel.operators.clustering import fit_cells
-from recfunnel.operators.retrieval_metrics import mean_share_outranked
+from recfunnel.operators.retrieval_metrics import hit_rates, mean_share_outranked
 from recfunnel.operators.search import CellIndex, neighbor_graph
 from recfunnel.workspace import pin, shared_folder
 from tests.brute_force import best_first, share_outranked
@@ -83,6 +83,16 @@ def test_a_task_holds_a_bounded_slice_and_block(spark, monkeypatch):
     assert tasks.queries.max() < 9000 and tasks.held.max() <= 1 << 14
 
 
+def test_deep_exact_lists_are_merged_without_a_shuffle(spark):
+    users, items = made_up("flat", 100, 1), made_up("flat", 1500, 2)
+    pairs = spark.range(100).selectExpr("id AS user_id", "id AS item_id")
+    with traffic(spark) as moved:
+        rates = hit_rates(pairs, table(spark, "user_id", users), table(spark, "item_id", items)).collect()
+    ranks = np.array([rank for user, rank, item in true_hits(users, items, 1000) if user == item])
+    assert [row.hits for row in rates] == [(ranks <= depth).sum() for depth in (10, 100, 500, 1000)]
+    assert moved["rows"] < 100 * 1000 / 4
+
+
 def test_a_recall_curve_tells_the_effort_that_the_data_needs(spark):
     def effort(shape: str) -> float:
         index = CellIndex.build(table(spark, "item", made_up(shape, 1500, 2)), "item", K)
