@@ -16,7 +16,7 @@ from recfunnel.operators.tower_inputs import text_inputs
 from recfunnel.operators.towers import ITEM_TOWER, encode
 from recfunnel.plans.stored_cells import StoredCells
 from recfunnel.sources.versioned import CommitLog, KeyedTable, VersionedTable
-from recfunnel.workspace import pin, side_by_side
+from recfunnel.workspace import passing_pins, pin, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -53,24 +53,31 @@ class ItemIndex:
 
     def upsert(self, items: DataFrame, version: str, run_no: int = 1, users: DataFrame | None = None) -> None:
         """Merge in ``items``: one row per ``item_id``, with ``first_seq``, the ``version`` column and ``embedding``."""
-        items = pin(items.select("item_id", "first_seq", F.col(version).alias("version"), "embedding"))
+        if not self._merge(items.select("item_id", "first_seq", F.col(version).alias("version"), "embedding"), run_no):
+            self.build_cells(users)
+        elif users is not None:
+            self.tune(users)
+
+    @passing_pins()
+    def _merge(self, items: DataFrame, run_no: int) -> bool:
+        """Commit the new and changed ``items``. Returns whether the stored cells could take them in too."""
+        items = pin(items)
         table = self._table(items)
         known = table.read(wanted=items).select("item_id", "item_idx", "first_run", F.col("version").alias("stored"))
         new = items.join(known, "item_id", "left_anti").select("item_id", "first_seq", F.lit(run_no).alias("first_run"))
         numbered = number_rows(new, ["first_seq", "item_id"], "item_idx", table.next_number("item_idx"))
         numbers = numbered.drop("first_seq").unionByName(known, allowMissingColumns=True)
-        changed = pin(items.join(numbers, "item_id", "left").where("stored IS NULL OR version > stored"))
+        changed = items.join(numbers, "item_id", "left").where("stored IS NULL OR version > stored")
 
         # Searches read only the cells. If a job stopped between the two commits, these are behind and are built anew.
         in_step = self.stored_cells.state() == self._state() and not self.cells().is_empty
+        changed = pin(changed) if in_step else changed
         table.upsert(changed)
         if in_step:
             self.stored_cells.upsert(changed, self._state())
-            if users is not None:
-                self.tune(users)
-        else:
-            self.build_cells(users)
+        return in_step
 
+    @passing_pins()
     def build_cells(self, users: DataFrame | None = None) -> None:
         """Cluster the current items anew."""
         built = self._new_cells()

@@ -11,6 +11,8 @@ from tempfile import TemporaryDirectory
 import duckdb
 import pyarrow as pa
 
+from recfunnel.workspace import shared_folder
+
 
 def utc(text: str) -> datetime:
     """A UTC time; ``10:05`` is short for that time on 2025-06-01."""
@@ -72,6 +74,11 @@ def traffic(spark):
     assert totals["results"]
 
 
+def scratch_files(spark) -> set[Path]:
+    """The data files that are now below the session's shared folder."""
+    return set(Path(shared_folder(spark)).rglob("part-*"))
+
+
 def run_sql(folder: str, statement: str, **replaced: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder, some of them ``replaced`` by a query's result."""
     with duckdb.connect() as connection:
