@@ -15,7 +15,7 @@ from recfunnel.operators.retrieval_metrics import hit_rates, mean_share_outranke
 from recfunnel.operators.search import CellIndex, neighbor_graph
 from recfunnel.workspace import pin, shared_folder
 from tests.brute_force import best_first, share_outranked
-from tests.support import plan_of, rows_of, traffic
+from tests.support import plan_of, rows_of, scratch_files, settings, traffic
 
 SIZE, K = 16, 12
 
@@ -93,6 +93,19 @@ def test_deep_exact_lists_are_merged_without_a_shuffle(spark):
     assert moved["rows"] < 100 * 1000 / 4
 
 
+def test_hit_rates_put_no_lists_on_disk(spark):
+    users, items = made_up("flat", 400, 1), made_up("flat", 1500, 2)
+    liked = {(0, item) for item in range(1500)} | {(user, user) for user in range(400)}
+    pairs, earlier = spark.createDataFrame(sorted(liked), "user_id bigint, item_id bigint"), scratch_files(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), traffic(spark) as moved:
+        rates = hit_rates(pairs, table(spark, "user_id", users), table(spark, "item_id", items)).collect()
+    found = [(user, rank) for user, rank, item in true_hits(users, items, 1000) if (user, item) in liked]
+    hit = [[user for user, rank in found if rank <= depth] for depth in (10, 100, 500, 1000)]
+    assert [(row.hits, row.users_hit) for row in rates] == [(len(own), len(set(own))) for own in hit]
+    on_disk = moved["bytes"] + sum(path.stat().st_size for path in scratch_files(spark) - earlier)
+    assert on_disk < 4 * 400 * 1000
+
+
 def test_a_recall_curve_tells_the_effort_that_the_data_needs(spark):
     def effort(shape: str) -> float:
         index = CellIndex.build(table(spark, "item", made_up(shape, 1500, 2)), "item", K)
