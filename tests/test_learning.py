@@ -18,10 +18,13 @@ from recfunnel.operators.ranker_training import RankerTraining, train_ranker
 from recfunnel.operators.ranking_metrics import ndcg_per_query, pairwise_loss
 from recfunnel.operators.tower_training import TowerTrainer, TowerTraining, fresh_towers
 from recfunnel.operators.towers import Tower, read_layers, weight_table
+from recfunnel.plans.training import retrain_candidate_generator
+from recfunnel.queries.calendar import TRAINING_CUTOFF
 from recfunnel.schemas import RANKER_INPUTS
+from recfunnel.sources.tables import read_table
 from recfunnel.workspace import pin, task_count
 from tests.brute_force import mean_ndcg
-from tests.support import settings, traffic
+from tests.support import scratch_files, settings, traffic
 
 SMALL_TOWERS = (Tower("user", 600, 3, 5, 8), Tower("item", 600, 3, 5, 8))
 
@@ -235,6 +238,28 @@ def test_one_split_on_worked_values(spark):
     assert (left.leaf_value, right.leaf_value) == pytest.approx((-0.04, 0.04))
 
 
+def test_boosting_keeps_one_copy_of_the_examples(spark, monkeypatch):
+    inputs = [f"sin(id * {number + 1}) AS {name}" for number, name in enumerate(RANKER_INPUTS)]
+    examples = spark.range(4000).selectExpr("id % 99 AS query_id", "id AS retrieval_rank", "id % 4 AS relevance", *inputs)
+    earlier, copies = scratch_files(spark), []
+
+    def count_and_grow(*arguments):
+        copies.append(len({path.parent for path in scratch_files(spark) - earlier}))
+        return grow_tree(*arguments)
+
+    monkeypatch.setattr("recfunnel.operators.ranker_training.grow_tree", count_and_grow)
+    train_ranker(examples, RankerTraining(trees=3, max_depth=1))
+    assert copies == [1, 1, 1]
+
+
+def test_retraining_the_towers_leaves_only_its_output(spark, rough_folder, tmp_path):
+    tables = [read_table(spark, rough_folder, name) for name in ("user_events", "user_profiles", "catalog_updates")]
+    earlier = scratch_files(spark)
+    trained = retrain_candidate_generator(*tables, str(tmp_path), TRAINING_CUTOFF, TowerTraining(epochs=1))
+    assert sum(path.stat().st_size for path in scratch_files(spark) - earlier) == 0
+    assert all(table.count() for table in trained)
+
+
 def test_missing_values_go_left_and_equal_ones_right(spark):
     ranker = Ranker(
         [Node(0, 0, 1, 0.5, 7, 3), Node(0, 7, leaf_value=-1), Node(0, 3, leaf_value=1), Node(1, 0, leaf_value=10)]
