@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from recfunnel.functions.literals import integer_array, is_among
-from recfunnel.kernels.arrays import ceil_div, from_binaries, in_tables, row_chunks, to_binaries, to_lists, to_matrix
+from recfunnel.kernels.arrays import (
+    ceil_div,
+    from_binaries,
+    in_tables,
+    row_chunks,
+    to_binaries,
+    to_lists,
+    to_matrix,
+    with_columns,
+)
 from recfunnel.kernels.cells import SLACK, Blocks, pack_cells, rings
 from recfunnel.kernels.nearest import DECIMALS, Best, HitLists, Metric, paired_products
 from recfunnel.operators.paired_reads import map_paired
@@ -37,6 +46,9 @@ MAX_SLICE_QUERIES = 1 << 13
 MAX_SLICE_HITS = 1 << 21
 MIN_SLICE_QUERIES = 512
 
+# Between the two scans of an exact search, longer lists than this are not stored. The second scan finds them again.
+MAX_STORED_HITS = 128
+
 
 class StoredBlocks(NamedTuple):
     """Entries stored so that each of the ``blocks`` can be read alone.
@@ -99,22 +111,20 @@ class Slices(NamedTuple):
     @classmethod
     def cut(cls, queries: DataFrame, visits: Visits) -> "Slices":
         """Deal ``queries``, which keep ``k`` hits each, so that those of a slice mostly visit the same cells."""
-        routed, least_load = pin(_route(queries, visits)), ceil_div(MAX_SLICE_HITS, MAX_SLICE_QUERIES)
+        routed = pin(queries.mapInArrow(partial(_route, visits), _routed(queries.schema)))
+        least_load = ceil_div(MAX_SLICE_HITS, MAX_SLICE_QUERIES)
         counted = routed.groupBy("home").agg(F.sum(F.greatest("k", F.lit(least_load)))).toArrow()
         loads = np.bincount(*(column.to_numpy() for column in counted.columns), minlength=1).astype(np.int64)
         total, cores = max(int(loads.sum()), 1), core_count(queries.sparkSession)
         count = min(ceil_div(total, MAX_SLICE_HITS * cores) * cores, ceil_div(total, MIN_SLICE_QUERIES * least_load))
         start, load = (integer_array(values)[F.col("home")] for values in (np.cumsum(loads) - loads, loads))
         number = F.floor((start + F.pmod(F.xxhash64("query"), load)) / ceil_div(total, count)).cast("int")
-        return cls._write(routed.withColumn("slice", number).repartitionById(count, "slice"))
+        return cls.write(routed.withColumn("slice", number).repartitionById(count, "slice"))
 
     @classmethod
-    def rerouted(cls, scanned: DataFrame, visits: Visits) -> "Slices":
-        """The queries that a scan returned, in the same slices, on their way to other cells."""
-        return cls._write(_route(scanned, visits))
+    def write(cls, routed: DataFrame) -> "Slices":
+        """Store queries that have their ``slice`` and ``cells``."""
 
-    @classmethod
-    def _write(cls, routed: DataFrame) -> "Slices":
         def unite(rows: pa.Table) -> pa.Table:
             return pa.table({"slice": rows["slice"][:1], "cells": [np.bitwise_or.reduce(cell_bits(rows)).tobytes()]})
 
@@ -133,15 +143,29 @@ class Slices(NamedTuple):
         return int(np.clip(core_count(self.rows.sparkSession) // max(len(self.visited), 1), 1, entries.blocks.total))
 
 
-def scan_cells(slices: Slices, entries: StoredBlocks, metric: Metric, scored: Accumulator | None = None) -> DataFrame:
+def scan_cells(
+    slices: Slices,
+    entries: StoredBlocks,
+    metric: Metric,
+    scored: Accumulator | None = None,
+    onward: Visits | None = None,
+) -> DataFrame:
     """The queries with their ``k`` best ``hits``, out of those that they bring and the cells that they visit.
 
     Queries have ``query``, ``embedding``, ``k``, ``hits`` and the ``worst`` signed score of interest, which only
     cosines may limit. A hit is an ``entry`` with its ``cell``, facts and signed ``score``. The best comes first.
+
+    With ``onward``, the queries come back routed to those cells, for ``Slices.write``. A query that wants more than
+    ``MAX_STORED_HITS`` then keeps only its ``worst`` score, so it must visit its first cells again.
     """
     schema = StructType([*slices.rows.drop("cells").schema, *StructType.fromDDL("position bigint")])
-    found = visit_cells(slices, entries, partial(_score_slice, metric, scored), schema)
-    if slices.lane_count(entries) == 1:
+    score, one_lane = partial(_score_slice, metric, scored), slices.lane_count(entries) == 1
+    if one_lane and onward:
+        # A step of its own would take a second Python worker per core, and in turn each would grow to a scan's size.
+        routed = visit_cells(slices, entries, lambda *met: _reroute(onward, score(*met)), _routed(schema))
+        return routed.drop("position")
+    found = visit_cells(slices, entries, score, schema)
+    if one_lane:
         return found.drop("position")
     keyed = F.transform(
         F.flatten(F.collect_list("hits")),
@@ -149,7 +173,8 @@ def scan_cells(slices: Slices, entries: StoredBlocks, metric: Metric, scored: Ac
     )
     merged = {name: F.first(name) for name in schema.names if name not in ("slice", "position")}
     merged["hits"] = F.slice(F.sort_array(keyed), 1, F.first("k"))["hit"]
-    return found.groupBy("slice", "position").agg(*[merged[name].alias(name) for name in merged]).drop("position")
+    found = found.groupBy("slice", "position").agg(*[merged[name].alias(name) for name in merged]).drop("position")
+    return found.mapInArrow(partial(_reroute, onward), _routed(found.schema)) if onward else found
 
 
 def visit_cells(
@@ -195,19 +220,33 @@ def meetings(bits: np.ndarray, block: pa.Table) -> Iterator[tuple[np.ndarray, np
             yield rows, np.flatnonzero(entry_cells == cell)
 
 
-def _route(queries: DataFrame, visits: Visits) -> DataFrame:
-    """Add the ``cells`` that a query visits, as bits, and the middle one of them as its ``home``."""
+def _routed(schema: StructType) -> StructType:
+    return StructType([*schema, *StructType.fromDDL("cells binary, home int")])
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            for rows in row_chunks(len(batch), 4 * visits(batch[:1]).size):
-                visited = visits(batch[rows])
-                so_far = visited.cumsum(axis=1, dtype=np.int32)
-                homes = (2 * so_far >= so_far[:, -1:]).argmax(axis=1).astype(np.int32)
-                cells = to_binaries(np.packbits(visited, axis=1))
-                yield batch[rows].append_column("cells", cells).append_column("home", pa.array(homes))
 
-    return queries.mapInArrow(route, StructType([*queries.schema, *StructType.fromDDL("cells binary, home int")]))
+def _route(visits: Visits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``cells`` that a query visits, as bits, and the middle one of them as its ``home``."""
+    for batch in filter(len, batches):
+        for rows in row_chunks(len(batch), 4 * visits(batch[:1]).size):
+            visited = visits(batch[rows])
+            so_far = visited.cumsum(axis=1, dtype=np.int32)
+            homes = (2 * so_far >= so_far[:, -1:]).argmax(axis=1).astype(np.int32)
+            cells = to_binaries(np.packbits(visited, axis=1))
+            yield batch[rows].append_column("cells", cells).append_column("home", pa.array(homes))
+
+
+def _reroute(visits: Visits, scanned: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Route queries whose last hit is now the ``worst`` of interest. Only short lists travel on."""
+
+    def limited(batch: pa.RecordBatch) -> pa.RecordBatch:
+        lengths, hits = batch["hits"].value_lengths().to_numpy(), batch["hits"].flatten()
+        owners, kept = np.repeat(np.arange(len(batch)), lengths), batch["k"].to_numpy() <= MAX_STORED_HITS
+        worst = np.where(lengths > 0, -np.inf, batch["worst"].to_numpy())
+        np.maximum.at(worst, owners, hits.field("score").to_numpy())
+        offsets = np.append(0, (lengths * kept).cumsum()).astype(np.int32)
+        return with_columns(batch, worst=worst, hits=pa.ListArray.from_arrays(offsets, hits.filter(kept[owners])))
+
+    return _route(visits, map(limited, scanned))
 
 
 def _score_slice(

@@ -17,7 +17,7 @@ from recfunnel.functions.literals import is_among
 from recfunnel.kernels.arrays import row_chunks, to_lists, to_matrix, unit_rows
 from recfunnel.kernels.cells import entries_before, in_neighborly_order, may_reach
 from recfunnel.kernels.nearest import COSINE, Metric
-from recfunnel.operators.cell_scan import BLOCK_ROWS, Slices, StoredBlocks, Visits, scan_cells
+from recfunnel.operators.cell_scan import BLOCK_ROWS, MAX_STORED_HITS, Slices, StoredBlocks, Visits, scan_cells
 from recfunnel.operators.clustering import MAX_CELLS, assign_cells, rough_centres
 from recfunnel.operators.joins import lookup
 from recfunnel.operators.ordering import top_k
@@ -33,9 +33,6 @@ FULL_EFFORT = float("inf")
 # The efforts at which a recall curve is measured: eight steps per doubling.
 MEASURED_EFFORTS = np.array([0, *2 ** np.arange(-4, 16, 1 / 8), np.inf])
 
-# Between the two scans of an exact search, longer lists than this are not stored. The second scan finds them again.
-MAX_STORED_HITS = 128
-
 
 class RecallCurve(NamedTuple):
     """The mean share of their true neighbors that queries find at rising efforts."""
@@ -243,16 +240,14 @@ class CellIndex:
     ) -> DataFrame:
         asked, nearest_cells = self._asked(queries, query_id, k, effort=2.0), self._nearest_cells()
         slices, blocks = side_by_side(asked.sparkSession, lambda: Slices.cut(asked, nearest_cells), self._blocks)
-        last_score = F.coalesce(F.array_max("hits.score"), "worst")
-        first = scan_cells(slices, blocks, COSINE, scored).withColumn("worst", last_score)
-        first = first.withColumn("hits", F.when(F.col("k") <= MAX_STORED_HITS, F.col("hits")).otherwise(F.array()))
         directions, radii = self.directions, self.radii
 
         def other_cells(batch: pa.RecordBatch) -> np.ndarray:
             done = nearest_cells(batch) & (batch["k"].to_numpy() <= MAX_STORED_HITS)[:, None]
             return may_reach(cell_cosines(batch, directions), radii, -batch["worst"].to_numpy()) & ~done
 
-        return scan_cells(Slices.rerouted(first, other_cells), blocks, COSINE, scored)
+        rerouted = Slices.write(scan_cells(slices, blocks, COSINE, scored, onward=other_cells))
+        return scan_cells(rerouted, blocks, COSINE, scored)
 
     def _curve(self, asked: DataFrame) -> RecallCurve:
         """The curve of queries with an ``embedding`` and the ``cells`` of their ``k`` true neighbors."""

@@ -51,7 +51,10 @@ def settings(spark, values: dict[str, str]):
 
 @contextmanager
 def traffic(spark):
-    """After the block: the ``rows`` and ``bytes`` that it shuffled, and the bytes of its tasks' ``results``."""
+    """After the block: the ``rows`` and ``bytes`` that it shuffled, and the bytes of its tasks' ``results``.
+
+    ``workers`` is the greatest number of Python workers that one of its tasks needed at once.
+    """
     context, jvm, totals = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
@@ -71,6 +74,9 @@ def traffic(spark):
                 totals["rows"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 totals["bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 totals["results"] += task["Result Size"]
+            if stage := event.get("Stage Info"):
+                steps = [json.loads(scope)["name"] for scope in {rdd.get("Scope") for rdd in stage["RDD Info"]} if scope]
+                totals["workers"] = max(totals["workers"], sum("Arrow" in step for step in steps))
     assert totals["results"]
 
 

@@ -13,6 +13,7 @@ from recfunnel.operators import cell_scan
 from recfunnel.operators.clustering import fit_cells
 from recfunnel.operators.retrieval_metrics import hit_rates, mean_share_outranked
 from recfunnel.operators.search import CellIndex, neighbor_graph
+from recfunnel.queries import recommendations, retrieval
 from recfunnel.workspace import pin, shared_folder
 from tests.brute_force import best_first, share_outranked
 from tests.support import plan_of, rows_of, scratch_files, settings, traffic
@@ -83,6 +84,22 @@ def test_a_task_holds_a_bounded_slice_and_block(spark, monkeypatch):
     assert tasks.queries.max() < 9000 and tasks.held.max() <= 1 << 14
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        retrieval.exact_topk_retrieval,
+        recommendations.recommend_all_users,
+        retrieval.ann_topk_retrieval,
+        retrieval.index_search_resolve,
+        recommendations.recommendation_backtest,
+    ],
+)
+def test_a_search_takes_one_python_worker_per_core(spark, rough_folder, query):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), traffic(spark) as moved:
+        assert query(spark, rough_folder).collect()
+    assert moved["workers"] == 1
+
+
 def test_deep_exact_lists_are_merged_without_a_shuffle(spark):
     users, items = made_up("flat", 100, 1), made_up("flat", 1500, 2)
     pairs = spark.range(100).selectExpr("id AS user_id", "id AS item_id")
