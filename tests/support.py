@@ -75,7 +75,8 @@ def traffic(spark):
                 totals["bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 totals["results"] += task["Result Size"]
             if stage := event.get("Stage Info"):
-                steps = [json.loads(scope)["name"] for scope in {rdd.get("Scope") for rdd in stage["RDD Info"]} if scope]
+                scopes = {rdd["Scope"] for rdd in stage["RDD Info"] if "Scope" in rdd}
+                steps = [json.loads(scope)["name"] for scope in scopes]
                 totals["workers"] = max(totals["workers"], sum("Arrow" in step for step in steps))
     assert totals["results"]
 

@@ -240,7 +240,8 @@ def test_one_split_on_worked_values(spark):
 
 def test_boosting_keeps_one_copy_of_the_examples(spark, monkeypatch):
     inputs = [f"sin(id * {number + 1}) AS {name}" for number, name in enumerate(RANKER_INPUTS)]
-    examples = spark.range(4000).selectExpr("id % 99 AS query_id", "id AS retrieval_rank", "id % 4 AS relevance", *inputs)
+    labels = "id % 99 AS query_id", "id AS retrieval_rank", "id % 4 AS relevance"
+    examples = spark.range(4000).selectExpr(*labels, *inputs)
     earlier, copies = scratch_files(spark), []
 
     def count_and_grow(*arguments):
