@@ -1,5 +1,6 @@
 """The cell index on shapes of data that strain it."""
 
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,7 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from recfunnel.kernels.arrays import to_lists, unit_rows
 from recfunnel.kernels.cells import pack_cells
+from recfunnel.kernels.nearest import SQUARED_L2
 from recfunnel.operators import cell_scan
 from recfunnel.operators.clustering import fit_cells
 from recfunnel.operators.retrieval_metrics import hit_rates, mean_share_outranked
@@ -84,6 +87,41 @@ def test_a_task_holds_a_bounded_slice_and_block(spark, monkeypatch):
     assert tasks.queries.max() < 9000 and tasks.held.max() <= 1 << 14
 
 
+def unit_vectors(count: int, seed: int) -> np.ndarray:
+    return unit_rows(np.random.default_rng(seed).normal(size=(count, 128)))
+
+
+def fresh_slice(queries: np.ndarray, k: int) -> pa.Table:
+    """Queries that have no hits yet and visit the first 16 cells."""
+    hits = pa.list_(pa.struct({"entry": pa.int64(), "cell": pa.int32(), "score": pa.float64()}))
+    alike = {"k": k, "worst": np.inf, "hits": pa.scalar([], hits), "cells": b"\xff\xff", "lane": 0}
+    return pa.table({"embedding": to_lists(queries)} | {name: pa.repeat(alike[name], len(queries)) for name in alike})
+
+
+def traced_scan(metric, asking: pa.Table, entries: np.ndarray, first_id: int = 0) -> tuple[pa.Table, int]:
+    """A slice after a block of ``entries``, and the most bytes that NumPy took at once on the way."""
+    ids = first_id + np.arange(len(entries))
+    blocks = [(pa.table({"entry": ids, "cell": ids % 16}), entries)]
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(cell_scan._score_slice(metric, None, asking, iter(blocks)))
+        return found, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def listed_hits(found: pa.Table) -> list[tuple]:
+    lists = found["hits"].to_pylist()
+    return [(query, rank, hit["entry"]) for query, hits in enumerate(lists) for rank, hit in enumerate(hits, 1)]
+
+
+def test_a_scan_takes_less_than_two_copies_of_its_vectors():
+    queries, entries = unit_vectors(4096, 1), unit_vectors(cell_scan.BLOCK_ROWS, 2)
+    found, peak = traced_scan(SQUARED_L2, fresh_slice(queries, K), entries)
+    assert listed_hits(found[-50:]) == true_hits(queries[-50:], entries, K)
+    assert peak < 2 * (queries.nbytes + entries.nbytes)
+
+
 @pytest.mark.parametrize(
     "query",
     [
