@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from recfunnel.kernels.arrays import to_lists, unit_rows
 from recfunnel.kernels.cells import pack_cells
-from recfunnel.kernels.nearest import SQUARED_L2
+from recfunnel.kernels.nearest import COSINE, SQUARED_L2
 from recfunnel.operators import cell_scan
 from recfunnel.operators.clustering import fit_cells
 from recfunnel.operators.retrieval_metrics import hit_rates, mean_share_outranked
@@ -122,6 +122,17 @@ def test_a_scan_takes_less_than_two_copies_of_its_vectors():
     assert peak < 2 * (queries.nbytes + entries.nbytes)
 
 
+def test_a_second_scan_adds_to_the_lists_in_as_little_memory():
+    queries, entries = unit_vectors(2048, 1), unit_vectors(1000 + cell_scan.BLOCK_ROWS, 2)
+    asking = fresh_slice(queries, 100)
+    first = traced_scan(COSINE, asking, entries[:1000])[0].drop_columns("position")
+    rerouted = cell_scan._reroute(lambda batch: np.ones((len(batch), 16), bool), iter(first.to_batches(300)))
+    asking = pa.Table.from_batches(rerouted).append_column("lane", asking["lane"])
+    found, peak = traced_scan(COSINE, asking, entries[1000:], first_id=1000)
+    assert listed_hits(found[-50:]) == true_hits(queries[-50:], entries, 100)
+    assert peak < 2 * (queries.nbytes + entries.nbytes)
+
+
 @pytest.mark.parametrize(
     "query",
     [
