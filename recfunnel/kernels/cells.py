@@ -53,16 +53,23 @@ def cosine_range(cosines: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np
     return np.cos(np.minimum(angles + radii, np.pi)) - SLACK, np.cos(np.maximum(angles - radii, 0)) + SLACK
 
 
-def rings(queries: np.ndarray, floors: np.ndarray, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cut a cell's unit vectors by their angle to its middle. Yields the queries that may reach a ring, and the ring.
+class Rings:
+    """A cell's unit ``vectors`` and their ``tags``, cut by their angle to its middle. Orders the vectors in place.
 
     A few outliers set a cell's radius, so most queries from afar need only the thin outer rings.
     """
-    middle = unit_rows(members.mean(axis=0, keepdims=True)).T
-    angles = _angle(members @ middle).ravel()
-    edges = np.unique([0, len(members) // 8, len(members) // 2])
-    order = np.argsort(-angles)
-    return zip(may_reach(queries @ middle, angles[order[edges]], floors).T, np.split(order, edges[1:]))
+
+    def __init__(self, vectors: np.ndarray, tags: np.ndarray):
+        self.middle = unit_rows(vectors.mean(axis=0, keepdims=True)).T
+        angles = _angle(vectors @ self.middle).ravel()
+        order = np.argsort(-angles)
+        self.edges = np.unique([0, len(vectors) // 8, len(vectors) // 2, len(vectors)])
+        vectors[:] = vectors[order]
+        self.vectors, self.tags, self.radii = vectors, tags[order], angles[order[self.edges[:-1]]]
+
+    def reached(self, queries: np.ndarray, floors: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+        """For every ring, the queries that may reach it, and its part of the vectors."""
+        return zip(may_reach(queries @ self.middle, self.radii, floors).T, map(slice, self.edges, self.edges[1:]))
 
 
 class Blocks(NamedTuple):

@@ -117,10 +117,10 @@ class HitLists:
         self.listed = known.filter(used[:-1]).combine_chunks()
         self.tags = np.append(np.cumsum(used[:-1], dtype=np.int32) - 1, np.int32(-1))[self.tags]
 
-    def hits(self, rows: slice) -> pa.ListArray:
-        """The lists of some queries."""
-        filled = (self.tags[rows] >= 0) & (np.arange(self.tags.shape[1]) < self.wanted[rows, None])
-        hits = self.listed.take(self.tags[rows][filled]).append_column("score", pa.array(self.scores[rows][filled]))
+    def hits(self) -> pa.ListArray:
+        """Every query's list."""
+        filled = (self.tags >= 0) & (np.arange(self.tags.shape[1]) < self.wanted[:, None])
+        hits = self.listed.take(self.tags[filled]).append_column("score", pa.array(self.scores[filled]))
         fields = pa.StructArray.from_arrays([column.combine_chunks() for column in hits.columns], hits.column_names)
         return pa.ListArray.from_arrays(np.append(0, filled.sum(axis=1).cumsum()).astype(np.int32), fields)
 

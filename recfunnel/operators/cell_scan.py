@@ -29,7 +29,7 @@ from recfunnel.kernels.arrays import (
     to_matrix,
     with_columns,
 )
-from recfunnel.kernels.cells import SLACK, Blocks, pack_cells, rings
+from recfunnel.kernels.cells import SLACK, Blocks, Rings, pack_cells
 from recfunnel.kernels.nearest import DECIMALS, Best, HitLists, Metric, paired_products
 from recfunnel.operators.paired_reads import map_paired
 from recfunnel.workspace import core_count, pin, pin_by
@@ -80,13 +80,15 @@ class StoredBlocks(NamedTuple):
 
         def pack(block: pa.Table) -> pa.Table:
             order = pc.sort_indices(block, [("cell", "ascending"), ("entry", "ascending")]).to_numpy()
-            is_vector = block["embedding"].is_valid().to_numpy()[order]
-            matrix = to_matrix(block["embedding"].take(order[is_vector]), dtype)
-            block = block.drop_columns("embedding").take(order[~is_vector] if has_facts else order)
+            is_vector = block["embedding"].is_valid().to_numpy()
+            # NumPy picks out one cell's vectors at a time. Arrow would take several copies of the block to order them.
+            matrix, places = to_matrix(block["embedding"].drop_null(), dtype), is_vector.cumsum() - 1
+            places = places[order[is_vector[order]]]
+            block = block.drop_columns("embedding").take(order[~is_vector[order]] if has_facts else order)
             cells, starts = np.unique(block["cell"].to_numpy(), return_index=True)
             fields = block.select(listed.names).to_struct_array().combine_chunks()
             lists = pa.ListArray.from_arrays(np.int32([*starts, len(block)]), fields)
-            values = [own.tobytes() for own in np.split(matrix, starts[1:])]
+            values = [matrix[own].tobytes() for own in np.split(places, starts[1:])]
             return pa.table({"block": block["block"].take(starts), "cell": cells, "values": values, "entries": lists})
 
         part_of_cell = F.pmod(F.xxhash64("entry"), integer_array(blocks.counts)[F.col("cell")])
@@ -215,10 +217,18 @@ def cell_bits(asking: pa.Table) -> np.ndarray:
 
 def meetings(bits: np.ndarray, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For every visited cell of the ``block``, the positions of its visitors and of its entries."""
+    return _visitors(bits, _members(block))
+
+
+def _members(block: pa.Table) -> dict[int, np.ndarray]:
     entry_cells = block["cell"].to_numpy()
-    for cell in np.unique(entry_cells).tolist():
+    return {cell: np.flatnonzero(entry_cells == cell) for cell in np.unique(entry_cells).tolist()}
+
+
+def _visitors(bits: np.ndarray, cells: dict) -> Iterator[tuple]:
+    for cell, held in cells.items():
         if len(rows := np.flatnonzero(bits[:, cell // 8] & (128 >> cell % 8))):
-            yield rows, np.flatnonzero(entry_cells == cell)
+            yield rows, held
 
 
 def _routed(schema: StructType) -> StructType:
@@ -253,49 +263,76 @@ def _reroute(visits: Visits, scanned: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 def _score_slice(
     metric: Metric, scored: Accumulator | None, asking: pa.Table, blocks: Iterator[Block]
 ) -> Iterator[pa.RecordBatch]:
+    searches = [_Search(piece, metric, scored) for piece in _pieces(asking)]
+    # The searches have taken over the hits that the queries brought.
+    del asking
+    for block, embeddings in blocks:
+        # Arrow's pool would keep what was freed before this block, and NumPy cannot reuse that.
+        pa.default_memory_pool().release_unused()
+        entries = _Entries(block, embeddings, metric)
+        del embeddings
+        for search in searches:
+            search.scan(block, entries)
+        del entries
+    while searches:
+        yield from searches.pop(0).results()
+
+
+def _pieces(asking: pa.Table) -> Iterator[pa.Table]:
+    """The queries with their ``position``, a few at a time, so that a full slice is scored in no larger matrices."""
     asking = asking.append_column("position", pa.array(np.arange(len(asking))))
     # Lists of about the same length are kept together, so that a few long ones don't widen all others.
-    lengths = np.ceil(np.log2(np.maximum(asking["k"].to_numpy(), 128)))
-    groups = [lengths == length for length in np.unique(lengths)]
-    searches = [_Search(asking if own.all() else asking.filter(own), metric, scored) for own in groups]
-    for block in blocks:
-        for search in searches:
-            search.scan(*block)
-        # Arrow's pool would keep what this block has freed, and NumPy cannot reuse that.
-        pa.default_memory_pool().release_unused()
-    for search in searches:
-        yield from search.results()
+    lengths = 2 ** np.ceil(np.log2(np.maximum(asking["k"].to_numpy(), 128))).astype(int)
+    for length in np.unique(lengths).tolist():
+        alike = asking if (own := lengths == length).all() else asking.filter(own)
+        yield from (alike[rows] for rows in row_chunks(len(alike), 16 * length))
+
+
+class _Entries:
+    """A block's ``vectors``, prepared once for all searches: the rings of its ``cells``, and each entry's ``row``."""
+
+    def __init__(self, block: pa.Table, embeddings: np.ndarray, metric: Metric):
+        self.vectors = np.empty((len(block), metric.prepare_entries(embeddings[:1]).shape[1]))
+        self.cells, self.row, start = {}, np.empty(len(block), np.int32), 0
+        for cell, members in _members(block).items():
+            own = self.vectors[start : start + len(members)]
+            own[:] = map_rows(metric.prepare_entries, embeddings[members])
+            self.cells[cell] = Rings(own, members)
+            self.row[self.cells[cell].tags] = start + np.arange(len(members))
+            start += len(members)
 
 
 class _Search:
-    """Some queries of a slice on their way through its blocks. Only the first lane keeps the hits that they bring."""
+    """Some queries of a slice on their way through its blocks. Only the first lane keeps the hits that they bring.
+
+    Between blocks it holds just the queries as they are stored, and their lists.
+    """
 
     def __init__(self, asking: pa.Table, metric: Metric, scored: Accumulator | None):
-        self.asking, self.metric, self.scored = asking.drop_columns(["cells", "lane"]), metric, scored
-        self.queries = map_rows(lambda some: metric.sign * metric.prepare_queries(some), to_matrix(asking["embedding"]))
+        self.asking, self.metric, self.scored = asking.drop_columns(["cells", "lane", "hits"]), metric, scored
+        self.columns = asking.drop_columns(["cells", "lane"]).column_names
         self.bits, self.wanted, self.worst = cell_bits(asking), asking["k"].to_numpy(), asking["worst"].to_numpy()
         self.lists = HitLists(asking["hits"], self.wanted, keep=asking["lane"][0].as_py() == 0)
 
-    def scan(self, block: pa.Table, embeddings: np.ndarray) -> None:
+    def scan(self, block: pa.Table, entries: _Entries) -> None:
         """Take in the better entries of a block."""
-        self.lists.merge(block, *self._winners(block, embeddings))
+        if met := list(_visitors(self.bits, entries.cells)):
+            self.lists.merge(block, *self._winners(met, entries))
 
-    def _winners(self, block: pa.Table, embeddings: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _winners(self, met: list[tuple[np.ndarray, Rings]], entries: _Entries) -> tuple[np.ndarray, ...]:
         """Query, place, entry and score of the block's best pairs. The matrices behind them go before the merge."""
-        entries = map_rows(self.metric.prepare_entries, embeddings)
+        queries = self.metric.sign * self.metric.prepare_queries(to_matrix(self.asking["embedding"]))
         worst = np.minimum(self.worst, self.lists.last_scores()) + SLACK
-        best = Best(self.queries, min(self.wanted.max(), len(entries)), worst)
-        for rows, members in meetings(self.bits, block):
+        best = Best(queries, min(self.wanted.max(), len(entries.vectors)), worst)
+        for rows, rings in met:
             limited = np.isfinite(self.worst[rows]).any()
-            for near, ring in rings(-self.queries[rows], -worst[rows], entries[members]) if limited else [(..., ...)]:
-                best.offer(rows[near], entries[members[ring]], members[ring])
+            for near, ring in rings.reached(-queries[rows], -worst[rows]) if limited else [(..., ...)]:
+                best.offer(rows[near], rings.vectors[ring], rings.tags[ring])
                 if self.scored is not None:
-                    self.scored.add(len(rows[near]) * len(members[ring]))
+                    self.scored.add(len(rows[near]) * len(rings.tags[ring]))
         query, place, entry = best.winners(self.wanted)
-        return query, place, entry, paired_products(self.queries, query, entries, entry)
+        return query, place, entry, paired_products(queries, query, entries.vectors, entries.row[entry])
 
-    def results(self) -> Iterator[pa.RecordBatch]:
+    def results(self) -> list[pa.RecordBatch]:
         """The queries with their hits."""
-        column = self.asking.column_names.index("hits")
-        for rows in row_chunks(len(self.asking), 8 * self.wanted.max()):
-            yield from self.asking[rows].set_column(column, "hits", self.lists.hits(rows)).to_batches()
+        return self.asking.append_column("hits", self.lists.hits()).select(self.columns).to_batches()

@@ -22,7 +22,7 @@ def map_paired(
 ) -> DataFrame:
     """Run a task per pair of stored frames, which gives ``function`` the whole first and the batches of the second.
 
-    A pair whose first frame is empty gives no rows.
+    A pair whose first frame is empty gives no rows. Only ``function`` holds the first, so it can free what it has used.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,7 +30,9 @@ def map_paired(
         side, run = next(runs, (None, ()))
         if side == "held":
             held = pa.Table.from_batches([rows for _, rows in run])
-            yield from function(held, (rows for _, rows in next(runs, (None, ()))[1]))
+            results = function(held, (rows for _, rows in next(runs, (None, ()))[1]))
+            del held
+            yield from results
         if any(side == "held" for side, _ in runs):
             raise RuntimeError("A task got rows of its second table before all of its first")
 

@@ -1,6 +1,7 @@
 """The cell index on shapes of data that strain it."""
 
 import tracemalloc
+import weakref
 from dataclasses import replace
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from recfunnel.kernels.cells import pack_cells
 from recfunnel.kernels.nearest import COSINE, SQUARED_L2
 from recfunnel.operators import cell_scan
 from recfunnel.operators.clustering import fit_cells
+from recfunnel.operators.paired_reads import map_paired
 from recfunnel.operators.retrieval_metrics import hit_rates, mean_share_outranked
 from recfunnel.operators.search import CellIndex, neighbor_graph
 from recfunnel.queries import recommendations, retrieval
@@ -133,6 +135,33 @@ def test_a_second_scan_adds_to_the_lists_in_as_little_memory():
     assert peak < 2 * (queries.nbytes + entries.nbytes)
 
 
+def test_a_fuller_slice_takes_only_the_memory_of_its_further_lists():
+    queries, entries = unit_vectors(cell_scan.MAX_SLICE_QUERIES, 1), unit_vectors(2000, 2)
+    _, small_peak = traced_scan(COSINE, fresh_slice(queries[:1500], 100), entries)
+    found, peak = traced_scan(COSINE, fresh_slice(queries, 100), entries)
+    assert listed_hits(found[::97]) == true_hits(queries[::97], entries, 100)
+    assert peak - small_peak < 16 * 100 * (len(queries) - 1500)
+
+
+def test_a_slice_keeps_every_list_whole_whatever_their_lengths():
+    queries, entries, wanted = unit_vectors(900, 1), unit_vectors(1200, 2), np.resize([3, 1000, 300], 900)
+    asking = fresh_slice(queries, 1).drop_columns("k").append_column("k", pa.array(wanted))
+    found = traced_scan(COSINE, asking, entries)[0].sort_by("position")
+    assert found["position"].to_pylist() == list(range(900))
+    expected = [hit for hit in true_hits(queries[::7], entries, 1000) if hit[1] <= wanted[7 * hit[0]]]
+    assert listed_hits(found[::7]) == expected
+
+
+def test_a_task_can_free_the_table_that_it_was_given(spark):
+    def drop(held, batches):
+        watched = weakref.ref(held)
+        del held
+        yield pa.record_batch({"freed": [watched() is None], "seen": [sum(map(len, batches))]})
+
+    pairs = [(spark.range(3), spark.range(5))]
+    assert rows_of(map_paired(pairs, drop, "freed boolean, seen long")) == [(True, 5)]
+
+
 @pytest.mark.parametrize(
     "query",
     [
